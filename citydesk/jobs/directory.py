@@ -33,17 +33,18 @@ def land_directory(
         *directory.infobox_fields(),
         *directory.place_lists(),
         directory.subdistrict_rows().alias("subdistricts"),
+        F.lit(True).alias("fetched"),
     )
     followed = materialize(
         skew_join(links, facts, ["url"]).select("index_url", *facts.columns), "followed-links"
     )
     is_titled = F.col("thai_name").isNotNull()
     rows = followed.filter(is_titled).select("*", F.inline_outer("subdistricts"))
-    reason = F.when(F.col("subdistricts").isNull(), "dead_link").otherwise("untitled_page")
+    reason = F.when(F.col("fetched"), "untitled_page").otherwise("dead_link")
     skipped = followed.filter(~is_titled).select("index_url", "url", reason.alias("reason"))
     return reported(
         DirectoryReport(
-            rows_written=write_parquet_and_csv(rows.drop("subdistricts"), folder),
+            rows_written=write_parquet_and_csv(rows.drop("subdistricts", "fetched"), folder),
             links_skipped=write_parquet(skipped, f"{folder}/skipped"),
         )
     )

@@ -135,7 +135,7 @@ def subdistrict_rows() -> Column:
     """The data rows of a page's table, as an array of ``position`` and the five texts.
 
     The first column only numbers the rows. Of equal headers the later wins, and a missing header
-    or cell gives empty text.
+    or cell gives empty text. Without any header the result is null.
     """
     width = len(SUBDISTRICT_HEADERS)
     headers = F.transform(F.slice("table_headers", 2, width), trim_white_space)
@@ -149,7 +149,7 @@ def subdistrict_rows() -> Column:
         return F.struct((place + 1).alias("position"), *texts)
 
     data_rows = F.filter("table_rows", lambda cells, place: (place > 0) & (F.size(cells) > 0))
-    return F.transform(data_rows, row)
+    return F.when(F.size(headers) > 0, F.transform(data_rows, row))
 
 
 def crawled_lists(downloads: DataFrame) -> DataFrame:

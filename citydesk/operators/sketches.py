@@ -36,7 +36,8 @@ def frequent_values(rows: DataFrame, column: str, one_in: int) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant spares the combiner empty partitions, on which it fails.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("total").alias("total"),
     )

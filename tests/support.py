@@ -1,8 +1,10 @@
 """Builders for small made-up tables, and comparisons of results."""
 
+import itertools
 import json
 import math
 from datetime import UTC, datetime, timedelta
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -100,6 +102,22 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+def stop_at(owner, name, call=1):
+    """A context in which the given call of ``owner.name`` raises ``Stopped`` instead of running."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) == call:
+            raise Stopped
+        return original(*arguments, **options)
+
+    return mock.patch.object(owner, name, stopping)
+
+
 def export_row(ticket_id="T-1", **changes):
     return {
         "ticket_id": ticket_id,
