@@ -1 +1 @@
-"""Column expressions. All of them run in the JVM and turn bad input into null."""
+"""Column expressions. Bad input gives null instead of an error."""

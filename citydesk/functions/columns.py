@@ -1,5 +1,6 @@
 """Small helpers for building expressions."""
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -8,9 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that SQL reads literally, dots and backticks included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if it contains dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -19,8 +25,16 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def literal_array(values: Iterable, item_type: str) -> Column:
-    """A constant array that keeps its item type when it is empty."""
-    return F.lit(list(values)).cast(f"array<{item_type}>")
+    """A constant array, handed to Spark as one text instead of item by item."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{item_type}>")
+
+
+def once(value: Column) -> Column:
+    """``value``, computed a single time per row however it is used later.
+
+    The optimizer copies an expression into every filter on its result, but never a generator.
+    """
+    return F.explode(F.array(value))
 
 
 def fingerprint(*columns: Column | str) -> Column:

@@ -1,43 +1,60 @@
 """Whole CSV files held in a text column.
 
 Spark's CSV reader wants files on storage, and ``from_csv`` reads one record of a known layout.
-Downloads sit in a table and each brings its own header, so they are cut up with two regular
-expressions. Quoted fields may hold commas, line breaks and doubled quotes; a backslash is an
-ordinary character. All quantifiers are possessive, which keeps matching linear in the text.
+Downloads sit in a table and each brings its own header, so the standard library's reader cuts them
+into fields. Quoted fields may hold commas, line breaks and doubled quotes; a backslash is an
+ordinary character, and blank lines are no records.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import csv
+import io
+import re
+from collections.abc import Iterator, Sequence
 
-_FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
+from pyspark.sql import Column
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-# Skips a byte order mark and blank lines, then captures one record.
-_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+from citydesk.functions.documents import per_document
 
+_MAX_FIELD_LENGTH = 2**31 - 1
 
-def csv_lines(body: Column) -> Column:
-    """The records of a file as raw text, the header first. Blank lines are no records."""
-    return F.regexp_extract_all(body, F.lit(_RECORD), 1)
+# Python's reader would end a record at a carriage return that no line feed follows. While it
+# reads, such a return is swapped for a lone surrogate, which no valid text contains.
+_LONE_RETURN = re.compile("\r(?!\n)")
+_STAND_IN = chr(0xD800)
 
 
-def csv_raw_fields(line: Column) -> Column:
-    """The fields of one record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+def _read_lines(body: str) -> Iterator[list[str]]:
+    csv.field_size_limit(_MAX_FIELD_LENGTH)
+    text, swapped = _LONE_RETURN.subn(_STAND_IN, body.removeprefix("\N{BYTE ORDER MARK}"))
+    lines = filter(None, csv.reader(io.StringIO(text, newline="")))
+    if swapped:
+        return ([field.replace(_STAND_IN, "\r") for field in line] for line in lines)
+    return lines
 
 
-def csv_value(raw_field: Column) -> Column:
-    """The text of a field without its quoting; null if it is empty."""
-    quoted = raw_field.like('"%"')
-    inner = F.substring(raw_field, 2, F.length(raw_field) - 2)
-    return (
-        F.when(raw_field.isin("", '""'), None)
-        .when(quoted, F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(raw_field)
-    )
+def csv_lines(body: Column) -> Column:
+    """The fields of every record of a file, the header first."""
+    return per_document(body, lambda text: list(_read_lines(text)), "array<array<string>>")
 
 
 def csv_header(body: Column) -> Column:
     """The column names of a file; null if the file has no content."""
-    line = F.regexp_extract(body, _RECORD, 1)
-    names = F.transform(csv_raw_fields(line), lambda raw: F.coalesce(csv_value(raw), F.lit("")))
-    return F.when(line != "", names)
+    return per_document(body, lambda text: next(_read_lines(text), None), "array<string>")
+
+
+def csv_structs(body: Column, columns: Sequence[str]) -> Column:
+    """The named ``columns`` of each record that has as many fields as the header.
+
+    An empty field, quoted or not, and a column that the file lacks are null.
+    """
+
+    def read(text: str) -> list[tuple]:
+        lines = _read_lines(text)
+        header = next(lines, [])
+        places = [header.index(name) if name in header else -1 for name in columns]
+        padded = (line + [""] for line in lines if len(line) == len(header))
+        return [tuple([line[place] or None for place in places]) for line in padded]
+
+    record = StructType([StructField(name, StringType()) for name in columns])
+    return per_document(body, read, ArrayType(record))

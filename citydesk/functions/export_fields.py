@@ -3,19 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citydesk.functions.numbers import DECIMAL_PATTERN
 
-_COORDINATE = rf"\s*+({DECIMAL_PATTERN}|(?i:nan|[+-]?inf(?:inity)?))\s*+(?:,|\z)"
+def _coordinate(piece: Column) -> Column:
+    """A number or NaN. The cast alone would also accept Java's ``3d``, ``1f`` and ``0x1p3``."""
+    return F.when(~piece.rlike(r"(?i)\A[^dfpn]*+[dfp]"), piece).try_cast("double")
 
 
 def parse_longitude(coords: Column) -> Column:
     """The first piece of ``"longitude,latitude"``; null unless numeric. NaN stays."""
-    return F.regexp_extract(coords, rf"\A{_COORDINATE}", 1).try_cast("double")
+    return _coordinate(F.substring_index(coords, ",", 1))
 
 
 def parse_latitude(coords: Column) -> Column:
     """The second piece of ``"longitude,latitude"``; null if missing or not numeric. NaN stays."""
-    return F.regexp_extract(coords, rf"\A[^,]*+,{_COORDINATE}", 1).try_cast("double")
+    first_two = F.substring_index(F.concat(coords, F.lit(",")), ",", 2)
+    return _coordinate(F.substring_index(first_two, ",", -1))
 
 
 def parse_category_list(text: Column) -> Column:

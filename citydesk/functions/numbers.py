@@ -8,12 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A bare cast would also accept Java's spellings, such as "3d", "1f" and "0x1p3".
-DECIMAL_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 
 def parse_number(text: Column) -> Column:
     """A decimal number with optional outer spaces, as a double; null for anything else."""
-    return F.when(text.rlike(rf"^\s*{DECIMAL_PATTERN}\s*$"), text).try_cast("double")
+    return F.when(text.rlike(_DECIMAL), text).try_cast("double")
 
 
 def parse_grouped_number(text: Column) -> Column:

@@ -3,12 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with Unicode's White_Space property; Spark's own trim removes only spaces.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 # The Thai words for "district" and "subdistrict", which sources put in front of area names.
 DISTRICT_WORD = "เขต"
 SUBDISTRICT_WORD = "แขวง"
@@ -19,8 +13,8 @@ NONE_LABEL = "ไม่มี"
 
 
 def trim_white_space(text: Column) -> Column:
-    """Remove outer white space of any kind, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer white space of any kind; Spark's own trim leaves tabs and no-break spaces."""
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def strip_area_word(name: Column, word: str) -> Column:

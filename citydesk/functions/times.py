@@ -20,6 +20,17 @@ def parse_export_time(text: Column) -> Column:
     A trailing ``+HH`` is dropped and the rest taken as UTC, so ``10:00:00+07`` stays 10:00. Any
     other offset applies: ``10:00:00+07:00`` is 03:00.
     """
+    return F.coalesce(_parse_usual_time(text), _parse_any_time(text))
+
+
+def _parse_usual_time(text: Column) -> Column:
+    """A short cut without regular expressions for the form that nearly all rows have."""
+    is_usual = (text.endswith("+00") | text.endswith("+07")) & (F.instr(text, ":") == 14)
+    in_utc = F.concat(F.substring_index(text, "+", 1), F.lit("Z"))
+    return F.when(is_usual, in_utc).try_cast("timestamp")
+
+
+def _parse_any_time(text: Column) -> Column:
     zoned = F.regexp_replace(text, _EXPORT_TIME, "$1:$2 UTC$3")
     return F.replace(zoned, F.lit(": "), F.lit(":00 ")).try_cast("timestamp")
 

@@ -32,14 +32,18 @@ class AppendRefused(Exception):
 
 
 def complaint_table(
-    spark: SparkSession, path: str, schema: StructType = COMPLAINT_STORE
+    spark: SparkSession,
+    path: str,
+    schema: StructType = COMPLAINT_STORE,
+    starts_from: str | None = None,
 ) -> KeyedTable:
     """The complaint table at ``path``; it is created by the first write.
 
     Files are sorted by area and time, so that the dashboard's filters skip most of each. Folders
     per district would do the same, but one dominant district and free-form names make poor folders.
     """
-    return KeyedTable(spark, path, schema, sort_by=("district", "subdistrict", "timestamp"))
+    order = ("district", "subdistrict", "timestamp")
+    return KeyedTable(spark, path, schema, sort_by=order, starts_from=starts_from)
 
 
 def append_strict(table: KeyedTable, batch: DataFrame, violations_path: str) -> LoadReport:
@@ -57,7 +61,7 @@ def append_new_tickets(table: KeyedTable, batch: DataFrame, rejects_path: str) -
     differing versions, go to ``rejects_path`` with their ``reason``.
     """
     with _screened(batch, F.lit(0), rejects_path) as (tickets, rejected):
-        return reported(LoadReport(table.append(table.not_stored(tickets)), rejected))
+        return reported(LoadReport(table.append_new(tickets), rejected))
 
 
 def merge_tickets(table: KeyedTable, batch: DataFrame, rejects_path: str) -> LoadReport:
@@ -96,13 +100,11 @@ def _screened(
     versions = keyed.ticket_versions(sound, precedence).persist()
     try:
         disputes = versions.filter("disputed").select(keyed.KEY, precedence.alias("at_stake"))
-        disputed = (
-            lookup_join(sound, disputes, [keyed.KEY], "inner")
-            .filter(precedence == F.col("at_stake"))
-            .select(*batch.columns, F.lit("conflicting_rows").alias("reason"))
+        conflict = F.when(precedence == F.col("at_stake"), "conflicting_rows")
+        reasons = lookup_join(checked, disputes, [keyed.KEY]).select(
+            *batch.columns, F.coalesce("reason", conflict).alias("reason")
         )
-        broken = checked.filter(F.col("reason").isNotNull())
-        rejected = write_parquet(broken.unionByName(disputed), rejects_path)
+        rejected = write_parquet(reasons.filter(F.col("reason").isNotNull()), rejects_path)
         yield versions.filter(~F.col("disputed")).drop("disputed"), rejected
     finally:
         versions.unpersist()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.jobs.concurrency import run_together
 from citydesk.jobs.reporting import reported
 from citydesk.operators import directory
 from citydesk.operators.joins import skew_join
@@ -28,11 +29,12 @@ def land_directory(
     join's result is stored, so that no output has to parse them again.
     """
     links = materialize(directory.district_links(pages, site_root).drop("title"), "links")
-    facts = directory.page_outlines(pages).select(
+    parts = directory.read_pages(pages, "title", "infobox", "sections", "data_table")
+    facts = directory.with_subdistricts(parts).select(
         "url",
         *directory.infobox_fields(),
         *directory.place_lists(),
-        directory.subdistrict_rows().alias("subdistricts"),
+        "subdistricts",
         F.lit(True).alias("fetched"),
     )
     followed = materialize(
@@ -42,9 +44,9 @@ def land_directory(
     rows = followed.filter(is_titled).select("*", F.inline_outer("subdistricts"))
     reason = F.when(F.col("fetched"), "untitled_page").otherwise("dead_link")
     skipped = followed.filter(~is_titled).select("index_url", "url", reason.alias("reason"))
-    return reported(
-        DirectoryReport(
-            rows_written=write_parquet_and_csv(rows.drop("subdistricts", "fetched"), folder),
-            links_skipped=write_parquet(skipped, f"{folder}/skipped"),
-        )
+    counts = run_together(
+        pages.sparkSession,
+        lambda: write_parquet_and_csv(rows.drop("subdistricts", "fetched"), folder),
+        lambda: write_parquet(skipped, f"{folder}/skipped"),
     )
+    return reported(DirectoryReport(*counts))

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from citydesk.jobs.concurrency import run_together
 from citydesk.jobs.reporting import reported
 from citydesk.operators import cleaning
-from citydesk.operators.vocabulary import Vocabulary
 from citydesk.schemas import CLEAN_COMPLAINTS, COMPLAINT_EXPORT
 from citydesk.sources.downloads import csv_records
 from citydesk.sources.files import write_parquet
@@ -52,8 +52,12 @@ def clean_export(export: DataFrame, path: str, vocabulary_path: str) -> CleanRep
     """
     complaints = cleaning.categorized_complaints(export)
     candidates = Observation()
-    vocabulary = Vocabulary.fit(complaints)
+    vocabulary = cleaning.export_vocabulary(export.filter(cleaning.is_proven_resolved()))
     numbered = vocabulary.encode(complaints).observe(candidates, F.count("*").alias("rows"))
     complete = cleaning.drop_incomplete(numbered, CLEAN_COMPLAINTS)
-    written = write_parquet(cleaning.conform(complete, CLEAN_COMPLAINTS), path)
-    return reported(CleanReport(candidates.get["rows"], written, vocabulary.save(vocabulary_path)))
+    sizes = run_together(
+        export.sparkSession,
+        lambda: write_parquet(cleaning.conform(complete, CLEAN_COMPLAINTS), path),
+        lambda: vocabulary.save(vocabulary_path),
+    )
+    return reported(CleanReport(candidates.get["rows"], *sizes))

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 
 from citydesk.functions.times import utc_day
 from citydesk.jobs.reporting import log
+from citydesk.operators.joins import without_keys
 from citydesk.schemas import LANDED_FILES
 from citydesk.sources.files import read_json, write_json
 from citydesk.sources.geojson import judge_polls
@@ -49,7 +50,8 @@ class FeedArchive:
 
     def ingest(self, downloads: DataFrame) -> int:
         """Judge the polls that are not registered yet; return the number of payloads stored."""
-        new_polls = self._register.not_stored(downloads.filter(F.col("dataset") == "feed"))
+        feed = downloads.filter(F.col("dataset") == "feed")
+        new_polls = without_keys(feed, self._register.read(), ["file_id"])
         run_folder = f"payloads/{uuid.uuid4().hex}"
         judged = judge_polls(new_polls).withColumn("day", utc_day(F.col("fetched_at"))).persist()
         try:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from citydesk.jobs.concurrency import run_together
 from citydesk.jobs.reporting import log, reported
 from citydesk.sources.downloads import (
     csv_column_names,
@@ -39,15 +40,25 @@ def land_open_data(
     Values and column names stay as in the source. A dataset without any good download is left as
     it is.
     """
-    datasets = {"fact_pm": stations.drop("row_no"), "fact_traffic": lights.drop("row_no")}
-    for source in ("green", "waste"):
-        files = good_downloads(downloads, source)
-        if columns := csv_column_names(files):
-            datasets[f"fact_{source}"] = csv_records(files, columns)
-    for name, rows in datasets.items():
+    schemas = {}
+
+    def land_table(name: str, rows: DataFrame) -> None:
         written = write_parquet_and_csv(rows, f"{folder}/{name}")
         log.info("Landed %d rows of %s in %s", written, name, folder)
-    return {name: rows.schema for name, rows in datasets.items()}
+        schemas[name] = rows.schema
+
+    def land_files(name: str, files: DataFrame) -> None:
+        if columns := csv_column_names(files):
+            land_table(name, csv_records(files, columns))
+
+    run_together(
+        downloads.sparkSession,
+        lambda: land_table("fact_pm", stations.drop("row_no")),
+        lambda: land_table("fact_traffic", lights.drop("row_no")),
+        lambda: land_files("fact_green", good_downloads(downloads, "green")),
+        lambda: land_files("fact_waste", good_downloads(downloads, "waste")),
+    )
+    return schemas
 
 
 def land_monthly_traffic(downloads: DataFrame, folder: str) -> TrafficReport:

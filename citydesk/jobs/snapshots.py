@@ -41,7 +41,7 @@ class ExportSnapshots:
                 "snapshot": F.date_format(to_utc_clock(F.col("fetched_at")), _SNAPSHOT_NAME),
             }
         )
-        stored = self._files.append(self._files.not_stored(files))
+        stored = self._files.append_new(files)
         log.info("Stored %d new export files in %s", stored, self._files.path)
         return stored
 

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from citydesk.jobs.concurrency import run_together
 from citydesk.jobs.reporting import reported
 from citydesk.models.classifier import load_term_classifier, save_term_classifier
 from citydesk.models.evaluation import micro_f1
@@ -17,6 +18,7 @@ from citydesk.models.training import fit_term_model
 from citydesk.operators.resolution import response_times
 from citydesk.operators.vocabulary import Vocabulary
 from citydesk.sources.files import write_parquet
+from citydesk.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -56,13 +58,14 @@ def train_response_time_model(
 ) -> ResponseTimeReport:
     """Learn durations from the tickets reported before ``split_at`` and predict the later ones."""
     is_earlier = F.col("reported_at") < F.lit(split_at)
-    durations = response_times(export).select(
-        "ticket_id", "reported_at", "actual_hours", "type", "district"
-    )
+    needed = ("ticket_id", "reported_at", "actual_hours", "type", "district")
+    durations = materialize(response_times(export).select(*needed), "durations")
     history = durations.filter(is_earlier)
-    model = ResponseTimeModel.fit(history)
-    model.save(f"{folder}/model")
-    (median_hours,) = history.agg(F.percentile_approx("actual_hours", 0.5)).first()
+    model, median_hours = run_together(
+        export.sparkSession,
+        lambda: ResponseTimeModel.fit(history),
+        lambda: history.agg(F.percentile_approx("actual_hours", 0.5)).first()[0],
+    )
 
     errors = Observation()
     predictions = model.predict(durations.filter(~is_earlier)).observe(
@@ -70,5 +73,9 @@ def train_response_time_model(
         mean_log_error(F.col("predicted_hours")).alias("model_error"),
         mean_log_error(F.lit(median_hours)).alias("baseline_error"),
     )
-    written = write_parquet(predictions.drop("type", "district"), f"{folder}/predictions")
+    written, _ = run_together(
+        export.sparkSession,
+        lambda: write_parquet(predictions.drop("type", "district"), f"{folder}/predictions"),
+        lambda: model.save(f"{folder}/model"),
+    )
     return reported(ResponseTimeReport(written, **errors.get))

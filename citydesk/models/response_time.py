@@ -23,18 +23,19 @@ MAX_TRAITS = 1_024
 PRIOR_HOURS = 72.0
 
 
-def _traits() -> Column:
-    """What is known about an export row when it is reported, as ``kind=value`` texts."""
-    categories = parse_category_list(F.coalesce("type", F.lit("")))
-    single = {
-        "main category": F.get(categories, 0),
-        "district": F.col("district"),
-        "weekday": F.weekday(utc_day(F.col("reported_at"))),
-    }
-    return F.concat(
+def _with_weekday(tickets: DataFrame) -> DataFrame:
+    return tickets.withColumn("weekday", F.weekday(utc_day(F.col("reported_at"))))
+
+
+def _with_traits(tickets: DataFrame) -> DataFrame:
+    """Add what is known about a ticket when it is reported, as a list of ``kind=value`` texts."""
+    single = {"main category": F.get("traits", 0), "district": "district", "weekday": "weekday"}
+    traits = F.concat(
         F.array(*[F.concat_ws("=", F.lit(kind), value) for kind, value in single.items()]),
-        F.transform(categories, lambda name: F.concat(F.lit("category="), name)),
+        F.transform("traits", lambda name: F.concat(F.lit("category="), name)),
     )
+    categories = parse_category_list(F.coalesce("type", F.lit("")))
+    return tickets.withColumn("traits", categories).withColumn("traits", traits)
 
 
 @dataclass(frozen=True)
@@ -48,20 +49,27 @@ class ResponseTimeModel:
 
     @classmethod
     def fit(cls, history: DataFrame) -> Self:
-        """Learn from rows of ``operators.resolution.response_times``."""
-        prior = history.sparkSession.range(1).select(F.array(F.lit("prior")), F.lit(PRIOR_HOURS))
-        examples = history.select(_traits().alias("traits"), "actual_hours").union(prior)
-        examples = examples.select("traits", F.log1p("actual_hours").alias("label")).persist()
+        """Learn from rows of ``operators.resolution.response_times``.
+
+        Tickets with equal traits enter as one example, their mean weighted by their number. That
+        gives the same fit, and only one aggregation has to read the whole history.
+        """
+        groups = (
+            _with_weekday(history)
+            .groupBy("type", "district", "weekday")
+            .agg(F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("weight"))
+        )
+        prior = history.sparkSession.range(1, numPartitions=1).select(
+            F.array(F.lit("prior")), F.log1p(F.lit(PRIOR_HOURS)), F.lit(1)
+        )
+        examples = _with_traits(groups).select("traits", "label", "weight").union(prior)
         steps = [
             CountVectorizer(
                 inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True
             ),
-            LinearRegression(solver="normal", regParam=0.01),
+            LinearRegression(solver="normal", regParam=0.01, weightCol="weight"),
         ]
-        try:
-            return cls(Pipeline(stages=steps).fit(examples))
-        finally:
-            examples.unpersist()
+        return cls(Pipeline(stages=steps).fit(materialize(examples, "response-time-examples")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -74,7 +82,7 @@ class ResponseTimeModel:
     def predict(self, tickets: DataFrame) -> DataFrame:
         """Add ``predicted_hours`` to export rows whose ``reported_at`` is a timestamp."""
         hours = F.greatest(F.expm1("prediction"), F.lit(0.0))
-        scored = self.stages.transform(tickets.withColumn("traits", _traits()))
+        scored = self.stages.transform(_with_traits(_with_weekday(tickets)))
         return scored.select(*tickets.columns, hours.alias("predicted_hours"))
 
 

@@ -1,5 +1,8 @@
 """A linear text model held as a table of ``(output_no, term, weight)``."""
 
+from collections.abc import Sequence
+from operator import itemgetter
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -64,10 +67,7 @@ class TermModel:
         weights = np.zeros((len(places), len(numbers)))
         for entry in entries:
             weights[places[entry.output_no], numbers[entry.term]] += entry.weight
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for term, number in numbers.items():
-            automaton.add_word(term, number)
-        automaton.make_automaton()
+        automaton = term_automaton(list(numbers))
         return self.terms.sparkSession.sparkContext.broadcast((automaton, weights))
 
     def _score_by_join(self, rows: DataFrame, text: str) -> DataFrame:
@@ -93,15 +93,28 @@ class TermModel:
         return join_per_value(rows, text, sum_weights).withColumn("logits", logits).drop("_sums")
 
 
-def _logits(texts: pa.Array, automaton: ahocorasick.Automaton, weights: np.ndarray) -> pa.Array:
+def term_automaton(terms: Sequence[str]) -> ahocorasick.Automaton:
+    """A matcher that reports terms by their place in ``terms``, whose first is the empty one."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, term in enumerate(terms):
+        automaton.add_word(term, number)
+    automaton.make_automaton()
+    return automaton
+
+
+def find_terms(automaton: ahocorasick.Automaton, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the text and of the term for each distinct match, in ascending order."""
     search = automaton.iter if len(automaton) else lambda _: ()
     found, counts = [], []
     for text in texts.to_pylist():
-        terms = sorted({0, *(number for _, number in search(text or ""))})
+        terms = sorted({0, *map(itemgetter(1), search(text or ""))})
         found += terms
         counts.append(len(terms))
-    found = np.array(found, dtype=int)
-    row_of_term = np.repeat(np.arange(len(texts)), counts)
-    logits = np.array([np.bincount(row_of_term, output[found], len(texts)) for output in weights])
+    return np.repeat(np.arange(len(texts)), counts), np.array(found, dtype=int)
+
+
+def _logits(texts: pa.Array, automaton: ahocorasick.Automaton, weights: np.ndarray) -> pa.Array:
+    rows, terms = find_terms(automaton, texts)
+    logits = np.array([np.bincount(rows, output[terms], len(texts)) for output in weights])
     offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(weights)
     return pa.ListArray.from_arrays(offsets, logits.T.ravel())

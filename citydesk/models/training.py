@@ -9,12 +9,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citydesk.functions.text import character_grams
-from citydesk.models.terms import MAX_OUTPUTS
+from citydesk.models.terms import MAX_OUTPUTS, find_terms, term_automaton
 from citydesk.operators.joins import lookup_join
 from citydesk.operators.sizing import spread
 from citydesk.operators.vocabulary import Vocabulary
@@ -27,8 +25,9 @@ DECISION_LEVEL = 0.4
 # The slope of the logit function at one half, which puts the estimates on the scale of logits.
 _LOGIT_SLOPE = 4.0
 
-# Stands for "any category", so that one aggregation also counts all examples of a term.
-_ANY_LABEL = -1
+# In an encoding of fixed width, a run of characters can be cut out without walking up to it.
+_ENCODING = "UTF-32"
+_CHARACTER_BYTES = 4
 
 
 def fit_term_model(
@@ -46,11 +45,9 @@ def fit_term_model(
     label_count = labels.size()
     if label_count > MAX_OUTPUTS:
         raise ValueError(f"Cannot train more than {MAX_OUTPUTS} categories.")
-    examples = labels.encode(spread(complaints), "categories", "labels").select(
-        character_grams(F.col("complaint"), term_length).alias("terms"),
-        F.array_distinct("labels").alias("labels"),
-    )
-    terms = ["", *_telling_terms(examples, terms_per_label, max_terms)]
+    texts = spread(complaints.select("complaint", F.array_distinct("categories").alias("categories")))
+    terms = ["", *_telling_terms(texts, term_length, terms_per_label, max_terms)]
+    examples = labels.encode(texts, into="labels").select("complaint", "labels")
     products = _sum_products(examples, terms, label_count)
     shrinkage = np.diag([1e-9] + [penalty] * (len(terms) - 1))
     weights = np.linalg.solve(products[:, : len(terms)] + shrinkage, products[:, len(terms) :])
@@ -65,19 +62,31 @@ def fit_term_model(
     return complaints.sparkSession.createDataFrame(table, MODEL_TERMS)
 
 
-def _telling_terms(examples: DataFrame, per_label: int, limit: int) -> list[str]:
-    """The terms whose examples have a label most significantly more often than all examples do."""
-    labelled = examples.withColumn("label", F.explode(F.array_append("labels", _ANY_LABEL)))
-    label, both, seen = F.col("label"), F.col("count"), F.col("seen")
-    any_count = F.max(F.when(label == _ANY_LABEL, both))
-    label_counts = labelled.groupBy("label").count()
-    rates = label_counts.select("label", (both / label_counts.agg(any_count).scalar()).alias("rate"))
+def _telling_terms(texts: DataFrame, length: int, per_label: int, limit: int) -> list[str]:
+    """The runs that are most significantly more frequent under a label than in all texts."""
+    # A text is counted in full under each of its labels; the shares add up to counting it once.
+    labelled = texts.select(
+        "complaint",
+        F.try_divide(F.lit(1), F.size("categories")).alias("share"),
+        F.explode("categories").alias("label"),
+    ).filter(F.length("complaint") >= length)
+    sizes = labelled.groupBy("label").agg(
+        F.sum(F.length("complaint")).alias("characters"),
+        F.sum(F.length("complaint") * F.col("share")).alias("shared_characters"),
+    )
+    all_characters = sizes.agg(F.sum("shared_characters")).scalar()
+    rates = sizes.select("label", (F.col("characters") / all_characters).alias("rate"))
+
+    run_bytes = length * _CHARACTER_BYTES
+    starts = F.sequence(F.lit(1), F.length("text") - run_bytes + 1, F.lit(_CHARACTER_BYTES))
+    both, seen = F.col("both"), F.col("seen")
     counts = (
-        labelled.select("label", F.explode("terms").alias("term"))
-        .groupBy("term", "label")
-        .count()
+        labelled.withColumn("text", F.encode("complaint", _ENCODING))
+        .withColumn("start", F.explode(starts))
+        .groupBy(F.substring("text", F.col("start"), run_bytes).alias("term"), "label")
+        .agg(F.count("*").alias("both"), F.sum("share").alias("share"))
         .filter(both > 1)
-        .withColumn("seen", any_count.over(Window.partitionBy("term")))
+        .withColumn("seen", F.greatest(both, F.sum("share").over(Window.partitionBy("term"))))
     )
     expected = seen * F.col("rate")
     evidence = _log_ratio_term(both, expected) + _log_ratio_term(seen - both, seen - expected)
@@ -91,7 +100,7 @@ def _telling_terms(examples: DataFrame, per_label: int, limit: int) -> list[str]
         .orderBy("rank", "term")
         .limit(limit)
     )
-    return sorted({row.term for row in chosen.select("term").collect()})
+    return sorted({row[0] for row in chosen.select(F.decode("term", _ENCODING)).collect()})
 
 
 def _log_ratio_term(observed: Column, expected: Column) -> Column:
@@ -104,15 +113,13 @@ def _sum_products(examples: DataFrame, terms: list[str], label_count: int) -> np
     width = len(terms) + label_count
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = term_automaton(terms)
         products = np.zeros((len(terms), width))
         for batch in batches:
             present = np.zeros((batch.num_rows, width), dtype=np.float32)
-            # Column 0 is the empty term, which every text has; unknown terms may as well set it.
-            present[:, 0] = 1
-            known = pc.index_in(batch["terms"].flatten(), pa.array(terms)).fill_null(0)
-            present[pc.list_parent_indices(batch["terms"]), known] = 1
+            present[find_terms(automaton, batch["complaint"])] = 1
             label_columns = len(terms) + batch["labels"].flatten().to_numpy()
-            present[pc.list_parent_indices(batch["labels"]), label_columns] = 1
+            present[batch["labels"].value_parent_indices(), label_columns] = 1
             products += present[:, : len(terms)].T @ present
         cells = np.flatnonzero(products)
         yield pa.record_batch({"cell": cells, "product": products.ravel()[cells]})

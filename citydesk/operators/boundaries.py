@@ -1,6 +1,6 @@
 """The subdistrict map: names, polygons and their soundness."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions.json_text import STRICT_JSON, is_json_object
@@ -9,11 +9,12 @@ from citydesk.functions.text import DISTRICT_WORD, SUBDISTRICT_WORD, strip_area_
 # Polygons of rings of positions of [longitude, latitude].
 _POLYGONS = "array<array<array<array<double>>>>"
 
-
-def _is_ring(ring: Column) -> Column:
-    positioned = F.forall(ring, lambda at: F.get(at, 0).isNotNull() & F.get(at, 1).isNotNull())
-    closed = F.get(ring, 0) == F.get(ring, F.size(ring) - 1)
-    return (F.size(ring) >= 4) & positioned & closed
+_IS_SOUND = """
+    size(polygons) > 0 AND forall(polygons, rings -> size(rings) > 0 AND forall(rings, ring ->
+        size(ring) >= 4
+        AND get(ring, 0) = get(ring, size(ring) - 1)
+        AND forall(ring, point -> abs(get(point, 0) + get(point, 1)) < double('inf'))))
+"""
 
 
 def parse_boundaries(boundaries: DataFrame) -> DataFrame:
@@ -22,13 +23,10 @@ def parse_boundaries(boundaries: DataFrame) -> DataFrame:
     A Polygon becomes a list of one. ``polygons`` is null unless the geometry is a readable,
     non-empty Polygon or MultiPolygon whose rings are closed and have at least four positions.
     """
-    text, shape, polygons = F.col("geometry"), F.col("shape"), F.col("polygons")
+    text, shape = F.col("geometry"), F.col("shape")
     as_multi_polygon = F.when(shape["type"] == "MultiPolygon", shape["coordinates"]).when(
         shape["type"] == "Polygon", F.concat(F.lit("["), shape["coordinates"], F.lit("]"))
     )
-    sound = (F.size(polygons) > 0) & F.forall(
-        polygons, lambda rings: (F.size(rings) > 0) & F.forall(rings, _is_ring)
-    )
     whole_text = F.when(is_json_object(text), text)
     return (
         boundaries.withColumn(
@@ -39,31 +37,27 @@ def parse_boundaries(boundaries: DataFrame) -> DataFrame:
             "feature_no",
             strip_area_word(F.col("dname"), DISTRICT_WORD).alias("district"),
             strip_area_word(F.col("sname"), SUBDISTRICT_WORD).alias("subdistrict"),
-            F.when(sound, polygons).alias("polygons"),
+            F.when(F.expr(_IS_SOUND), F.col("polygons")).alias("polygons"),
         )
     )
 
 
 def describe_features(features: DataFrame) -> DataFrame:
     """The numbers of polygons, holes and vertices and the bounds of each parsed feature."""
-    rings = F.flatten("polygons")
-    positions = F.flatten(rings)
-    measured = features.withColumns(
-        {
-            "longitudes": F.transform(positions, lambda at: at[0]),
-            "latitudes": F.transform(positions, lambda at: at[1]),
-        }
-    )
-    return measured.select(
+    return features.selectExpr(
+        "*",
+        "transform(flatten(flatten(polygons)), point -> point[0]) AS longitudes",
+        "transform(flatten(flatten(polygons)), point -> point[1]) AS latitudes",
+    ).selectExpr(
         "feature_no",
         "district",
         "subdistrict",
-        F.col("polygons").isNotNull().alias("usable"),
-        F.array_size("polygons").alias("polygons"),
-        (F.array_size(rings) - F.array_size("polygons")).alias("holes"),
-        F.array_size("longitudes").alias("vertices"),
-        F.array_min("longitudes").alias("min_longitude"),
-        F.array_max("longitudes").alias("max_longitude"),
-        F.array_min("latitudes").alias("min_latitude"),
-        F.array_max("latitudes").alias("max_latitude"),
+        "polygons IS NOT NULL AS usable",
+        "array_size(polygons) AS polygons",
+        "array_size(flatten(polygons)) - array_size(polygons) AS holes",
+        "array_size(longitudes) AS vertices",
+        "array_min(longitudes) AS min_longitude",
+        "array_max(longitudes) AS max_longitude",
+        "array_min(latitudes) AS min_latitude",
+        "array_max(latitudes) AS max_latitude",
     )

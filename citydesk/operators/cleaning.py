@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citydesk.functions.columns import all_of, named
+from citydesk.functions.columns import all_of, named, once
 from citydesk.functions.export_fields import (
     has_category,
     parse_category_list,
@@ -12,6 +12,7 @@ from citydesk.functions.export_fields import (
     parse_longitude,
 )
 from citydesk.functions.times import parse_export_time
+from citydesk.operators.vocabulary import Vocabulary
 from citydesk.schemas import CLEAN_COMPLAINTS
 
 # The state of a resolved ticket: Thai for "finished".
@@ -59,9 +60,10 @@ def uncategorized_complaints(export: DataFrame) -> DataFrame:
     return type_export(without).drop("categories")
 
 
-def category_lists(export: DataFrame) -> DataFrame:
-    """Only the parsed ``categories`` of export rows."""
-    return export.select(parse_category_list(F.col("type")).alias("categories"))
+def export_vocabulary(export: DataFrame) -> Vocabulary:
+    """The categories of export rows. Lists repeat a lot, so only the distinct ones are parsed."""
+    lists = export.select("type").distinct()
+    return Vocabulary.fit(lists.select(once(parse_category_list(F.col("type"))).alias("categories")))
 
 
 def is_complete(schema: StructType) -> Column:

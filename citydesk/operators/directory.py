@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.functions.columns import once
 from citydesk.functions.numbers import ascii_digits, parse_grouped_count, parse_grouped_number
 from citydesk.functions.printed_lists import parse_printed_list
 from citydesk.functions.text import (
@@ -18,7 +19,7 @@ from citydesk.functions.text import (
 from citydesk.operators.ranking import first_per_key
 from citydesk.operators.sizing import spread
 from citydesk.sources.downloads import csv_records, good_downloads
-from citydesk.sources.html import layout_links, page_outline
+from citydesk.sources.html import page_parts
 
 SITE_ROOT = "https://wiki.example"
 
@@ -67,28 +68,28 @@ CSV_LIST_COLUMNS = {
 DASHBOARD_TOPICS = ("worship", "education", "heritage", "commerce", "transport")
 
 
+def read_pages(pages: DataFrame, *parts: str) -> DataFrame:
+    """The ``url`` and the given ``sources.html.PARTS`` of each fetched page, which is read once."""
+    fetched = spread(pages.filter(F.col("html").isNotNull()))
+    read = fetched.select("url", once(page_parts(F.col("html"), parts)).alias("parts"))
+    return read.select("url", "parts.*")
+
+
 def district_links(pages: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
     """The links with a title and a target in the layout tables of index pages, repeats included."""
-    index_pages = spread(pages.filter(F.col("is_index") & F.col("html").isNotNull()))
-    links = index_pages.select(
-        F.col("url").alias("index_url"), layout_links(F.col("html")).alias("links")
-    )
     return (
-        links.select("index_url", F.inline("links"))
+        read_pages(pages.filter("is_index"), "links")
+        .select(F.col("url").alias("index_url"), F.inline("links"))
         .filter((F.col("title") != "") & (F.col("href") != ""))
         .select("index_url", "title", F.concat(F.lit(site_root), "href").alias("url"))
     )
 
 
-def page_outlines(pages: DataFrame) -> DataFrame:
-    """The ``url`` and the outline's fields of each fetched page, which is parsed exactly once."""
-    fetched = spread(pages.filter(F.col("html").isNotNull()))
-    outlines = fetched.select("url", page_outline(F.col("html")).alias("outline"))
-    return outlines.select("url", "outline.*")
-
-
 def infobox_fields() -> list[Column]:
-    """A district's names, codes, address and figures, from the last infobox row that gives each."""
+    """A district's name from a page's ``title``, and its codes, address and figures.
+
+    Each of those comes from the last row of the page's ``infobox`` that gives it.
+    """
 
     def last(value: Callable[[Column], Column]) -> Column:
         return F.try_element_at(F.array_compact(F.transform("infobox", value)), F.lit(-1))
@@ -117,39 +118,37 @@ def infobox_fields() -> list[Column]:
 
 
 def place_lists() -> list[Column]:
-    """For each topic, the list items under its h3 headings and then those under its h2 headings."""
+    """For each topic, the items of all of a page's ``sections`` whose heading has one of its words."""
 
-    def items(tag: str, words: tuple[str, ...]) -> Column:
-        def introduces(section: Column) -> Column:
-            return (section["tag"] == tag) & section["heading"].rlike("|".join(words))
+    def items(words: tuple[str, ...]) -> Column:
+        matching = F.filter("sections", lambda section: section["heading"].rlike("|".join(words)))
+        return F.flatten(matching["items"])
 
-        return F.flatten(F.filter("sections", introduces)["items"])
+    return [items(words).alias(topic) for topic, words in TOPIC_WORDS.items()]
 
-    return [
-        F.concat(items("h3", words), items("h2", words)).alias(topic)
-        for topic, words in TOPIC_WORDS.items()
-    ]
 
+def with_subdistricts(pages: DataFrame) -> DataFrame:
+    """Turn each page's ``data_table`` into ``subdistricts``: rows of ``position`` and five texts.
 
-def subdistrict_rows() -> Column:
-    """The data rows of a page's table, as an array of ``position`` and the five texts.
-
-    The first column only numbers the rows. Of equal headers the later wins, and a missing header
-    or cell gives empty text. Without any header the result is null.
+    The table's first column only numbers its rows. Of equal headers the later wins, and a missing
+    header or cell gives empty text. Without any header the result is null.
     """
-    width = len(SUBDISTRICT_HEADERS)
-    headers = F.transform(F.slice("table_headers", 2, width), trim_white_space)
 
-    def row(cells: Column, place: Column) -> Column:
-        def under(header: str) -> Column:
-            matching = F.filter(F.slice(cells, 2, width), lambda _, at: F.get(headers, at) == header)
-            return F.coalesce(trim_white_space(F.try_element_at(matching, F.lit(-1))), F.lit(""))
+    def under(header: str, cells: Column) -> Column:
+        matching = F.filter(cells, lambda _, place: F.get("headers", place - 1) == header)
+        return F.coalesce(trim_white_space(F.try_element_at(matching, F.lit(-1))), F.lit(""))
 
-        texts = [under(header).alias(name) for name, header in SUBDISTRICT_HEADERS.items()]
-        return F.struct((place + 1).alias("position"), *texts)
+    def row(cells: Column, row_no: Column) -> Column:
+        texts = [under(header, cells).alias(name) for name, header in SUBDISTRICT_HEADERS.items()]
+        return F.struct((row_no + 1).alias("position"), *texts)
 
-    data_rows = F.filter("table_rows", lambda cells, place: (place > 0) & (F.size(cells) > 0))
-    return F.when(F.size(headers) > 0, F.transform(data_rows, row))
+    named_columns = F.slice("data_table.headers", 2, len(SUBDISTRICT_HEADERS))
+    data_rows = F.filter("data_table.rows", lambda cells, place: (place > 0) & (F.size(cells) > 0))
+    return (
+        pages.withColumn("headers", F.transform(named_columns, trim_white_space))
+        .withColumn("subdistricts", F.when(F.size("headers") > 0, F.transform(data_rows, row)))
+        .drop("data_table", "headers")
+    )
 
 
 def crawled_lists(downloads: DataFrame) -> DataFrame:

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from citydesk.functions.columns import all_of, fingerprint
-from citydesk.operators.sizing import estimated_bytes
+from citydesk.operators.sizing import is_clearly_small
 from citydesk.settings import HOT_KEY_ROWS, MAX_BROADCAST_BYTES
 from citydesk.workspace import materialize
 
 VALUE_ID = "_value_id"
 
-# Estimates stem from compressed files, so one is trusted only this far below the broadcast limit.
-_ESTIMATE_MARGIN = 8
-
 # Any key beyond the hottest 10,000 holds less than 0.01% of the rows and is joined unsplit.
 _HOT_KEYS = 10_000
 _MAX_SPLITS = 10_000
@@ -30,13 +27,12 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], measure: bool = False):
-        limit = MAX_BROADCAST_BYTES.get(table.sparkSession)
         self.keys = list(keys)
         self.table = table
-        self.is_small = not measure and estimated_bytes(table) * _ESTIMATE_MARGIN < limit
+        self.is_small = not measure and is_clearly_small(table)
         if not self.is_small:
             self.table, size = _store_and_measure(table)
-            self.is_small = size < limit
+            self.is_small = size < MAX_BROADCAST_BYTES.get(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         if self.is_small:
@@ -94,6 +90,19 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among those of ``known``. Keys are distinct on both sides.
+
+    An anti join cannot broadcast its left side. So a small batch first picks its own keys out of a
+    large table, which is then scanned but not shuffled.
+    """
+    keys = list(keys)
+    known = known.select(keys)
+    if not is_clearly_small(known) and is_clearly_small(rows.select(keys)):
+        known = known.join(F.broadcast(rows.select(keys)), keys, "left_semi")
+    return rows.join(known, keys, "left_anti")
+
+
 def join_per_value(
     rows: DataFrame, column: str, compute: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.functions.columns import literal_array, named
-from citydesk.functions.csv_text import csv_header, csv_lines, csv_raw_fields, csv_value
+from citydesk.functions.columns import literal_array, named, quoted
+from citydesk.functions.csv_text import csv_lines
 from citydesk.functions.text import empty_to_null
-from citydesk.operators.sizing import spread
-from citydesk.sources.downloads import well_formed_records
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -17,17 +15,23 @@ def null_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _count_per_column(rows: DataFrame, counted: str, name: str) -> DataFrame:
+    """One row per column, with the count of ``counted``: SQL in which ``{}`` is the column."""
+    counts = ", ".join(f"count({counted.format(quoted(column))})" for column in rows.columns)
+    return (
+        rows.selectExpr("count(*) AS row_count", f"array({counts}) AS counts")
+        .select("row_count", F.posexplode("counts").alias("position", name))
+        .withColumn("column_name", literal_array(rows.columns, "string")[F.col("position")])
+    )
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column with its place, its type and how many of its values are present."""
-    names, types = zip(*rows.dtypes)
-    totals = rows.agg(
-        F.count("*").alias("row_count"),
-        F.array(*[F.count(named(name)) for name in names]).alias("counts"),
-    )
-    return totals.select("row_count", F.posexplode("counts").alias("position", "non_null")).select(
-        literal_array(names, "string")[F.col("position")].alias("column_name"),
+    types = literal_array([data_type for _, data_type in rows.dtypes], "string")
+    return _count_per_column(rows, "{}", "non_null").select(
+        "column_name",
         "position",
-        literal_array(types, "string")[F.col("position")].alias("data_type"),
+        types[F.col("position")].alias("data_type"),
         "row_count",
         "non_null",
         (F.col("row_count") - F.col("non_null")).alias("null_count"),
@@ -36,27 +40,34 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def filled_counts(rows: DataFrame) -> DataFrame:
     """One row per column with the number of its values that are neither null nor empty."""
-    texts = [empty_to_null(named(name).cast("string")).alias(name) for name in rows.columns]
-    profile = column_profile(rows.select(texts))
-    return profile.select("column_name", "row_count", F.col("non_null").alias("filled"))
+    counts = _count_per_column(rows, "nullif(string({}), '')", "filled")
+    return counts.select("column_name", "row_count", "filled")
+
+
+def _lines_with_header(files: DataFrame) -> DataFrame:
+    """One row per line of a CSV file. The header's own row, and an empty file's, has no ``record``."""
+    lines = files.withColumn("lines", csv_lines(F.col("body"))).drop("body")
+    return (
+        lines.withColumn("header", F.get("lines", 0))
+        .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+        .withColumn("record", F.when(F.col("line_no") > 0, F.col("line")))
+    )
 
 
 def csv_record_audit(files: DataFrame) -> DataFrame:
     """Count, per ``fetched_at``, the records that fit their file's header and those that do not."""
-    body, line = F.col("body"), F.col("line")
-    lines = (
-        spread(files)
-        .withColumn("width", F.size(csv_header(body)))
-        .select("fetched_at", "width", F.posexplode_outer(csv_lines(body)).alias("line_no", "line"))
-    )
-    surplus = F.when(F.col("line_no") > 0, F.size(csv_raw_fields(line)) - F.col("width"))
-    judged = lines.withColumn("surplus", surplus)
-    return judged.groupBy(F.col("fetched_at").alias("snapshot_ts")).agg(
-        F.count("surplus").alias("records"),
-        F.count_if(judged.surplus == 0).alias("well_formed"),
-        F.count_if(judged.surplus < 0).alias("too_few"),
-        F.count_if(judged.surplus > 0).alias("too_many"),
-        F.count_if((judged.surplus == 0) & line.contains("\n")).alias("multi_line"),
+    surplus = F.array_size("record") - F.array_size("header")
+    spans_lines = F.concat_ws("", "record").contains("\n")
+    return (
+        _lines_with_header(files)
+        .groupBy(F.col("fetched_at").alias("snapshot_ts"))
+        .agg(
+            F.count("record").alias("records"),
+            F.count_if(surplus == 0).alias("well_formed"),
+            F.count_if(surplus < 0).alias("too_few"),
+            F.count_if(surplus > 0).alias("too_many"),
+            F.count_if((surplus == 0) & spans_lines).alias("multi_line"),
+        )
     )
 
 
@@ -65,13 +76,12 @@ def csv_column_types(files: DataFrame) -> DataFrame:
 
     The types are integer, double, date and string. A column without values is a string.
     """
-    body, value = F.col("body"), F.col("value")
+    value = F.col("value")
     values = (
-        spread(files)
-        .withColumn("header", csv_header(body))
-        .withColumn("fields", F.explode_outer(well_formed_records(body, F.size("header"))))
-        .select("dataset", "fields", F.posexplode("header").alias("place", "column_name"))
-        .withColumn("value", csv_value(F.get("fields", "place")))
+        _lines_with_header(files)
+        .filter(F.size("line") == F.size("header"))
+        .select("dataset", "record", F.posexplode("header").alias("place", "column_name"))
+        .withColumn("value", empty_to_null(F.get("record", "place")))
     )
     is_integer = value.rlike(r"\A[+-]?\d++\z")
     is_decimal = value.rlike(r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z")

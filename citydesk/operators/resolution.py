@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.functions.columns import once
 from citydesk.functions.times import hours_between, parse_export_time
 from citydesk.operators.cleaning import is_resolved
 
@@ -39,8 +40,8 @@ def response_times(export: DataFrame) -> DataFrame:
     resolved_at = parse_export_time(F.col("last_activity"))
     return (
         export.filter(is_resolved())
-        .withColumn("reported_at", parse_export_time(F.col("reported_at")))
-        .withColumn("actual_hours", hours_between(F.col("reported_at"), resolved_at))
+        .withColumn("reported_at", once(parse_export_time(F.col("reported_at"))))
+        .withColumn("actual_hours", once(hours_between(F.col("reported_at"), resolved_at)))
         .filter(F.col("actual_hours") >= 0)
     )
 

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from citydesk.settings import MAX_INLINE_VALUES
+from citydesk.settings import MAX_BROADCAST_BYTES, MAX_INLINE_VALUES
 
-# With less input per core than this, a scan may not have a split for every core.
-_SMALL_SCAN_BYTES_PER_CORE = 32 * 2**20
+# Spark makes no split smaller than this, so with less input per core some cores get none.
+_SMALL_SCAN_BYTES_PER_CORE = 4 * 2**20
+
+# Estimates stem from compressed files, so one is trusted only this far below the broadcast limit.
+_ESTIMATE_MARGIN = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -13,6 +16,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_clearly_small(rows: DataFrame) -> bool:
+    """Whether the estimate alone shows that ``rows`` may be broadcast."""
+    return estimated_bytes(rows) * _ESTIMATE_MARGIN < MAX_BROADCAST_BYTES.get(rows.sparkSession)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work per row; a large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

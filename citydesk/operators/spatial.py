@@ -17,6 +17,27 @@ from citydesk.operators.joins import Lookup
 
 _CELL = ["_cell_x", "_cell_y"]
 
+# For each polygon, the edges of all its rings, each running from its lower end to its upper end.
+_POLYGON_EDGES = """
+    transform(polygons, rings -> flatten(transform(rings, ring ->
+        zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), (a, b) -> if(
+            a[1] <= b[1],
+            struct(a[0] AS x1, a[1] AS y1, b[0] AS x2, b[1] AS y2),
+            struct(b[0] AS x1, b[1] AS y1, a[0] AS x2, a[1] AS y2))))))
+"""
+
+# The area of the first polygon whose edges a ray going east from (_x, _y) crosses an odd number of
+# times. Leaving out an edge's upper end counts a ray through a vertex once. A point on an edge
+# makes the count null, and so is outside.
+_AREA_OF_POINT = """
+    get(filter(_polygons, polygon -> 1 = aggregate(polygon.edges, 0, (count, e) -> count + CASE
+        WHEN _y < e.y1 OR _y > e.y2 THEN 0
+        WHEN (e.x2 - e.x1) * (_y - e.y1) > (e.y2 - e.y1) * (_x - e.x1) THEN int(_y < e.y2)
+        WHEN (e.x2 - e.x1) * (_y - e.y1) < (e.y2 - e.y1) * (_x - e.x1) THEN 0
+        WHEN _x < least(e.x1, e.x2) OR _x > greatest(e.x1, e.x2) THEN 0
+    END) % 2), 0).area
+"""
+
 
 class AreaIndex:
     """A boundary map, prepared once, that finds the area of any table's points.
@@ -29,7 +50,7 @@ class AreaIndex:
     def __init__(self, boundaries: DataFrame, cell_size: float | None = None):
         features = parse_boundaries(boundaries)
         self.cell_size = cell_size or _fitting_cell_size(features)
-        self._cells = Lookup(self._cut_into_cells(features), _CELL, measure=True)
+        self._cells = Lookup(_cut_into_cells(features, self.cell_size), _CELL, measure=True)
 
     def locate(
         self,
@@ -39,43 +60,38 @@ class AreaIndex:
         into: str = "area",
     ) -> DataFrame:
         """Add one struct column with ``district`` and ``subdistrict``, null without an area."""
-        x, y = F.col(longitude), F.col(latitude)
-        cell = {name: F.when(~F.isnan(at), self._cell(at)) for name, at in zip(_CELL, (x, y))}
-        containing = F.filter("_polygons", lambda polygon: _contains(polygon["edges"], x, y))
-        located = self._cells.join(rows.withColumns(cell))
-        return located.withColumn(into, F.get(containing, 0)["area"]).drop(*_CELL, "_polygons")
-
-    def _cell(self, coordinate: Column) -> Column:
-        return F.floor(coordinate / self.cell_size)
-
-    def _cells_between(self, lows: Column, highs: Column) -> Column:
-        return F.explode(F.sequence(self._cell(F.array_min(lows)), self._cell(F.array_max(highs))))
-
-    def _cut_into_cells(self, features: DataFrame) -> DataFrame:
-        cell_x, cell_y = map(F.col, _CELL)
-        edges = F.col("edges")
-        xs = F.concat(edges["x1"], edges["x2"])
-        is_named = F.col("district").isNotNull() & F.col("subdistrict").isNotNull()
-
-        def in_cell_row(edge: Column) -> Column:
-            return cell_y.between(self._cell(edge["y1"]), self._cell(edge["y2"]))
-
-        def not_west_of_cell(edge: Column) -> Column:
-            return self._cell(F.greatest(edge["x1"], edge["x2"])) >= cell_x
-
-        polygon = F.struct("feature_no", "area", F.filter(edges, not_west_of_cell).alias("edges"))
-        return (
-            features.select(
-                "feature_no",
-                F.when(is_named, F.struct("district", "subdistrict")).alias("area"),
-                F.explode(F.transform("polygons", _upward_edges)).alias("edges"),
-            )
-            .withColumn("_cell_y", self._cells_between(edges["y1"], edges["y2"]))
-            .withColumn("edges", F.filter(edges, in_cell_row))
-            .withColumn("_cell_x", self._cells_between(xs, xs))
-            .groupBy(*_CELL)
-            .agg(F.sort_array(F.collect_list(polygon)).alias("_polygons"))
+        x, y = (F.when(~F.isnan(name), F.col(name)) for name in (longitude, latitude))
+        cell = dict(zip(_CELL, (F.floor(x / self.cell_size), F.floor(y / self.cell_size))))
+        located = self._cells.join(rows.withColumns({"_x": x, "_y": y, **cell}))
+        return located.withColumn(into, F.expr(_AREA_OF_POINT)).drop("_x", "_y", *cell, "_polygons")
+
+
+def _cut_into_cells(features: DataFrame, side: float) -> DataFrame:
+    """For each cell, the polygons that reach into it, in order, with the edges that matter there."""
+
+    def cell(coordinate: str) -> str:
+        return f"floor({coordinate} / {side!r}D)"
+
+    def cells_spanned(axis: str) -> str:
+        ends = f"edges.{axis}1 || edges.{axis}2"
+        span = f"{cell(f'array_min({ends})')}, {cell(f'array_max({ends})')}"
+        return f"explode(sequence({span})) AS _cell_{axis}"
+
+    in_row = f"filter(edges, e -> {cell('e.y1')} <= _cell_y AND _cell_y <= {cell('e.y2')})"
+    not_west = f"filter(edges, e -> _cell_x <= {cell('greatest(e.x1, e.x2)')})"
+    polygon = f"struct(feature_no, area, {not_west} AS edges)"
+    return (
+        features.selectExpr(
+            "feature_no",
+            "if(district IS NULL OR subdistrict IS NULL, NULL, struct(district, subdistrict)) area",
+            f"explode({_POLYGON_EDGES}) AS edges",
         )
+        .selectExpr("*", cells_spanned("y"))
+        .withColumn("edges", F.expr(in_row))
+        .selectExpr("*", cells_spanned("x"))
+        .groupBy(*_CELL)
+        .agg(F.expr(f"sort_array(collect_list({polygon})) AS _polygons"))
+    )
 
 
 def _fitting_cell_size(features: DataFrame) -> float:
@@ -88,42 +104,6 @@ def _fitting_cell_size(features: DataFrame) -> float:
     return 2.0 ** math.ceil(math.log2(side)) if side else 1.0
 
 
-def _upward_edges(rings: Column) -> Column:
-    """The edges of all rings of a polygon, each running from its lower end to its upper end."""
-
-    def edge(start: Column, end: Column) -> Column:
-        return F.struct(
-            start[0].alias("x1"), start[1].alias("y1"), end[0].alias("x2"), end[1].alias("y2")
-        )
-
-    def ring_edges(ring: Column) -> Column:
-        count = F.size(ring) - 1
-        return F.zip_with(
-            F.slice(ring, 1, count),
-            F.slice(ring, 2, count),
-            lambda a, b: F.when(a[1] <= b[1], edge(a, b)).otherwise(edge(b, a)),
-        )
-
-    return F.flatten(F.transform(rings, ring_edges))
-
-
-def _contains(edges: Column, x: Column, y: Column) -> Column:
-    """Whether a ray going east crosses an odd number of edges; null if the point lies on one."""
-
-    def crossings(edge: Column) -> Column:
-        x1, y1, x2, y2 = edge["x1"], edge["y1"], edge["x2"], edge["y2"]
-        side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        return (
-            F.when((y < y1) | (y > y2), 0)
-            # Leaving out the upper end counts a ray through a vertex once, not twice.
-            .when(side > 0, (y < y2).cast("int"))
-            .when((side == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2)), None)
-            .otherwise(0)
-        )
-
-    return F.aggregate(edges, F.lit(0), lambda count, edge: count + crossings(edge)) % 2 == 1
-
-
 def match_rate_measures(area: Column) -> list[Column]:
     """Aggregates for the number of rows, of those with an ``area``, and their ratio (0 if none)."""
     return [

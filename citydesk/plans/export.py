@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from citydesk.jobs.export import clean_export
 from citydesk.operators import cleaning, problem_page, quality, resolution, sketches
-from citydesk.operators.vocabulary import Vocabulary
 from citydesk.schemas import CLEAN_COMPLAINTS, VOCABULARY
 from citydesk.sources.files import read_parquet
 from citydesk.sources.tables import read_table, table_path
@@ -61,8 +60,8 @@ def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved numbering of all categories, beside the one that cleaning gives resolved rows."""
     export = _export(spark, tables_dir)
     path = new_folder(spark, "vocabulary")
-    Vocabulary.fit(cleaning.category_lists(export)).save(path)
-    resolved = Vocabulary.fit(cleaning.categorized_complaints(export))
+    cleaning.export_vocabulary(export).save(path)
+    resolved = cleaning.export_vocabulary(export.filter(cleaning.is_proven_resolved()))
     both = read_parquet(spark, path, VOCABULARY).join(
         resolved.table.withColumnRenamed("category_idx", "resolved_idx"), "category", "left"
     )

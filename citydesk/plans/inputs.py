@@ -4,9 +4,8 @@ from pyspark.sql import SparkSession
 
 from citydesk.models.classifier import Classifier
 from citydesk.models.terms import TermModel
-from citydesk.operators.cleaning import category_lists
+from citydesk.operators.cleaning import export_vocabulary
 from citydesk.operators.spatial import AreaIndex
-from citydesk.operators.vocabulary import Vocabulary
 from citydesk.sources.tables import read_table
 
 
@@ -20,5 +19,5 @@ def supplied_model(spark: SparkSession, tables_dir: str) -> TermModel:
 
 def supplied_classifier(spark: SparkSession, tables_dir: str) -> Classifier:
     """The supplied model, whose outputs stand for the sorted categories of the whole export."""
-    labels = Vocabulary.fit(category_lists(read_table(spark, tables_dir, "complaint_export")))
+    labels = export_vocabulary(read_table(spark, tables_dir, "complaint_export"))
     return Classifier(supplied_model(spark, tables_dir), labels)

@@ -13,9 +13,8 @@ from citydesk.workspace import new_folder
 
 
 def _copy_of_store(spark: SparkSession, tables_dir: str, folder: str) -> KeyedTable:
-    table = complaint_store.complaint_table(spark, f"{folder}/store")
-    table.append(read_table(spark, tables_dir, "complaint_store"))
-    return table
+    original = table_path(tables_dir, "complaint_store")
+    return complaint_store.complaint_table(spark, f"{folder}/store", starts_from=original)
 
 
 def load_complaint_store(spark: SparkSession, tables_dir: str) -> DataFrame:

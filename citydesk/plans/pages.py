@@ -10,9 +10,9 @@ from citydesk.sources.tables import read_table
 from citydesk.workspace import new_folder
 
 
-def _district_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _district_pages(spark: SparkSession, tables_dir: str, *parts: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "district_pages")
-    return directory.page_outlines(pages.filter(~F.col("is_index")))
+    return directory.read_pages(pages.filter(~F.col("is_index")), *parts)
 
 
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,19 +22,19 @@ def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_infobox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each titled district page's names, codes, address, population and density."""
-    titled = _district_outlines(spark, tables_dir).filter(F.col("title").isNotNull())
-    return titled.select("url", *directory.infobox_fields())
+    pages = _district_pages(spark, tables_dir, "title", "infobox")
+    return pages.filter(F.col("title").isNotNull()).select("url", *directory.infobox_fields())
 
 
 def extract_section_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each district page's places of worship, schools, heritage, commerce, transport, agencies."""
-    return _district_outlines(spark, tables_dir).select("url", *directory.place_lists())
+    return _district_pages(spark, tables_dir, "sections").select("url", *directory.place_lists())
 
 
 def extract_subdistrict_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows of each district page's table of subdistricts."""
-    outlines = _district_outlines(spark, tables_dir)
-    return outlines.select("url", F.inline(directory.subdistrict_rows()))
+    pages = directory.with_subdistricts(_district_pages(spark, tables_dir, "data_table"))
+    return pages.select("url", F.inline_outer("subdistricts")).filter(F.col("position") > 0)
 
 
 def district_directory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A relational database for serving, reached through JDBC.
 
-The SQL is standard and meant for PostgreSQL and Apache Derby alike; only Derby is tested.
+The SQL is written for PostgreSQL and Apache Derby; only Derby is tested.
 """
 
 import uuid
@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
-from typing import Literal, Self
+from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,18 @@ _SQL_TYPES = {
     "timestamp": "TIMESTAMP",
 }
 
+_ROWS_PER_CALL = 5_000
+_FILL_ATTEMPTS = 4
+
+
+class _Dialect(NamedTuple):
+    text_type: str
+    rename_table: str
+
+
+_DERBY = _Dialect("CLOB", "RENAME TABLE {} TO {}")
+_POSTGRESQL = _Dialect("TEXT", "ALTER TABLE {} RENAME TO {}")
+
 
 def quote_name(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
@@ -102,44 +114,70 @@ class Database:
     ) -> int:
         """Append to or replace the table, creating it with its key if absent; returns rows written.
 
-        Tasks fill a staging table, where a retried task may repeat rows. One transaction then moves
-        each row over once. So readers see all of the write or nothing, and a repeated key is
-        refused with the table unchanged.
+        Tasks fill a staging table, and one transaction then puts its rows in place. So readers see
+        all of the write or nothing, and a repeated key is refused with the table unchanged.
         """
         if mode not in ("append", "replace"):
             raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
+        with self._staging_table(table) as staging:
+            written = self._fill(staging, rows)
+            with self._transaction() as statement:
+                if not _exists(statement, table):
+                    key = quote_name(table.key)
+                    statement.execute(f"ALTER TABLE {staging.sql_name} ADD PRIMARY KEY ({key})")
+                    rename = self._dialect.rename_table
+                    statement.execute(rename.format(staging.sql_name, quote_name(table.name)))
+                else:
+                    if mode == "replace":
+                        statement.execute(f"TRUNCATE TABLE {table.sql_name}")
+                    names = ", ".join(map(quote_name, table.columns.names))
+                    source = f"SELECT {names} FROM {staging.sql_name}"
+                    statement.execute(f"INSERT INTO {table.sql_name} ({names}) {source}")
+        return written
+
+    @contextmanager
+    def _staging_table(self, table: DatabaseTable) -> Iterator[DatabaseTable]:
+        """A new table like ``table`` but without key, which is dropped unless it was renamed."""
         staging = DatabaseTable(table.schema_name, f"staging_{uuid.uuid4().hex}", table.columns)
         definitions = ", ".join(map(self._column_definition, table.columns))
         with self._transaction() as statement:
-            self._create_if_absent(statement, table, definitions)
-            statement.execute(
-                f"CREATE TABLE {staging.sql_name} ({definitions}, "
-                "arrival BIGINT GENERATED ALWAYS AS IDENTITY)"
-            )
+            schemas = statement.getConnection().getMetaData().getSchemas(None, table.schema_name)
+            if not _lists(schemas, TABLE_SCHEM=table.schema_name):
+                statement.execute(f"CREATE SCHEMA {quote_name(table.schema_name)}")
+            statement.execute(f"CREATE TABLE {staging.sql_name} ({definitions})")
         try:
-            self._stage(rows, staging, table.key)
-            with self._transaction() as statement:
-                _drop_repeated_deliveries(statement, staging, table.key)
-                if mode == "replace":
-                    statement.execute(f"TRUNCATE TABLE {table.sql_name}")
-                names = ", ".join(map(quote_name, table.columns.names))
-                return statement.executeLargeUpdate(
-                    f"INSERT INTO {table.sql_name} ({names}) SELECT {names} FROM {staging.sql_name}"
-                )
+            yield staging
         finally:
             with self._transaction() as statement:
-                statement.execute(f"DROP TABLE {staging.sql_name}")
+                if _exists(statement, staging):
+                    statement.execute(f"DROP TABLE {staging.sql_name}")
 
-    def _stage(self, rows: DataFrame, staging: DatabaseTable, key: str) -> None:
-        repeated = rows.groupBy(key).count().filter(F.col("count") > 1).first()
-        if repeated:
-            raise ValueError(f"The rows repeat the key {repeated[key]!r}.")
-        stored = rows.select([_stored(column) for column in staging.columns])
-        writer = stored.write.options(numPartitions=self.connections, batchsize=5_000)
-        writer.jdbc(self.url, staging.sql_name, "append", dict(self.properties))
+    def _fill(self, staging: DatabaseTable, rows: DataFrame) -> int:
+        """Insert every row exactly once.
+
+        A task's rows are one transaction, so a failed task leaves none behind. But a task whose
+        executor is lost just after it committed is run again, which shows in the row count.
+        """
+        expected = rows.count()
+        for _ in range(_FILL_ATTEMPTS):
+            self._insert(staging, rows)
+            with self._transaction() as statement:
+                if _row_count(statement, staging) == expected:
+                    return expected
+                statement.execute(f"TRUNCATE TABLE {staging.sql_name}")
+        raise RuntimeError(f"Tasks kept repeating rows in {_FILL_ATTEMPTS} attempts to write them.")
+
+    def _insert(self, table: DatabaseTable, rows: DataFrame) -> None:
+        stored = rows.select([_stored(column) for column in table.columns])
+        writer = stored.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_CALL)
+        writer.jdbc(self.url, table.sql_name, "append", dict(self.properties))
+
+    @property
+    def _dialect(self) -> _Dialect:
+        return _DERBY if self.url.startswith("jdbc:derby:") else _POSTGRESQL
 
     def _reader(self) -> DataFrameReader:
-        options = {"url": self.url, "preferTimestampNTZ": True, "fetchsize": 5_000}
+        options = {"url": self.url, "preferTimestampNTZ": True, "fetchsize": _ROWS_PER_CALL}
         return self.spark.read.format("jdbc").options(**options, **self.properties)
 
     @contextmanager
@@ -165,24 +203,15 @@ class Database:
             # Some databases count UTF-16 units, of which a character can take two.
             sql_type = f"VARCHAR({2 * column.metadata['max_length']})"
         else:
-            sql_type = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+            sql_type = self._dialect.text_type
         required = not column.nullable and kind != "double"
         return f"{quote_name(column.name)} {sql_type}{' NOT NULL' if required else ''}"
 
-    def _create_if_absent(self, statement, table: DatabaseTable, definitions: str) -> None:
-        catalog = statement.getConnection().getMetaData()
-        if not _lists(catalog.getSchemas(None, table.schema_name), TABLE_SCHEM=table.schema_name):
-            statement.execute(f"CREATE SCHEMA {quote_name(table.schema_name)}")
-        tables = catalog.getTables(None, table.schema_name, table.name, None)
-        if not _lists(tables, TABLE_SCHEM=table.schema_name, TABLE_NAME=table.name):
-            key = quote_name(table.key)
-            statement.execute(f"CREATE TABLE {table.sql_name} ({definitions}, PRIMARY KEY ({key}))")
-
     def _key_ranges(self, table: DatabaseTable) -> list[str]:
         """Conditions that cut the table into equal parts, found in one walk along its key index."""
         key = quote_name(table.key)
         with self._transaction() as statement:
-            count = int(_single_value(statement, f"SELECT COUNT(*) FROM {table.sql_name}"))
+            count = _row_count(statement, table)
             starts = ["1 = 1"]
             while len(starts) < min(self.connections, count):
                 cut = _single_value(
@@ -209,14 +238,14 @@ def _lists(result, **wanted: str) -> bool:
         return False
 
 
-def _drop_repeated_deliveries(statement, staging: DatabaseTable, key: str) -> None:
-    key, source = quote_name(key), staging.sql_name
-    if int(_single_value(statement, f"SELECT COUNT(*) - COUNT(DISTINCT {key}) FROM {source}")):
-        statement.execute(f"CREATE INDEX {quote_name(staging.name + '_key')} ON {source} ({key})")
-        statement.execute(
-            f"DELETE FROM {source} AS later WHERE EXISTS (SELECT 1 FROM {source} AS earlier "
-            f"WHERE earlier.{key} = later.{key} AND earlier.arrival < later.arrival)"
-        )
+def _exists(statement, table: DatabaseTable) -> bool:
+    catalog = statement.getConnection().getMetaData()
+    tables = catalog.getTables(None, table.schema_name, table.name, None)
+    return _lists(tables, TABLE_SCHEM=table.schema_name, TABLE_NAME=table.name)
+
+
+def _row_count(statement, table: DatabaseTable) -> int:
+    return int(_single_value(statement, f"SELECT COUNT(*) FROM {table.sql_name}"))
 
 
 def _stored(column: StructField) -> Column:

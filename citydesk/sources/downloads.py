@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.functions.csv_text import csv_header, csv_lines, csv_raw_fields, csv_value
-from citydesk.operators.sizing import spread
+from citydesk.functions.csv_text import csv_header, csv_structs
 
 HTTP_OK = 200
 
@@ -57,12 +56,6 @@ def csv_column_names(files: DataFrame) -> list[str]:
     return [row.name for row in names]
 
 
-def well_formed_records(body: Column, width: Column) -> Column:
-    """The raw fields of each record after the header that has ``width`` fields."""
-    records = F.transform(csv_lines(body), csv_raw_fields)
-    return F.filter(records, lambda fields, line_no: (line_no > 0) & (F.size(fields) == width))
-
-
 def csv_records(
     files: DataFrame,
     columns: Sequence[str],
@@ -75,19 +68,9 @@ def csv_records(
     of ``files`` in front, and may name ``record_no``, which counts a file's well-formed records
     from 1. With ``keep_empty_files``, a file without records gives one row of nulls.
     """
-    header = F.col("header")
-    places = [(F.array_position(header, name) - 1).cast("int") for name in columns]
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    records = explode(well_formed_records(F.col("body"), F.col("width")))
-    values = [
-        csv_value(F.get("fields", F.col("places")[number])).alias(name)
-        for number, name in enumerate(columns)
-    ]
     return (
-        spread(files)
-        .withColumn("header", csv_header(F.col("body")))
-        .withColumns({"width": F.size(header), "places": F.array(*places)})
-        .select("*", records.alias("record_no", "fields"))
-        .withColumn("record_no", F.col("record_no") + 1)
-        .select(*keep, *values)
+        files.select("*", explode(csv_structs(F.col("body"), columns)).alias("place", "record"))
+        .withColumn("record_no", F.col("place") + 1)
+        .select(*keep, "record.*")
     )

@@ -32,8 +32,7 @@ _NESTED_TYPES = (ArrayType, MapType, StructType)
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer remove joins against them."""
-    columns = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

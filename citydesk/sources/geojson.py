@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.json_text import STRICT_JSON, is_json_object
-from citydesk.operators.sizing import spread
 from citydesk.sources.downloads import good_downloads, is_good_download
 
 FEED_PROPERTIES = ("ticket_id", "state", "last_activity", "district", "comment")
@@ -41,7 +40,7 @@ def feed_features(downloads: DataFrame) -> DataFrame:
     """One row per feature of every sound poll of the feed; only points have coordinates."""
     geometry = F.col("feature.geometry")
     point = F.when(geometry["type"] == "Point", geometry["coordinates"])
-    return explode_features(spread(good_downloads(downloads, "feed")), _FEED_FEATURE).select(
+    return explode_features(good_downloads(downloads, "feed"), _FEED_FEATURE).select(
         "file_id",
         "fetched_at",
         "position",

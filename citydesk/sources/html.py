@@ -1,17 +1,18 @@
-"""The structure of fetched HTML pages, as arrays that Spark expressions can search.
+"""The parts of fetched HTML pages, as arrays that Spark expressions can search.
 
-Nested tags are beyond regular expressions, so this is the one step that reads markup in Python,
-with the standard library's tokenizer. What the texts mean is decided in ``operators.directory``.
+Pairing nested tags takes a stack, so this one step runs in Python. It only cuts pages up; what
+their texts mean is decided in ``operators.directory``.
 """
 
-from dataclasses import dataclass
-from html.parser import HTMLParser
+import re
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Sequence
+from html import unescape
 
-import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+
+from citydesk.functions.documents import per_document
 
 # The classes and the role by which the encyclopedia marks the parts of a page.
 TITLE_CLASS = "mw-page-title-main"
@@ -19,144 +20,126 @@ INFOBOX_CLASSES = ["infobox", "geography", "vcard"]
 DATA_TABLE_CLASS = "wikitable"
 LAYOUT_ROLE = "presentation"
 
-LINKS_TYPE = "array<struct<title:string, href:string>>"
-OUTLINE_TYPE = """struct<
-    title: string,
-    infobox: array<struct<header:string, cell:string, text:string>>,
-    sections: array<struct<tag:string, heading:string, items:array<string>>>,
-    table_headers: array<string>,
-    table_rows: array<array<string>>
->"""
-
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_CODE_TAGS = ("script", "style")
-
-
-@dataclass(slots=True)
-class _Element:
-    """A tag whose content is the stretch ``start:end`` of its page's nodes."""
-
-    tag: str
-    attributes: dict[str, str | None]
-    nodes: list
-    start: int
-    end: int | None = None
-
-    @property
-    def classes(self) -> list[str]:
-        return (self.attributes.get("class") or "").split()
-
-    def find(self, *tags: str) -> list["_Element"]:
-        content = self.nodes[self.start : self.end]
-        return [node for node in content if not isinstance(node, str) and node.tag in tags]
-
-    def pieces(self) -> list[str]:
-        return [node for node in self.nodes[self.start : self.end] if isinstance(node, str)]
-
-    def text(self) -> str:
-        return "".join(self.pieces())
-
-    def trimmed_text(self, separator: str) -> str:
-        return separator.join(filter(None, map(str.strip, self.pieces())))
-
-
-class _PageReader(HTMLParser):
-    """Lists a page's elements and text pieces in document order."""
-
-    def __init__(self):
-        super().__init__()
-        self.nodes = []
-        self.open = [_Element("", {}, self.nodes, 0)]
-
-    def handle_starttag(self, tag, attrs):
-        element = _Element(tag, dict(attrs), self.nodes, len(self.nodes) + 1)
-        if tag not in _VOID_TAGS:
-            self.nodes.append(element)
-            self.open.append(element)
-
-    def handle_endtag(self, tag):
-        """Close the innermost such element and whatever was left open inside it."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                while len(self.open) > depth:
-                    self.open.pop().end = len(self.nodes)
-                return
-
-    def handle_data(self, data):
-        if self.open[-1].tag not in _CODE_TAGS:
-            self.nodes.append(data)
-
-    def parse_marked_section(self, i, report=1):
-        """Skip ``<![...]>`` as browsers do; the inherited method raises on unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
-
-def _read_page(html: str) -> _Element:
-    reader = _PageReader()
-    reader.feed(html)
-    reader.close()
-    return reader.open[0]
+# One split by this pattern is several times faster than the callbacks of html.parser.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style)(?=[\s>]) .*? (?:</\1\s*>|\Z)
+           | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) (?:>|\Z)
+           | [!?/][^>]*+ (?:>|\Z) )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
+_WHOLE_PAGE = -1
+
+
+class _Page:
+    """A page whose elements are known by the number of their start tag."""
+
+    def __init__(self, html: str):
+        parts = _MARKUP.split(html)
+        self._texts, tags, self._attributes = parts[0::4], parts[2::4], parts[3::4]
+        self._starts = defaultdict(list)
+        self._ends = defaultdict(lambda: len(tags))
+        open_tags, open_elements = [], []
+        for number, tag in enumerate(tags):
+            if not tag:
+                continue
+            tag = tag.lower()
+            if tag[0] != "/":
+                self._starts[tag].append(number)
+                open_tags.append("/" + tag)
+                open_elements.append(number)
+            elif tag in reversed(open_tags):
+                # An end tag also closes whatever was left open inside its element.
+                self._ends[open_elements.pop()] = number
+                while open_tags.pop() != tag:
+                    self._ends[open_elements.pop()] = number
+
+    def find(self, tag: str, within: int | None = _WHOLE_PAGE) -> list[int]:
+        if within is None:
+            return []
+        starts = self._starts[tag]
+        return starts[bisect_right(starts, within) : bisect_right(starts, self._ends[within])]
+
+    def attribute(self, element: int, name: str) -> str:
+        found = _ATTRIBUTE.findall(self._attributes[element])
+        return next((unescape("".join(value)) for key, *value in found if key.lower() == name), "")
+
+    def first_with_classes(self, tag: str, accept) -> int | None:
+        return next((e for e in self.find(tag) if accept(self.attribute(e, "class").split())), None)
+
+    def pieces(self, element: int) -> map:
+        return map(unescape, self._texts[element + 1 : self._ends[element] + 1])
+
+    def text(self, element: int | None) -> str | None:
+        return None if element is None else "".join(self.pieces(element))
+
+    def texts(self, tag: str, within: int | None) -> list[str]:
+        return [self.text(element) for element in self.find(tag, within)]
+
+    def trimmed_text(self, element: int, separator: str) -> str:
+        return separator.join(filter(None, map(str.strip, self.pieces(element))))
+
+
+def _links(page: _Page) -> list[tuple]:
+    """Every link, once for each layout table that it lies in."""
+    return [
+        (page.attribute(link, "title"), page.attribute(link, "href"))
+        for table in page.find("table")
+        if page.attribute(table, "role") == LAYOUT_ROLE
+        for link in page.find("a", table)
+    ]
 
 
-def _first_text(elements: list[_Element]) -> str | None:
-    return elements[0].text() if elements else None
+def _title(page: _Page) -> str | None:
+    return page.text(page.first_with_classes("span", lambda classes: TITLE_CLASS in classes))
 
 
-def _links(page: _Element) -> list[tuple]:
+def _infobox(page: _Page) -> list[tuple]:
+    """Each row's first header, first cell and whole text."""
+    table = page.first_with_classes("table", lambda classes: classes == INFOBOX_CLASSES)
     return [
-        (link.attributes.get("title"), link.attributes.get("href"))
-        for table in page.find("table")
-        if table.attributes.get("role") == LAYOUT_ROLE
-        for link in table.find("a")
+        (
+            next(iter(page.texts("th", row)), None),
+            next(iter(page.texts("td", row)), None),
+            page.trimmed_text(row, " "),
+        )
+        for row in page.find("tr", table)
     ]
 
 
-def _sections(page: _Element) -> list[tuple]:
-    """Each heading with the items of the next list, wherever on the page that starts."""
-    sections, waiting = [], []
-    for element in page.find("h2", "h3", "ul"):
-        if element.tag != "ul":
-            waiting.append(element)
-        elif waiting:
-            items = [item.trimmed_text("") for item in element.find("li")]
-            sections += [(heading.tag, heading.text(), items) for heading in waiting]
-            waiting = []
-    return sections
+def _sections(page: _Page) -> list[tuple]:
+    """The h3 and then the h2 headings, each with the items of the next list, wherever it starts."""
+    lists = page.find("ul")
 
+    def items_after(heading: int) -> list[str]:
+        place = bisect_right(lists, heading)
+        following = lists[place] if place < len(lists) else None
+        return [page.trimmed_text(item, "") for item in page.find("li", following)]
 
-def _outline(page: _Element) -> dict:
-    tables = page.find("table")
-    nothing = _Element("", {}, [], 0)
-    infobox = next((table for table in tables if table.classes == INFOBOX_CLASSES), nothing)
-    data = next((table for table in tables if DATA_TABLE_CLASS in table.classes), nothing)
-    return {
-        "title": _first_text([span for span in page.find("span") if TITLE_CLASS in span.classes]),
-        "infobox": [
-            (_first_text(row.find("th")), _first_text(row.find("td")), row.trimmed_text(" "))
-            for row in infobox.find("tr")
-        ],
-        "sections": _sections(page),
-        "table_headers": [header.text() for header in data.find("th")],
-        "table_rows": [[cell.text() for cell in row.find("td")] for row in data.find("tr")],
-    }
+    return [(page.text(each), items_after(each)) for each in page.find("h3") + page.find("h2")]
 
 
-def _from_html(html: Column, extract, result_type: str) -> Column:
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+def _data_table(page: _Page) -> tuple:
+    table = page.first_with_classes("table", lambda classes: DATA_TABLE_CLASS in classes)
+    return page.texts("th", table), [page.texts("td", row) for row in page.find("tr", table)]
 
-    def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([extract(_read_page(page.as_py() or "")) for page in pages], arrow_type)
 
-    # Declared non-deterministic only so that a filter on the result does not read each page twice.
-    return F.arrow_udf(read_pages, spark_type).asNondeterministic()(html)
+PARTS = {
+    "links": (_links, "array<struct<title:string, href:string>>"),
+    "title": (_title, "string"),
+    "infobox": (_infobox, "array<struct<header:string, cell:string, text:string>>"),
+    "sections": (_sections, "array<struct<heading:string, items:array<string>>>"),
+    "data_table": (_data_table, "struct<headers:array<string>, rows:array<array<string>>>"),
+}
 
 
-def layout_links(html: Column) -> Column:
-    """The title and target of every link, once for each layout table that it lies in."""
-    return _from_html(html, _links, LINKS_TYPE)
+def page_parts(html: Column, parts: Sequence[str]) -> Column:
+    """A struct of the named ``PARTS`` of a page. Comments and scripts are not part of any."""
 
+    def read(markup: str) -> tuple:
+        page = _Page(markup)
+        return tuple(PARTS[part][0](page) for part in parts)
 
-def page_outline(html: Column) -> Column:
-    """A page's title, infobox rows, headed lists and first data table; see ``OUTLINE_TYPE``."""
-    return _from_html(html, _outline, OUTLINE_TYPE)
+    return per_document(html, read, ", ".join(f"{part} {PARTS[part][1]}" for part in parts))

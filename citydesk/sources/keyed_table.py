@@ -2,13 +2,15 @@
 
 import dataclasses
 import uuid
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from citydesk.operators.joins import without_keys
 from citydesk.sources import filesystem
-from citydesk.sources.files import empty_table, stream_parquet, write_parquet
+from citydesk.sources.files import empty_table, read_parquet, stream_parquet, write_parquet
 
 
 @dataclasses.dataclass(frozen=True)
@@ -19,6 +21,9 @@ class KeyedTable:
     would not do: it adopts the finished task files that a killed job left in ``_temporary`` and so
     repeats their rows. A replacement is a new version that counts once its marker is written.
     Earlier versions stay where they are, for readers that are still busy with them.
+
+    ``starts_from`` names an existing Parquet table whose rows this one holds until it is first
+    replaced. That makes it a copy at no cost, and the original is only ever read.
     """
 
     spark: SparkSession
@@ -27,6 +32,7 @@ class KeyedTable:
     key: tuple[str, ...] = ("ticket_id",)
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    starts_from: str | None = None
 
     def with_column(self, column: StructField) -> Self:
         """The same table with one more column, which is null in files that were written without."""
@@ -35,9 +41,11 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as it is now; empty if nothing was written yet."""
         folder = self._current_folder()
-        if not filesystem.exists(self.spark, folder):
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(folder).select(self.schema.names)
+        paths = [folder] if filesystem.exists(self.spark, folder) else []
+        if self.starts_from and folder == self._version_folder(0):
+            paths.append(self.starts_from)
+        parts = [read_parquet(self.spark, p, self.schema).select(self.schema.names) for p in paths]
+        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, self.schema)
 
     def read_stream(self) -> DataFrame:
         """Follow the appends to a table that is never replaced, such as a queue."""
@@ -45,15 +53,6 @@ class KeyedTable:
         filesystem.make_folder(self.spark, folder)
         return stream_parquet(self.spark, folder, self.schema)
 
-    def not_stored(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
-        """The rows whose key the table lacks.
-
-        ``among`` narrows the stored rows that can share a key with them, so that the rest of a
-        long history is not read.
-        """
-        stored = self.read() if among is None else self.read().filter(among)
-        return rows.join(stored.select(*self.key), list(self.key), "left_anti")
-
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new and distinct; returns their number."""
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
@@ -64,13 +63,18 @@ class KeyedTable:
         return written
 
     def append_new(self, rows: DataFrame, among: Column | None = None) -> int:
-        """Add one row for each key that is not stored yet; repeating the call adds nothing."""
-        return self.append(self.not_stored(rows.dropDuplicates(list(self.key)), among))
+        """Of rows with distinct keys, add those not stored yet; repeating the call adds nothing.
+
+        ``among`` narrows the stored rows that can share a key with them, so that the rest of a
+        long history is not read.
+        """
+        stored = self.read() if among is None else self.read().filter(among)
+        return self.append(without_keys(rows, stored, self.key))
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table. They may be derived from its current content."""
         version = max(filesystem.numbered_folders(self.spark, self.path, "version"), default=0) + 1
-        folder = f"{self.path}/version={version}"
+        folder = self._version_folder(version)
         written = self._write(rows, f"{folder}/load=0")
         filesystem.write_note(self.spark, f"{folder}/{filesystem.COMPLETE}")
         return written
@@ -83,4 +87,7 @@ class KeyedTable:
 
     def _current_folder(self) -> str:
         complete = filesystem.numbered_folders(self.spark, self.path, "version", filesystem.COMPLETE)
-        return f"{self.path}/version={max(complete, default=0)}"
+        return self._version_folder(max(complete, default=0))
+
+    def _version_folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"

@@ -108,7 +108,7 @@ def intake(posts: DataFrame, queue: KeyedTable, work_dir: str) -> list[IntakeRep
         tickets = batch.filter(is_complete).withColumns(
             {"ticket_id": ticket_id_for(F.col("submission_id")), "timestamp": F.col("submitted_at")}
         )
-        queued = queue.append_new(tickets, span.covers("timestamp"))
+        queued = queue.append_new(tickets.dropDuplicates(["ticket_id"]), span.covers("timestamp"))
         return IntakeReport(batch_id, queued, incomplete)
 
     return process_pending(posts, work_dir, handle)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from citydesk.jobs import batch_load, complaint_store, export, open_data
 from citydesk.jobs.feed import FeedArchive
 from citydesk.jobs.snapshots import ExportSnapshots
-from citydesk.plans.downloads import snapshot_changes
+from citydesk.plans.downloads import audit_csv_records, infer_csv_types, snapshot_changes
 from citydesk.schemas import COMPLAINT_EXPORT, COMPLAINT_STORE, LANDED_FILES
 from citydesk.sources import filesystem
 from tests.support import (
@@ -204,6 +204,25 @@ def test_repeating_a_record_is_no_change_but_moving_a_value_is(spark, tmp_path):
     )
 
 
+def test_malformed_records_are_audited_but_do_not_decide_a_columns_type(spark, tmp_path):
+    body = 'n,x,day,none\n1,1,2024-01-01,\nshort\n\n-2,.5,2024-02-29,""\n"a\nb",,,,long\n'
+    files = [download(1, body), download(2, "", hour=1), download(3, body, "green")]
+    files += [download(4, "day\n2024-02-30\n", "waste"), download(5, "bare\n", "waste")]
+    folder = write_tables(tmp_path, landed_files=files)
+    assert_same_rows(audit_csv_records(spark, folder), [(at(0), 4, 2, 1, 1, 0), (at(1), *[0] * 5)])
+    assert_same_rows(
+        infer_csv_types(spark, folder),
+        [
+            ("green", "n", "integer", 2),
+            ("green", "x", "double", 2),
+            ("green", "day", "date", 2),
+            ("green", "none", "string", 0),
+            ("waste", "day", "string", 1),
+            ("waste", "bare", "string", 0),
+        ],
+    )
+
+
 def test_the_feed_archive_stores_each_accepted_poll_once(spark, tmp_path):
     newest = json.dumps({"features": [{"name": "ก"}]}, indent=1, ensure_ascii=False)
     bodies = {1: ("{}", 0), 2: ("{}", 1), 3: (newest, 1), 4: (newest[:-1], 2), 5: (None, 3)}

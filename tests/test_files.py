@@ -102,6 +102,8 @@ def test_append_and_replace_keep_the_key(spark, database, table):
     for refused in (tickets(spark, "d", "c"), tickets(spark, "e", "e")):
         with pytest.raises(Exception, match="key"):
             database.write_table(refused, table, "append")
+    with pytest.raises(Exception, match="key"):
+        database.write_table(tickets(spark, "e", "e"), table, "replace")
     assert values_of(database.read_table(table), "ticket_id") == ["B", "b", "c"]
 
 
@@ -116,7 +118,12 @@ def test_equal_table_names_in_two_schemas_stay_apart(spark, database, table):
 def test_rows_that_a_retried_task_delivers_twice_are_published_once(
     spark, database, table, monkeypatch
 ):
-    stage = Database._stage
-    monkeypatch.setattr(Database, "_stage", lambda *given: [stage(*given) for _ in range(2)])
+    insert, deliveries = Database._insert, iter([2, 1])
+
+    def repeating_insert(*arguments):
+        for _ in range(next(deliveries)):
+            insert(*arguments)
+
+    monkeypatch.setattr(Database, "_insert", repeating_insert)
     assert database.write_table(tickets(spark, "a", "b"), table) == 2
     assert values_of(database.read_table(table), "ticket_id") == ["a", "b"]

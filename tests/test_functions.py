@@ -42,6 +42,7 @@ def test_a_bare_plus_offset_is_dropped_and_other_offsets_apply(spark):
 
 def test_anything_but_a_real_year_first_time_is_null(spark):
     texts = ["2024-02-30 10:00:00", "01/02/2024 10:00", "2024", "10:00:00", "now", "", "\n", None]
+    texts += [f"{text}+00" for text in texts]
     assert_maps(spark, times.parse_export_time, dict.fromkeys(texts))
 
 
@@ -179,13 +180,6 @@ def test_json_objects_are_told_from_damaged_text_as_python_tells_them(spark):
     assert_maps(spark, is_json_object, {**verdicts, '{"a": NaN}': False, None: False})
 
 
-def csv_table(body):
-    def values(line):
-        return F.transform(csv_text.csv_raw_fields(line), csv_text.csv_value)
-
-    return F.transform(csv_text.csv_lines(body), values)
-
-
 @few_examples
 @given(
     st.lists(st.lists(st.text('a,"\\ \r\nก🙏', max_size=6), min_size=1, max_size=4), min_size=60),
@@ -195,17 +189,17 @@ def csv_table(body):
 def test_csv_text_gives_back_what_python_wrote(spark, records, quoting, line_end):
     body = io.StringIO()
     csv.writer(body, quoting=quoting, lineterminator=line_end).writerows(records)
-    expected = [[field or None for field in record] for record in records]
-    assert evaluate(spark, csv_table, [body.getvalue()]) == [expected]
+    assert evaluate(spark, csv_text.csv_lines, [body.getvalue()]) == [records]
 
 
 def test_csv_text_copes_with_careless_files(spark):
     long_text = 'x""\n' * 200_000
     cases = {
-        '\N{BYTE ORDER MARK}a,b\n\n\n5" pipe,c\nlast,': [["a", "b"], ['5" pipe', "c"], ["last", None]],
+        '\N{BYTE ORDER MARK}a,b\n\n\n5" pipe,c\nlast,': [["a", "b"], ['5" pipe', "c"], ["last", ""]],
+        "a\rb,c\r\n": [["a\rb", "c"]],
         f'"{long_text}",b\n': [[long_text.replace('""', '"'), "b"]],
         "\n": [],
         "": [],
     }
-    assert_maps(spark, csv_table, cases)
+    assert_maps(spark, csv_text.csv_lines, cases)
     assert_maps(spark, csv_text.csv_header, {'\n"a,b",,c\n1': ["a,b", "", "c"], "\n": None})
