@@ -22,7 +22,7 @@ from citydesk.session import build_session
 from citydesk.sources import files
 from citydesk.sources.database import Database, DatabaseTable
 from citydesk.sources.geojson import read_boundary_file
-from citydesk.streaming.queues import process_submissions
+from citydesk.streaming.queues import drain, process_submissions
 
 _WRITERS = {"parquet": files.write_parquet, "csv": files.write_csv, "json": files.write_json}
 
@@ -32,6 +32,7 @@ _OPTIONS = {
     "downloads": "Parquet table of downloaded files",
     "output": "folder to write to",
     "pages": "Parquet table of fetched pages",
+    "queue": "folder of queued complaints as Parquet files",
     "schema": "database schema",
     "split_at": "UTC day, as YYYY-MM-DD, on which training ends and testing starts",
     "store": "folder of the keyed complaint table",
@@ -68,6 +69,16 @@ def take_submissions(
     )
 
 
+def drain_queue(spark: SparkSession, queue: str, work_dir: str) -> None:
+    """Archive the rows of a queue that no earlier run has taken."""
+    drain(files.stream_parquet(spark, queue, schemas.UNTAGGED_QUEUE), work_dir)
+
+
+def compact_store(spark: SparkSession, store: str) -> None:
+    """Rewrite the complaint table in few files, ordered by area and time."""
+    log.info("Rewrote %d rows", complaint_table(spark, store).compact())
+
+
 def train_classifier(spark: SparkSession, store: str, split_at: str, output: str) -> None:
     """Learn a category classifier from the complaint table and test it on the later complaints."""
     instant = datetime.strptime(split_at, "%Y-%m-%d").replace(tzinfo=UTC)
@@ -87,11 +98,21 @@ def build_directory(spark: SparkSession, pages: str, output: str) -> None:
 def publish(spark: SparkSession, store: str, schema: str, table: str) -> None:
     """Replace a table of the database at spark.citydesk.jdbc.url with the complaint table."""
     target = DatabaseTable(schema, table, schemas.COMPLAINT_STORE)
-    written = Database.from_settings(spark).write_table(complaint_table(spark, store).read(), target)
+    complaints = complaint_table(spark, store).read()
+    written = Database.from_settings(spark).write_table(complaints, target)
     log.info("Published %d rows to %s", written, target.sql_name)
 
 
-JOBS = (load_export, take_submissions, train_classifier, archive_feed, build_directory, publish)
+JOBS = (
+    load_export,
+    take_submissions,
+    drain_queue,
+    compact_store,
+    train_classifier,
+    archive_feed,
+    build_directory,
+    publish,
+)
 
 
 def run_query(spark: SparkSession, name: str, tables: str, output: str | None, kind: str) -> None:

@@ -9,7 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 
-def per_document(text: Column, read: Callable[[str], object], result_type: DataType | str) -> Column:
+def per_document(
+    text: Column, read: Callable[[str], object], result_type: DataType | str
+) -> Column:
     """Apply ``read`` to each document, with Arrow batches going in and out. Null reads as empty."""
     spark_type = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
     arrow_type = to_arrow_type(spark_type)

@@ -13,7 +13,7 @@ def threshold_logits(logits: Column, outputs: Sequence[int], probability: float
     """The ``outputs`` whose sigmoid is at least ``probability``; empty if there are none.
 
     ``outputs`` numbers the elements of ``logits``. The threshold is turned into a logit once,
-    which saves an exponential per element and cannot round a tiny negative logit up to 0.5.
+    which saves an exponential per element and keeps even a tiny negative logit below one half.
     """
     if not 0 < probability < 1:
         raise ValueError(f"probability must lie strictly between 0 and 1, not {probability}")

@@ -49,7 +49,7 @@ class FeedArchive:
         self._register = KeyedTable(spark, f"{path}/polls", POLLS, ("file_id",))
 
     def ingest(self, downloads: DataFrame) -> int:
-        """Judge the polls that are not registered yet; return the number of payloads stored."""
+        """Check the polls that are not registered yet; return the number of payloads stored."""
         feed = downloads.filter(F.col("dataset") == "feed")
         new_polls = without_keys(feed, self._register.read(), ["file_id"])
         run_folder = f"payloads/{uuid.uuid4().hex}"

@@ -16,7 +16,10 @@ from citydesk.sources.downloads import (
 )
 from citydesk.sources.files import write_parquet, write_parquet_and_csv
 
-# What the monthly traffic counts can hold, apart from a running number that some months have.
+# Some months' traffic counts number their lines in this column, which is left out.
+RUNNING_NUMBER = "No"
+
+# The columns that the stacked counts always have. Any others that a month brings follow them.
 MONTHLY_TRAFFIC = StructType(
     [
         StructField(name, StringType())
@@ -66,12 +69,20 @@ def land_monthly_traffic(downloads: DataFrame, folder: str) -> TrafficReport:
 
     The downloads that failed are listed in ``folder/skipped``.
     """
-    attempts = downloads.filter(F.col("dataset") == "traffic")
-    good = is_good_download()
-    loaded, skipped = attempts.agg(F.count_if(good), F.count_if(~good)).first()
-    written = 0
-    if loaded:
-        records = csv_records(attempts.filter(good), MONTHLY_TRAFFIC.names)
-        written = write_parquet_and_csv(records, folder)
-        write_parquet(attempts.filter(~good).drop("body"), f"{folder}/skipped")
+    spark = downloads.sparkSession
+    attempts, good = downloads.filter(F.col("dataset") == "traffic"), is_good_download()
+    (loaded, skipped), headers = run_together(
+        spark,
+        lambda: attempts.agg(F.count_if(good), F.count_if(~good)).first(),
+        lambda: csv_column_names(attempts.filter(good)),
+    )
+    if not loaded:
+        return reported(TrafficReport(loaded, skipped, rows_written=0))
+    known = MONTHLY_TRAFFIC.names
+    columns = known + [name for name in headers if name not in (*known, RUNNING_NUMBER)]
+    written, _ = run_together(
+        spark,
+        lambda: write_parquet_and_csv(csv_records(attempts.filter(good), columns), folder),
+        lambda: write_parquet(attempts.filter(~good).drop("body"), f"{folder}/skipped"),
+    )
     return reported(TrafficReport(loaded, skipped, written))

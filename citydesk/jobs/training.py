@@ -29,7 +29,7 @@ class ClassifierReport:
 
 @dataclass(frozen=True)
 class ResponseTimeReport:
-    """Mean absolute errors of ``ln(1 + hours)``; the baseline always predicts the training median."""
+    """Mean absolute errors of ``ln(1 + hours)``; the baseline predicts the training median."""
 
     tickets_predicted: int
     model_error: float | None
@@ -39,7 +39,7 @@ class ResponseTimeReport:
 def train_category_classifier(
     complaints: DataFrame, split_at: datetime, folder: str
 ) -> ClassifierReport:
-    """Learn categories from the texts before ``split_at`` and predict the rest with the saved model."""
+    """Learn from the texts before ``split_at`` and categorise the rest with the saved model."""
     is_earlier = F.col("timestamp") < F.lit(split_at)
     examples = complaints.filter(is_earlier & (F.size("categories") > 0))
     labels = Vocabulary.fit(examples)

@@ -101,7 +101,7 @@ def _padded(windows: tuple[list[int], ...], pad_id: int) -> tuple[np.ndarray, np
 
 
 def onnx_network(model: bytes | str) -> Network:
-    """Open an ONNX text classifier, given as content or local path, on one thread: a task's share."""
+    """Open an ONNX text classifier from its content or a local path, with one thread per task."""
     import onnxruntime
 
     options = onnxruntime.SessionOptions()

@@ -92,7 +92,7 @@ def mean_log_error(predicted_hours: Column) -> Column:
 
 
 def open_tickets(export: DataFrame) -> DataFrame:
-    """The newest row of each ticket that no row calls resolved, with its earliest ``reported_at``."""
+    """The newest row of each ticket that no row calls resolved, with its first ``reported_at``."""
     identified = export.filter(F.col("ticket_id").isNotNull())
     last_activity = parse_export_time(F.col("last_activity")).alias("last_activity")
     newest = F.max(F.struct(last_activity, "district", "subdistrict", "state", "type"))

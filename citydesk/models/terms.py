@@ -1,17 +1,16 @@
 """A linear text model held as a table of ``(output_no, term, weight)``."""
 
-from collections.abc import Sequence
-from operator import itemgetter
+from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.functions.columns import literal_array
+from citydesk.functions.columns import literal_array, once
 from citydesk.operators.joins import VALUE_ID, join_per_value, lookup_join
-from citydesk.operators.substrings import join_contained_terms
+from citydesk.operators.substrings import TermFinder, join_contained_terms
 from citydesk.settings import MAX_BROADCAST_BYTES
 
 # Every scored row carries one logit per output, which rules out models with more than this.
@@ -42,7 +41,8 @@ class TermModel:
             raise ValueError(f"The model has more than {MAX_OUTPUTS} outputs.")
         self.outputs = [size.output_no for size in sizes]
         compiled_bytes = sum(
-            size.terms * len(sizes) * _BYTES_PER_WEIGHT + size.characters * _BYTES_PER_AUTOMATON_NODE
+            size.terms * len(sizes) * _BYTES_PER_WEIGHT
+            + size.characters * _BYTES_PER_AUTOMATON_NODE
             for size in sizes
         )
         fits = compiled_bytes <= MAX_BROADCAST_BYTES.get(terms.sparkSession)
@@ -59,16 +59,15 @@ class TermModel:
 
         return rows.withColumn("logits", F.arrow_udf(term_logits, "array<double>")(text))
 
-    def _compile(self):
-        """Broadcast the automaton and a matrix of outputs by terms whose term 0 is the empty one."""
+    def _compile(self) -> Broadcast:
+        """Broadcast the terms' automaton and their weights, as a matrix of outputs by terms."""
         entries = self.terms.collect()
-        numbers = {term: n for n, term in enumerate(sorted({"", *(e.term for e in entries)}))}
+        numbers = {term: n for n, term in enumerate(sorted({entry.term for entry in entries}))}
         places = {output: place for place, output in enumerate(self.outputs)}
         weights = np.zeros((len(places), len(numbers)))
         for entry in entries:
             weights[places[entry.output_no], numbers[entry.term]] += entry.weight
-        automaton = term_automaton(list(numbers))
-        return self.terms.sparkSession.sparkContext.broadcast((automaton, weights))
+        return self.terms.sparkSession.sparkContext.broadcast((TermFinder(list(numbers)), weights))
 
     def _score_by_join(self, rows: DataFrame, text: str) -> DataFrame:
         weights = self.terms.groupBy("term").agg(
@@ -83,38 +82,25 @@ class TermModel:
                 .groupBy(VALUE_ID, "output_no")
                 .agg(F.sum("weight").alias("logit"))
                 .groupBy(VALUE_ID)
-                .agg(F.map_from_entries(F.collect_list(F.struct("output_no", "logit"))).alias("_sums"))
+                .agg(F.expr("map_from_entries(collect_list(struct(output_no, logit))) AS _sums"))
             )
 
         def logit(output: Column) -> Column:
             return F.coalesce(F.col("_sums")[output], F.lit(0.0))
 
-        logits = F.transform(literal_array(self.outputs, "bigint"), logit)
+        logits = once(F.transform(literal_array(self.outputs, "bigint"), logit))
         return join_per_value(rows, text, sum_weights).withColumn("logits", logits).drop("_sums")
 
 
-def term_automaton(terms: Sequence[str]) -> ahocorasick.Automaton:
-    """A matcher that reports terms by their place in ``terms``, whose first is the empty one."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, term in enumerate(terms):
-        automaton.add_word(term, number)
-    automaton.make_automaton()
-    return automaton
+def find_terms(finder: TermFinder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The place of the text and of the term for each distinct match in a batch."""
+    found = [finder.find(text or "") for text in texts.to_pylist()]
+    rows = np.repeat(np.arange(len(found)), list(map(len, found)))
+    return rows, np.fromiter(chain.from_iterable(found), dtype=int)
 
 
-def find_terms(automaton: ahocorasick.Automaton, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the text and of the term for each distinct match, in ascending order."""
-    search = automaton.iter if len(automaton) else lambda _: ()
-    found, counts = [], []
-    for text in texts.to_pylist():
-        terms = sorted({0, *map(itemgetter(1), search(text or ""))})
-        found += terms
-        counts.append(len(terms))
-    return np.repeat(np.arange(len(texts)), counts), np.array(found, dtype=int)
-
-
-def _logits(texts: pa.Array, automaton: ahocorasick.Automaton, weights: np.ndarray) -> pa.Array:
-    rows, terms = find_terms(automaton, texts)
+def _logits(texts: pa.Array, finder: TermFinder, weights: np.ndarray) -> pa.Array:
+    rows, terms = find_terms(finder, texts)
     logits = np.array([np.bincount(rows, output[terms], len(texts)) for output in weights])
     offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(weights)
     return pa.ListArray.from_arrays(offsets, logits.T.ravel())

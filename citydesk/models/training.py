@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citydesk.models.terms import MAX_OUTPUTS, find_terms, term_automaton
+from citydesk.models.terms import MAX_OUTPUTS, find_terms
 from citydesk.operators.joins import lookup_join
 from citydesk.operators.sizing import spread
+from citydesk.operators.substrings import TermFinder
 from citydesk.operators.vocabulary import Vocabulary
 from citydesk.schemas import MODEL_TERMS
 
@@ -45,7 +46,8 @@ def fit_term_model(
     label_count = labels.size()
     if label_count > MAX_OUTPUTS:
         raise ValueError(f"Cannot train more than {MAX_OUTPUTS} categories.")
-    texts = spread(complaints.select("complaint", F.array_distinct("categories").alias("categories")))
+    distinct_categories = F.array_distinct("categories").alias("categories")
+    texts = spread(complaints.select("complaint", distinct_categories))
     terms = ["", *_telling_terms(texts, term_length, terms_per_label, max_terms)]
     examples = labels.encode(texts, into="labels").select("complaint", "labels")
     products = _sum_products(examples, terms, label_count)
@@ -113,11 +115,11 @@ def _sum_products(examples: DataFrame, terms: list[str], label_count: int) -> np
     width = len(terms) + label_count
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = term_automaton(terms)
+        finder = TermFinder(terms)
         products = np.zeros((len(terms), width))
         for batch in batches:
             present = np.zeros((batch.num_rows, width), dtype=np.float32)
-            present[find_terms(automaton, batch["complaint"])] = 1
+            present[find_terms(finder, batch["complaint"])] = 1
             label_columns = len(terms) + batch["labels"].flatten().to_numpy()
             present[batch["labels"].value_parent_indices(), label_columns] = 1
             products += present[:, : len(terms)].T @ present

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citydesk.functions.columns import once
 from citydesk.functions.times import utc_day
 
 TOP_COUNT = 3
@@ -38,7 +39,9 @@ def regroup_categories(mentions: DataFrame) -> DataFrame:
 
 def count_mentions(complaints: DataFrame, by: Sequence[str] = ("district",)) -> DataFrame:
     """How often each category is listed in each group; a repeated item counts each time."""
-    mentions = complaints.select(*by, F.explode("categories").alias("category"))
+    # A plain explode makes the optimizer add a filter that computes derived lists again.
+    items = complaints.select(*by, F.explode_outer("categories").alias("category"))
+    mentions = items.filter(F.col("category").isNotNull())
     return mentions.groupBy(*by, "category").agg(F.count("*").alias("mentions"))
 
 
@@ -81,8 +84,8 @@ def category_pairs(complaints: DataFrame) -> DataFrame:
     Complaints are first reduced to their distinct category sets with a count each, so the pairs
     within a set are listed once per set, not once per complaint.
     """
-    names = F.sort_array(F.array_distinct("categories")).alias("names")
-    sets = complaints.groupBy(names).agg(F.count("*").alias("complaints"))
+    names = once(F.sort_array(F.array_distinct("categories"))).alias("names")
+    sets = complaints.select(names).groupBy("names").agg(F.count("*").alias("complaints"))
     members = sets.select("*", F.posexplode("names").alias("place", "category"))
     singles = members.groupBy("category").agg(F.sum("complaints").alias("complaints"))
     categorized = members.filter(F.col("place") == 0).agg(F.sum("complaints")).scalar()

@@ -13,13 +13,13 @@ from citydesk.functions.export_fields import (
 )
 from citydesk.functions.times import parse_export_time
 from citydesk.operators.vocabulary import Vocabulary
-from citydesk.schemas import CLEAN_COMPLAINTS
+from citydesk.schemas import CLEAN_COMPLAINTS, LOCATED_QUEUE
 
 # The state of a resolved ticket: Thai for "finished".
 RESOLVED_STATE = "เสร็จสิ้น"
 
-# What a cleaned complaint needs before its categories are numbered.
-UNNUMBERED_COMPLAINTS = StructType([f for f in CLEAN_COMPLAINTS if f.name != "categories_idx"])
+# What a complaint needs, besides a category, to survive cleaning.
+REQUIRED_DETAILS = StructType([CLEAN_COMPLAINTS[name] for name in LOCATED_QUEUE.names])
 
 
 def is_resolved() -> Column:
@@ -63,7 +63,7 @@ def uncategorized_complaints(export: DataFrame) -> DataFrame:
 def export_vocabulary(export: DataFrame) -> Vocabulary:
     """The categories of export rows. Lists repeat a lot, so only the distinct ones are parsed."""
     lists = export.select("type").distinct()
-    return Vocabulary.fit(lists.select(once(parse_category_list(F.col("type"))).alias("categories")))
+    return Vocabulary.fit(lists.withColumn("categories", once(parse_category_list(F.col("type")))))
 
 
 def is_complete(schema: StructType) -> Column:
@@ -94,6 +94,6 @@ def drop_audit(export: DataFrame) -> DataFrame:
         F.count("*").alias("raw_rows"),
         F.count_if("resolved").alias("resolved_rows"),
         F.count_if("categorized").alias("categorized_rows"),
-        F.count_if(F.col("categorized") & is_complete(UNNUMBERED_COMPLAINTS)).alias("kept_rows"),
+        F.count_if(F.col("categorized") & is_complete(REQUIRED_DETAILS)).alias("kept_rows"),
     )
     return counts.withColumn("dropped_rows", F.col("categorized_rows") - F.col("kept_rows"))

@@ -118,7 +118,7 @@ def infobox_fields() -> list[Column]:
 
 
 def place_lists() -> list[Column]:
-    """For each topic, the items of all of a page's ``sections`` whose heading has one of its words."""
+    """For each topic, the items of a page's ``sections`` whose heading has one of its words."""
 
     def items(words: tuple[str, ...]) -> Column:
         matching = F.filter("sections", lambda section: section["heading"].rlike("|".join(words)))

@@ -116,7 +116,7 @@ def waste_years(
     headers = {year: (f"garbage{year}", f"garbageperday{year}") for year in years}
     wanted = ["dcode", *[header for pair in headers.values() for header in pair]]
     yearly = [
-        F.struct(F.lit(year).alias("year_no"), F.col(total).alias("total"), F.col(daily).alias("daily"))
+        F.expr(f"struct({year} AS year_no, {total} AS total, {daily} AS daily)")
         for year, (total, daily) in headers.items()
     ]
     records = csv_records(good_downloads(downloads, "waste"), wanted, keep)

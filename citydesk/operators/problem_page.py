@@ -28,7 +28,7 @@ def _leader_list() -> Column:
 
 
 def map_points(complaints: DataFrame) -> DataFrame:
-    """One point per located complaint and category, coloured by the category's rank in its district."""
+    """One point per located complaint and category, coloured by its rank in the district."""
     leaders = top_categories(complaints).groupBy("district").agg(_leader_list().alias("leaders"))
     points = (
         lookup_join(with_location(complaints), leaders, ["district"])

@@ -45,7 +45,7 @@ def filled_counts(rows: DataFrame) -> DataFrame:
 
 
 def _lines_with_header(files: DataFrame) -> DataFrame:
-    """One row per line of a CSV file. The header's own row, and an empty file's, has no ``record``."""
+    """One row per line of a CSV file. The header's row, and an empty file's, has no ``record``."""
     lines = files.withColumn("lines", csv_lines(F.col("body"))).drop("body")
     return (
         lines.withColumn("header", F.get("lines", 0))

@@ -47,7 +47,7 @@ def response_times(export: DataFrame) -> DataFrame:
 
 
 def response_time_quantiles(export: DataFrame) -> DataFrame:
-    """Each district's median and 90th percentile of the hours to resolve, from mergeable sketches."""
+    """Each district's median and 90th percentile of the hours to resolve, from sketches."""
     quantiles = F.percentile_approx("actual_hours", [0.5, 0.9], _QUANTILE_ACCURACY)
     return (
         response_times(export)

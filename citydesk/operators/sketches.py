@@ -1,4 +1,4 @@
-"""Estimates from sketches of fixed size, where an exact answer would shuffle every distinct value."""
+"""Estimates from sketches of fixed size, where an exact answer would shuffle every value."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

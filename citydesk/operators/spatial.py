@@ -67,7 +67,7 @@ class AreaIndex:
 
 
 def _cut_into_cells(features: DataFrame, side: float) -> DataFrame:
-    """For each cell, the polygons that reach into it, in order, with the edges that matter there."""
+    """For each cell, the polygons that reach into it, in order, with the edges that matter."""
 
     def cell(coordinate: str) -> str:
         return f"floor({coordinate} / {side!r}D)"

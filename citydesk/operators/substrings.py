@@ -1,14 +1,34 @@
 """Finding the terms of a dictionary inside texts, without comparing every pair."""
 
+from collections.abc import Sequence
+from operator import itemgetter
+
+import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.functions.columns import literal_array
+from citydesk.functions.documents import per_document
 from citydesk.functions.text import character_grams
 from citydesk.operators.joins import lookup_join
 from citydesk.operators.sizing import inline_values
 
 
+class TermFinder:
+    """An Aho-Corasick automaton, which finds all of its distinct terms in one pass over a text."""
+
+    def __init__(self, terms: Sequence[str]):
+        self._in_every_text = [terms.index("")] if "" in terms else []
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for place, term in enumerate(terms):
+            self._automaton.add_word(term, place)
+        self._automaton.make_automaton()
+
+    def find(self, text: str) -> list[int]:
+        """The ascending places of the terms that occur in ``text``."""
+        matches = self._automaton.iter(text) if len(self._automaton) else ()
+        return sorted({*self._in_every_text, *map(itemgetter(1), matches)})
+
+
 def join_contained_terms(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     """One row per row and term that its ``text`` contains literally, however often.
 
@@ -17,9 +37,15 @@ def join_contained_terms(rows: DataFrame, text: str, terms: DataFrame) -> DataFr
     lengths, and those are joined by equality.
     """
     (term,) = terms.columns
+    rows = rows.filter(F.col(text).isNotNull())
     few = inline_values(terms)
     if few is not None:
-        found = F.filter(literal_array(few, "string"), lambda each: F.col(text).contains(each))
+        finder = TermFinder(few)
+
+        def contained(each: str) -> list[str]:
+            return [few[place] for place in finder.find(each)]
+
+        found = per_document(F.col(text), contained, "array<string>")
         return rows.withColumn(term, F.explode(found))
     lengths = [row[0] for row in terms.select(F.length(term)).distinct().collect()]
     substrings = F.concat(*[character_grams(F.col(text), length) for length in lengths])

@@ -15,7 +15,7 @@ def enrich_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dashboard's general page for every area: names, codes, people, dust and traffic lights."""
+    """The dashboard's general page for every area: names, codes, people, dust, traffic lights."""
     names = ("complaint_store", "dim_district", "dim_subdistrict", "pm_stations", "traffic_lights")
     return area_facts.area_overview(*read_tables(spark, tables_dir, *names))
 

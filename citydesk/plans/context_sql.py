@@ -19,7 +19,9 @@ _SUBDISTRICTS = f"""(
     FROM dim_subdistrict
 )"""
 
-_LIGHT_COUNT = "(SELECT count(*) FROM traffic_lights WHERE contains(location_traffic_light, district))"
+_LIGHT_COUNT = """(
+    SELECT count(*) FROM traffic_lights WHERE contains(location_traffic_light, district)
+)"""
 
 _GREEN = f"""(
     SELECT file_id, record_no,

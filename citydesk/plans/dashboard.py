@@ -77,7 +77,7 @@ def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The points of all districts' maps, with each district's three leading categories in colour."""
+    """The map points of all districts, with each district's three leading categories in colour."""
     return problem_page.map_points(_complaints(spark, tables_dir))
 
 

@@ -7,7 +7,8 @@ _RANKED = shared.ranked_mentions("complaint_store")
 _HEX_COLORS = "['#ff0000', '#008000', '#0000ff', '#a0a0a0']"
 
 _MENTIONS = """(
-    SELECT *, unnest(categories) AS category, (generate_subscripts(categories, 1) - 1)::INT AS position
+    SELECT *, unnest(categories) AS category,
+           (generate_subscripts(categories, 1) - 1)::INT AS position
     FROM complaint_store
 )"""
 

@@ -15,7 +15,7 @@ AUDIT_CSV_RECORDS = f"""
            count(*) FILTER (len(fields) = len(header)) AS well_formed,
            count(*) FILTER (len(fields) < len(header)) AS too_few,
            count(*) FILTER (len(fields) > len(header)) AS too_many,
-           count(*) FILTER (len(fields) = len(header) AND contains(array_to_string(fields, ''), chr(10)))
+           count(*) FILTER (len(fields) = len(header) AND chr(10) IN array_to_string(fields, ''))
                AS multi_line
     FROM {shared.GOOD_DOWNLOADS} AS files
     LEFT JOIN (SELECT * FROM {shared.CSV_LINES} WHERE line_no > 1) USING (file_id)
@@ -25,7 +25,8 @@ AUDIT_CSV_RECORDS = f"""
 SNAPSHOT_CHANGES = f"""
     WITH tickets AS MATERIALIZED (
         SELECT fetched_at, ticket_id, count(*) FILTER ({shared.RESOLVED}) > 0 AS resolved,
-               list_sort(list(DISTINCT json_array(type, comment, photo, photo_after, coords, district,
+               list_sort(list(DISTINCT json_array(
+                   type, comment, photo, photo_after, coords, district,
                    subdistrict, state, last_activity, reported_at)::VARCHAR)) AS records
         FROM {shared.EXPORT_RECORDS} WHERE ticket_id IS NOT NULL GROUP BY ALL
     ), older AS (

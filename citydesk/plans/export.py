@@ -52,7 +52,7 @@ def drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each district's three most common categories among the export rows that survive cleaning."""
     complaints = cleaning.categorized_complaints(_export(spark, tables_dir))
-    complete = cleaning.drop_incomplete(complaints, cleaning.UNNUMBERED_COMPLAINTS)
+    complete = cleaning.drop_incomplete(complaints, cleaning.REQUIRED_DETAILS)
     return problem_page.top_categories(complete)
 
 

@@ -12,7 +12,8 @@ PROFILE_EXPORT = """
         UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM complaint_export)
         ON COLUMNS(* EXCLUDE (row_count)) INTO NAME column_name VALUE non_null
     ) JOIN (
-        SELECT name AS column_name, cid AS position, if(type = 'VARCHAR', 'string', type) AS data_type
+        SELECT name AS column_name, cid AS position,
+               if(type = 'VARCHAR', 'string', type) AS data_type
         FROM pragma_table_info('complaint_export')
     ) USING (column_name)
 """

@@ -3,7 +3,8 @@
 from citydesk.plans import shared_sql as shared
 
 LOAD_BOUNDARIES = f"""
-    SELECT feature_no, district, subdistrict, vertices IS NOT NULL AS usable, shape.* EXCLUDE (feature_no)
+    SELECT feature_no, district, subdistrict, vertices IS NOT NULL AS usable,
+           shape.* EXCLUDE (feature_no)
     FROM {shared.MAP_FEATURES} LEFT JOIN (
         SELECT feature_no, max(polygon_no)::INT AS polygons,
                (count(DISTINCT (polygon_no, ring_no)) FILTER (ring_no > 1))::INT AS holes,

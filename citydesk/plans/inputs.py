@@ -1,4 +1,4 @@
-"""The boundary map and the ready-made classifier that several queries build from the input tables."""
+"""The boundary map and the supplied classifier, which several queries build from the tables."""
 
 from pyspark.sql import SparkSession
 

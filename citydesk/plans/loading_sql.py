@@ -61,6 +61,7 @@ VALIDATE_KEYED_APPEND = f"""
 """
 
 REINDEX_CATEGORIES = f"""
-    SELECT ticket_id, categories, new_idx AS categories_idx, new_idx <> stored.categories_idx AS changed
+    SELECT ticket_id, categories, new_idx AS categories_idx,
+           new_idx <> stored.categories_idx AS changed
     FROM {shared.numbered_by_vocabulary_of("complaint_store")} AS stored
 """

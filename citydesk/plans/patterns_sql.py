@@ -5,7 +5,8 @@ from citydesk.plans import shared_sql as shared
 _ON_GLOBE = f"(SELECT * FROM {shared.STORE} WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)"
 
 EXPLODE_CATEGORIES = f"""
-    SELECT ticket_id, (place - 1)::INT AS position, category, categories_idx[place]::INT AS category_idx,
+    SELECT ticket_id, (place - 1)::INT AS position, category,
+           categories_idx[place]::INT AS category_idx,
            timestamp, district, subdistrict
     FROM (SELECT *, unnest(categories) AS category, generate_subscripts(categories, 1) AS place
           FROM {shared.STORE})
@@ -13,7 +14,8 @@ EXPLODE_CATEGORIES = f"""
 """
 
 REGROUP_CATEGORIES = f"""
-    SELECT ticket_id, timestamp, district, subdistrict, list(category ORDER BY position) AS categories,
+    SELECT ticket_id, timestamp, district, subdistrict,
+           list(category ORDER BY position) AS categories,
            list(category_idx::FLOAT ORDER BY position) AS categories_idx
     FROM ({EXPLODE_CATEGORIES}) GROUP BY ALL
 """
@@ -52,7 +54,8 @@ RECURRING_PROBLEMS = f"""
                unnest(list_distinct(categories)) AS category, timestamp
         FROM {_ON_GLOBE}
     ), gaps AS (
-        SELECT *, timestamp > lag(timestamp) OVER spot + INTERVAL 168 HOURS AS after_gap FROM reports
+        SELECT *, timestamp > lag(timestamp) OVER spot + INTERVAL 168 HOURS AS after_gap
+        FROM reports
         WINDOW spot AS (PARTITION BY cell_x, cell_y, category ORDER BY timestamp)
     ), episodes AS (
         SELECT *, count(*) FILTER (after_gap) OVER spot AS episode FROM gaps

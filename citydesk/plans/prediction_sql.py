@@ -16,7 +16,7 @@ REVIEW_PREDICTIONS = f"""
 """
 
 CATEGORIZE_UNCATEGORIZED = f"""
-    WITH bare AS (SELECT ticket_id, complaint FROM {_WITH_TEXT} WHERE coalesce(len(categories), 0) = 0)
+    WITH bare AS (SELECT * FROM {_WITH_TEXT} WHERE coalesce(len(categories), 0) = 0)
     SELECT ticket_id, complaint AS comment, predicted AS categories,
            predicted_idx::FLOAT[] AS categories_idx
     FROM bare JOIN {shared.scores_of_texts("bare")} USING (complaint)
@@ -25,7 +25,8 @@ CATEGORIZE_UNCATEGORIZED = f"""
 CLASSIFIER_QUALITY = f"""
     WITH judged AS (SELECT complaint, categories FROM {_WITH_TEXT} WHERE len(categories) > 0),
     scored AS MATERIALIZED (
-        SELECT categories, predicted FROM judged JOIN {shared.scores_of_texts("judged")} USING (complaint)
+        SELECT categories, predicted
+        FROM judged JOIN {shared.scores_of_texts("judged")} USING (complaint)
     )
     SELECT category, category_idx, hits AS true_positives, guessed - hits AS false_positives,
            recorded - hits AS false_negatives,
@@ -34,7 +35,8 @@ CLASSIFIER_QUALITY = f"""
         SELECT *,
             (SELECT count(*) FROM scored WHERE category IN predicted) AS guessed,
             (SELECT count(*) FROM scored WHERE category IN categories) AS recorded,
-            (SELECT count(*) FROM scored WHERE category IN predicted AND category IN categories) AS hits
+            (SELECT count(*) FROM scored WHERE category IN predicted AND category IN categories)
+                AS hits
         FROM {shared.EXPORT_VOCABULARY}
     )
 """

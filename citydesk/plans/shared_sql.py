@@ -38,7 +38,7 @@ def csv_field(name: str) -> str:
 
 
 def area_of_points(points: str) -> str:
-    """The distinct ``longitude`` and ``latitude`` of ``points`` that have an area, with its names."""
+    """The area's names for each distinct ``longitude`` and ``latitude`` that has one."""
     return f"""(
         WITH sides AS (
             SELECT *, (x2 - x1) * (latitude - y1) - (y2 - y1) * (longitude - x1) AS side
@@ -58,7 +58,8 @@ def area_of_points(points: str) -> str:
                AND NOT bool_or(on_edge OR (ring_no > 1 AND inside))
         )
         SELECT longitude, latitude, district AS e_district, subdistrict AS e_subdistrict
-        FROM (SELECT longitude, latitude, min(feature_no) AS feature_no FROM containing GROUP BY ALL)
+        FROM (SELECT longitude, latitude, min(feature_no) AS feature_no
+              FROM containing GROUP BY ALL)
         JOIN {MAP_FEATURES} USING (feature_no)
         WHERE district IS NOT NULL AND subdistrict IS NOT NULL
     )"""
@@ -70,7 +71,8 @@ def scores_of_texts(rows: str) -> str:
         SELECT complaint, list(logit ORDER BY output_no) AS logits,
                coalesce(list(output_no::INT ORDER BY output_no) FILTER (logit >= 0), [])
                    AS predicted_idx,
-               coalesce(list(category ORDER BY output_no) FILTER (logit >= 0 AND category NOTNULL), [])
+               coalesce(list(category ORDER BY output_no)
+                        FILTER (logit >= 0 AND category IS NOT NULL), [])
                    AS predicted
         FROM (
             SELECT complaint, output_no, sum(if(contains(complaint, term), weight, 0)) AS logit
@@ -92,14 +94,15 @@ def numbered_by_vocabulary_of(rows: str) -> str:
     return f"""(
         SELECT * EXCLUDE (labels),
                [(list_position(labels, item) - 1)::FLOAT FOR item IN categories] AS new_idx
-        FROM (SELECT *, (SELECT list(category ORDER BY category) FROM {vocabulary_of(rows)}) AS labels
+        FROM (SELECT *, (SELECT list_sort(list(category)) FROM {vocabulary_of(rows)}) AS labels
               FROM {rows})
     )"""
 
 
 def ranked_mentions(rows: str, by: str = "district") -> str:
     return f"""(
-        SELECT {by}, row_number() OVER (PARTITION BY {by} ORDER BY count(*) DESC, category)::INT AS rank,
+        SELECT {by},
+               row_number() OVER (PARTITION BY {by} ORDER BY count(*) DESC, category)::INT AS rank,
                category, count(*) AS mentions
         FROM (SELECT {by}, unnest(categories) AS category FROM {rows}) GROUP BY {by}, category
     )"""
@@ -112,7 +115,8 @@ def typed(export: str) -> str:
                TRY_CAST(split_part(coords, ',', 2) AS DOUBLE) AS latitude,
                TRY_CAST(split_part(coords, ',', 1) AS DOUBLE) AS longitude,
                district, subdistrict, state,
-               [trim(item, ' ') FOR item IN string_split(regexp_extract(type, '(?s)[{{](.*)[}}]', 1), ',')
+               [trim(item, ' ')
+                FOR item IN string_split(regexp_extract(type, '(?s)[{{](.*)[}}]', 1), ',')
                 IF trim(item, ' ') <> ''] AS categories
         FROM {export}
     )"""
@@ -183,8 +187,10 @@ FEED_POLLS = f"""(
 
 FEED_SIGHTINGS = f"""(
     SELECT file_id, fetched_at, position, feature ->> '$.geometry.type' AS geometry_type,
-           if(geometry_type = 'Point', feature ->> '$.geometry.coordinates[0]', NULL)::DOUBLE AS longitude,
-           if(geometry_type = 'Point', feature ->> '$.geometry.coordinates[1]', NULL)::DOUBLE AS latitude,
+           if(geometry_type = 'Point', feature ->> '$.geometry.coordinates[0]', NULL)::DOUBLE
+               AS longitude,
+           if(geometry_type = 'Point', feature ->> '$.geometry.coordinates[1]', NULL)::DOUBLE
+               AS latitude,
            feature ->> '$.properties.ticket_id' AS ticket_id,
            feature ->> '$.properties.state' AS state,
            feature ->> '$.properties.last_activity' AS last_activity,
@@ -209,7 +215,7 @@ MAP_FEATURES = f"""(
 
 MAP_RINGS = f"""(
     SELECT feature_no, polygon_no, unnest(rings) AS ring, generate_subscripts(rings, 1) AS ring_no
-    FROM (SELECT feature_no, unnest(polygons) AS rings, generate_subscripts(polygons, 1) AS polygon_no
+    FROM (SELECT *, unnest(polygons) AS rings, generate_subscripts(polygons, 1) AS polygon_no
           FROM {MAP_FEATURES})
 )"""
 
@@ -218,6 +224,6 @@ MAP_EDGES = f"""(
     FROM (
         SELECT *, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b
         FROM (SELECT * FROM {MAP_RINGS}
-              QUALIFY bool_and(len(ring) >= 4 AND ring[1] = ring[-1]) OVER (PARTITION BY feature_no))
+              QUALIFY bool_and(len(ring) > 3 AND ring[1] = ring[-1]) OVER (PARTITION BY feature_no))
     )
 )"""

@@ -20,7 +20,8 @@ STREAM_DAILY_DISTRICT_COUNTS = f"""
 """
 
 STREAM_TOP_CATEGORIES = f"""
-    SELECT * FROM {shared.ranked_mentions("complaint_store", "district, subdistrict")} WHERE rank <= 3
+    SELECT * FROM {shared.ranked_mentions("complaint_store", "district, subdistrict")}
+    WHERE rank <= 3
 """
 
 STREAM_FEED_TICKET_STATE = f"""
@@ -29,7 +30,9 @@ STREAM_FEED_TICKET_STATE = f"""
     FROM (SELECT *, {shared.export_time("last_activity")} AS activity FROM {shared.FEED_SIGHTINGS})
     WHERE ticket_id IS NOT NULL
     WINDOW ticket AS (PARTITION BY ticket_id)
-    QUALIFY row_number() OVER (ticket ORDER BY activity DESC NULLS LAST, file_id DESC, position DESC) = 1
+    QUALIFY row_number() OVER (
+        ticket ORDER BY activity DESC NULLS LAST, file_id DESC, position DESC
+    ) = 1
 """
 
 STREAM_MERGE_SNAPSHOTS = f"""

@@ -61,7 +61,8 @@ class UpsertTable:
         earlier = self._live_batches(before=batch_id)
         if len(earlier) < self.fold_every:
             return self.changes.write(batch_id, rows)
-        stacked = self.changes.read(earlier).unionByName(rows.withColumn("batch_id", F.lit(batch_id)))
+        latest = rows.withColumn("batch_id", F.lit(batch_id))
+        stacked = self.changes.read(earlier).unionByName(latest)
         written = self.changes.write(batch_id, self._newest(stacked))
         filesystem.write_note(self.changes.spark, f"{self.changes.folder(batch_id)}/{_WHOLE}")
         return written

@@ -230,7 +230,7 @@ def _single_value(statement, query: str) -> str:
 
 
 def _lists(result, **wanted: str) -> bool:
-    """Whether a catalogue listing, whose filters are only patterns, has exactly the wanted entry."""
+    """Whether a catalogue listing, which is filtered only by patterns, has exactly this entry."""
     with closing(result):
         while result.next():
             if all(result.getString(name) == value for name, value in wanted.items()):

@@ -64,7 +64,7 @@ def judge_polls(polls: DataFrame) -> DataFrame:
 
 
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:
-    """The features of GeoJSON files: file, position, a map of properties and the geometry's text."""
+    """The features of GeoJSON files: file, position, a map of properties, and geometry as text."""
     documents = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("body")
     )

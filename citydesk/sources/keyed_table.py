@@ -79,6 +79,10 @@ class KeyedTable:
         filesystem.write_note(self.spark, f"{folder}/{filesystem.COMPLETE}")
         return written
 
+    def compact(self) -> int:
+        """Rewrite many small appends as one version, clustered across files by ``sort_by``."""
+        return self.replace(self.read().repartitionByRange(*self.sort_by, *self.key))
+
     def _write(self, rows: DataFrame, folder: str) -> int:
         rows = rows.select(self.schema.names)
         if self.sort_by:
@@ -86,7 +90,8 @@ class KeyedTable:
         return write_parquet(rows, folder, "error", partitionBy=list(self.partition_by))
 
     def _current_folder(self) -> str:
-        complete = filesystem.numbered_folders(self.spark, self.path, "version", filesystem.COMPLETE)
+        marker = filesystem.COMPLETE
+        complete = filesystem.numbered_folders(self.spark, self.path, "version", marker)
         return self._version_folder(max(complete, default=0))
 
     def _version_folder(self, version: int) -> str:

@@ -95,7 +95,7 @@ def _same(left, right):
 
 
 def assert_same_rows(actual, expected):
-    """Equal rows in any order. NaN equals NaN, and sums of doubles may differ in the last digits."""
+    """Equal rows in any order. NaN equals NaN, and doubles may differ in the last digits."""
     sides = [side if isinstance(side, list) else rows_of(side) for side in (actual, expected)]
     actual, expected = [sorted(map(_plain, side), key=_order) for side in sides]
     assert next((pair for pair in zip(actual, expected) if not _same(*pair)), None) is None

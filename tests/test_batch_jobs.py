@@ -122,7 +122,11 @@ def test_a_merge_takes_only_strictly_later_undisputed_rows(spark, tmp_path, tabl
     merged = table.with_column(complaint_store.ACTION).read()
     assert_same_rows(
         merged.select("ticket_id", "complaint", "action"),
-        [("old", "reopened", "updated"), ("older", "a hole", "kept"), ("new", "a hole", "inserted")],
+        [
+            ("old", "reopened", "updated"),
+            ("older", "a hole", "kept"),
+            ("new", "a hole", "inserted"),
+        ],
     )
     assert values_of(spark.read.parquet(rejects), "complaint") == ["one", "other"]
     complaint_store.merge_tickets(table, batch, rejects)
@@ -168,7 +172,8 @@ def test_the_batch_load_resumes_after_a_stop_and_takes_up_new_snapshots(spark, t
         )
 
     first = export_csv(export_row("a"), export_row("b", state="open"), export_row("x" * 21))
-    downloads = [download(1, export_csv(export_row("gone")), hour=-1), download(2, first + "cut,off")]
+    outdated = export_csv(export_row("gone"))
+    downloads = [download(1, outdated, hour=-1), download(2, first + "cut,off")]
     write_file(tmp_path / "downloads/1.parquet", LANDED_FILES, downloads)
     with stop_at(export, "clean_export"), pytest.raises(Stopped):
         run()

@@ -33,7 +33,8 @@ def awkward(spark):
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path, awkward):
-    odd_numbers = [complaint(latitude=NAN, longitude=float("inf")), complaint(latitude=float("-inf"))]
+    infinity = float("inf")
+    odd_numbers = [complaint(latitude=NAN, longitude=infinity), complaint(latitude=-infinity)]
     rows = awkward.union(frame(spark, COMPLAINT_STORE, odd_numbers))
     assert files.write_csv(rows, f"{tmp_path}/csv") == rows.count()
     assert_same_rows(files.read_csv(spark, f"{tmp_path}/csv", COMPLAINT_STORE), rows)
@@ -111,7 +112,7 @@ def test_equal_table_names_in_two_schemas_stay_apart(spark, database, table):
     other = DatabaseTable(table.schema_name.replace(" ", "_"), table.name, table.columns)
     database.write_table(tickets(spark, "a"), table)
     database.write_table(tickets(spark, "b", "c"), other)
-    counts = [database.read_query(f"SELECT COUNT(*) AS n FROM {t.sql_name}") for t in (table, other)]
+    counts = [database.read_query(f"SELECT COUNT(*) n FROM {t.sql_name}") for t in (table, other)]
     assert [count.first()[0] for count in counts] == [1, 2]
 
 

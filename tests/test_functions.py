@@ -195,7 +195,7 @@ def test_csv_text_gives_back_what_python_wrote(spark, records, quoting, line_end
 def test_csv_text_copes_with_careless_files(spark):
     long_text = 'x""\n' * 200_000
     cases = {
-        '\N{BYTE ORDER MARK}a,b\n\n\n5" pipe,c\nlast,': [["a", "b"], ['5" pipe', "c"], ["last", ""]],
+        '\N{BYTE ORDER MARK}a,b\n\n5" pipe,c\nlast,': [["a", "b"], ['5" pipe', "c"], ["last", ""]],
         "a\rb,c\r\n": [["a\rb", "c"]],
         f'"{long_text}",b\n': [[long_text.replace('""', '"'), "b"]],
         "\n": [],

@@ -45,7 +45,8 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, configure):
 
 
 def test_first_per_key_takes_whole_rows_nulls_included(spark):
-    rows = frame(spark, "n int, key string, v string", [(2, "a", "x"), (1, "a", None), (3, None, "y")])
+    entries = [(2, "a", "x"), (1, "a", None), (3, None, "y")]
+    rows = frame(spark, "n int, key string, v string", entries)
     assert_same_rows(first_per_key(rows, ["key"], ["n"]), [(1, "a", None), (3, None, "y")])
 
 
@@ -56,7 +57,8 @@ def test_number_rows_equals_a_window_across_many_ranges(spark, configure, groups
     team = F.when(number % 3 == 0, "big").when(number % 5 > 0, (number % 7).cast("string"))
     rows = spark.range(3_000).withColumns({"team": team, "score": F.nullif(number % 11, F.lit(0))})
     order = [F.desc("score"), "id"]
-    expected = rows.withColumn("n", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    window = Window.partitionBy(*groups).orderBy(*order)
+    expected = rows.withColumn("n", F.row_number().over(window))
     assert_same_rows(number_rows(rows, groups, order, "n"), expected)
 
 

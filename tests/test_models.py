@@ -43,7 +43,8 @@ def test_term_logits_match_a_nested_loop(spark, either_plan):
     weights.append((3, "the end", 1.0))
     texts = ["".join(chance.choices("aก🙏 \n", k=chance.randrange(9))) for _ in range(200)]
     texts += [None, "x" * 50_000 + "the end"]
-    scored = TermModel(frame(spark, MODEL_TERMS, weights)).score(texts_frame(spark, texts), "complaint")
+    model = TermModel(frame(spark, MODEL_TERMS, weights))
+    scored = model.score(texts_frame(spark, texts), "complaint")
 
     def logit(output, text):
         return sum(weight for n, term, weight in weights if n == output and term in (text or ""))
@@ -53,7 +54,8 @@ def test_term_logits_match_a_nested_loop(spark, either_plan):
 
 @pytest.mark.parametrize("weights, logits", [([], []), ([(0, "", 1.5)], [1.5])])
 def test_models_without_terms(spark, weights, logits):
-    scored = TermModel(frame(spark, MODEL_TERMS, weights)).score(texts_frame(spark, "a"), "complaint")
+    model = TermModel(frame(spark, MODEL_TERMS, weights))
+    scored = model.score(texts_frame(spark, ["a"]), "complaint")
     assert rows_of(scored) == [("a", logits)]
 
 
@@ -75,7 +77,12 @@ def test_a_network_sees_whole_texts_in_padded_overlapping_windows(spark):
         return np.stack([np.where(has_pair, 1.0, -1.0), mask.sum(axis=1)], axis=1)
 
     model = NeuralModel(
-        lambda: network, lambda: json_tokenizer(description), 2, max_tokens=8, overlap=1, batch_size=4
+        load_network=lambda: network,
+        load_tokenizer=lambda: json_tokenizer(description),
+        outputs=2,
+        max_tokens=8,
+        overlap=1,
+        batch_size=4,
     )
     texts = ["a" * before + pair + "a" * 3 for before in range(30) for pair in ("bc", "cb")] + [""]
     assert_same_rows(
@@ -102,15 +109,16 @@ def test_later_categories_do_not_reach_the_classifier(spark, tmp_path):
     texts = {"road": "ถนนเป็นหลุม", "light": "ไฟฟ้าดับทั้งซอย"}
     rows = [complaint(complaint=text, categories=[name]) for name, text in texts.items()] * 30
     later = [complaint("late", complaint=texts["road"], timestamp=at(2), categories=["new"])] * 99
-    training.train_category_classifier(frame(spark, COMPLAINT_STORE, rows + later), at(1), str(tmp_path))
+    complaints = frame(spark, COMPLAINT_STORE, rows + later)
+    training.train_category_classifier(complaints, at(1), str(tmp_path))
     assert rows_of(spark.read.parquet(f"{tmp_path}/predictions").distinct()) == [("late", ["road"])]
 
 
 def test_predicted_response_times_beat_the_median(spark, tables_dir, tmp_path):
     durations = database(tables_dir).execute(f"""
-        SELECT * FROM (
-            SELECT ticket_id, timezone('UTC', {shared_sql.export_time("reported_at")}) AS reported,
-                   (epoch_us({shared_sql.export_time("last_activity")}) - epoch_us(reported)) / 3.6e9
+        SELECT ticket_id, timezone('UTC', reported), hours FROM (
+            SELECT ticket_id, {shared_sql.export_time("reported_at")} AS reported,
+                   date_sub('us', reported, {shared_sql.export_time("last_activity")}) / 3.6e9
                        AS hours
             FROM complaint_export WHERE {shared_sql.RESOLVED}
         ) WHERE hours >= 0
@@ -136,7 +144,9 @@ def test_models_without_any_history_still_predict(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         complaint_store=[complaint(timestamp=at(6_000))],
-        complaint_export=[export_row(type=None, district=None, reported_at=late, last_activity=late)],
+        complaint_export=[
+            export_row(type=None, district=None, reported_at=late, last_activity=late)
+        ],
     )
     assert rows_of(prediction.train_category_classifier(spark, folder)) == [("T-1", [])]
     (hours,) = values_of(prediction.predict_response_time(spark, folder), "predicted_hours")

@@ -99,7 +99,11 @@ def test_the_last_matching_row_of_the_first_infobox_wins(spark, tmp_path):
 def test_headings_take_the_next_list_wherever_it_is(spark, tmp_path):
     assert_same_rows(
         pages.extract_section_lists(spark, write_tables(tmp_path, district_pages=PAGES)),
-        [(f"{ROOT}/full", *FULL_LISTS), (f"{ROOT}/bare", *NO_LISTS), (f"{ROOT}/no-title", *NO_LISTS)],
+        [
+            (f"{ROOT}/full", *FULL_LISTS),
+            (f"{ROOT}/bare", *NO_LISTS),
+            (f"{ROOT}/no-title", *NO_LISTS),
+        ],
     )
 
 

@@ -68,7 +68,7 @@ def test_an_episode_survives_a_gap_of_exactly_a_week(spark):
 
 
 def test_regrouping_undoes_exploding(spark):
-    rows = [complaint("T-1", categories=["b", "a", "b"], categories_idx=[1, 0, 1]), complaint("T-2")]
+    rows = [complaint(categories=["b", "a", "b"], categories_idx=[1, 0, 1]), complaint("T-2")]
     complaints = frame(spark, COMPLAINT_STORE, rows)
     mentions = categories.explode_categories(complaints).repartition(4)
     assert_same_rows(categories.regroup_categories(mentions), complaints)
@@ -77,7 +77,8 @@ def test_regrouping_undoes_exploding(spark):
 def test_empty_items_keep_their_place_and_missing_numbers_are_null(spark):
     rows = [complaint(categories=["", "a", None, "b"], categories_idx=[7, 3])]
     mentions = categories.explode_categories(frame(spark, COMPLAINT_STORE, rows))
-    assert rows_of(mentions, "position", "category", "category_idx") == [(1, "a", 3), (3, "b", None)]
+    placed = rows_of(mentions, "position", "category", "category_idx")
+    assert placed == [(1, "a", 3), (3, "b", None)]
 
 
 def test_the_map_centre_weighs_mentions_and_skips_nan(spark):
@@ -162,14 +163,17 @@ def test_frequent_values_hold_their_bounds_when_the_sketch_overflows(spark, size
 
 def test_samples_have_the_asked_size_and_unchanged_rows(spark, tables_dir):
     complaints = read_table(spark, tables_dir, "complaint_store")
-    tenth, twenty = patterns.sample_fraction(spark, tables_dir), patterns.sample_rows(spark, tables_dir)
+    tenth = patterns.sample_fraction(spark, tables_dir)
+    twenty = patterns.sample_rows(spark, tables_dir)
     assert abs(tenth.count() - complaints.count() / 10) <= 1.5 * math.sqrt(complaints.count())
     assert len(set(values_of(twenty, "ticket_id"))) == twenty.count() == 20
     assert tenth.exceptAll(complaints).count() == twenty.exceptAll(complaints).count() == 0
     assert selection.sample_rows(twenty, 50, seed=1).count() == 20
 
 
-@pytest.mark.parametrize("draw, size", [(selection.sample_fraction, 0.1), (selection.sample_rows, 20)])
+@pytest.mark.parametrize(
+    "draw, size", [(selection.sample_fraction, 0.1), (selection.sample_rows, 20)]
+)
 def test_samples_depend_on_the_seed_but_not_on_partitioning(spark, draw, size):
     rows = spark.range(1_000).select(F.col("id").cast("string").alias("ticket_id"))
     drawn = values_of(draw(rows, size, seed=1), "ticket_id")

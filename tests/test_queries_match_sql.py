@@ -1,6 +1,7 @@
 """Every named query whose result SQL can state returns exactly that."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -32,16 +33,22 @@ def assert_matches_sql(spark, tables_dir, name):
     assert_same_rows(actual, expected.fetchall())
 
 
+@pytest.fixture(scope="module", params=["sample tables", "empty tables"])
+def comparisons(request, spark, tables_dir, tmp_path_factory):
+    """The outcomes for the selected queries. Tiny queries mostly wait, so they run side by side."""
+    if request.param == "empty tables":
+        tables_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = sorted({item.callspec.params["name"] for item in selected})
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(assert_matches_sql, spark, tables_dir, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, tables_dir, name):
-    assert_matches_sql(spark, tables_dir, name)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_SIZE_CHECKS)
 def test_with_the_plans_for_large_lookups(spark, tables_dir, nothing_is_small, name):
     assert_matches_sql(spark, tables_dir, name)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, tmp_path, name):
-    assert_matches_sql(spark, write_tables(tmp_path), name)

@@ -81,8 +81,8 @@ def test_jagged_polygons_match_exact_arithmetic_for_any_cell_size(spark, cell_si
     features = [(n, str(n), "X", polygon(ring)) for n, ring in enumerate(rings)]
     points = [(x / 2, y / 2) for x in range(-24, 25) for y in range(-24, 25)]
     expected = [
-        (*point, next((str(n) for n, ring in enumerate(rings) if strictly_inside(ring, *point)), None))
-        for point in points
+        (x, y, next((str(n) for n, ring in enumerate(rings) if strictly_inside(ring, x, y)), None))
+        for x, y in points
     ]
     assert_same_rows(locate(spark, features, points, cell_size), expected)
 

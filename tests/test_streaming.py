@@ -145,7 +145,8 @@ def test_each_drain_takes_only_what_is_new(spark, tmp_path):
     inbox.deliver(complaint("d"))
     queues.drain(inbox.stream(), str(tmp_path))
     archive = queues.archive_of(spark, str(tmp_path), UNTAGGED_QUEUE).read()
-    assert sorted(rows_of(archive, "ticket_id", "batch_id")) == [("a", 0), ("b", 0), ("c", 1), ("d", 2)]
+    taken = sorted(rows_of(archive, "ticket_id", "batch_id"))
+    assert taken == [("a", 0), ("b", 0), ("c", 1), ("d", 2)]
 
 
 def test_empty_and_unmatched_batches_keep_the_schema_and_rate_zero(spark, tmp_path, index):
