@@ -35,6 +35,16 @@ class TrafficReport:
     rows_written: int
 
 
+def _storable_records(files: DataFrame, columns: list[str]) -> DataFrame:
+    """Spark cannot store names that differ only in case, so later ones get their place appended."""
+    folded = [name.lower() for name in columns]
+    names = [
+        f"{name}_{place}" if folded.index(name.lower()) < place else name
+        for place, name in enumerate(columns)
+    ]
+    return csv_records(files, columns).toDF(*names)
+
+
 def land_open_data(
     downloads: DataFrame, stations: DataFrame, lights: DataFrame, folder: str
 ) -> dict[str, StructType]:
@@ -52,7 +62,7 @@ def land_open_data(
 
     def land_files(name: str, files: DataFrame) -> None:
         if columns := csv_column_names(files):
-            land_table(name, csv_records(files, columns))
+            land_table(name, _storable_records(files, columns))
 
     run_together(
         downloads.sparkSession,
@@ -82,7 +92,7 @@ def land_monthly_traffic(downloads: DataFrame, folder: str) -> TrafficReport:
     columns = known + [name for name in headers if name not in (*known, RUNNING_NUMBER)]
     written, _ = run_together(
         spark,
-        lambda: write_parquet_and_csv(csv_records(attempts.filter(good), columns), folder),
+        lambda: write_parquet_and_csv(_storable_records(attempts.filter(good), columns), folder),
         lambda: write_parquet(attempts.filter(~good).drop("body"), f"{folder}/skipped"),
     )
     return reported(TrafficReport(loaded, skipped, written))

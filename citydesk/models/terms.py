@@ -1,5 +1,6 @@
 """A linear text model held as a table of ``(output_no, term, weight)``."""
 
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -54,20 +55,23 @@ class TermModel:
             return self._score_by_join(rows, text)
         compiled = self._compiled
 
-        def term_logits(texts: pa.Array) -> pa.Array:
-            return _logits(texts, *compiled.value)
+        def term_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            terms, weights = compiled.value
+            finder = TermFinder(terms)
+            for texts in batches:
+                yield _logits(texts, finder, weights)
 
         return rows.withColumn("logits", F.arrow_udf(term_logits, "array<double>")(text))
 
     def _compile(self) -> Broadcast:
-        """Broadcast the terms' automaton and their weights, as a matrix of outputs by terms."""
+        """Broadcast the terms and their weights, as a matrix of outputs by terms."""
         entries = self.terms.collect()
         numbers = {term: n for n, term in enumerate(sorted({entry.term for entry in entries}))}
         places = {output: place for place, output in enumerate(self.outputs)}
         weights = np.zeros((len(places), len(numbers)))
         for entry in entries:
             weights[places[entry.output_no], numbers[entry.term]] += entry.weight
-        return self.terms.sparkSession.sparkContext.broadcast((TermFinder(list(numbers)), weights))
+        return self.terms.sparkSession.sparkContext.broadcast((list(numbers), weights))
 
     def _score_by_join(self, rows: DataFrame, text: str) -> DataFrame:
         weights = self.terms.groupBy("term").agg(

@@ -50,9 +50,11 @@ def fit_term_model(
     texts = spread(complaints.select("complaint", distinct_categories))
     terms = ["", *_telling_terms(texts, term_length, terms_per_label, max_terms)]
     examples = labels.encode(texts, into="labels").select("complaint", "labels")
-    products = _sum_products(examples, terms, label_count)
-    shrinkage = np.diag([1e-9] + [penalty] * (len(terms) - 1))
-    weights = np.linalg.solve(products[:, : len(terms)] + shrinkage, products[:, len(terms) :])
+    with_terms, with_labels = np.hsplit(_sum_products(examples, terms, label_count), [len(terms)])
+    shrinkage = np.diag([0.0] + [penalty] * (len(terms) - 1))
+    # Not np.linalg.solve: with OpenBLAS 0.3.30 it can hang in a process that has forked, as one
+    # that started Spark has.
+    weights = np.linalg.pinv(with_terms + shrinkage, hermitian=True) @ with_labels
     weights[0] -= DECISION_LEVEL
     table = pa.table(
         {

@@ -94,7 +94,11 @@ LAND_OPEN_DATA = f"""
         {_filled("fact_pm", "pm_stations")}
         UNION ALL {_filled("fact_traffic", "traffic_lights")}
         UNION ALL
-        SELECT 'fact_' || dataset, column_name, count(*) FILTER (line_no > 1), count(value)
-        FROM {_CSV_CELLS} WHERE dataset IN ('green', 'waste') GROUP BY ALL
+        SELECT 'fact_' || dataset, column_name, row_count, count(value)
+        FROM {_CSV_CELLS} JOIN (
+            SELECT dataset, count_if(line_no > 1 AND len(fields) = len(header))::BIGINT AS row_count
+            FROM {shared.CSV_LINES} GROUP BY dataset
+        ) USING (dataset)
+        WHERE dataset IN ('green', 'waste') GROUP BY ALL
     )
 """

@@ -3,6 +3,7 @@
 The SQL is written for PostgreSQL and Apache Derby; only Derby is tested.
 """
 
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -39,15 +40,27 @@ _SQL_TYPES = {
 _ROWS_PER_CALL = 5_000
 _FILL_ATTEMPTS = 4
 
+# Keeps two writes of one application from both trying to create the same schema.
+_SCHEMA_LOCK = threading.Lock()
+
 
 class _Dialect(NamedTuple):
     text_type: str
     rename_table: str
+    key_helper: str = ""
+    primary_key: str = "{}"
 
 
-_DERBY = _Dialect("CLOB", "RENAME TABLE {} TO {}")
 _POSTGRESQL = _Dialect("TEXT", "ALTER TABLE {} RENAME TO {}")
 
+# Derby ignores trailing spaces when it compares texts, so there the key includes its own length.
+_DERBY = _Dialect(
+    text_type="CLOB",
+    rename_table="RENAME TABLE {} TO {}",
+    key_helper=", key_length INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH({}))",
+    primary_key="{}, key_length",
+)
+
 
 def quote_name(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
@@ -76,6 +89,7 @@ class Database:
     """Parallel reads and all-or-nothing writes over at most ``connections`` connections.
 
     Lists are stored as JSON text, instants as UTC clock times, and NaN and infinities as null.
+    Derby goes by the JVM's clock, so use it in UTC, where no hour occurs twice.
     """
 
     spark: SparkSession
@@ -123,7 +137,7 @@ class Database:
             written = self._fill(staging, rows)
             with self._transaction() as statement:
                 if not _exists(statement, table):
-                    key = quote_name(table.key)
+                    key = self._dialect.primary_key.format(quote_name(table.key))
                     statement.execute(f"ALTER TABLE {staging.sql_name} ADD PRIMARY KEY ({key})")
                     rename = self._dialect.rename_table
                     statement.execute(rename.format(staging.sql_name, quote_name(table.name)))
@@ -140,10 +154,9 @@ class Database:
         """A new table like ``table`` but without key, which is dropped unless it was renamed."""
         staging = DatabaseTable(table.schema_name, f"staging_{uuid.uuid4().hex}", table.columns)
         definitions = ", ".join(map(self._column_definition, table.columns))
+        definitions += self._dialect.key_helper.format(quote_name(table.key))
+        self._create_schema_if_absent(table.schema_name)
         with self._transaction() as statement:
-            schemas = statement.getConnection().getMetaData().getSchemas(None, table.schema_name)
-            if not _lists(schemas, TABLE_SCHEM=table.schema_name):
-                statement.execute(f"CREATE SCHEMA {quote_name(table.schema_name)}")
             statement.execute(f"CREATE TABLE {staging.sql_name} ({definitions})")
         try:
             yield staging
@@ -152,6 +165,12 @@ class Database:
                 if _exists(statement, staging):
                     statement.execute(f"DROP TABLE {staging.sql_name}")
 
+    def _create_schema_if_absent(self, name: str) -> None:
+        with _SCHEMA_LOCK, self._transaction() as statement:
+            schemas = statement.getConnection().getMetaData().getSchemas(None, name)
+            if not _lists(schemas, TABLE_SCHEM=name):
+                statement.execute(f"CREATE SCHEMA {quote_name(name)}")
+
     def _fill(self, staging: DatabaseTable, rows: DataFrame) -> int:
         """Insert every row exactly once.
 

@@ -12,8 +12,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 from citydesk.functions.columns import named
 from citydesk.settings import MAX_BATCH_BYTES
 
-# Spark's default format stops at milliseconds.
-_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Spark's default format stops at milliseconds and depends on the session's zone.
+_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # Quotes are doubled, not backslashed, and quoted fields may span lines.
 _CSV_READ = {"header": True, "escape": '"', "multiLine": True}

@@ -30,6 +30,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
+# No character has such a number, and unescape would refuse to convert it.
+_ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,}")
+
 _WHOLE_PAGE = -1
 
 
@@ -37,7 +40,7 @@ class _Page:
     """A page whose elements are known by the number of their start tag."""
 
     def __init__(self, html: str):
-        parts = _MARKUP.split(html)
+        parts = _MARKUP.split(_ENDLESS_ENTITY.sub("&#0", html))
         self._texts, tags, self._attributes = parts[0::4], parts[2::4], parts[3::4]
         self._starts = defaultdict(list)
         self._ends = defaultdict(lambda: len(tags))

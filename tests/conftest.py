@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -10,17 +11,18 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # Far from UTC and with summer time, so that any reliance on the session's zone shows.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        },
-    )
+    folder = tmp_path_factory.mktemp("shared")
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(folder),
+        # Far from UTC and with summer time, so that any reliance on the session's zone shows.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    # Started outside the source tree, workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(folder):
+        session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

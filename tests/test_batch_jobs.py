@@ -244,6 +244,14 @@ def test_the_feed_archive_stores_each_accepted_poll_once(spark, tmp_path):
     assert archive.latest() == newest
 
 
+def test_stacked_traffic_counts_keep_unknown_columns_but_not_the_running_number(spark, tmp_path):
+    months = [download(1, "No,cars\n1,-\n", "traffic"), download(2, "Cars,vans\n7,8\n", "traffic")]
+    open_data.land_monthly_traffic(frame(spark, LANDED_FILES, months), str(tmp_path))
+    landed = spark.read.parquet(f"{tmp_path}/parquet")
+    assert landed.columns == [*open_data.MONTHLY_TRAFFIC.names, "Cars_7", "vans"]
+    assert_same_rows(landed.select("cars", "Cars_7", "vans"), [("-", None, None), (None, "7", "8")])
+
+
 def test_no_traffic_table_is_written_if_every_download_failed(spark, tmp_path):
     failed = [download(1, "missing", "traffic", status=404), download(2, None, "traffic", 0, None)]
     report = open_data.land_monthly_traffic(frame(spark, LANDED_FILES, failed), f"{tmp_path}/out")

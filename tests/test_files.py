@@ -27,6 +27,7 @@ def awkward(spark):
     rows += [
         complaint("🙏" * 20, complaint="ก\n" * 40_000, image_after=None, district=" padded "),
         complaint("null", complaint="null", timestamp=at(1658.5).replace(microsecond=1)),
+        complaint("null ", timestamp=at().replace(year=1800)),
         complaint("it's", categories=[], categories_idx=[], latitude=1e-7, longitude=-1 / 3),
     ]
     return frame(spark, COMPLAINT_STORE, rows)

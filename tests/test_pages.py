@@ -4,13 +4,16 @@ import ast
 import csv
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from citydesk.functions.printed_lists import parse_printed_list
 from citydesk.jobs.directory import DirectoryReport, land_directory
+from citydesk.operators.directory import read_pages
 from citydesk.plans import pages
 from citydesk.schemas import DISTRICT_PAGES
 from citydesk.sources.files import read_csv_multiline
+from citydesk.sources.html import PARTS
 from tests.support import assert_same_rows, database, frame, rows_of, write_tables
 
 ROOT = "https://wiki.example"
@@ -114,6 +117,16 @@ def test_subdistrict_cells_are_found_by_header(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    "junk",
+    ["<a " * 50_000, "<li>" * 2_000, "&#" + "9" * 5_000, "<!--"],
+    ids=["unended tags", "unclosed items", "endless entity", "unended comment"],
+)
+def test_junk_at_the_end_of_a_page_spoils_nothing_before_it(spark, junk):
+    page = frame(spark, DISTRICT_PAGES, [("url", False, f"{BARE}<h2>{junk}")])
+    assert rows_of(read_pages(page, *PARTS), "title") == [("เขตว่าง",)]
+
+
 def test_the_directory_follows_every_link_and_reports_the_dead_ones(spark, tmp_path):
     for _ in range(2):
         report = land_directory(frame(spark, DISTRICT_PAGES, PAGES), str(tmp_path))
