@@ -26,8 +26,8 @@ _NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 def hotspots(
     complaints: DataFrame,
     cells_per_degree: int = HOTSPOT_CELLS_PER_DEGREE,
-    tile_side: int = 512,
-    tile_growth: int = 8,
+    tile_side: int = 64,
+    tile_growth: int = 16,
 ) -> DataFrame:
     """One row per set of dense cells that are connected through sides or corners.
 

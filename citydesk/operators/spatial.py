@@ -7,35 +7,41 @@ runs, and the same plan serves tables and streams.
 """
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions.export_fields import parse_latitude, parse_longitude
-from citydesk.operators.boundaries import describe_features, parse_boundaries
+from citydesk.operators.boundaries import parse_boundaries
 from citydesk.operators.joins import Lookup
 
 _CELL = ["_cell_x", "_cell_y"]
 
-# For each polygon, the edges of all its rings, each running from its lower end to its upper end.
-_POLYGON_EDGES = """
-    transform(polygons, rings -> flatten(transform(rings, ring ->
+# A polygon that would span more cells goes on a grid that is coarser by a power of this step. So
+# one huge polygon, or a stray vertex, neither bloats the index nor slows down the rest of the map.
+_MAX_CELLS_ACROSS = 64
+_GRID_STEP = 16
+
+# The edges of all rings of a polygon, each running from its lower end to its upper end.
+_EDGES = """
+    flatten(transform(rings, ring ->
         zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), (a, b) -> if(
             a[1] <= b[1],
             struct(a[0] AS x1, a[1] AS y1, b[0] AS x2, b[1] AS y2),
-            struct(b[0] AS x1, b[1] AS y1, a[0] AS x2, a[1] AS y2))))))
+            struct(b[0] AS x1, b[1] AS y1, a[0] AS x2, a[1] AS y2)))))
 """
 
-# The area of the first polygon whose edges a ray going east from (_x, _y) crosses an odd number of
-# times. Leaving out an edge's upper end counts a ray through a vertex once. A point on an edge
-# makes the count null, and so is outside.
-_AREA_OF_POINT = """
+# The feature of the cell's first polygon whose edges a ray going east from (_x, _y) crosses an odd
+# number of times. Leaving out an edge's upper end counts a ray through a vertex once. A point on
+# an edge passes all four cases, which makes the count null and the point outside.
+_CONTAINING_FEATURE = """
     get(filter(_polygons, polygon -> 1 = aggregate(polygon.edges, 0, (count, e) -> count + CASE
         WHEN _y < e.y1 OR _y > e.y2 THEN 0
         WHEN (e.x2 - e.x1) * (_y - e.y1) > (e.y2 - e.y1) * (_x - e.x1) THEN int(_y < e.y2)
         WHEN (e.x2 - e.x1) * (_y - e.y1) < (e.y2 - e.y1) * (_x - e.x1) THEN 0
         WHEN _x < least(e.x1, e.x2) OR _x > greatest(e.x1, e.x2) THEN 0
-    END) % 2), 0).area
+    END) % 2), 0).feature
 """
 
 
@@ -45,12 +51,16 @@ class AreaIndex:
     A point's area is the lowest-numbered feature that strictly contains it on the
     longitude-latitude plane. Edges, vertices and holes are outside. A point has no area if a
     coordinate is null or NaN, if no feature contains it, or if that feature lacks a name.
+
+    ``cell_size`` affects only speed. By default a typical polygon gets as many cells as edges.
     """
 
     def __init__(self, boundaries: DataFrame, cell_size: float | None = None):
-        features = parse_boundaries(boundaries)
-        self.cell_size = cell_size or _fitting_cell_size(features)
-        self._cells = Lookup(_cut_into_cells(features, self.cell_size), _CELL, measure=True)
+        polygons = _single_polygons(parse_boundaries(boundaries))
+        self._grids = {
+            side: Lookup(_cut_into_cells(members, side), _CELL, measure=True)
+            for side, members in _by_cell_size(polygons, cell_size).items()
+        }
 
     def locate(
         self,
@@ -61,12 +71,47 @@ class AreaIndex:
     ) -> DataFrame:
         """Add one struct column with ``district`` and ``subdistrict``, null without an area."""
         x, y = (F.when(~F.isnan(name), F.col(name)) for name in (longitude, latitude))
-        cell = dict(zip(_CELL, (F.floor(x / self.cell_size), F.floor(y / self.cell_size))))
-        located = self._cells.join(rows.withColumns({"_x": x, "_y": y, **cell}))
-        return located.withColumn(into, F.expr(_AREA_OF_POINT)).drop("_x", "_y", *cell, "_polygons")
+        found = []
+        for side, cells in self._grids.items():
+            point = {"_x": x, "_y": y, "_cell_x": F.floor(x / side), "_cell_y": F.floor(y / side)}
+            found.append(f"_feature_{len(found)}")
+            rows = (
+                cells.join(rows.withColumns(point))
+                .withColumn(found[-1], F.expr(_CONTAINING_FEATURE))
+                .drop(*point, "_polygons")
+            )
+        return rows.withColumn(into, F.array_min(F.array(*found))["area"]).drop(*found)
+
+
+def _single_polygons(features: DataFrame) -> DataFrame:
+    """One row per polygon: its ``feature``, its ``edges`` and its ``extent``, the longer side."""
+    named = "district IS NOT NULL AND subdistrict IS NOT NULL"
+    xs, ys = "edges.x1 || edges.x2", "edges.y1 || edges.y2"
+    return features.selectExpr(
+        f"struct(feature_no, if({named}, struct(district, subdistrict), NULL) AS area) AS feature",
+        f"explode(transform(polygons, rings -> {_EDGES})) AS edges",
+    ).selectExpr(
+        "*",
+        f"greatest(array_max({xs}) - array_min({xs}), array_max({ys}) - array_min({ys})) AS extent",
+    )
+
 
+def _by_cell_size(polygons: DataFrame, finest: float | None) -> dict[float, DataFrame]:
+    """The polygons for each grid that is needed. On most maps that is a single one."""
+    magnitude = F.pow(2, F.ceil(F.log2("extent")))
+    fitting_size = F.percentile_approx(magnitude / F.sqrt(F.size("edges")), 0.5)
+    typical, magnitudes = polygons.agg(fitting_size, F.collect_set(magnitude)).first()
+    if not magnitudes:
+        return {1.0: polygons}
+    finest = finest or typical
+    grids = defaultdict(list)
+    for each in magnitudes:
+        steps = math.ceil(math.log(each / finest / _MAX_CELLS_ACROSS, _GRID_STEP))
+        grids[finest * _GRID_STEP ** max(steps, 0)].append(each)
+    return {side: polygons.filter(magnitude.isin(members)) for side, members in grids.items()}
 
-def _cut_into_cells(features: DataFrame, side: float) -> DataFrame:
+
+def _cut_into_cells(polygons: DataFrame, side: float) -> DataFrame:
     """For each cell, the polygons that reach into it, in order, with the edges that matter."""
 
     def cell(coordinate: str) -> str:
@@ -74,36 +119,20 @@ def _cut_into_cells(features: DataFrame, side: float) -> DataFrame:
 
     def cells_spanned(axis: str) -> str:
         ends = f"edges.{axis}1 || edges.{axis}2"
-        span = f"{cell(f'array_min({ends})')}, {cell(f'array_max({ends})')}"
-        return f"explode(sequence({span})) AS _cell_{axis}"
+        first, last = cell(f"array_min({ends})"), cell(f"array_max({ends})")
+        return f"explode(sequence({first}, {last})) AS _cell_{axis}"
 
     in_row = f"filter(edges, e -> {cell('e.y1')} <= _cell_y AND _cell_y <= {cell('e.y2')})"
     not_west = f"filter(edges, e -> _cell_x <= {cell('greatest(e.x1, e.x2)')})"
-    polygon = f"struct(feature_no, area, {not_west} AS edges)"
     return (
-        features.selectExpr(
-            "feature_no",
-            "if(district IS NULL OR subdistrict IS NULL, NULL, struct(district, subdistrict)) area",
-            f"explode({_POLYGON_EDGES}) AS edges",
-        )
-        .selectExpr("*", cells_spanned("y"))
+        polygons.selectExpr("*", cells_spanned("y"))
         .withColumn("edges", F.expr(in_row))
         .selectExpr("*", cells_spanned("x"))
         .groupBy(*_CELL)
-        .agg(F.expr(f"sort_array(collect_list({polygon})) AS _polygons"))
+        .agg(F.expr(f"sort_array(collect_list(struct(feature, {not_west} AS edges))) AS _polygons"))
     )
 
 
-def _fitting_cell_size(features: DataFrame) -> float:
-    """A cell side at which the index has about as many entries as the map has vertices."""
-    width = F.col("max_longitude") - F.col("min_longitude")
-    height = F.col("max_latitude") - F.col("min_latitude")
-    by_surface = F.sqrt(F.sum(width * height) / F.sum("vertices"))
-    by_outline = F.sum(width + height) / F.sum("vertices")
-    (side,) = describe_features(features).agg(by_surface + by_outline).first()
-    return 2.0 ** math.ceil(math.log2(side)) if side else 1.0
-
-
 def match_rate_measures(area: Column) -> list[Column]:
     """Aggregates for the number of rows, of those with an ``area``, and their ratio (0 if none)."""
     return [

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citydesk.jobs.complaint_store import complaint_table
+from citydesk.jobs.concurrency import run_together
 from citydesk.plans.inputs import area_index, supplied_classifier
 from citydesk.schemas import COMPLAINT_STORE, LOCATED_QUEUE, UNTAGGED_QUEUE, with_submission_id
 from citydesk.sources.keyed_table import KeyedTable
@@ -41,13 +42,13 @@ def submissions_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A new complaint table of the form posts, after intake, area tagging and classification."""
     folder = new_folder(spark, "submissions")
     store = complaint_table(spark, f"{folder}/store", with_submission_id(COMPLAINT_STORE))
-    queues.process_submissions(
-        stream_table(spark, tables_dir, "submissions"),
-        area_index(spark, tables_dir),
-        supplied_classifier(spark, tables_dir),
-        store,
-        folder,
+    index, classifier = run_together(
+        spark,
+        lambda: area_index(spark, tables_dir),
+        lambda: supplied_classifier(spark, tables_dir),
     )
+    posts = stream_table(spark, tables_dir, "submissions")
+    queues.process_submissions(posts, index, classifier, store, folder)
     return store.read()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citydesk.functions.columns import all_of
+from citydesk.jobs.concurrency import run_together
 from citydesk.models.classifier import Classifier
 from citydesk.operators.spatial import AreaIndex, match_rate_measures
 from citydesk.schemas import LOCATED_QUEUE, SUBMISSIONS, UNTAGGED_QUEUE, with_submission_id
@@ -103,8 +104,11 @@ def intake(posts: DataFrame, queue: KeyedTable, work_dir: str) -> list[IntakeRep
 
     def handle(batch: DataFrame, batch_id: int) -> IntakeReport:
         span = _TimeSpan()
-        archive.write(batch_id, span.watch(batch, "submitted_at"))
-        incomplete = set_aside.write(batch_id, batch.filter(~is_complete))
+        _, incomplete = run_together(
+            batch.sparkSession,
+            lambda: archive.write(batch_id, span.watch(batch, "submitted_at")),
+            lambda: set_aside.write(batch_id, batch.filter(~is_complete)),
+        )
         tickets = batch.filter(is_complete).withColumns(
             {"ticket_id": ticket_id_for(F.col("submission_id")), "timestamp": F.col("submitted_at")}
         )

@@ -63,6 +63,10 @@ def evaluate(spark, function, values, kind="string"):
     return [result for _, result in sorted(rows_of(rows, "place", function(F.col("value"))))]
 
 
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def database(tables_dir):
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:

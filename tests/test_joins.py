@@ -1,6 +1,7 @@
 """Size-checked lookups, hot keys, row numbering, substring joins and the vocabulary."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -8,11 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from citydesk import settings
-from citydesk.operators.joins import Lookup, skew_join
+from citydesk.operators.joins import Lookup, skew_join, without_keys
 from citydesk.operators.ranking import first_per_key, number_rows
 from citydesk.operators.substrings import join_contained_terms
 from citydesk.operators.vocabulary import Vocabulary
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -44,6 +45,13 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, configure):
     assert not Lookup(table, ["id"], measure=True).is_small
 
 
+def test_a_small_batch_is_checked_against_a_large_table_without_shuffling_it(spark, configure):
+    configure({settings.MAX_BROADCAST_BYTES.key: "10000"})
+    new = without_keys(spark.range(99_998, 100_002), spark.range(100_000), ["id"])
+    assert_same_rows(new, [(100_000,), (100_001,)])
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(new))
+
+
 def test_first_per_key_takes_whole_rows_nulls_included(spark):
     entries = [(2, "a", "x"), (1, "a", None), (3, None, "y")]
     rows = frame(spark, "n int, key string, v string", entries)

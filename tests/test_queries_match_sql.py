@@ -1,12 +1,13 @@
 """Every named query whose result SQL can state returns exactly that."""
 
 import importlib
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from citydesk.plans.catalog import named_queries
-from tests.support import assert_same_rows, database, write_tables
+from tests.support import assert_same_rows, database, plan_of, write_tables
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -31,6 +32,7 @@ def assert_matches_sql(spark, tables_dir, name):
     actual = QUERIES[name](spark, tables_dir)
     assert actual.columns == [column[0] for column in expected.description]
     assert_same_rows(actual, expected.fetchall())
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(actual))
 
 
 @pytest.fixture(scope="module", params=["sample tables", "empty tables"])

@@ -57,6 +57,14 @@ def test_edges_holes_overlaps_parts_and_unnamed_features(spark, either_plan):
     assert_same_rows(locate(spark, FEATURES, list(SUBDISTRICT_AT)), expected)
 
 
+def test_the_first_feature_wins_among_polygons_of_very_different_size(spark):
+    shapes = [box(0, 0, 0.01, 0.01), box(0, -90, 180, 90), box(1, 1, 1.01, 1.01)]
+    shapes.append(box(-1.01, -1.01, -1, -1))
+    features = [(n, str(n), "X", polygon(shape)) for n, shape in enumerate(shapes)]
+    expected = [(0.005, 0.005, "0"), (1.005, 1.005, "1"), (-1.005, -1.005, "3"), (-9, -9, None)]
+    assert_same_rows(locate(spark, features, expected), expected)
+
+
 def strictly_inside(ring, x, y):
     """Ray casting to the north, in exact fractions."""
     x, y, inside = Fraction(x), Fraction(y), False
@@ -69,7 +77,7 @@ def strictly_inside(ring, x, y):
     return inside
 
 
-@pytest.mark.parametrize("cell_size", [None, 0.3, 1.0, 100.0])
+@pytest.mark.parametrize("cell_size", [None, 0.01, 0.3, 1.0, 100.0])
 def test_jagged_polygons_match_exact_arithmetic_for_any_cell_size(spark, cell_size):
     chance = random.Random(4)
     rings = []
