@@ -12,6 +12,7 @@ from citydesk import schemas
 from citydesk.jobs.batch_load import load_latest_export
 from citydesk.jobs.complaint_store import complaint_table
 from citydesk.jobs.directory import land_directory
+from citydesk.jobs.export import land_export
 from citydesk.jobs.feed import FeedArchive
 from citydesk.jobs.reporting import log
 from citydesk.jobs.training import train_category_classifier
@@ -20,7 +21,7 @@ from citydesk.operators.spatial import AreaIndex
 from citydesk.plans.catalog import named_queries
 from citydesk.session import build_session
 from citydesk.sources import files
-from citydesk.sources.database import Database, DatabaseTable
+from citydesk.sources.database import URL_SETTING, Database, DatabaseTable
 from citydesk.sources.geojson import read_boundary_file
 from citydesk.streaming.queues import drain, process_submissions
 
@@ -29,6 +30,7 @@ _WRITERS = {"parquet": files.write_parquet, "csv": files.write_csv, "json": file
 _OPTIONS = {
     "boundaries": "subdistrict map: a .geojson file or a Parquet table",
     "classifier": "folder of a saved classifier, such as train-classifier's OUTPUT/model",
+    "csv": "CSV file, or folder of CSV files with the same header",
     "downloads": "Parquet table of downloaded files",
     "output": "folder to write to",
     "pages": "Parquet table of fetched pages",
@@ -47,6 +49,11 @@ def load_export(spark: SparkSession, downloads: str, work_dir: str, store: str)
     load_latest_export(spark, downloads, work_dir, store)
 
 
+def land_csv(spark: SparkSession, csv: str, output: str) -> None:
+    """Convert export CSV files of any size on storage to a Parquet table."""
+    land_export(files.read_csv_multiline(spark, csv), output)
+
+
 def take_submissions(
     spark: SparkSession,
     submissions: str,
@@ -99,12 +106,13 @@ def publish(spark: SparkSession, store: str, schema: str, table: str) -> None:
     """Replace a table of the database at spark.citydesk.jdbc.url with the complaint table."""
     target = DatabaseTable(schema, table, schemas.COMPLAINT_STORE)
     complaints = complaint_table(spark, store).read()
-    written = Database.from_settings(spark).write_table(complaints, target)
+    written = Database(spark, spark.conf.get(URL_SETTING)).write_table(complaints, target)
     log.info("Published %d rows to %s", written, target.sql_name)
 
 
 JOBS = (
     load_export,
+    land_csv,
     take_submissions,
     drain_queue,
     compact_store,

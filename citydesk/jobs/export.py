@@ -39,7 +39,8 @@ def land_export(records: DataFrame, path: str) -> LandReport:
     They come from :func:`export_records`, or from ``sources.files.read_csv_multiline`` if the CSV
     files lie on storage.
     """
-    landed = cleaning.conform(records, COMPLAINT_EXPORT)
+    absent = {name: F.lit(None) for name in COMPLAINT_EXPORT.names if name not in records.columns}
+    landed = cleaning.conform(records.withColumns(absent), COMPLAINT_EXPORT)
     written = write_parquet(landed, path)
     return reported(LandReport(written, len(landed.columns), landed.columns, path))
 

@@ -5,8 +5,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from citydesk.functions.columns import literal_array, once
@@ -17,7 +16,7 @@ from citydesk.settings import MAX_BROADCAST_BYTES
 # Every scored row carries one logit per output, which rules out models with more than this.
 MAX_OUTPUTS = 10_000
 
-_BYTES_PER_WEIGHT = 8
+_BYTES_PER_NUMBER = 8
 _BYTES_PER_AUTOMATON_NODE = 48
 
 
@@ -31,23 +30,15 @@ class TermModel:
 
     def __init__(self, terms: DataFrame):
         self.terms = terms
-        sizes = (
-            terms.groupBy("output_no")
-            .agg(F.count("*").alias("terms"), F.sum(F.length("term")).alias("characters"))
-            .orderBy("output_no")
-            .limit(MAX_OUTPUTS + 1)
-            .collect()
-        )
-        if len(sizes) > MAX_OUTPUTS:
+        self._compiled = None
+        if _compiled_bytes(terms) < MAX_BROADCAST_BYTES.get(terms.sparkSession):
+            self.outputs, *compiled = _weight_matrix(terms.collect())
+            self._compiled = terms.sparkSession.sparkContext.broadcast(compiled)
+        else:
+            outputs = terms.select("output_no").distinct().limit(MAX_OUTPUTS + 1)
+            self.outputs = sorted(row.output_no for row in outputs.collect())
+        if len(self.outputs) > MAX_OUTPUTS:
             raise ValueError(f"The model has more than {MAX_OUTPUTS} outputs.")
-        self.outputs = [size.output_no for size in sizes]
-        compiled_bytes = sum(
-            size.terms * len(sizes) * _BYTES_PER_WEIGHT
-            + size.characters * _BYTES_PER_AUTOMATON_NODE
-            for size in sizes
-        )
-        fits = compiled_bytes <= MAX_BROADCAST_BYTES.get(terms.sparkSession)
-        self._compiled = self._compile() if fits else None
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``logits``, one per element of ``outputs``. A null text scores like an empty one."""
@@ -63,16 +54,6 @@ class TermModel:
 
         return rows.withColumn("logits", F.arrow_udf(term_logits, "array<double>")(text))
 
-    def _compile(self) -> Broadcast:
-        """Broadcast the terms and their weights, as a matrix of outputs by terms."""
-        entries = self.terms.collect()
-        numbers = {term: n for n, term in enumerate(sorted({entry.term for entry in entries}))}
-        places = {output: place for place, output in enumerate(self.outputs)}
-        weights = np.zeros((len(places), len(numbers)))
-        for entry in entries:
-            weights[places[entry.output_no], numbers[entry.term]] += entry.weight
-        return self.terms.sparkSession.sparkContext.broadcast((list(numbers), weights))
-
     def _score_by_join(self, rows: DataFrame, text: str) -> DataFrame:
         weights = self.terms.groupBy("term").agg(
             F.collect_list(F.struct("output_no", "weight")).alias("weights")
@@ -96,6 +77,28 @@ class TermModel:
         return join_per_value(rows, text, sum_weights).withColumn("logits", logits).drop("_sums")
 
 
+def _compiled_bytes(terms: DataFrame) -> float:
+    """About how much memory the model's rows, its matrix of weights and its automaton take."""
+    rows, term_bytes, distinct_terms, outputs = terms.agg(
+        F.count("*"),
+        F.coalesce(F.avg(F.octet_length("term")), F.lit(0)),
+        F.approx_count_distinct("term"),
+        F.approx_count_distinct("output_no"),
+    ).first()
+    per_term = outputs * _BYTES_PER_NUMBER + term_bytes * _BYTES_PER_AUTOMATON_NODE
+    return rows * (2 * _BYTES_PER_NUMBER + term_bytes) + distinct_terms * per_term
+
+
+def _weight_matrix(entries: list[Row]) -> tuple[list[int], list[str], np.ndarray]:
+    """The sorted outputs, the sorted terms, and the weights as a matrix of outputs by terms."""
+    outputs = {output: n for n, output in enumerate(sorted({e.output_no for e in entries}))}
+    terms = {term: n for n, term in enumerate(sorted({e.term for e in entries}))}
+    weights = np.zeros((len(outputs), len(terms)))
+    for entry in entries:
+        weights[outputs[entry.output_no], terms[entry.term]] += entry.weight
+    return list(outputs), list(terms), weights
+
+
 def find_terms(finder: TermFinder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The place of the text and of the term for each distinct match in a batch."""
     found = [finder.find(text or "") for text in texts.to_pylist()]

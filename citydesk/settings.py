@@ -22,8 +22,9 @@ MAX_BROADCAST_BYTES = Limit("spark.citydesk.maxBroadcastBytes", 64 * 2**20)
 # Longer lists of labels or names are joined instead of being written into the plan.
 MAX_INLINE_VALUES = Limit("spark.citydesk.maxInlineValues", 500)
 
-# In a shuffle join, a key is split over one more task for every so many of its rows.
-HOT_KEY_ROWS = Limit("spark.citydesk.hotKeyRows", 200_000)
+# In a shuffle join, a key is split over one more task for every so many of its rows. Each
+# split costs one copied row of the other side.
+HOT_KEY_ROWS = Limit("spark.citydesk.hotKeyRows", 2_000)
 
 # A stream works off its backlog in micro-batches of at most this much input.
 MAX_BATCH_BYTES = Limit("spark.citydesk.maxBatchBytes", 512 * 2**30)

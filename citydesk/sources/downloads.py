@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.csv_text import csv_header, csv_structs
+from citydesk.operators.joins import lookup_join
+from citydesk.operators.ranking import number_rows
 
 HTTP_OK = 200
 
@@ -13,6 +15,19 @@ HTTP_OK = 200
 MAX_COLUMNS = 2_000
 
 
+def files_as_downloads(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """Text files on storage as downloads of ``dataset``, numbered in the order of their paths."""
+    files = spark.read.format("binaryFile").load(path)
+    numbers = number_rows(files.select("path"), [], ["path"], "file_id")
+    return lookup_join(files, numbers, ["path"]).select(
+        "file_id",
+        F.lit(dataset).alias("dataset"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(HTTP_OK).alias("status"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+
+
 def is_good_download() -> Column:
     """Whether the server answered with the file. Never null."""
     status = F.col("status")

@@ -2,9 +2,14 @@
 
 import json
 
+import pytest
+
 from citydesk.cli import main
 from citydesk.jobs.complaint_store import complaint_table
+from citydesk.schemas import COMPLAINT_STORE
+from citydesk.sources.database import URL_SETTING, Database, DatabaseTable
 from citydesk.sources.tables import table_path
+from tests.support import rows_of
 
 
 def run(*words, **options):
@@ -23,7 +28,29 @@ def test_a_query_is_written_in_the_chosen_format(spark, tables_dir, tmp_path):
     assert json.loads(written.read_text("utf-8"))["complaints"] > 0
 
 
-def test_loaded_and_posted_complaints_share_one_table(spark, tables_dir, tmp_path):
+def test_a_csv_file_is_landed_with_the_declared_columns(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('comment,extra,ticket_id\n"two\nlines",x,T-1\n')
+    run("land-csv", csv=tmp_path / "export.csv", output=tmp_path / "landed")
+    landed = spark.read.parquet(f"{tmp_path}/landed")
+    assert rows_of(landed) == [("T-1", None, "two\nlines", *[None] * 8)]
+
+
+@pytest.mark.parametrize(
+    "command, source, table, target, written",
+    [
+        ("archive-feed", "downloads", "landed_files", "output", "polls"),
+        ("build-directory", "pages", "district_pages", "output", "parquet"),
+        ("drain-queue", "queue", "untagged_queue", "work_dir", "archive"),
+    ],
+)
+def test_jobs_write_their_tables(
+    spark, tables_dir, tmp_path, command, source, table, target, written
+):
+    run(command, **{source: table_path(tables_dir, table), target: tmp_path})
+    assert spark.read.parquet(f"{tmp_path}/{written}").count() > 100
+
+
+def test_loaded_and_posted_complaints_are_served_together(spark, tables_dir, tmp_path, configure):
     store = tmp_path / "store"
     table = complaint_table(spark, str(store))
     downloads = table_path(tables_dir, "landed_files")
@@ -38,4 +65,9 @@ def test_loaded_and_posted_complaints_share_one_table(spark, tables_dir, tmp_pat
         work_dir=tmp_path / "posts",
         store=store,
     )
-    assert 0 < loaded < table.read().count() == table.read().select("ticket_id").distinct().count()
+    run("compact-store", store=store)
+    database = Database.from_settings(spark)
+    configure({URL_SETTING: database.url})
+    run("publish", store=store, schema="dashboard", table="complaints")
+    served = database.read_table(DatabaseTable("dashboard", "complaints", COMPLAINT_STORE))
+    assert 0 < loaded < table.read().count() == served.count()

@@ -8,7 +8,7 @@ import pytest
 from citydesk.schemas import COMPLAINT_STORE
 from citydesk.sources import files
 from citydesk.sources.database import Database, DatabaseTable
-from citydesk.sources.downloads import csv_column_names, csv_records
+from citydesk.sources.downloads import csv_column_names, csv_records, files_as_downloads
 from tests.support import NAN, assert_same_rows, at, complaint, frame, rows_of, values_of
 
 
@@ -65,13 +65,15 @@ def test_inferred_csv_types(spark, tmp_path):
     assert types == ["int", "double", "date", "string"]
 
 
-def test_downloaded_records_are_matched_by_header_name(spark):
+def test_downloaded_records_are_matched_by_header_name(spark, tmp_path):
     bodies = ["a,b.c\n1,2\nshort\n3,\n", 'No,b.c,a\n1,"x\ny",4\n1,2,3,4\n', "a\n5\n", "a,d\n", ""]
-    downloads = frame(spark, "file_id int, body string", list(enumerate(bodies)))
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_text(body)
+    downloads = files_as_downloads(spark, str(tmp_path), "traffic")
     assert csv_column_names(downloads) == ["a", "b.c", "No", "d"]
     assert_same_rows(
         csv_records(downloads, ["a", "b.c"], keep=["file_id", "record_no"]),
-        [(0, 1, "1", "2"), (0, 2, "3", None), (1, 1, "4", "x\ny"), (2, 1, "5", None)],
+        [(1, 1, "1", "2"), (1, 2, "3", None), (2, 1, "4", "x\ny"), (3, 1, "5", None)],
     )
 
 
