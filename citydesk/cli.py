@@ -23,6 +23,7 @@ from citydesk.session import build_session
 from citydesk.sources import files
 from citydesk.sources.database import URL_SETTING, Database, DatabaseTable
 from citydesk.sources.geojson import read_boundary_file
+from citydesk.sources.keyed_table import KeyedTable
 from citydesk.streaming.queues import drain, process_submissions
 
 _WRITERS = {"parquet": files.write_parquet, "csv": files.write_csv, "json": files.write_json}
@@ -44,6 +45,14 @@ _OPTIONS = {
 }
 
 
+def _existing_table(spark: SparkSession, store: str) -> KeyedTable:
+    """A mistyped path must not pass for an empty table, least of all when it is published."""
+    table = complaint_table(spark, store)
+    if not table.exists():
+        raise SystemExit(f"There is no complaint table at {store}")
+    return table
+
+
 def load_export(spark: SparkSession, downloads: str, work_dir: str, store: str) -> None:
     """Land, clean and load the newest downloaded export into the complaint table."""
     load_latest_export(spark, downloads, work_dir, store)
@@ -83,13 +92,13 @@ def drain_queue(spark: SparkSession, queue: str, work_dir: str) -> None:
 
 def compact_store(spark: SparkSession, store: str) -> None:
     """Rewrite the complaint table in few files, ordered by area and time."""
-    log.info("Rewrote %d rows", complaint_table(spark, store).compact())
+    log.info("Rewrote %d rows", _existing_table(spark, store).compact())
 
 
 def train_classifier(spark: SparkSession, store: str, split_at: str, output: str) -> None:
     """Learn a category classifier from the complaint table and test it on the later complaints."""
     instant = datetime.strptime(split_at, "%Y-%m-%d").replace(tzinfo=UTC)
-    train_category_classifier(complaint_table(spark, store).read(), instant, output)
+    train_category_classifier(_existing_table(spark, store).read(), instant, output)
 
 
 def archive_feed(spark: SparkSession, downloads: str, output: str) -> None:
@@ -105,7 +114,7 @@ def build_directory(spark: SparkSession, pages: str, output: str) -> None:
 def publish(spark: SparkSession, store: str, schema: str, table: str) -> None:
     """Replace a table of the database at spark.citydesk.jdbc.url with the complaint table."""
     target = DatabaseTable(schema, table, schemas.COMPLAINT_STORE)
-    complaints = complaint_table(spark, store).read()
+    complaints = _existing_table(spark, store).read()
     written = Database(spark, spark.conf.get(URL_SETTING)).write_table(complaints, target)
     log.info("Published %d rows to %s", written, target.sql_name)
 

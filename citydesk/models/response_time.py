@@ -27,15 +27,18 @@ def _with_weekday(tickets: DataFrame) -> DataFrame:
     return tickets.withColumn("weekday", F.weekday(utc_day(F.col("reported_at"))))
 
 
+def _categories() -> Column:
+    return parse_category_list(F.coalesce("type", F.lit(""))).alias("categories")
+
+
 def _with_traits(tickets: DataFrame) -> DataFrame:
     """Add what is known about a ticket when it is reported, as a list of ``kind=value`` texts."""
-    single = {"main category": F.get("traits", 0), "district": "district", "weekday": "weekday"}
+    single = {"main category": F.get("categories", 0), "district": "district", "weekday": "weekday"}
     traits = F.concat(
         F.array(*[F.concat_ws("=", F.lit(kind), value) for kind, value in single.items()]),
-        F.transform("traits", lambda name: F.concat(F.lit("category="), name)),
+        F.transform("categories", lambda name: F.concat(F.lit("category="), name)),
     )
-    categories = parse_category_list(F.coalesce("type", F.lit("")))
-    return tickets.withColumn("traits", categories).withColumn("traits", traits)
+    return tickets.select("*", _categories()).withColumn("traits", traits)
 
 
 @dataclass(frozen=True)
@@ -126,7 +129,7 @@ def rank_by_urgency(
         "ticket_id",
         "subdistrict",
         "state",
-        parse_category_list(F.coalesce("type", F.lit(""))).alias("categories"),
+        _categories(),
         "reported_at",
         hours_between(F.col("reported_at"), as_of).alias("waiting_hours"),
         F.col("predicted_hours").alias("expected_hours"),

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.columns import literal_array
@@ -99,6 +99,6 @@ class Vocabulary:
         return translated.withColumn(into, F.col("_translated")).drop("_translated")
 
 
-def _known_number(number, name):
+def _known_number(number: Column, name: Column) -> Column:
     problem = F.concat_ws(" ", F.lit("The vocabulary lacks the category"), name)
     return F.coalesce(number, F.raise_error(problem).cast("int"))

@@ -62,9 +62,9 @@ def read_csv_multiline(
     """Read CSV files as text, dropping records with more or fewer fields than the header.
 
     A file with line breaks inside its fields cannot be split between tasks, so land it as Parquet
-    before doing anything else. Pass ``lineSep="\\r\\n"`` for files with Windows line ends.
+    before doing anything else.
     """
-    defaults = {**_CSV_READ, "lineSep": "\n", "mode": "DROPMALFORMED", "enforceSchema": False}
+    defaults = {**_CSV_READ, "mode": "DROPMALFORMED", "enforceSchema": False}
     return spark.read.options(**{**defaults, **options}).csv(path, schema)
 
 

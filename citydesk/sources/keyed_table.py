@@ -38,14 +38,15 @@ class KeyedTable:
         """The same table with one more column, which is null in files that were written without."""
         return dataclasses.replace(self, schema=StructType([*self.schema, column]))
 
+    def exists(self) -> bool:
+        return bool(self._paths())
+
     def read(self) -> DataFrame:
         """The table as it is now; empty if nothing was written yet."""
-        folder = self._current_folder()
-        paths = [folder] if filesystem.exists(self.spark, folder) else []
-        if self.starts_from and folder == self._version_folder(0):
-            paths.append(self.starts_from)
-        parts = [read_parquet(self.spark, p, self.schema).select(self.schema.names) for p in paths]
-        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, self.schema)
+        parts = [read_parquet(self.spark, path, self.schema) for path in self._paths()]
+        if not parts:
+            return empty_table(self.spark, self.schema)
+        return reduce(DataFrame.union, [part.select(self.schema.names) for part in parts])
 
     def read_stream(self) -> DataFrame:
         """Follow the appends to a table that is never replaced, such as a queue."""
@@ -89,6 +90,13 @@ class KeyedTable:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return write_parquet(rows, folder, "error", partitionBy=list(self.partition_by))
 
+    def _paths(self) -> list[str]:
+        folder = self._current_folder()
+        paths = [folder] if filesystem.exists(self.spark, folder) else []
+        if self.starts_from and folder == self._version_folder(0):
+            paths.append(self.starts_from)
+        return paths
+
     def _current_folder(self) -> str:
         marker = filesystem.COMPLETE
         complete = filesystem.numbered_folders(self.spark, self.path, "version", marker)

@@ -69,5 +69,7 @@ def test_loaded_and_posted_complaints_are_served_together(spark, tables_dir, tmp
     database = Database.from_settings(spark)
     configure({URL_SETTING: database.url})
     run("publish", store=store, schema="dashboard", table="complaints")
+    with pytest.raises(SystemExit, match="no complaint table"):
+        run("publish", store=tmp_path / "mistyped", schema="dashboard", table="complaints")
     served = database.read_table(DatabaseTable("dashboard", "complaints", COMPLAINT_STORE))
     assert 0 < loaded < table.read().count() == served.count()

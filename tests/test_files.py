@@ -58,6 +58,12 @@ def test_multiline_csv_drops_records_of_the_wrong_width(spark, tmp_path):
     assert values_of(records, "id") == ["1", "2"]
 
 
+def test_multiline_csv_accepts_windows_line_ends(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_bytes(b"id,text\r\n1,a\r\n")
+    assert rows_of(files.read_csv_multiline(spark, str(path)), "text") == [("a",)]
+
+
 def test_inferred_csv_types(spark, tmp_path):
     path = tmp_path / "figures.csv"
     path.write_text('n,share,day,size\n1,0.5,2024-01-01,"1,000"\n')
