@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.export_fields import parse_category_list
@@ -18,6 +18,9 @@ from citydesk.workspace import materialize
 # Only the most frequent traits get a weight, which keeps the normal equations small.
 MAX_TRAITS = 1_024
 
+# A trait seen in about this many tickets gets half of its apparent effect, so rare ones count less.
+SHRINKAGE_TICKETS = 8
+
 # Training includes one ticket without any traits that took this long. It is what the model
 # predicts when there is no history, and is outweighed as soon as there is some.
 PRIOR_HOURS = 72.0
@@ -66,13 +69,20 @@ class ResponseTimeModel:
             F.array(F.lit("prior")), F.log1p(F.lit(PRIOR_HOURS)), F.lit(1)
         )
         examples = _with_traits(groups).select("traits", "label", "weight").union(prior)
+        total = Observation()
+        examples = materialize(examples.observe(total, F.sum("weight").alias("tickets")), "traits")
         steps = [
             CountVectorizer(
                 inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True
             ),
-            LinearRegression(solver="normal", regParam=0.01, weightCol="weight"),
+            LinearRegression(
+                solver="normal",
+                weightCol="weight",
+                regParam=SHRINKAGE_TICKETS / total.get["tickets"],
+                standardization=False,
+            ),
         ]
-        return cls(Pipeline(stages=steps).fit(materialize(examples, "response-time-examples")))
+        return cls(Pipeline(stages=steps).fit(examples))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

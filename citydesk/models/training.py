@@ -101,7 +101,7 @@ def _telling_terms(texts: DataFrame, length: int, per_label: int, limit: int) ->
         .withColumn("evidence", evidence)
         .withColumn("rank", F.row_number().over(best_first))
         .filter(F.col("rank") <= per_label)
-        .orderBy("rank", "term")
+        .orderBy(F.desc("evidence"), "term")
         .limit(limit)
     )
     return sorted({row[0] for row in chosen.select(F.decode("term", _ENCODING)).collect()})

@@ -32,6 +32,11 @@ def tables_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def smallest_tables_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options for the length of one test."""

@@ -2,7 +2,6 @@
 
 import math
 import random
-from pathlib import Path
 from statistics import fmean, median
 
 import numpy as np
@@ -106,9 +105,9 @@ def test_the_learned_classifier_is_accurate_on_later_complaints(spark, tables_di
     assert report == training.ClassifierReport(len(recorded), pytest.approx(f1))
 
 
-def test_a_classifier_can_be_learned_from_very_few_complaints(spark, tables_dir):
-    smallest_sample = str(Path(tables_dir).with_name("sf0.001"))
-    assert any(values_of(prediction.train_category_classifier(spark, smallest_sample), "predicted"))
+def test_a_classifier_can_be_learned_from_very_few_complaints(spark, smallest_tables_dir):
+    predictions = prediction.train_category_classifier(spark, smallest_tables_dir)
+    assert any(values_of(predictions, "predicted"))
 
 
 def test_later_categories_do_not_reach_the_classifier(spark, tmp_path):

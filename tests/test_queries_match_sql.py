@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from citydesk.plans.catalog import named_queries
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, database, plan_of, write_tables
 
 QUERIES = named_queries()
@@ -35,10 +36,12 @@ def assert_matches_sql(spark, tables_dir, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(actual))
 
 
-@pytest.fixture(scope="module", params=["sample tables", "empty tables"])
-def comparisons(request, spark, tables_dir, tmp_path_factory):
+@pytest.fixture(scope="module", params=["sample tables", "odd rows", "empty tables"])
+def comparisons(request, spark, tables_dir, smallest_tables_dir, tmp_path_factory):
     """The outcomes for the selected queries. Tiny queries mostly wait, so they run side by side."""
-    if request.param == "empty tables":
+    if request.param == "odd rows":
+        tables_dir = write_odd_tables(tmp_path_factory.mktemp("odd"), smallest_tables_dir)
+    elif request.param == "empty tables":
         tables_dir = write_tables(tmp_path_factory.mktemp("empty"))
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     names = sorted({item.callspec.params["name"] for item in selected})
