@@ -18,7 +18,7 @@ from citydesk.jobs.reporting import log
 from citydesk.operators.joins import without_keys
 from citydesk.schemas import LANDED_FILES
 from citydesk.sources.files import read_json, write_json
-from citydesk.sources.geojson import judge_polls
+from citydesk.sources.geojson import check_polls
 from citydesk.sources.keyed_table import KeyedTable
 
 PAYLOADS = StructType([LANDED_FILES[name] for name in ("fetched_at", "file_id", "body")])
@@ -53,14 +53,14 @@ class FeedArchive:
         feed = downloads.filter(F.col("dataset") == "feed")
         new_polls = without_keys(feed, self._register.read(), ["file_id"])
         run_folder = f"payloads/{uuid.uuid4().hex}"
-        judged = judge_polls(new_polls).withColumn("day", utc_day(F.col("fetched_at"))).persist()
+        checked = check_polls(new_polls).withColumn("day", utc_day(F.col("fetched_at"))).persist()
         try:
-            payloads = judged.filter("accepted").select(*PAYLOADS.names, "day")
+            payloads = checked.filter("accepted").select(*PAYLOADS.names, "day")
             stored = write_json(payloads, f"{self.path}/{run_folder}", "error", partitionBy="day")
             folder = F.when(F.col("accepted"), F.concat(F.lit(f"{run_folder}/day="), "day"))
-            polls = self._register.append(judged.withColumn("folder", folder))
+            polls = self._register.append(checked.withColumn("folder", folder))
         finally:
-            judged.unpersist()
+            checked.unpersist()
         log.info("Stored %d of %d new polls in %s", stored, polls, self.path)
         return stored
 

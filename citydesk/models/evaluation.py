@@ -41,7 +41,7 @@ def quality_by_label(complaints: DataFrame, classifier: Classifier) -> DataFrame
 
 def micro_f1() -> Column:
     """Aggregates ``predicted`` to its F1 score over the rows that have recorded categories."""
-    judged = F.size("categories") > 0
+    labelled = F.size("categories") > 0
     hits = F.size(F.array_intersect("predicted", "categories"))
     listed = F.size("predicted") + F.size(F.array_distinct("categories"))
-    return F.try_divide(2 * F.sum(hits), F.sum(F.when(judged, listed)))
+    return F.try_divide(2 * F.sum(hits), F.sum(F.when(labelled, listed)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from citydesk.functions.export_fields import parse_latitude, parse_longitude
 from citydesk.operators.boundaries import parse_boundaries
 from citydesk.operators.joins import Lookup
+from citydesk.operators.sizing import spread
 
 _CELL = ["_cell_x", "_cell_y"]
 
@@ -125,7 +126,8 @@ def _cut_into_cells(polygons: DataFrame, side: float) -> DataFrame:
     in_row = f"filter(edges, e -> {cell('e.y1')} <= _cell_y AND _cell_y <= {cell('e.y2')})"
     not_west = f"filter(edges, e -> _cell_x <= {cell('greatest(e.x1, e.x2)')})"
     return (
-        polygons.selectExpr("*", cells_spanned("y"))
+        spread(polygons)
+        .selectExpr("*", cells_spanned("y"))
         .withColumn("edges", F.expr(in_row))
         .selectExpr("*", cells_spanned("x"))
         .groupBy(*_CELL)

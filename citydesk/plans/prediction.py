@@ -44,8 +44,8 @@ def categorize_uncategorized(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classifier_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The supplied model's precision and recall on the export, label by label."""
     export = read_table(spark, tables_dir, "complaint_export")
-    judged = type_export(export.filter(has_category(F.col("type")) & F.col("comment").isNotNull()))
-    return evaluation.quality_by_label(judged, supplied_classifier(spark, tables_dir))
+    known = type_export(export.filter(has_category(F.col("type")) & F.col("comment").isNotNull()))
+    return evaluation.quality_by_label(known, supplied_classifier(spark, tables_dir))
 
 
 def train_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,10 +23,10 @@ CATEGORIZE_UNCATEGORIZED = f"""
 """
 
 CLASSIFIER_QUALITY = f"""
-    WITH judged AS (SELECT complaint, categories FROM {_WITH_TEXT} WHERE len(categories) > 0),
+    WITH labelled AS (SELECT complaint, categories FROM {_WITH_TEXT} WHERE len(categories) > 0),
     scored AS MATERIALIZED (
         SELECT categories, predicted
-        FROM judged JOIN {shared.scores_of_texts("judged")} USING (complaint)
+        FROM labelled JOIN {shared.scores_of_texts("labelled")} USING (complaint)
     )
     SELECT category, category_idx, hits AS true_positives, guessed - hits AS false_positives,
            recorded - hits AS false_negatives,

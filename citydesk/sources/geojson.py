@@ -51,11 +51,11 @@ def feed_features(downloads: DataFrame) -> DataFrame:
     )
 
 
-def judge_polls(polls: DataFrame) -> DataFrame:
+def check_polls(polls: DataFrame) -> DataFrame:
     """Add whether each poll is ``accepted`` and, if so, its size and its number of features."""
     payload = F.when(F.col("accepted"), F.col("body"))
-    judged = polls.withColumn("accepted", is_good_download() & is_json_object(F.col("body")))
-    return judged.withColumns(
+    checked = polls.withColumn("accepted", is_good_download() & is_json_object(F.col("body")))
+    return checked.withColumns(
         {
             "size_bytes": F.octet_length(payload).cast("bigint"),
             "features_count": F.array_size(_features(payload)),
