@@ -1,6 +1,7 @@
 """Reading whole documents that sit in a text column, where no Spark function can."""
 
 from collections.abc import Callable
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# Python objects take many times the memory of Arrow arrays, so few results are held as such.
+_DOCUMENTS_AT_ONCE = 32
+
 
 def per_document(
     text: Column, read: Callable[[str], object], result_type: DataType | str
@@ -17,6 +21,8 @@ def per_document(
     arrow_type = to_arrow_type(spark_type)
 
     def read_documents(documents: pa.Array) -> pa.Array:
-        return pa.array([read(document.as_py() or "") for document in documents], arrow_type)
+        results = (read(document.as_py() or "") for document in documents)
+        parts = [pa.array(part, arrow_type) for part in batched(results, _DOCUMENTS_AT_ONCE)]
+        return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(read_documents, spark_type)(text)

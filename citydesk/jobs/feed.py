@@ -1,7 +1,5 @@
 """The history of the live feed: every accepted poll, kept under the time it was fetched."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -39,8 +37,8 @@ class FeedArchive:
     """Accepted payloads as UTF-8 JSON lines led by their timestamp, and a register of all polls.
 
     Payloads share one folder per day, since a folder per poll would mean millions of tiny files.
-    The register is written last and names each payload's folder, so the files of a stopped run are
-    never part of the archive.
+    The register names each payload's folder and is written last. A run that stops before that is
+    repeated into the same folder, so nothing is stored twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -52,11 +50,11 @@ class FeedArchive:
         """Check the polls that are not registered yet; return the number of payloads stored."""
         feed = downloads.filter(F.col("dataset") == "feed")
         new_polls = without_keys(feed, self._register.read(), ["file_id"])
-        run_folder = f"payloads/{uuid.uuid4().hex}"
+        run_folder = f"payloads/load={self._register.next_load()}"
         checked = check_polls(new_polls).withColumn("day", utc_day(F.col("fetched_at"))).persist()
         try:
             payloads = checked.filter("accepted").select(*PAYLOADS.names, "day")
-            stored = write_json(payloads, f"{self.path}/{run_folder}", "error", partitionBy="day")
+            stored = write_json(payloads, f"{self.path}/{run_folder}", partitionBy="day")
             folder = F.when(F.col("accepted"), F.concat(F.lit(f"{run_folder}/day="), "day"))
             polls = self._register.append(checked.withColumn("folder", folder))
         finally:

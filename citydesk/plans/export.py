@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citydesk.jobs.concurrency import run_together
 from citydesk.jobs.export import clean_export
 from citydesk.operators import cleaning, problem_page, quality, resolution, sketches
 from citydesk.schemas import CLEAN_COMPLAINTS, VOCABULARY
@@ -60,8 +61,11 @@ def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved numbering of all categories, beside the one that cleaning gives resolved rows."""
     export = _export(spark, tables_dir)
     path = new_folder(spark, "vocabulary")
-    cleaning.export_vocabulary(export).save(path)
-    resolved = cleaning.export_vocabulary(export.filter(cleaning.is_proven_resolved()))
+    _, resolved = run_together(
+        spark,
+        lambda: cleaning.export_vocabulary(export).save(path),
+        lambda: cleaning.export_vocabulary(export.filter(cleaning.is_proven_resolved())),
+    )
     both = read_parquet(spark, path, VOCABULARY).join(
         resolved.table.withColumnRenamed("category_idx", "resolved_idx"), "category", "left"
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from citydesk.jobs.concurrency import run_together
 from citydesk.models.classifier import Classifier
 from citydesk.models.terms import TermModel
 from citydesk.operators.cleaning import export_vocabulary
@@ -19,5 +20,9 @@ def supplied_model(spark: SparkSession, tables_dir: str) -> TermModel:
 
 def supplied_classifier(spark: SparkSession, tables_dir: str) -> Classifier:
     """The supplied model, whose outputs stand for the sorted categories of the whole export."""
-    labels = export_vocabulary(read_table(spark, tables_dir, "complaint_export"))
-    return Classifier(supplied_model(spark, tables_dir), labels)
+    model, labels = run_together(
+        spark,
+        lambda: supplied_model(spark, tables_dir),
+        lambda: export_vocabulary(read_table(spark, tables_dir, "complaint_export")),
+    )
+    return Classifier(model, labels)

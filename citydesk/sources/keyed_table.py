@@ -58,11 +58,14 @@ class KeyedTable:
         """Add rows whose keys are known to be new and distinct; returns their number."""
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         written = self._write(rows, staging)
-        folder = self._current_folder()
-        load = max(filesystem.numbered_folders(self.spark, folder, "load"), default=-1) + 1
-        filesystem.rename(self.spark, staging, f"{folder}/load={load}")
+        filesystem.rename(self.spark, staging, f"{self._current_folder()}/load={self.next_load()}")
         return written
 
+    def next_load(self) -> int:
+        """The number that the next append will get."""
+        loads = filesystem.numbered_folders(self.spark, self._current_folder(), "load")
+        return max(loads, default=-1) + 1
+
     def append_new(self, rows: DataFrame, among: Column | None = None) -> int:
         """Of rows with distinct keys, add those not stored yet; repeating the call adds nothing.
 

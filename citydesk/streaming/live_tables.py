@@ -52,6 +52,7 @@ class DailyDistrictCounts(_LiveTable):
     key = ("day", "district")
 
     def update(self, queue: DataFrame, index: AreaIndex) -> list[UpdateReport]:
+        """Count the rows of a streamed queue that no earlier run has counted."""
         counts = (
             index.locate(queue)
             .groupBy(utc_day(F.col("timestamp")).alias("day"), "area.district")
@@ -67,6 +68,7 @@ class LeadingCategories(_LiveTable):
     key = ("district", "subdistrict", "rank")
 
     def update(self, complaints: DataFrame) -> list[UpdateReport]:
+        """Take up the streamed complaints that no earlier run has seen."""
         area = ("district", "subdistrict")
 
         def rank(counts: DataFrame, batch_id: int) -> UpdateReport:
@@ -89,6 +91,7 @@ class FeedTicketStates(_LiveTable):
     key = ("ticket_id",)
 
     def update(self, downloads: DataFrame) -> list[UpdateReport]:
+        """Merge the sound polls among the streamed downloads that no earlier run has seen."""
         activity = parse_export_time(F.col("last_activity")).alias("last_activity")
         newest = F.max(F.struct(activity, "file_id", "position", "state"))
         tickets = (
@@ -116,8 +119,11 @@ class ExportTicketStates(_LiveTable):
     key = ("ticket_id",)
 
     def update(self, downloads: DataFrame) -> list[UpdateReport]:
-        # Records without an id and files without records are kept under the null id, so that the
-        # table knows of a snapshot even if it lists no ticket.
+        """Merge the export files among the streamed downloads that no earlier run has seen.
+
+        Records without an id and files without records are kept under the null id, so that the
+        table knows of a snapshot even if it lists no ticket.
+        """
         records = csv_records(
             good_downloads(downloads, "export"),
             ["ticket_id", "state", "last_activity"],

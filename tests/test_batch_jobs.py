@@ -1,4 +1,7 @@
-"""The batch jobs: their rules, their reports, and runs that are repeated or stopped."""
+"""The batch jobs: their rules, their reports, and runs that are repeated or stopped.
+
+All rows and files here, the damaged ones included, are made up for the tests.
+"""
 
 import csv
 import io
@@ -241,6 +244,7 @@ def test_the_feed_archive_stores_each_accepted_poll_once(spark, tmp_path):
         archive.ingest(polls)
     assert [archive.ingest(polls), archive.ingest(polls)] == [2, 0]
     assert values_of(archive.polls().filter("accepted"), "file_id") == [1, 2, 3]
+    assert values_of(spark.read.json(f"{tmp_path}/payloads"), "file_id") == [1, 2, 3]
     assert archive.latest() == newest
 
 

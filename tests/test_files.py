@@ -1,4 +1,4 @@
-"""Files and the database give back exactly what was written."""
+"""Files and the database give back exactly what was written. All input is made up."""
 
 import random
 import uuid
