@@ -47,6 +47,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return (
         spark.readStream.schema(schema)
         .options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES.get(spark))
+        # By default, a file that is a week older than the newest one seen would be passed over.
+        .option("maxFileAge", "36500d")
         .parquet(f"{parent}{slash}{{{name}}}")
     )
 

@@ -51,6 +51,8 @@ class KeyedTable:
     def read_stream(self) -> DataFrame:
         """Follow the appends to a table that is never replaced, such as a queue."""
         folder = self._current_folder()
+        if folder != self._version_folder(0):
+            raise ValueError(f"{self.path} was replaced, so a stream would get its rows again.")
         filesystem.make_folder(self.spark, folder)
         return stream_parquet(self.spark, folder, self.schema)
 

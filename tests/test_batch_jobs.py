@@ -147,6 +147,13 @@ def test_stopped_writes_leave_the_table_as_it_was(spark, table):
     assert values_of(table.read(), "ticket_id") == ["new", "old", "older"]
 
 
+def test_a_compacted_table_keeps_its_rows_but_cannot_be_followed(table):
+    assert table.compact() == 2
+    assert values_of(table.read(), "ticket_id") == ["old", "older"]
+    with pytest.raises(ValueError, match="was replaced"):
+        table.read_stream()
+
+
 def test_reindexing_its_own_output_changes_nothing(spark, tmp_path, table):
     table.append(frame(spark, COMPLAINT_STORE, [complaint("new", categories=["drain"])]))
     for expected in (["old", "older"], []):

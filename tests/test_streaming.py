@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 import re
 from pathlib import Path
 
@@ -149,6 +150,15 @@ def test_each_drain_takes_only_what_is_new(spark, tmp_path):
     assert taken == [("a", 0), ("b", 0), ("c", 1), ("d", 2)]
 
 
+def test_a_file_that_was_written_long_before_it_arrives_is_taken(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", UNTAGGED_QUEUE)
+    inbox.deliver(complaint("a"))
+    queues.drain(inbox.stream(), str(tmp_path))
+    inbox.deliver(complaint("b"))
+    os.utime(inbox.folder / "1.parquet", (0, 0))
+    assert queues.drain(inbox.stream(), str(tmp_path)) == [queues.DrainReport(1, 1)]
+
+
 def test_empty_and_unmatched_batches_keep_the_schema_and_rate_zero(spark, tmp_path, index):
     inbox = Inbox(spark, tmp_path / "inbox", UNTAGGED_QUEUE)
     located = KeyedTable(spark, f"{tmp_path}/located", LOCATED_QUEUE)
