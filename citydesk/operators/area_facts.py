@@ -11,11 +11,10 @@ from citydesk.functions.numbers import parse_grouped_count, parse_grouped_number
 from citydesk.operators import open_data
 from citydesk.operators.joins import lookup_join
 from citydesk.operators.ranking import first_per_key
+from citydesk.sources.downloads import FILE_ORDER
 
 AREA = ["district", "subdistrict"]
 
-_FILE_ORDER = ("file_id", "record_no")
-
 
 def district_facts(dim_district: DataFrame) -> DataFrame:
     """Each district's English name, codes and office address."""
@@ -102,16 +101,16 @@ def district_scorecard(
     Where a file lists a district twice, its first record counts.
     """
     districts = dim_district.select("district_name", "district_geocode").toDF("district", "dcode")
-    green = open_data.green_space(downloads, _FILE_ORDER).select(
-        *_FILE_ORDER, "district", F.col("sqm_per_person").alias("green_sqm_per_person")
+    green = open_data.green_space(downloads, FILE_ORDER).select(
+        *FILE_ORDER, "district", F.col("sqm_per_person").alias("green_sqm_per_person")
     )
-    waste = open_data.waste_years(downloads, open_data.WASTE_YEARS[-1:], _FILE_ORDER)
+    waste = open_data.waste_years(downloads, open_data.WASTE_YEARS[-1:], FILE_ORDER)
     return (
         districts.join(_count_complaints(complaints, ["district"]), "district", "left")
         .join(_count_lights(lights, districts), "district", "left")
         .join(open_data.mean_pm25(stations), "district", "left")
-        .join(first_per_key(green, ["district"], _FILE_ORDER), "district", "left")
-        .join(first_per_key(waste, ["dcode"], _FILE_ORDER), "dcode", "left")
+        .join(first_per_key(green, ["district"], FILE_ORDER), "district", "left")
+        .join(first_per_key(waste, ["dcode"], FILE_ORDER), "dcode", "left")
         .select(
             "district",
             "complaints",

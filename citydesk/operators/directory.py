@@ -18,7 +18,7 @@ from citydesk.functions.text import (
 )
 from citydesk.operators.ranking import first_per_key
 from citydesk.operators.sizing import spread
-from citydesk.sources.downloads import csv_records, good_downloads
+from citydesk.sources.downloads import FILE_ORDER, csv_records, good_downloads
 from citydesk.sources.html import page_parts
 
 SITE_ROOT = "https://wiki.example"
@@ -153,10 +153,9 @@ def with_subdistricts(pages: DataFrame) -> DataFrame:
 
 def crawled_lists(downloads: DataFrame) -> DataFrame:
     """Every record of the directory CSV with its six printed lists restored to arrays."""
-    keep = ("file_id", "record_no")
     columns = [CSV_NAME_COLUMN, *CSV_LIST_COLUMNS.values()]
-    lists = csv_records(good_downloads(downloads, "directory"), columns, keep).select(
-        *keep,
+    lists = csv_records(good_downloads(downloads, "directory"), columns, FILE_ORDER).select(
+        *FILE_ORDER,
         F.col(CSV_NAME_COLUMN).alias("district"),
         *[parse_printed_list(F.col(name)).alias(topic) for topic, name in CSV_LIST_COLUMNS.items()],
     )
@@ -165,13 +164,12 @@ def crawled_lists(downloads: DataFrame) -> DataFrame:
 
 def district_places(downloads: DataFrame) -> DataFrame:
     """The printed lists of each district's first directory record, or a placeholder for none."""
-    order = ("file_id", "record_no")
     columns = [CSV_NAME_COLUMN, *[CSV_LIST_COLUMNS[topic] for topic in DASHBOARD_TOPICS]]
     records = (
-        csv_records(good_downloads(downloads, "directory"), columns, order)
-        .toDF(*order, "district", *DASHBOARD_TOPICS)
+        csv_records(good_downloads(downloads, "directory"), columns, FILE_ORDER)
+        .toDF(*FILE_ORDER, "district", *DASHBOARD_TOPICS)
         .filter(F.col("district").isNotNull())
     )
-    return first_per_key(records, ["district"], order).select(
+    return first_per_key(records, ["district"], FILE_ORDER).select(
         "district", *[fill_placeholder(F.col(topic)).alias(topic) for topic in DASHBOARD_TOPICS]
     )

@@ -9,10 +9,10 @@ from citydesk.functions.columns import literal_array, named
 from citydesk.functions.numbers import parse_grouped_count, parse_grouped_number, parse_number
 from citydesk.functions.text import DISTRICT_WORD, strip_area_word
 from citydesk.operators.joins import lookup_join
-from citydesk.operators.ranking import first_per_key
+from citydesk.operators.ranking import first_per_key, number_rows
 from citydesk.operators.substrings import join_contained_terms
-from citydesk.schemas import MONTHS, PM_MEASURES
-from citydesk.sources.downloads import csv_records, good_downloads
+from citydesk.schemas import MONTHS, PM_MEASURES, PM_STATIONS
+from citydesk.sources.downloads import FILE_ORDER, csv_records, good_downloads
 
 # The usual Thai abbreviations of the months, January first.
 MONTH_LABELS = "ม.ค. ก.พ. มี.ค. เม.ย. พ.ค. มิ.ย. ก.ค. ส.ค. ก.ย. ต.ค. พ.ย. ธ.ค.".split()
@@ -31,6 +31,14 @@ GREEN_FIGURES = (
 WASTE_YEARS = range(53, 62)
 
 
+def stations_from_csv(files: DataFrame) -> DataFrame:
+    """The station table from downloads of the published file, whose headers spell out ``PM2.5``."""
+    names = [name for name in PM_STATIONS.names if name != "row_no"]
+    headers = [name.replace("pm25", "PM2.5") for name in names]
+    records = csv_records(files, headers, FILE_ORDER).toDF(*FILE_ORDER, *names)
+    return number_rows(records, [], FILE_ORDER, "row_no").select(PM_STATIONS.names)
+
+
 def monthly_texts(measure: str) -> Column:
     """A station row's twelve values of one of ``PM_MEASURES``, January first, still as text."""
     return F.array(*[f"{month}_{PM_MEASURES[measure]}" for month in MONTHS])

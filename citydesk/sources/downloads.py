@@ -11,6 +11,9 @@ from citydesk.operators.ranking import number_rows
 
 HTTP_OK = 200
 
+# The columns that put the CSV records of several files into one order.
+FILE_ORDER = ("file_id", "record_no")
+
 # A table's column names are part of its plan. More than this means the files are not one dataset.
 MAX_COLUMNS = 2_000
 

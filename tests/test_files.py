@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 
+from citydesk.operators import open_data
 from citydesk.schemas import COMPLAINT_STORE
 from citydesk.sources import files
 from citydesk.sources.database import Database, DatabaseTable
@@ -83,6 +84,14 @@ def test_downloaded_records_are_matched_by_header_name(spark, tmp_path):
     )
 
 
+def test_the_published_dust_file_is_read_despite_dots_dashes_and_footnotes(spark, tmp_path):
+    lines = ["id,district_name,feb_average_PM2.5", "1,North, - ", "2,North,30.5", ",,", "* note,,"]
+    (tmp_path / "dust.csv").write_text("\n".join(lines))
+    stations = open_data.stations_from_csv(files_as_downloads(spark, str(tmp_path), "dust"))
+    february = open_data.station_months(stations).filter("month_no = 2")
+    assert_same_rows(february.select("row_no", "average"), [(1, None), (2, 30.5)])
+
+
 @pytest.fixture
 def database(spark):
     return Database.from_settings(spark)
