@@ -37,6 +37,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def draw(*values: Column | str) -> Column:
+    """A number in [0, 1) that depends only on the values, not on partitioning or retries."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
+
+
 def fingerprint(*columns: Column | str) -> Column:
     """SHA-256 of the values, so that 32 bytes are shuffled in place of long texts."""
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

@@ -1,21 +1,22 @@
 """From a multi-label model's logits to its predictions."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citydesk.functions.columns import literal_array
+
+def logit_of(probability: float) -> float:
+    if not 0 < probability < 1:
+        raise ValueError(f"probability must lie strictly between 0 and 1, not {probability}")
+    return math.log(probability / (1 - probability))
 
 
-def threshold_logits(logits: Column, outputs: Sequence[int], probability: float = 0.5) -> Column:
-    """The ``outputs`` whose sigmoid is at least ``probability``; empty if there are none.
+def threshold_logits(logits: Column, probability: float = 0.5) -> Column:
+    """The places, from 0, whose sigmoid is at least ``probability``; empty if there are none.
 
-    ``outputs`` numbers the elements of ``logits``. The threshold is turned into a logit once,
-    which saves an exponential per element and keeps even a tiny negative logit below one half.
+    The threshold is turned into a logit once, which saves an exponential per element and keeps
+    even a tiny negative logit below one half.
     """
-    if not 0 < probability < 1:
-        raise ValueError(f"probability must lie strictly between 0 and 1, not {probability}")
-    least = math.log(probability / (1 - probability))
-    return F.filter(literal_array(outputs, "int"), lambda _, place: F.get(logits, place) >= least)
+    least = logit_of(probability)
+    return F.array_compact(F.transform(logits, lambda logit, place: F.when(logit >= least, place)))

@@ -1,13 +1,11 @@
 """Categories for complaint texts, from any model that scores them and the labels of its outputs."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citydesk.functions.logits import threshold_logits
 from citydesk.models.terms import TermModel
 from citydesk.operators.vocabulary import Vocabulary
 from citydesk.schemas import MODEL_TERMS
@@ -17,10 +15,8 @@ from citydesk.sources.files import read_parquet, write_parquet
 class TextModel(Protocol):
     """A multi-label model, such as ``TermModel`` or ``NeuralModel``."""
 
-    outputs: Sequence[int]
-
-    def score(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``logits``, an array with one element for each of the ascending ``outputs``."""
+    def predict(self, rows: DataFrame, text: str, probability: float) -> DataFrame:
+        """Add ``predicted_idx``, the ascending outputs that reach ``probability``."""
 
 
 @dataclass(frozen=True)
@@ -36,8 +32,7 @@ class Classifier:
 
         An output without a label stays in the numbers only.
         """
-        chosen = threshold_logits(F.col("logits"), self.model.outputs, self.threshold)
-        numbered = self.model.score(rows, text).withColumn("predicted_idx", chosen).drop("logits")
+        numbered = self.model.predict(rows, text, self.threshold)
         return self.labels.decode(numbered, "predicted_idx", "predicted")
 
     def categorize(self, rows: DataFrame, text: str = "complaint") -> DataFrame:

@@ -1,6 +1,9 @@
 """Scoring with a pretrained neural multi-label classifier that was exported to ONNX."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -8,96 +11,85 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citydesk.functions.logits import threshold_logits
 from citydesk.operators.sizing import spread
 
-# Maps token ids and their attention mask, both windows by tokens, to logits, windows by outputs.
+# Maps token ids and their attention mask, both texts by tokens, to logits, texts by outputs.
 Network = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # Model files up to this size are broadcast. Install larger ones on the executors instead, and pass
 # NeuralModel a function that opens them there.
 MAX_MODEL_FILE_BYTES = 2**30
 
+_TOO_LARGE = "is missing or too large to broadcast; open it on the executors."
 
+
+@dataclass(frozen=True)
 class NeuralModel:
     """A network and its tokenizer, loaded once per task and fed batches of bounded size.
 
-    A network takes at most ``max_tokens`` at a time. What truncation cuts off is not dropped but
-    goes into further windows that overlap by ``overlap`` tokens, and a text's logit is the greatest
-    among its windows. Windows of similar length are batched together to keep padding short.
+    Each text is scored whole, as one sequence. Only texts with equally many tokens share a batch,
+    so there is no padding, and a row's logits do not depend on the other rows.
     """
 
-    def __init__(
-        self,
-        load_network: Callable[[], Network],
-        load_tokenizer: Callable[[], object],
-        outputs: int,
-        max_tokens: int = 512,
-        overlap: int = 32,
-        batch_size: int = 64,
-    ):
-        self.load_network = load_network
-        self.load_tokenizer = load_tokenizer
-        self.outputs = list(range(outputs))
-        self.max_tokens = max_tokens
-        self.overlap = overlap
-        self.batch_size = batch_size
+    load_network: Callable[[], Network]
+    load_tokenizer: Callable[[], object]
+    batch_tokens: int = 16_384
 
     @classmethod
-    def from_files(
-        cls, spark: SparkSession, network_path: str, tokenizer_path: str, outputs: int, **sizes: int
-    ) -> Self:
+    def from_files(cls, spark: SparkSession, network_path: str, tokenizer_path: str) -> Self:
         """Use a ``model.onnx`` and a ``tokenizer.json`` from any location that Spark can read."""
         contents = [_read_model_file(spark, path) for path in (network_path, tokenizer_path)]
-        return cls.from_content(spark, *contents, outputs, **sizes)
+        return cls._broadcast(spark, *contents)
+
+    @classmethod
+    def from_table(cls, models: DataFrame) -> Self:
+        """Use the row of (model_id, tokenizer, network) that has the greatest id."""
+        size = F.greatest(F.octet_length("network"), F.octet_length("tokenizer"))
+        newest = models.orderBy(F.desc("model_id")).limit(1)
+        found = newest.filter(size <= MAX_MODEL_FILE_BYTES).first()
+        if found is None:
+            raise ValueError(f"The model {_TOO_LARGE}")
+        return cls._broadcast(models.sparkSession, bytes(found.network), found.tokenizer.encode())
 
     @classmethod
-    def from_content(
-        cls, spark: SparkSession, network: bytes, tokenizer: bytes, outputs: int, **sizes: int
-    ) -> Self:
-        """Broadcast the two files' content. Executors need ``onnxruntime`` and ``tokenizers``."""
-        if max(len(network), len(tokenizer)) > MAX_MODEL_FILE_BYTES:
-            raise ValueError("The model is too large to broadcast; open it on the executors.")
+    def _broadcast(cls, spark: SparkSession, network: bytes, tokenizer: bytes) -> Self:
+        """Executors need ``onnxruntime`` and ``tokenizers`` to open the two files' content."""
         files = spark.sparkContext.broadcast({"network": network, "tokenizer": tokenizer})
         return cls(
             lambda: onnx_network(files.value["network"]),
             lambda: json_tokenizer(files.value["tokenizer"]),
-            outputs,
-            **sizes,
         )
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``logits``, one per element of ``outputs``. A null text scores like an empty one."""
+        """Add ``logits``, one per output. A null text scores like an empty one."""
 
         def neural_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             network, tokenizer = self.load_network(), self.load_tokenizer()
-            pad_id = (tokenizer.padding or {}).get("pad_id", 0)
             tokenizer.no_padding()
-            tokenizer.enable_truncation(self.max_tokens, stride=self.overlap)
+            tokenizer.no_truncation()
             for texts in batches:
-                yield self._logits(texts, network, tokenizer, pad_id)
+                tokens = [
+                    np.array(tokenizer.encode(t or "").ids, np.int64) for t in texts.to_pylist()
+                ]
+                yield self._logits(tokens, network)
 
         return spread(rows).withColumn("logits", F.arrow_udf(neural_logits, "array<double>")(text))
 
-    def _logits(self, texts: pa.Array, network: Network, tokenizer, pad_id: int) -> pa.Array:
-        windows = []
-        for row, text in enumerate(texts.to_pylist()):
-            first = tokenizer.encode(text or "")
-            windows += [(row, window.ids) for window in (first, *first.overflowing)]
-        windows.sort(key=lambda window: len(window[1]))
-        logits = np.full((len(texts), len(self.outputs)), -np.inf)
-        for start in range(0, len(windows), self.batch_size):
-            rows, tokens = zip(*windows[start : start + self.batch_size])
-            np.maximum.at(logits, list(rows), network(*_padded(tokens, pad_id)))
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(self.outputs)
-        return pa.ListArray.from_arrays(offsets, logits.ravel())
-
+    def predict(self, rows: DataFrame, text: str, probability: float) -> DataFrame:
+        """Add ``predicted_idx``, the ascending outputs that reach ``probability``."""
+        chosen = threshold_logits(F.col("logits"), probability)
+        return self.score(rows, text).withColumn("predicted_idx", chosen).drop("logits")
 
-def _padded(windows: tuple[list[int], ...], pad_id: int) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.array([len(window) for window in windows])
-    mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
-    ids = np.full(mask.shape, pad_id, dtype=np.int64)
-    ids[mask] = np.concatenate(windows)
-    return ids, mask.astype(np.int64)
+    def _logits(self, tokens: list[np.ndarray], network: Network) -> pa.Array:
+        by_length, logits = defaultdict(list), {}
+        for row, ids in enumerate(tokens):
+            by_length[len(ids)].append(row)
+        for length, rows in by_length.items():
+            for batch in batched(rows, self.batch_tokens // (length + 1) + 1):
+                ids = np.stack([tokens[row] for row in batch])
+                logits.update(zip(batch, network(ids, np.ones_like(ids)).astype(float)))
+        return pa.array([logits[row] for row in range(len(tokens))], pa.list_(pa.float64()))
 
 
 def onnx_network(model: bytes | str) -> Network:
@@ -127,5 +119,5 @@ def _read_model_file(spark: SparkSession, path: str) -> bytes:
     files = spark.read.format("binaryFile").load(path)
     found = files.filter(F.col("length") <= MAX_MODEL_FILE_BYTES).select("content").first()
     if found is None:
-        raise ValueError(f"{path} is empty or too large to broadcast; open it on the executors.")
+        raise ValueError(f"{path} {_TOO_LARGE}")
     return bytes(found.content)

@@ -1,102 +1,52 @@
 """How long a complaint will take to resolve, and which open ones are therefore most urgent."""
 
 from dataclasses import dataclass
+from math import log1p
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.export_fields import parse_category_list
-from citydesk.functions.times import hours_between, parse_export_time, utc_day
+from citydesk.functions.times import hours_between, parse_export_time
+from citydesk.models.traits import TraitModel
 from citydesk.operators.cleaning import is_resolved
 from citydesk.operators.ranking import number_rows
 from citydesk.workspace import materialize
 
-# Only the most frequent traits get a weight, which keeps the normal equations small.
-MAX_TRAITS = 1_024
-
-# A trait seen in about this many tickets gets half of its apparent effect, so rare ones count less.
-SHRINKAGE_TICKETS = 8
-
-# Training includes one ticket without any traits that took this long. It is what the model
-# predicts when there is no history, and is outweighed as soon as there is some.
+# What the model predicts when there is no history; it is outweighed as soon as there is some.
 PRIOR_HOURS = 72.0
 
 
-def _with_weekday(tickets: DataFrame) -> DataFrame:
-    return tickets.withColumn("weekday", F.weekday(utc_day(F.col("reported_at"))))
-
-
 def _categories() -> Column:
     return parse_category_list(F.coalesce("type", F.lit(""))).alias("categories")
 
 
-def _with_traits(tickets: DataFrame) -> DataFrame:
-    """Add what is known about a ticket when it is reported, as a list of ``kind=value`` texts."""
-    single = {"main category": F.get("categories", 0), "district": "district", "weekday": "weekday"}
-    traits = F.concat(
-        F.array(*[F.concat_ws("=", F.lit(kind), value) for kind, value in single.items()]),
-        F.transform("categories", lambda name: F.concat(F.lit("category="), name)),
-    )
-    return tickets.select("*", _categories()).withColumn("traits", traits)
-
-
 @dataclass(frozen=True)
 class ResponseTimeModel:
-    """A ridge regression of ``ln(1 + hours)`` on a ticket's categories, district and weekday.
+    """A :class:`TraitModel` of ``ln(1 + hours)``.
 
     Durations are spread over orders of magnitude, and on this scale each trait is a factor.
     """
 
-    stages: PipelineModel
+    log_hours: TraitModel
 
     @classmethod
     def fit(cls, history: DataFrame) -> Self:
-        """Learn from rows of ``operators.resolution.response_times``.
-
-        Tickets with equal traits enter as one example, their mean weighted by their number. That
-        gives the same fit, and only one aggregation has to read the whole history.
-        """
-        groups = (
-            _with_weekday(history)
-            .groupBy("type", "district", "weekday")
-            .agg(F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("weight"))
-        )
-        prior = history.sparkSession.range(1, numPartitions=1).select(
-            F.array(F.lit("prior")), F.log1p(F.lit(PRIOR_HOURS)), F.lit(1)
-        )
-        examples = _with_traits(groups).select("traits", "label", "weight").union(prior)
-        total = Observation()
-        examples = materialize(examples.observe(total, F.sum("weight").alias("tickets")), "traits")
-        steps = [
-            CountVectorizer(
-                inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True
-            ),
-            LinearRegression(
-                solver="normal",
-                weightCol="weight",
-                regParam=SHRINKAGE_TICKETS / total.get["tickets"],
-                standardization=False,
-            ),
-        ]
-        return cls(Pipeline(stages=steps).fit(examples))
+        """Learn from rows of ``operators.resolution.response_times``."""
+        return cls(TraitModel.fit(history, F.log1p("actual_hours"), log1p(PRIOR_HOURS)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(PipelineModel.read().session(spark).load(path))
+        return cls(TraitModel.load(spark, path))
 
     def save(self, path: str) -> None:
-        """Write the model to a path that does not exist yet."""
-        self.stages.save(path)
+        self.log_hours.save(path)
 
     def predict(self, tickets: DataFrame) -> DataFrame:
         """Add ``predicted_hours`` to export rows whose ``reported_at`` is a timestamp."""
-        hours = F.greatest(F.expm1("prediction"), F.lit(0.0))
-        scored = self.stages.transform(_with_traits(_with_weekday(tickets)))
-        return scored.select(*tickets.columns, hours.alias("predicted_hours"))
+        hours = F.greatest(F.expm1("estimate"), F.lit(0.0)).alias("predicted_hours")
+        return self.log_hours.estimate(tickets).select(*tickets.columns, hours)
 
 
 def mean_log_error(predicted_hours: Column) -> Column:

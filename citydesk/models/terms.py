@@ -1,113 +1,152 @@
 """A linear text model held as a table of ``(output_no, term, weight)``."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.functions.columns import literal_array, once
+from citydesk.functions.columns import once
+from citydesk.functions.logits import logit_of
 from citydesk.operators.joins import VALUE_ID, join_per_value, lookup_join
 from citydesk.operators.substrings import TermFinder, join_contained_terms
 from citydesk.settings import MAX_BROADCAST_BYTES
 
-# Every scored row carries one logit per output, which rules out models with more than this.
-MAX_OUTPUTS = 10_000
-
-_BYTES_PER_NUMBER = 8
+_BYTES_PER_ROW = 32
 _BYTES_PER_AUTOMATON_NODE = 48
 
 
+class _Weights(NamedTuple):
+    """A model's rows, grouped by term. Outputs go by their place in ``outputs``."""
+
+    outputs: np.ndarray
+    biases: np.ndarray
+    terms: list[str]
+    places: pa.ListArray
+    weights: pa.ListArray
+
+
 class TermModel:
     """An output's logit is the sum of the weights of its terms that occur in the text.
 
     A term counts once however often it occurs, and the empty term, which occurs in every text,
     carries the bias. A model within the broadcast limit is compiled into an Aho-Corasick automaton
-    that finds all terms in one pass over each text, with no shuffle. A larger one is joined.
+    that finds all terms in one pass over each text, with no shuffle. A larger one is joined. A null
+    text scores like an empty one.
     """
 
     def __init__(self, terms: DataFrame):
         self.terms = terms
         self._compiled = None
-        if _compiled_bytes(terms) < MAX_BROADCAST_BYTES.get(terms.sparkSession):
-            self.outputs, *compiled = _weight_matrix(terms.collect())
-            self._compiled = terms.sparkSession.sparkContext.broadcast(compiled)
-        else:
-            outputs = terms.select("output_no").distinct().limit(MAX_OUTPUTS + 1)
-            self.outputs = sorted(row.output_no for row in outputs.collect())
-        if len(self.outputs) > MAX_OUTPUTS:
-            raise ValueError(f"The model has more than {MAX_OUTPUTS} outputs.")
+        size = _BYTES_PER_ROW + F.octet_length("term") * _BYTES_PER_AUTOMATON_NODE
+        if (terms.agg(F.sum(size)).first()[0] or 0) < MAX_BROADCAST_BYTES.get(terms.sparkSession):
+            self._compiled = terms.sparkSession.sparkContext.broadcast([*_compile(terms.toArrow())])
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``logits``, one per element of ``outputs``. A null text scores like an empty one."""
-        if self._compiled is None:
-            return self._score_by_join(rows, text)
-        compiled = self._compiled
-
-        def term_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            terms, weights = compiled.value
-            finder = TermFinder(terms)
-            for texts in batches:
-                yield _logits(texts, finder, weights)
-
-        return rows.withColumn("logits", F.arrow_udf(term_logits, "array<double>")(text))
-
-    def _score_by_join(self, rows: DataFrame, text: str) -> DataFrame:
-        weights = self.terms.groupBy("term").agg(
-            F.collect_list(F.struct("output_no", "weight")).alias("weights")
-        )
-
-        def sum_weights(texts: DataFrame) -> DataFrame:
-            found = join_contained_terms(texts.fillna(""), "value", weights.select("term"))
+        """Add ``logits``, one for each output in ascending order."""
+        if self._compiled is not None:
+            return rows.withColumn("logits", self._in_place(_all_logits, "array<double>")(text))
+
+        def as_map(texts: DataFrame) -> DataFrame:
+            sums = F.map_from_entries(F.collect_list(F.struct("output_no", "logit")))
+            return _sums_by_join(texts, self.terms).groupBy(VALUE_ID).agg(sums.alias("_sums"))
+
+        outputs = self.terms.agg(F.sort_array(F.collect_set("output_no"))).scalar()
+        logits = F.transform("_outputs", lambda n: F.coalesce(F.col("_sums")[n], F.lit(0.0)))
+        summed = join_per_value(rows, text, as_map).withColumn("_outputs", outputs)
+        return summed.withColumn("logits", once(logits)).drop("_sums", "_outputs")
+
+    def predict(self, rows: DataFrame, text: str, probability: float) -> DataFrame:
+        """Add ``predicted_idx``, the ascending outputs that reach ``probability``.
+
+        A text costs only the outputs of the terms that it has, however many the model has.
+        """
+        least = logit_of(probability)
+        if self._compiled is not None:
+            reaching = self._in_place(lambda *args: _reaching(*args, least), "array<int>")
+            return rows.withColumn("predicted_idx", reaching(text))
+
+        is_bias = F.col("term") == ""
+        bias = F.sum(F.when(is_bias, F.col("weight")).otherwise(0.0)).alias("bias")
+        biases = self.terms.groupBy("output_no").agg(bias)
+        # An output whose bias is enough has to be looked at for every text.
+        always = biases.filter(F.col("bias") >= least).select("output_no", F.lit(""), F.lit(0.0))
+        terms = self.terms.filter(~is_bias).select("output_no", "term", "weight").union(always)
+
+        def choose(texts: DataFrame) -> DataFrame:
             return (
-                lookup_join(found.select(VALUE_ID, "term"), weights, ["term"], "inner")
-                .select(VALUE_ID, F.inline("weights"))
-                .groupBy(VALUE_ID, "output_no")
-                .agg(F.sum("weight").alias("logit"))
+                lookup_join(_sums_by_join(texts, terms), biases, ["output_no"])
+                .filter(F.col("logit") + F.col("bias") >= least)
                 .groupBy(VALUE_ID)
-                .agg(F.expr("map_from_entries(collect_list(struct(output_no, logit))) AS _sums"))
+                .agg(F.sort_array(F.collect_list(F.col("output_no").cast("int"))).alias("_chosen"))
             )
 
-        def logit(output: Column) -> Column:
-            return F.coalesce(F.col("_sums")[output], F.lit(0.0))
-
-        logits = once(F.transform(literal_array(self.outputs, "bigint"), logit))
-        return join_per_value(rows, text, sum_weights).withColumn("logits", logits).drop("_sums")
-
-
-def _compiled_bytes(terms: DataFrame) -> float:
-    """About how much memory the model's rows, its matrix of weights and its automaton take."""
-    rows, term_bytes, distinct_terms, outputs = terms.agg(
-        F.count("*"),
-        F.coalesce(F.avg(F.octet_length("term")), F.lit(0)),
-        F.approx_count_distinct("term"),
-        F.approx_count_distinct("output_no"),
-    ).first()
-    per_term = outputs * _BYTES_PER_NUMBER + term_bytes * _BYTES_PER_AUTOMATON_NODE
-    return rows * (2 * _BYTES_PER_NUMBER + term_bytes) + distinct_terms * per_term
-
-
-def _weight_matrix(entries: list[Row]) -> tuple[list[int], list[str], np.ndarray]:
-    """The sorted outputs, the sorted terms, and the weights as a matrix of outputs by terms."""
-    outputs = {output: n for n, output in enumerate(sorted({e.output_no for e in entries}))}
-    terms = {term: n for n, term in enumerate(sorted({e.term for e in entries}))}
-    weights = np.zeros((len(outputs), len(terms)))
-    for entry in entries:
-        weights[outputs[entry.output_no], terms[entry.term]] += entry.weight
-    return list(outputs), list(terms), weights
-
-
-def find_terms(finder: TermFinder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The place of the text and of the term for each distinct match in a batch."""
-    found = [finder.find(text or "") for text in texts.to_pylist()]
-    rows = np.repeat(np.arange(len(found)), list(map(len, found)))
-    return rows, np.fromiter(chain.from_iterable(found), dtype=int)
+        chosen = join_per_value(rows, text, choose)
+        return chosen.withColumn("predicted_idx", F.coalesce("_chosen", F.array())).drop("_chosen")
 
+    def _in_place(
+        self, summarize: Callable[..., pa.Array], result_type: str
+    ) -> Callable[..., Column]:
+        """A column function that hands ``summarize`` the model and a batch's matching weights."""
+        compiled = self._compiled
 
-def _logits(texts: pa.Array, finder: TermFinder, weights: np.ndarray) -> pa.Array:
-    rows, terms = find_terms(finder, texts)
-    logits = np.array([np.bincount(rows, output[terms], len(texts)) for output in weights])
-    offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(weights)
-    return pa.ListArray.from_arrays(offsets, logits.T.ravel())
+        def match_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model = _Weights(*compiled.value)
+            finder = TermFinder(model.terms)
+            for texts in batches:
+                found = [finder.find(text or "") for text in texts.to_pylist()]
+                terms = np.fromiter(chain.from_iterable(found), np.int64)
+                places, weights = model.places.take(terms), model.weights.take(terms)
+                rows = np.repeat(np.arange(len(found)), list(map(len, found)))
+                rows = np.repeat(rows, places.value_lengths())
+                cells = rows * len(model.outputs) + places.flatten().to_numpy()
+                yield summarize(model, len(texts), cells, weights.flatten().to_numpy())
+
+        return F.arrow_udf(match_terms, result_type)
+
+
+def _compile(entries: pa.Table) -> _Weights:
+    entries = entries.sort_by("term")
+    outputs, places = np.unique(entries["output_no"].to_numpy(), return_inverse=True)
+    terms, weights = entries["term"].to_numpy(), entries["weight"].to_numpy()
+    is_bias = terms == ""
+    biases = np.bincount(places[is_bias], weights[is_bias], len(outputs))
+    distinct, starts = np.unique(terms[~is_bias], return_index=True)
+    borders = pa.array([*starts, np.count_nonzero(~is_bias)], pa.int32())
+    lists = (pa.ListArray.from_arrays(borders, values[~is_bias]) for values in (places, weights))
+    return _Weights(outputs, biases.astype(float), distinct.tolist(), *lists)
+
+
+def _all_logits(model: _Weights, texts: int, cells: np.ndarray, weights: np.ndarray) -> pa.Array:
+    width = len(model.outputs)
+    logits = np.tile(model.biases, texts) + np.bincount(cells, weights, texts * width)
+    return pa.ListArray.from_arrays(np.arange(texts + 1, dtype=np.int32) * width, logits)
+
+
+def _reaching(
+    model: _Weights, texts: int, cells: np.ndarray, weights: np.ndarray, least: float
+) -> pa.Array:
+    width = max(len(model.outputs), 1)
+    always = np.add.outer(np.arange(texts) * width, np.flatnonzero(model.biases >= least))
+    cells, numbers = np.unique(np.append(cells, always), return_inverse=True)
+    sums = np.bincount(numbers[: len(weights)], weights, len(cells))
+    cells = cells[model.biases[cells % width] + sums >= least]
+    borders = cells.searchsorted(np.arange(texts + 1) * width).astype(np.int32)
+    return pa.ListArray.from_arrays(borders, model.outputs[cells % width].astype(np.int32))
+
+
+def _sums_by_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``logit`` that the matching rows of ``terms`` add up to, per text and output."""
+    weights = terms.groupBy("term").agg(
+        F.collect_list(F.struct("output_no", "weight")).alias("all")
+    )
+    found = join_contained_terms(texts.fillna(""), "value", weights.select("term"))
+    return (
+        lookup_join(found.select(VALUE_ID, "term"), weights, ["term"], "inner")
+        .select(VALUE_ID, F.inline("all"))
+        .groupBy(VALUE_ID, "output_no")
+        .agg(F.sum("weight").alias("logit"))
+    )

@@ -1,135 +1,179 @@
 """Learning a term model from complaints with known categories.
 
-Thai is written without spaces, so the features are runs of characters instead of words. Training
-makes two passes, however many categories there are: one counts the runs to pick each category's
-most telling ones, the other sums the normal equations of a ridge regression on those terms.
+Thai is written without spaces, so the features are runs of characters instead of words. Each
+category gets a logistic regression of its own, for which every run of every text is a candidate.
+Runs are taken up one by one for as long as they explain more than it costs to name them, so the
+model is sparse without any limit on its terms, and no category competes with another.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.models.terms import MAX_OUTPUTS, find_terms
-from citydesk.operators.joins import lookup_join
-from citydesk.operators.sizing import spread
-from citydesk.operators.substrings import TermFinder
+from citydesk.functions.columns import draw
+from citydesk.operators.joins import VALUE_ID, join_per_value, lookup_join
 from citydesk.operators.vocabulary import Vocabulary
 from citydesk.schemas import MODEL_TERMS
 
-# The regression estimates a category's probability. F1 peaks when the cut-off is half of the F1
-# that can be reached (Lipton et al., 2014), so it lies somewhat below one half.
+TERM_LENGTHS = (1, 3, 6)
+
+# F1 peaks when the cut-off is half of the F1 that can be reached (Lipton et al., 2014), so a
+# category is predicted from a probability somewhat below one half.
 DECISION_LEVEL = 0.4
 
-# The slope of the logit function at one half, which puts the estimates on the scale of logits.
-_LOGIT_SLOPE = 4.0
+# Keeps the weight of a term finite even if all texts that have it agree.
+_RIDGE = 0.02
 
-# In an encoding of fixed width, a run of characters can be cut out without walking up to it.
-_ENCODING = "UTF-32"
-_CHARACTER_BYTES = 4
+# A category is finished when so many of the most promising runs in a row are not worth taking.
+_PATIENCE = 8
 
 
-def fit_term_model(
-    complaints: DataFrame,
-    labels: Vocabulary,
-    term_length: int = 6,
-    terms_per_label: int = 40,
-    max_terms: int = 2_000,
-    penalty: float = 8.0,
-) -> DataFrame:
+def fit_term_model(complaints: DataFrame, labels: Vocabulary, max_rows: int = 100_000) -> DataFrame:
     """A table of ``(output_no, term, weight)`` whose output i predicts entry i of ``labels``.
 
-    What is solved outside Spark is one linear system of at most ``max_terms`` unknowns per label.
+    At most ``max_rows`` labelled rows are learned from. If there are more, rows of rare categories
+    are preferred, and the others weigh more in return. The categories are shared out among tasks,
+    each of which gets the sample.
     """
-    label_count = labels.size()
-    if label_count > MAX_OUTPUTS:
-        raise ValueError(f"Cannot train more than {MAX_OUTPUTS} categories.")
-    distinct_categories = F.array_distinct("categories").alias("categories")
-    texts = spread(complaints.select("complaint", distinct_categories))
-    terms = ["", *_telling_terms(texts, term_length, terms_per_label, max_terms)]
-    examples = labels.encode(texts, into="labels").select("complaint", "labels")
-    with_terms, with_labels = np.hsplit(_sum_products(examples, terms, label_count), [len(terms)])
-    shrinkage = np.diag([0.0] + [penalty] * (len(terms) - 1))
-    # Not np.linalg.solve: with OpenBLAS 0.3.30 it can hang in a process that has forked, as one
-    # that started Spark has.
-    weights = np.linalg.pinv(with_terms + shrinkage, hermitian=True) @ with_labels
-    weights[0] -= DECISION_LEVEL
-    table = pa.table(
-        {
-            "output_no": np.tile(np.arange(label_count), len(terms)),
-            "term": pa.array([term for term in terms for _ in range(label_count)], pa.string()),
-            "weight": _LOGIT_SLOPE * weights.ravel(),
-        }
+    tasks = max(min(labels.size(), complaints.sparkSession.sparkContext.defaultParallelism), 1)
+
+    def fit_share(key: tuple, sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("priority")
+        cut_off = sample["priority"][-1].as_py() if len(sample) == max_rows else np.inf
+        examples = _Examples(
+            sample["complaint"], np.maximum(sample["rarest"].to_numpy() / cut_off, 1)
+        )
+        listed = sample["labels"].combine_chunks()
+        numbers, rows = listed.flatten().to_numpy(), listed.value_parent_indices().to_numpy()
+        entries = [
+            {"output_no": number, "term": term, "weight": weight}
+            for number in np.unique(numbers[numbers % tasks == key[0].as_py()])
+            for term, weight in _Regression(examples, rows[numbers == number]).fit().items()
+        ]
+        schema = pa.schema({"output_no": pa.int64(), "term": pa.string(), "weight": pa.float64()})
+        return pa.Table.from_pylist(entries, schema)
+
+    return (
+        labels.encode(_sample(complaints, max_rows), into="labels")
+        .withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        .repartitionById(tasks, "task")
+        .groupBy("task")
+        .applyInArrow(fit_share, MODEL_TERMS.toNullable())
     )
-    return complaints.sparkSession.createDataFrame(table, MODEL_TERMS)
 
 
-def _telling_terms(texts: DataFrame, length: int, per_label: int, limit: int) -> list[str]:
-    """The runs that are most significantly more frequent under a label than in all texts."""
-    # A text is counted in full under each of its labels; the shares add up to counting it once.
-    labelled = texts.select(
+def _sample(complaints: DataFrame, max_rows: int) -> DataFrame:
+    """The rows of least ``priority``: a draw times the size of the row's ``rarest`` category."""
+    rows = complaints.select(
         "complaint",
-        F.try_divide(F.lit(1), F.size("categories")).alias("share"),
-        F.explode("categories").alias("label"),
-    ).filter(F.length("complaint") >= length)
-    sizes = labelled.groupBy("label").agg(
-        F.sum(F.length("complaint")).alias("characters"),
-        F.sum(F.length("complaint") * F.col("share")).alias("shared_characters"),
-    )
-    all_characters = sizes.agg(F.sum("shared_characters")).scalar()
-    rates = sizes.select("label", (F.col("characters") / all_characters).alias("rate"))
-
-    run_bytes = length * _CHARACTER_BYTES
-    starts = F.sequence(F.lit(1), F.length("text") - run_bytes + 1, F.lit(_CHARACTER_BYTES))
-    both, seen = F.col("both"), F.col("seen")
-    counts = (
-        labelled.withColumn("text", F.encode("complaint", _ENCODING))
-        .withColumn("start", F.explode(starts))
-        .groupBy(F.substring("text", F.col("start"), run_bytes).alias("term"), "label")
-        .agg(F.count("*").alias("both"), F.sum("share").alias("share"))
-        .filter(both > 1)
-        .withColumn("seen", F.greatest(both, F.sum("share").over(Window.partitionBy("term"))))
+        F.array_distinct("categories").alias("categories"),
+        draw("ticket_id", "complaint", "categories").alias("draw"),
+    ).filter(F.size("categories") > 0)
+    sizes = rows.select(F.explode("categories").alias("category")).groupBy("category").count()
+
+    def rarest(lists: DataFrame) -> DataFrame:
+        items = lists.select(VALUE_ID, F.explode("value").alias("category"))
+        sized = lookup_join(items, sizes, ["category"])
+        return sized.groupBy(VALUE_ID).agg(F.min("count").alias("rarest"))
+
+    return (
+        join_per_value(rows, "categories", rarest)
+        .withColumn("priority", F.col("draw") * F.col("rarest"))
+        .orderBy("priority")
+        .limit(max_rows)
     )
-    expected = seen * F.col("rate")
-    evidence = _log_ratio_term(both, expected) + _log_ratio_term(seen - both, seen - expected)
-    best_first = Window.partitionBy("label").orderBy(F.desc("evidence"), "term")
-    chosen = (
-        lookup_join(counts, rates, ["label"], "inner")
-        .filter(both > expected)
-        .withColumn("evidence", evidence)
-        .withColumn("rank", F.row_number().over(best_first))
-        .filter(F.col("rank") <= per_label)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(limit)
-    )
-    return sorted({row[0] for row in chosen.select(F.decode("term", _ENCODING)).collect()})
-
-
-def _log_ratio_term(observed: Column, expected: Column) -> Column:
-    """One cell's share of the G-test statistic."""
-    return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
-
-
-def _sum_products(examples: DataFrame, terms: list[str], label_count: int) -> np.ndarray:
-    """How many examples have each term together with each term, and then with each label."""
-    width = len(terms) + label_count
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = TermFinder(terms)
-        products = np.zeros((len(terms), width))
-        for batch in batches:
-            present = np.zeros((batch.num_rows, width), dtype=np.float32)
-            present[find_terms(finder, batch["complaint"])] = 1
-            label_columns = len(terms) + batch["labels"].flatten().to_numpy()
-            present[batch["labels"].value_parent_indices(), label_columns] = 1
-            products += present[:, : len(terms)].T @ present
-        cells = np.flatnonzero(products)
-        yield pa.record_batch({"cell": cells, "product": products.ravel()[cells]})
-
-    partial = examples.mapInArrow(multiply, "cell bigint, product double")
-    sums = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    products = np.zeros(len(terms) * width)
-    products[sums["cell"].to_numpy()] = sums["product"].to_numpy()
-    return products.reshape(len(terms), width)
+
+
+class _Examples:
+    """Which runs of characters each text has, and which texts have each run."""
+
+    def __init__(self, texts: pa.ChunkedArray, weights: np.ndarray):
+        texts = texts.fill_null("").to_pylist()
+        self.weights, self._joined = weights, "".join(texts)
+        points = np.frombuffer(self._joined.encode("utf-32-le"), np.uint32)
+        text_at = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+        rolling, found = np.ones(len(points) + 1, np.uint64), []
+        for length in range(1, max(TERM_LENGTHS) + 1):
+            rolling = (rolling[:-1] + points[length - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
+            if length in TERM_LENGTHS:
+                starts = np.flatnonzero(text_at[: len(rolling)] == text_at[length - 1 :])
+                found.append((rolling[starts], starts, starts + length))
+        hashes, starts, ends = map(np.concatenate, zip(*found))
+        encoded = pa.array(hashes).dictionary_encode()
+        runs, self.run_count = encoded.indices.to_numpy(), len(encoded.dictionary)
+        self._spans = np.zeros((2, self.run_count), np.int64)
+        self._spans[:, runs] = starts, ends
+        self.runs_of = _grouped(text_at[starts], runs, len(texts))
+        self.texts_with = _grouped(runs, text_at[starts], self.run_count)
+
+    def term(self, run: int) -> str:
+        return self._joined[slice(*self._spans[:, run])]
+
+    def add_per_run(self, totals: np.ndarray, texts: np.ndarray, values: np.ndarray) -> None:
+        runs = self.runs_of.take(texts)
+        np.add.at(totals, runs.flatten().to_numpy(), np.repeat(values, runs.value_lengths()))
+
+
+def _grouped(keys: np.ndarray, values: np.ndarray, key_count: int) -> pa.LargeListArray:
+    """For each key from 0 on, its distinct values."""
+    pairs = np.sort(keys.astype(np.int64) << 32 | values)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    borders = pairs.searchsorted(np.arange(key_count + 1) << 32)
+    return pa.LargeListArray.from_arrays(borders, pairs & 0xFFFFFFFF)
+
+
+class _Regression:
+    """One category's logistic regression, grown by greedy coordinate descent."""
+
+    def __init__(self, examples: _Examples, positives: np.ndarray):
+        self._examples, self._all = examples, np.arange(len(examples.weights))
+        self._truth = np.isin(self._all, positives)
+        self._logits = np.zeros(len(self._all))
+
+    def fit(self) -> dict[str, float]:
+        """The weight of each chosen term, and the bias under the empty one."""
+        bias, weights = self._move(self._all), {}
+        while added := self._take_runs():
+            weights = {run: weights.get(run, 0) + added.get(run, 0) for run in weights | added}
+            for _ in range(2):
+                bias += self._move(self._all)
+                weights = {run: old + self._move(self._texts(run)) for run, old in weights.items()}
+        terms = {self._examples.term(run): weight for run, weight in weights.items()}
+        return {"": bias - np.log(DECISION_LEVEL / (1 - DECISION_LEVEL)), **terms}
+
+    def _take_runs(self) -> dict[int, float]:
+        examples, taken, misses = self._examples, {}, 0
+        price = np.log(examples.run_count + 1) * 0.75
+        slopes = np.zeros(examples.run_count)
+        examples.add_per_run(slopes, self._all, self._errors(self._all))
+        scales = 1 / np.sqrt(examples.texts_with.value_lengths().to_numpy() + 1)
+        while misses < _PATIENCE and scales.any():
+            run = int(np.abs(slopes * scales).argmax())
+            texts = self._texts(run)
+            errors, is_new, scales[run] = self._errors(texts), scales[run] > 0, 0
+            if is_new and (step := self._move(texts, price)):
+                taken[run], misses = step, 0
+                examples.add_per_run(slopes, texts, self._errors(texts) - errors)
+            else:
+                misses += 1
+        return taken
+
+    def _texts(self, run: int) -> np.ndarray:
+        return self._examples.texts_with[run].values.to_numpy()
+
+    def _errors(self, texts: np.ndarray, step: float = 0.0) -> np.ndarray:
+        probability = (1 + np.tanh((self._logits[texts] + step) / 2)) / 2
+        return self._examples.weights[texts] * (self._truth[texts] - probability)
+
+    def _move(self, texts: np.ndarray, price: float = 0.0) -> float:
+        """Shift these texts' logits by the best step, unless that gains no more than ``price``."""
+        step = 0.0
+        for reach in 16 / 2 ** np.arange(12):
+            step += reach * np.sign(self._errors(texts, step).sum() - _RIDGE * step)
+        signs = np.where(self._truth[texts], -1, 1)
+        before, after = (np.logaddexp(0, signs * (self._logits[texts] + s)) for s in (0, step))
+        if price and (before - after).sum() <= price:
+            return 0.0
+        self._logits[texts] += step
+        return step

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.export_fields import has_category
+from citydesk.functions.logits import threshold_logits
 from citydesk.jobs import training
-from citydesk.models import evaluation
+from citydesk.models import evaluation, urgency
+from citydesk.models.neural import NeuralModel
 from citydesk.models.response_time import ResponseTimeModel, open_tickets, rank_by_urgency
 from citydesk.operators.cleaning import type_export
 from citydesk.operators.resolution import response_times
@@ -26,6 +28,14 @@ def score_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return supplied_model(spark, tables_dir).score(queue, "complaint").select("ticket_id", "logits")
 
 
+def score_text_neural(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The supplied network's logits for every queued complaint, and the outputs they predict."""
+    queue = read_table(spark, tables_dir, "untagged_queue")
+    model = NeuralModel.from_table(read_table(spark, tables_dir, "neural_model"))
+    predicted = threshold_logits(F.col("logits")).alias("predicted_idx")
+    return model.score(queue, "complaint").select("ticket_id", "logits", predicted)
+
+
 def review_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The supplied model's predictions beside each stored complaint's recorded categories."""
     complaints = read_table(spark, tables_dir, "complaint_store")
@@ -64,7 +74,16 @@ def predict_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, f"{folder}/predictions")
 
 
-def prioritize_open_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prioritize_open_complaints(
+    spark: SparkSession, tables_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Each district's open tickets, ranked by how far they are past their learned response time."""
     export = read_table(spark, tables_dir, "complaint_export")
-    return rank_by_urgency(open_tickets(export), ResponseTimeModel.fit(response_times(export)))
+    model = ResponseTimeModel.fit(response_times(export))
+    return rank_by_urgency(open_tickets(export), model, F.lit(as_of) if as_of else None)
+
+
+def rate_open_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How urgent staff would find each open ticket, learned from the tickets that they rated."""
+    export = read_table(spark, tables_dir, "complaint_export")
+    return urgency.rate_open_tickets(export, read_table(spark, tables_dir, "ticket_ratings"))

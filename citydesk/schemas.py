@@ -6,6 +6,7 @@ values are required and how long they may be.
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DoubleType,
@@ -166,6 +167,23 @@ MODEL_TERMS = StructType(
     ]
 )
 
+NEURAL_MODEL = StructType(
+    [
+        _required("model_id", LongType(), "Key of the model; the greatest is the newest"),
+        _required("tokenizer", StringType(), "Content of a tokenizer.json file"),
+        _required("network", BinaryType(), "Content of an ONNX file"),
+    ]
+)
+
+TICKET_RATINGS = StructType(
+    [
+        _required("rating_id", LongType(), "Key of the rating"),
+        *_texts("ticket_id"),
+        _required("rated_at", TimestampType(), "When staff rated the ticket"),
+        StructField("urgency", IntegerType()),
+    ]
+)
+
 VOCABULARY = StructType(
     [
         _required("category", StringType(), "Name of the category"),

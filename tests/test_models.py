@@ -5,20 +5,29 @@ import random
 from statistics import fmean, median
 
 import numpy as np
+import onnxruntime
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer
 
 from citydesk.jobs import training
 from citydesk.models.classifier import Classifier
-from citydesk.models.neural import NeuralModel, json_tokenizer
-from citydesk.models.response_time import ResponseTimeModel, open_tickets, rank_by_urgency
+from citydesk.models.evaluation import micro_f1
+from citydesk.models.neural import NeuralModel
+from citydesk.models.response_time import (
+    ResponseTimeModel,
+    mean_log_error,
+    open_tickets,
+    rank_by_urgency,
+)
 from citydesk.models.terms import TermModel
+from citydesk.models.training import fit_term_model
+from citydesk.models.urgency import rate_open_tickets, staff_ratings
 from citydesk.operators.resolution import response_times
 from citydesk.operators.vocabulary import Vocabulary
 from citydesk.plans import prediction, shared_sql
 from citydesk.schemas import COMPLAINT_EXPORT, COMPLAINT_STORE, MODEL_TERMS
-from citydesk.sources.tables import read_table
+from citydesk.sources.tables import read_table, read_tables
 from tests.support import (
     assert_same_rows,
     at,
@@ -50,6 +59,17 @@ def test_term_logits_match_a_nested_loop(spark, either_plan):
         return sum(weight for n, term, weight in weights if n == output and term in (text or ""))
 
     assert_same_rows(scored, [(text, [logit(n, text) for n in (0, 3, 7)]) for text in texts])
+    assert_same_rows(
+        model.predict(texts_frame(spark, texts), "complaint", 0.5),
+        [(text, [n for n in (0, 3, 7) if logit(n, text) >= 0]) for text in texts],
+    )
+
+
+def test_a_model_may_have_any_number_of_outputs(spark, either_plan):
+    weights = [(n, term, 1.0 if term else -1.0) for n in range(12_000) for term in ("", f"<{n}>")]
+    model, texts = TermModel(frame(spark, MODEL_TERMS, weights)), texts_frame(spark, ["<11999><3>"])
+    assert values_of(model.predict(texts, "complaint", 0.5), "predicted_idx") == [[3, 11_999]]
+    assert sum(model.score(texts, "complaint").first().logits) == 2 - 12_000
 
 
 @pytest.mark.parametrize("weights, logits", [([], []), ([(0, "", 1.5)], [1.5])])
@@ -65,32 +85,74 @@ def test_an_output_without_a_label_stays_in_the_numbers_only(spark):
     assert rows_of(classifier.categorize(texts_frame(spark, "x"))) == [("x", ["c"], [2.0, 5.0])]
 
 
-def test_a_network_sees_whole_texts_in_padded_overlapping_windows(spark):
-    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "c": 2, "_": 3}, []))
-    tokenizer.enable_padding(pad_id=3, pad_token="_")
-    description = tokenizer.to_str().encode()
-
-    def network(ids, mask):
-        """Stands in for a network: whether "bc" occurs, and how many tokens there are."""
-        assert ids.shape[0] <= 4 and ids.shape[1] <= 8 and (ids[mask == 0] == 3).all()
-        has_pair = ((ids[:, :-1] == 1) & (ids[:, 1:] == 2)).any(axis=1)
-        return np.stack([np.where(has_pair, 1.0, -1.0), mask.sum(axis=1)], axis=1)
-
-    model = NeuralModel(
-        load_network=lambda: network,
-        load_tokenizer=lambda: json_tokenizer(description),
-        outputs=2,
-        max_tokens=8,
-        overlap=1,
-        batch_size=4,
+def test_the_network_scores_each_whole_text_as_it_would_alone(spark, tables_dir, tmp_path):
+    _, description, network = supplied = read_table(spark, tables_dir, "neural_model").first()
+    texts = values_of(read_table(spark, tables_dir, "untagged_queue"), "complaint")
+    texts += ["", " ".join(texts[:200])]
+    folder = write_tables(
+        tmp_path,
+        neural_model=[(-1, "outdated", b""), tuple(supplied)],
+        untagged_queue=[complaint(f"{n}", complaint=text) for n, text in enumerate(texts)],
+    )
+    tokenizer, session = Tokenizer.from_str(description), onnxruntime.InferenceSession(
+        bytes(network)
     )
-    texts = ["a" * before + pair + "a" * 3 for before in range(30) for pair in ("bc", "cb")] + [""]
+    scored = rows_of(prediction.score_text_neural(spark, folder))
+    assert len(scored) == len(texts)
+    for ticket_id, logits, predicted in scored:
+        ids = np.array([tokenizer.encode(texts[int(ticket_id)]).ids])
+        [alone] = session.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0]
+        assert (logits, predicted) == (alone.tolist(), np.flatnonzero(alone >= 0).tolist())
+
+
+def test_a_network_is_loaded_from_its_two_files(spark, tables_dir, tmp_path):
+    models, queue = read_tables(spark, tables_dir, "neural_model", "untagged_queue")
+    (tmp_path / "model.onnx").write_bytes(models.first().network)
+    (tmp_path / "tokenizer.json").write_text(models.first().tokenizer, "utf-8")
+    model = NeuralModel.from_files(spark, f"{tmp_path}/model.onnx", f"{tmp_path}/tokenizer.json")
     assert_same_rows(
-        model.score(texts_frame(spark, texts), "complaint"),
-        [(text, [1 if "bc" in text else -1, min(len(text), 8)]) for text in texts],
+        Classifier(model, Vocabulary.of(spark, [])).predict(queue).select(
+            "ticket_id", "predicted_idx"
+        ),
+        prediction.score_text_neural(spark, tables_dir).drop("logits"),
     )
 
 
+def labelled_texts(chance, labels):
+    """Made-up complaints that name their label's word somewhere in a run of other letters."""
+
+    def filler():
+        return "".join(chance.choices("กขคงจฉชซ", k=chance.randrange(20)))
+
+    words = {label: "".join(random.Random(label).choices("abcdefghijkl", k=30)) for label in labels}
+    return [
+        complaint(f"{n}", complaint=filler() + words[label] + filler(), categories=[label])
+        for n, label in enumerate(labels)
+    ]
+
+
+def held_out_f1(spark, training_rows, later_rows, **bounds):
+    examples = frame(spark, COMPLAINT_STORE, training_rows)
+    labels = Vocabulary.fit(examples)
+    terms = spark.createDataFrame(fit_term_model(examples, labels, **bounds).toArrow())
+    later = frame(spark, COMPLAINT_STORE, later_rows)
+    return Classifier(TermModel(terms), labels).predict(later).agg(micro_f1()).first()[0]
+
+
+def test_none_of_many_labels_is_starved_of_terms(spark):
+    chance, labels = random.Random(3), [f"label {number}" for number in range(120)]
+    short = [complaint(complaint="ไฟ", categories=["short"])]
+    rows = labelled_texts(chance, labels * 11) + short * 11
+    assert held_out_f1(spark, rows, labelled_texts(chance, labels) + short) == 1
+
+
+def test_a_bounded_sample_keeps_the_rows_of_rare_labels(spark):
+    chance = random.Random(4)
+    rows = labelled_texts(chance, ["usual", "common"] * 1_000 + ["rare"] * 6)
+    later = labelled_texts(chance, ["usual", "common", "rare"] * 5)
+    assert held_out_f1(spark, rows, later, max_rows=100) == 1
+
+
 def test_the_learned_classifier_is_accurate_on_later_complaints(spark, tables_dir, tmp_path):
     complaints = read_table(spark, tables_dir, "complaint_store")
     report = training.train_category_classifier(complaints, prediction.TRAINING_ENDS, str(tmp_path))
@@ -144,6 +206,43 @@ def test_predicted_response_times_beat_the_median(spark, tables_dir, tmp_path):
     assert {row[3] for row in rows} <= set(values_of(reloaded, "predicted_hours"))
 
 
+def test_each_of_very_many_districts_has_its_own_effect(spark, either_plan):
+    district = F.col("id") % 8_000
+    log_hours = 1 + F.pmod(F.hash(district), 600) / 100 + F.pmod(F.hash("id"), 50) / 100
+    tickets = spark.range(8_000 * 21).select(
+        "id",
+        F.lit("{road}").alias("type"),
+        district.cast("string").alias("district"),
+        F.lit(at()).alias("reported_at"),
+        F.expm1(log_hours).alias("actual_hours"),
+    )
+    history, later = tickets.filter("id >= 8000"), tickets.filter("id < 8000")
+    typical = F.lit(history.agg(F.median("actual_hours")).first()[0])
+    predicted = ResponseTimeModel.fit(history).predict(later)
+    error, baseline = predicted.agg(
+        *map(mean_log_error, [F.col("predicted_hours"), typical])
+    ).first()
+    assert error <= 0.4 * baseline
+
+
+def test_expected_ratings_beat_the_mean_on_tickets_whose_ratings_were_withheld(spark, tables_dir):
+    export, ratings = read_tables(spark, tables_dir, "complaint_export", "ticket_ratings")
+    unrated = ratings.join(open_tickets(export), "ticket_id", "anti")
+    expected = rate_open_tickets(export, unrated).filter(
+        "staff_rating is null"
+    ).drop("staff_rating")
+    pairs = rows_of(
+        expected.join(staff_ratings(ratings), "ticket_id"), "staff_rating", "expected_rating"
+    )
+    mean = fmean(given for given, _ in pairs)
+    assert len(pairs) > 100 and all(1 <= guess <= 5 for _, guess in pairs)
+    errors = [
+        fmean((given - guess) ** 2 for given, guess in pairs),
+        fmean((g - mean) ** 2 for g, _ in pairs),
+    ]
+    assert errors[0] < 0.9 * errors[1]
+
+
 def test_models_without_any_history_still_predict(spark, tmp_path):
     late = "2024-08-01 00:00:00"
     folder = write_tables(
