@@ -15,10 +15,12 @@ def is_json_object(text: Column) -> Column:
     the text is read as the first of two array elements. The reader arrives at the second, a
     marker derived from the text, only if everything before it was sound.
     """
-    marker = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), marker.cast("string"), F.lit("}]"))
-    elements = F.from_json(wrapped, f"array<struct<{_END}:bigint>>", STRICT_JSON)
-    expected = F.array(
-        F.struct(F.lit(None).cast("bigint").alias(_END)), F.struct(marker.alias(_END))
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), marker, F.lit('"}]'))
+    elements = F.from_json(wrapped, f"array<struct<{_END}:string>>", STRICT_JSON)
+    are_sound = F.transform(
+        elements, lambda each, place: F.when(
+            place == 0, each.isNotNull()
+        ).otherwise(each[_END] == marker)
     )
-    return elements.eqNullSafe(expected)
+    return are_sound.eqNullSafe(F.lit([True, True]))

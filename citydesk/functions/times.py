@@ -1,16 +1,18 @@
 """Times in UTC, whatever the session's time zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
 
-# Captures the time up to its minutes, the seconds, and an offset that is not a bare +HH. The last
-# alternative swallows any other text and captures nothing.
+# Captures the time up to its minutes, the seconds, and an offset other than a +HH at the very end.
+# The last alternative swallows any other text and captures nothing.
 _EXPORT_TIME = (
     r"(?s)\A(?:\s*(\d{4}-\d\d?-\d\d?[ T]\d\d?:\d\d)(?::(\d\d(?:\.\d+)?))?"
-    r" ?(?:([+-]\d\d:?\d\d|-\d\d)|\+\d\d|Z)?\s*|.*)\z"
+    r" ?(?:([+-]\d\d(?::?\d\d)?)|Z)??(?:\+\d\d)?\s*|.*)\z"
 )
 
 
@@ -20,21 +22,16 @@ def parse_export_time(text: Column) -> Column:
     A trailing ``+HH`` is dropped and the rest taken as UTC, so ``10:00:00+07`` stays 10:00. Any
     other offset applies: ``10:00:00+07:00`` is 03:00.
     """
-    return F.coalesce(_parse_usual_time(text), _parse_any_time(text))
-
-
-def _parse_usual_time(text: Column) -> Column:
-    """A short cut without regular expressions for the form that nearly all rows have."""
-    is_usual = (text.endswith("+00") | text.endswith("+07")) & (F.instr(text, ":") == 14)
-    in_utc = F.concat(F.substring_index(text, "+", 1), F.lit("Z"))
-    return F.when(is_usual, in_utc).try_cast("timestamp")
-
-
-def _parse_any_time(text: Column) -> Column:
     zoned = F.regexp_replace(text, _EXPORT_TIME, "$1:$2 UTC$3")
     return F.replace(zoned, F.lit(": "), F.lit(":00 ")).try_cast("timestamp")
 
 
+def iso_instant(text: str) -> datetime:
+    """An ISO date or time from an argument or a folder name, in UTC unless it has an offset."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def utc_day(instant: Column) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

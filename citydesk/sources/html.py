@@ -33,6 +33,9 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*))
 # No character has such a number, and unescape would refuse to convert it.
 _ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,}")
 
+# The HTML elements that have no content and no end tag.
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
 _WHOLE_PAGE = -1
 
 
@@ -44,20 +47,23 @@ class _Page:
         self._texts, tags, self._attributes = parts[0::4], parts[2::4], parts[3::4]
         self._starts = defaultdict(list)
         self._ends = defaultdict(lambda: len(tags))
-        open_tags, open_elements = [], []
+        open_elements, open_counts = [], defaultdict(int)
         for number, tag in enumerate(tags):
             if not tag:
                 continue
             tag = tag.lower()
             if tag[0] != "/":
                 self._starts[tag].append(number)
-                open_tags.append("/" + tag)
-                open_elements.append(number)
-            elif tag in reversed(open_tags):
+                if tag not in _VOID_TAGS:
+                    open_elements.append((tag, number))
+                    open_counts[tag] += 1
+            elif open_counts[name := tag[1:]]:
                 # An end tag also closes whatever was left open inside its element.
-                self._ends[open_elements.pop()] = number
-                while open_tags.pop() != tag:
-                    self._ends[open_elements.pop()] = number
+                closed = None
+                while closed != name:
+                    closed, element = open_elements.pop()
+                    open_counts[closed] -= 1
+                    self._ends[element] = number
 
     def find(self, tag: str, within: int | None = _WHOLE_PAGE) -> list[int]:
         if within is None:

@@ -30,6 +30,9 @@ def test_a_bare_plus_offset_is_dropped_and_other_offsets_apply(spark):
     cases = {
         "2024-01-01 10:00:00+07": at(10),
         "2024-01-01 10:00:00+07:00": at(3),
+        "2024-01-01 10:00:00+07:00+00": at(3),
+        "2024-01-01 10:00:00+07+08": at(3),
+        "2024-01-01 10:00:00+99": at(10),
         "2024-01-01 10:00:00-05": at(15),
         "2024-01-01 10:00:00": at(10),
         "2024-01-01T10:00:00Z": at(10),
@@ -42,7 +45,8 @@ def test_a_bare_plus_offset_is_dropped_and_other_offsets_apply(spark):
 
 def test_anything_but_a_real_year_first_time_is_null(spark):
     texts = ["2024-02-30 10:00:00", "01/02/2024 10:00", "2024", "10:00:00", "now", "", "\n", None]
-    texts += [f"{text}+00" for text in texts]
+    texts += ["2024-01-01 10:00:00+junk", "2024-01-01 10:5:7"]
+    texts += [f"{text}+{hours}" for text in texts for hours in ("00", "07", "08")]
     assert_maps(spark, times.parse_export_time, dict.fromkeys(texts))
 
 
@@ -137,10 +141,10 @@ def test_colors(spark):
 
 
 def test_a_logit_of_exactly_zero_is_predicted(spark):
-    cases = {(0.0, -1e-300, 2.0): [0, 5], (-1.0, -1.0, -1.0): []}
-    assert_maps(spark, lambda logits: threshold_logits(logits, [0, 1, 5]), cases, "array<double>")
+    cases = {(0.0, -1e-300, 2.0): [0, 2], (-1.0, -1.0, -1.0): []}
+    assert_maps(spark, threshold_logits, cases, "array<double>")
     with pytest.raises(ValueError):
-        threshold_logits(F.col("logits"), [0], probability=1)
+        threshold_logits(F.col("logits"), probability=1)
 
 
 def test_printed_lists(spark):
@@ -165,6 +169,7 @@ def test_json_objects_are_told_from_damaged_text_as_python_tells_them(spark):
     sound = '{"features": [{"a": [1.5, true, null], "b": "x\\n\\u0e01"}, {}], "n": -1e3}'
     chance = random.Random(2)
     texts = [sound, f" {sound}\n", f"{sound},{sound}", f"[{sound}]", "{'a': 1}", "null", "5", ""]
+    texts += ['{"end_of_checked_text":1,"features":[]}', '{"end_of_checked_text":[{}]}']
     for _ in range(3000):
         place = chance.randrange(len(sound) + 1)
         put_in = chance.choice(["", "", *'{}[]",:\\ 0x\n'])
