@@ -9,9 +9,11 @@ ordinary character, and blank lines are no records.
 import csv
 import io
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from citydesk.functions.documents import per_document
@@ -39,22 +41,44 @@ def csv_lines(body: Column) -> Column:
 
 
 def csv_header(body: Column) -> Column:
-    """The column names of a file; null if the file has no content."""
-    return per_document(body, lambda text: next(_read_lines(text), None), "array<string>")
+    """The column names of a file; null if the file has no content.
+
+    Only the first line goes to Python, unless a quote in it may hide a line break.
+    """
+    first_line = F.substring_index(body, "\n", 1)
+    is_whole = first_line.rlike(r"[^\r\uFEFF]") & ~first_line.contains('"')
+    start = F.when(is_whole, F.left(body, F.length(first_line) + 1)).otherwise(body)
+    return per_document(start, lambda text: next(_read_lines(text), None), "array<string>")
 
 
 def csv_structs(body: Column, columns: Sequence[str]) -> Column:
     """The named ``columns`` of each record that has as many fields as the header.
 
-    An empty field, quoted or not, and a column that the file lacks are null.
+    An empty field, quoted or not, and a column that the file lacks are null. A name that is asked
+    for again gets the header's next column of that name. The fields bear :func:`storable_names`.
     """
 
     def read(text: str) -> list[tuple]:
         lines = _read_lines(text)
         header = next(lines, [])
-        places = [header.index(name) if name in header else -1 for name in columns]
+        places_of = defaultdict(list)
+        for place, name in enumerate(header):
+            places_of[name].append(place)
+        places = [places_of[name].pop(0) if places_of[name] else -1 for name in columns]
         padded = (line + [""] for line in lines if len(line) == len(header))
         return [tuple([line[place] or None for place in places]) for line in padded]
 
-    record = StructType([StructField(name, StringType()) for name in columns])
+    record = StructType([StructField(name, StringType()) for name in storable_names(columns)])
     return per_document(body, read, ArrayType(record))
+
+
+def storable_names(columns: Sequence[str]) -> list[str]:
+    """Spark cannot tell names apart by case alone, so later ones get their place appended."""
+    names, taken, given = [], set(), {name.lower() for name in columns}
+    for place, name in enumerate(columns):
+        if name.lower() in taken:
+            while name.lower() in taken or name.lower() in given:
+                name = f"{name}_{place}"
+        names.append(name)
+        taken.add(name.lower())
+    return names

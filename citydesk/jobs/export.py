@@ -36,11 +36,10 @@ def export_records(files: DataFrame) -> DataFrame:
 def land_export(records: DataFrame, path: str) -> LandReport:
     """Replace the Parquet table at ``path`` with raw export records.
 
-    They come from :func:`export_records`, or from ``sources.files.read_csv_multiline`` if the CSV
+    They come from :func:`export_records`, or from ``sources.files.read_csv_by_name`` if the CSV
     files lie on storage.
     """
-    absent = {name: F.lit(None) for name in COMPLAINT_EXPORT.names if name not in records.columns}
-    landed = cleaning.conform(records.withColumns(absent), COMPLAINT_EXPORT)
+    landed = cleaning.conform(records, COMPLAINT_EXPORT)
     written = write_parquet(landed, path)
     return reported(LandReport(written, len(landed.columns), landed.columns, path))
 

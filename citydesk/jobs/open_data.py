@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from citydesk.functions.columns import named
 from citydesk.jobs.concurrency import run_together
 from citydesk.jobs.reporting import log, reported
-from citydesk.sources.downloads import (
-    csv_column_names,
-    csv_records,
-    good_downloads,
-    is_good_download,
-)
+from citydesk.sources.downloads import csv_layout, csv_records, good_downloads, is_good_download
 from citydesk.sources.files import write_parquet, write_parquet_and_csv
 
 # Some months' traffic counts number their lines in this column, which is left out.
 RUNNING_NUMBER = "No"
 
+# The key in a landed column's metadata that holds its name in the source, if that is another.
+SOURCE_NAME = "source_name"
+
+FAILED, UNRELATED = "failed_download", "unrelated_columns"
+
 # The columns that the stacked counts always have. Any others that a month brings follow them.
 MONTHLY_TRAFFIC = StructType(
     [
@@ -35,14 +36,18 @@ class TrafficReport:
     rows_written: int
 
 
-def _storable_records(files: DataFrame, columns: list[str]) -> DataFrame:
-    """Spark cannot store names that differ only in case, so later ones get their place appended."""
-    folded = [name.lower() for name in columns]
-    names = [
-        f"{name}_{place}" if folded.index(name.lower()) < place else name
-        for place, name in enumerate(columns)
-    ]
-    return csv_records(files, columns).toDF(*names)
+def _records(files: DataFrame, columns: list[str]) -> DataFrame:
+    records = csv_records(files.filter("fits"), columns)
+    return records.select(
+        [
+            named(stored).alias(stored, metadata={} if stored == name else {SOURCE_NAME: name})
+            for stored, name in zip(records.columns, columns)
+        ]
+    )
+
+
+def _set_aside(files: DataFrame, reason: str) -> DataFrame:
+    return files.select("file_id", "dataset", "fetched_at", "status", F.lit(reason).alias("reason"))
 
 
 def land_open_data(
@@ -50,7 +55,9 @@ def land_open_data(
 ) -> dict[str, StructType]:
     """Replace ``folder/<dataset>`` for dust, lights, green space and waste; return their schemas.
 
-    Values and column names stay as in the source. A dataset without any good download is left as
+    Values and column names stay as in the source. Only a name that an earlier column already has,
+    in any case, is stored with its place appended and kept under :data:`SOURCE_NAME`. Files that do
+    not fit the dataset are listed in its ``skipped``, and one without any good download is left as
     it is.
     """
     schemas = {}
@@ -61,8 +68,10 @@ def land_open_data(
         schemas[name] = rows.schema
 
     def land_files(name: str, files: DataFrame) -> None:
-        if columns := csv_column_names(files):
-            land_table(name, _storable_records(files, columns))
+        columns, files = csv_layout(files)
+        if columns:
+            land_table(name, _records(files, columns))
+        write_parquet(_set_aside(files.filter("not fits"), UNRELATED), f"{folder}/{name}/skipped")
 
     run_together(
         downloads.sparkSession,
@@ -77,22 +86,23 @@ def land_open_data(
 def land_monthly_traffic(downloads: DataFrame, folder: str) -> TrafficReport:
     """Stack the monthly traffic counts by column name and land them; with no good file, do nothing.
 
-    The downloads that failed are listed in ``folder/skipped``.
+    The downloads that failed, and files that do not fit, are listed in ``folder/skipped``.
     """
     spark = downloads.sparkSession
     attempts, good = downloads.filter(F.col("dataset") == "traffic"), is_good_download()
-    (loaded, skipped), headers = run_together(
-        spark,
-        lambda: attempts.agg(F.count_if(good), F.count_if(~good)).first(),
-        lambda: csv_column_names(attempts.filter(good)),
+    attempted, (headers, files) = run_together(
+        spark, attempts.count, lambda: csv_layout(attempts.filter(good))
     )
-    if not loaded:
-        return reported(TrafficReport(loaded, skipped, rows_written=0))
-    known = MONTHLY_TRAFFIC.names
-    columns = known + [name for name in headers if name not in (*known, RUNNING_NUMBER)]
-    written, _ = run_together(
+    if files.filter("fits").isEmpty():
+        return reported(TrafficReport(0, attempted, rows_written=0))
+    others = [name for name in headers if name != RUNNING_NUMBER]
+    for name in set(MONTHLY_TRAFFIC.names).intersection(others):
+        others.remove(name)
+    failed = _set_aside(attempts.filter(~good), FAILED)
+    unrelated = _set_aside(files.filter("not fits"), UNRELATED)
+    written, skipped = run_together(
         spark,
-        lambda: write_parquet_and_csv(_storable_records(attempts.filter(good), columns), folder),
-        lambda: write_parquet(attempts.filter(~good).drop("body"), f"{folder}/skipped"),
+        lambda: write_parquet_and_csv(_records(files, MONTHLY_TRAFFIC.names + others), folder),
+        lambda: write_parquet(failed.union(unrelated), f"{folder}/skipped"),
     )
-    return reported(TrafficReport(loaded, skipped, written))
+    return reported(TrafficReport(attempted - skipped, skipped, written))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citydesk.functions.csv_text import csv_header, csv_structs
@@ -14,8 +14,8 @@ HTTP_OK = 200
 # The columns that put the CSV records of several files into one order.
 FILE_ORDER = ("file_id", "record_no")
 
-# A table's column names are part of its plan. More than this means the files are not one dataset.
-MAX_COLUMNS = 2_000
+# A table's column names are part of its plan. Files that need more are not of one dataset.
+TABLE_COLUMNS = 2_000
 
 
 def files_as_downloads(spark: SparkSession, path: str, dataset: str) -> DataFrame:
@@ -59,19 +59,39 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
     return files.filter(F.col("fetched_at") == newest)
 
 
-def csv_column_names(files: DataFrame) -> list[str]:
-    """The names in the headers of CSV files, in order of first appearance."""
-    names = (
-        files.select("file_id", F.posexplode(csv_header(F.col("body"))).alias("place", "name"))
-        .groupBy("name")
-        .agg(F.min(F.struct("file_id", "place")).alias("first_seen"))
-        .orderBy("first_seen")
-        .limit(MAX_COLUMNS + 1)
-        .collect()
-    )
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The files' headers name more than {MAX_COLUMNS} different columns.")
-    return [row.name for row in names]
+def csv_layout(files: DataFrame) -> tuple[list[str], DataFrame]:
+    """The columns of CSV files in order of first appearance, and the files with ``fits`` added.
+
+    A name that one header repeats is listed as often. All files fit as long as one table can hold
+    their columns. Beyond that, the names that most files and the narrowest ones share make the
+    table, and a file with any other does not fit, so that junk cannot keep the rest from landing.
+    """
+    headers = files.select("file_id", csv_header(F.col("body")).alias("header"))
+    names = headers.select(
+        "file_id", F.size("header").alias("width"), F.posexplode_outer("header").alias(
+            "place", "name"
+        )
+    ).dropna()
+    repeat = F.row_number().over(Window.partitionBy("file_id", "name").orderBy("place"))
+    names = names.withColumn("repeat", repeat)
+
+    def most_usual(names: DataFrame, count: int) -> DataFrame:
+        usualness = F.struct(-F.count("*"), F.min("width")).alias("usualness")
+        first_seen = F.min(F.struct("file_id", "place")).alias("first_seen")
+        columns = names.groupBy("name", "repeat").agg(usualness, first_seen)
+        return columns.orderBy("usualness", "first_seen").limit(count)
+
+    columns, marked = most_usual(
+        names, TABLE_COLUMNS + 1
+    ).collect(), files.withColumn("fits", F.lit(True))
+    if len(columns) > TABLE_COLUMNS:
+        unusual = names.join(
+            F.broadcast(most_usual(names, TABLE_COLUMNS)), ["name", "repeat"], "anti"
+        )
+        misfits = unusual.select("file_id", F.lit(False).alias("fits")).distinct()
+        columns = most_usual(names.join(misfits, "file_id", "anti"), TABLE_COLUMNS).collect()
+        marked = lookup_join(files, misfits, ["file_id"]).fillna({"fits": True})
+    return [row.name for row in sorted(columns, key=lambda row: row.first_seen)], marked
 
 
 def csv_records(

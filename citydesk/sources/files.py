@@ -3,7 +3,11 @@
 Writers replace their target by default and return the number of rows, counted during the write.
 """
 
-from collections.abc import Callable
+import csv
+import re
+from collections.abc import Callable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +63,9 @@ def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 def read_csv_multiline(
-    spark: SparkSession, path: str, schema: StructType | None = None, **options
+    spark: SparkSession, path: str | list[str], schema: StructType | None = None, **options
 ) -> DataFrame:
-    """Read CSV files as text, dropping records with more or fewer fields than the header.
+    """Read CSV files of one layout as text, dropping records that do not fit the header.
 
     A file with line breaks inside its fields cannot be split between tasks, so land it as Parquet
     before doing anything else.
@@ -70,6 +74,37 @@ def read_csv_multiline(
     return spark.read.options(**{**defaults, **options}).csv(path, schema)
 
 
+def read_csv_by_name(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The named ``columns`` of CSV files that each have a header of their own, as text.
+
+    Records that do not fit their file's header are dropped. A column that a file lacks is null,
+    and of equal names in a header the first counts. Files with the same header are read together.
+    """
+    layouts = (
+        spark.read.text(path)
+        .filter((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "line_no").alias("first_line"))
+        .groupBy("first_line")
+        .agg(F.collect_list("file_path"))
+    )
+
+    def read_layout(first_line: str, uris: list[str]) -> DataFrame:
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+        header = next(csv.reader([first_line]))
+        if first_line.count('"') % 2:
+            header = list(read_csv_multiline(spark, paths[0], header=False).first())
+        places = StructType([StructField(str(n), StringType()) for n in range(len(header))])
+        records = read_csv_multiline(spark, paths, places, enforceSchema=True)
+        return records.select(
+            [str(header.index(name)) if name in header else F.lit(None) for name in columns]
+        )
+
+    none = empty_table(spark, StructType([StructField(name, StringType()) for name in columns]))
+    return reduce(DataFrame.union, [read_layout(*layout) for layout in layouts.collect()], none)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote, with the types of ``schema``; damage is an error.
 
@@ -95,7 +130,9 @@ def _from_csv_field(field: StructField) -> Column:
     return value
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str | list[str], schema: StructType | None = None
+) -> DataFrame:
     """Read JSON lines; a damaged line is an error."""
     return spark.read.json(path, schema, mode="FAILFAST")
 
@@ -119,8 +156,11 @@ def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite", **options
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", **options) -> int:
     """Write UTF-8 CSV with a header, text untrimmed and lists as JSON arrays."""
-    settings = {**_CSV_WRITE, **options}
-    return _write_counted(nested_as_json(rows), lambda out: out.save(path, "csv", mode, **settings))
+    rows, settings = nested_as_json(rows), {**_CSV_WRITE, **options}
+    if len(rows.columns) == 1:
+        # A lone empty field would be a blank line, which is no record.
+        settings["quoteAll"] = True
+    return _write_counted(rows, lambda out: out.save(path, "csv", mode, **settings))
 
 
 def write_json(rows: DataFrame, path: str, mode: str = "overwrite", **options) -> int:

@@ -9,7 +9,7 @@ from citydesk.operators import open_data
 from citydesk.schemas import COMPLAINT_STORE
 from citydesk.sources import files
 from citydesk.sources.database import Database, DatabaseTable
-from citydesk.sources.downloads import csv_column_names, csv_records, files_as_downloads
+from citydesk.sources.downloads import csv_layout, csv_records, files_as_downloads
 from tests.support import NAN, assert_same_rows, at, complaint, frame, rows_of, values_of
 
 
@@ -77,13 +77,32 @@ def test_downloaded_records_are_matched_by_header_name(spark, tmp_path):
     for number, body in enumerate(bodies):
         (tmp_path / f"{number}.csv").write_text(body)
     downloads = files_as_downloads(spark, str(tmp_path), "traffic")
-    assert csv_column_names(downloads) == ["a", "b.c", "No", "d"]
+    assert csv_layout(downloads)[0] == ["a", "b.c", "No", "d"]
     assert_same_rows(
         csv_records(downloads, ["a", "b.c"], keep=["file_id", "record_no"]),
         [(1, 1, "1", "2"), (1, 2, "3", None), (2, 1, "4", "x\ny"), (3, 1, "5", None)],
     )
 
 
+def test_files_on_storage_give_the_same_records_as_downloads(spark, tmp_path):
+    bodies = {
+        "usual": 'id,text\n1,"two\nlines"\nshort\n',
+        "same [layout] 100%": "id,text\n2,b\n",
+        "reordered": "\n\ntext,extra,id\nc,x,3\n",
+        "missing": "\N{BYTE ORDER MARK}id\r\n4\r\n",
+        "repeated": "id,text,text\n5,first,second\n",
+        "other case": 'ID,id,"Te\nxt"\nx,6,y\n',
+        "empty": "",
+    }
+    for name, body in bodies.items():
+        (tmp_path / f"{name}.csv").write_bytes(body.encode())
+    records = files.read_csv_by_name(spark, str(tmp_path), ["id", "text"])
+    texts = ["two\nlines", "b", "c", None, "first", None]
+    assert_same_rows(records, [(str(number), text) for number, text in enumerate(texts, 1)])
+    downloads = files_as_downloads(spark, str(tmp_path), "export")
+    assert_same_rows(records, csv_records(downloads, records.columns))
+
+
 def test_the_published_dust_file_is_read_despite_dots_dashes_and_footnotes(spark, tmp_path):
     lines = ["id,district_name,feb_average_PM2.5", "1,North, - ", "2,North,30.5", ",,", "* note,,"]
     (tmp_path / "dust.csv").write_text("\n".join(lines))
