@@ -1,16 +1,15 @@
 """Loading cleaned complaints into the keyed complaint table."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from citydesk.jobs.concurrency import run_together
 from citydesk.jobs.reporting import reported
 from citydesk.operators import keyed
-from citydesk.operators.joins import lookup_join
+from citydesk.operators.joins import Lookup
 from citydesk.operators.vocabulary import Vocabulary
 from citydesk.schemas import COMPLAINT_STORE
 from citydesk.sources.files import write_parquet
@@ -39,7 +38,7 @@ def complaint_table(
 ) -> KeyedTable:
     """The complaint table at ``path``; it is created by the first write.
 
-    Files are sorted by area and time, so that the dashboard's filters skip most of each. Folders
+    Files hold ranges of area and time, so that the dashboard's filters skip most of them. Folders
     per district would do the same, but one dominant district and free-form names make poor folders.
     """
     order = ("district", "subdistrict", "timestamp")
@@ -60,19 +59,41 @@ def append_new_tickets(table: KeyedTable, batch: DataFrame, rejects_path: str) -
     Identical rows count once. Rows that break a rule, and all rows of a ticket that comes in
     differing versions, go to ``rejects_path`` with their ``reason``.
     """
-    with _screened(batch, F.lit(0), rejects_path) as (tickets, rejected):
-        return reported(LoadReport(table.append_new(tickets), rejected))
+    tickets, rejects = _screened(batch, F.lit(0))
+    counts = run_together(
+        table.spark, lambda: table.append_new(tickets), lambda: write_parquet(rejects, rejects_path)
+    )
+    return reported(LoadReport(*counts))
 
 
 def merge_tickets(table: KeyedTable, batch: DataFrame, rejects_path: str) -> LoadReport:
-    """Insert new tickets and replace stored ones by a strictly later row, as a new table version.
+    """Insert new tickets and replace stored ones by a strictly later row, all in one step.
 
-    Rows that break a rule, and differing rows that tie for a ticket's latest time, go to
-    ``rejects_path``. ``table.with_column(ACTION).read()`` shows what happened to each ticket.
+    Only the stored ids and times are read, and only the changed rows are written. Rows that break
+    a rule, and differing rows that tie for a ticket's latest time, go to ``rejects_path``. In
+    ``table.with_column(ACTION).read()`` the written rows are marked as inserted or updated.
     """
-    with _screened(batch, F.unix_micros("timestamp"), rejects_path) as (tickets, rejected):
-        merged = keyed.merge_newer(table.read(), tickets)
-        return reported(LoadReport(table.with_column(ACTION).replace(merged), rejected))
+    tickets, rejects = _screened(batch, F.unix_micros("timestamp"))
+    stored_at = F.col("stored_at")
+    winners = Lookup(
+        tickets.select(keyed.KEY, "timestamp")
+        .join(
+            table.read().select(keyed.KEY, F.col("timestamp").alias("stored_at")), keyed.KEY, "left"
+        )
+        .filter(stored_at.isNull() | (F.col("timestamp") > stored_at))
+        .select(keyed.KEY, "stored_at"),
+        [keyed.KEY],
+        measure=True,
+    )
+    action = F.when(stored_at.isNull(), "inserted").otherwise("updated")
+    changes = winners.join(tickets, "inner").withColumn(ACTION.name, action)
+    superseded = winners.table.dropna().withColumnRenamed("stored_at", "timestamp")
+    counts = run_together(
+        table.spark,
+        lambda: table.with_column(ACTION).append(changes, superseded),
+        lambda: write_parquet(rejects, rejects_path),
+    )
+    return reported(LoadReport(*counts))
 
 
 def reindex(complaints: DataFrame, target: KeyedTable, vocabulary_path: str) -> LoadReport:
@@ -90,21 +111,15 @@ def reindex(complaints: DataFrame, target: KeyedTable, vocabulary_path: str) ->
     return reported(LoadReport(written, 0))
 
 
-@contextmanager
-def _screened(
-    batch: DataFrame, precedence: Column, rejects_path: str
-) -> Iterator[tuple[DataFrame, int]]:
-    """Write the rejected rows; yield one sound row per ticket and the number rejected."""
-    checked = batch.withColumn("reason", keyed.first_broken_rule())
-    sound = checked.filter(F.col("reason").isNull()).drop("reason")
-    versions = keyed.ticket_versions(sound, precedence).persist()
-    try:
-        disputes = versions.filter("disputed").select(keyed.KEY, precedence.alias("at_stake"))
-        conflict = F.when(precedence == F.col("at_stake"), "conflicting_rows")
-        reasons = lookup_join(checked, disputes, [keyed.KEY]).select(
-            *batch.columns, F.coalesce("reason", conflict).alias("reason")
-        )
-        rejected = write_parquet(reasons.filter(F.col("reason").isNotNull()), rejects_path)
-        yield versions.filter(~F.col("disputed")).drop("disputed"), rejected
-    finally:
-        versions.unpersist()
+def _screened(batch: DataFrame, precedence: Column) -> tuple[DataFrame, DataFrame]:
+    """One sound row per ticket, and the distinct rejected rows with their ``reason``."""
+    broken_rule = keyed.first_broken_rule()
+    repeats = keyed.repeated_tickets(batch.filter(broken_rule.isNull()), precedence)
+    rows = Lookup(repeats, [keyed.KEY], measure=True).join(batch)
+    is_alone = F.col("leading").isNull()
+    leads = F.col("leading") == precedence
+    reason = F.coalesce(broken_rule, F.when(F.col("disputed") & leads, "conflicting_rows"))
+    sound = rows.filter(broken_rule.isNull())
+    copies = sound.filter(~F.col("disputed") & leads).select(batch.columns).distinct()
+    rejects = rows.select(*batch.columns, reason.alias("reason")).dropna(subset="reason")
+    return sound.filter(is_alone).select(batch.columns).union(copies), rejects.distinct()

@@ -1,6 +1,6 @@
 """The history of the complaint export: every download, kept under the time it was fetched."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -20,7 +20,10 @@ SNAPSHOT_FILES = StructType(
     ]
 )
 
-_SNAPSHOT_NAME = "yyyyMMdd'T'HHmmss.SSSSSS'Z'"
+
+def snapshot_name(fetched_at: Column) -> Column:
+    """A time in the compact ISO form that folder names can hold."""
+    return F.date_format(to_utc_clock(fetched_at), "yyyyMMdd'T'HHmmss.SSSSSS'Z'")
 
 
 class ExportSnapshots:
@@ -31,14 +34,14 @@ class ExportSnapshots:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._files = KeyedTable(spark, path, SNAPSHOT_FILES, ("file_id",), ("snapshot",))
+        self._files = KeyedTable(spark, path, SNAPSHOT_FILES, "file_id", ("snapshot",))
 
     def store(self, downloads: DataFrame) -> int:
         """Add the good export downloads that are not stored yet, and return their number."""
         files = good_downloads(downloads, "export").withColumns(
             {
                 "size_bytes": F.octet_length("body").cast("bigint"),
-                "snapshot": F.date_format(to_utc_clock(F.col("fetched_at")), _SNAPSHOT_NAME),
+                "snapshot": snapshot_name(F.col("fetched_at")),
             }
         )
         stored = self._files.append_new(files)

@@ -90,19 +90,6 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among those of ``known``. Keys are distinct on both sides.
-
-    An anti join cannot broadcast its left side. So a small batch first picks its own keys out of a
-    large table, which is then scanned but not shuffled.
-    """
-    keys = list(keys)
-    known = known.select(keys)
-    if not is_clearly_small(known) and is_clearly_small(rows.select(keys)):
-        known = known.join(F.broadcast(rows.select(keys)), keys, "left_semi")
-    return rows.join(known, keys, "left_anti")
-
-
 def join_per_value(
     rows: DataFrame, column: str, compute: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

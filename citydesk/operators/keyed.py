@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.functions.columns import fingerprint
 from citydesk.operators.cleaning import is_complete
 from citydesk.schemas import COMPLAINT_STORE, MAX_NAME_LENGTH, MAX_TICKET_ID_LENGTH
 
@@ -46,35 +47,25 @@ def append_violations(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return counts.unpivot(KEY, None, "rule", "bad_rows").filter(F.col("bad_rows") > 0)
 
 
-def ticket_versions(rows: DataFrame, precedence: Column) -> DataFrame:
-    """Each ticket's row with the greatest ``precedence``, and whether a different row ties with it.
+def repeated_tickets(rows: DataFrame, precedence: Column) -> DataFrame:
+    """For tickets with several rows, the ``leading`` precedence and whether differing rows tie.
 
-    The least and the greatest of the leading rows are equal only if all of them are. Both are
-    plain aggregates, so a ticket with very many rows is reduced before the shuffle.
+    Only keys and digests are shuffled. The least and the greatest digest of the leading rows are
+    equal only if all are, and both are plain aggregates, so each task reduces its own rows first.
     """
-    content = F.struct(*[name for name in rows.columns if name != KEY]).alias("content")
-    ends = rows.groupBy(KEY).agg(
-        F.min(F.struct(-precedence, content))["content"].alias("least"),
-        F.max(F.struct(precedence, content))["content"].alias("greatest"),
+    # As text, times would lose their microseconds and the two zeros would differ.
+    exact = {"timestamp": F.unix_micros, "double": lambda name: F.col(name) + 0.0}
+    digest = fingerprint(*[exact.get(kind, F.col)(name).alias(name) for name, kind in rows.dtypes])
+    least = F.min(F.struct(-F.col("precedence"), "digest")).digest
+    greatest = F.max(F.struct("precedence", "digest")).digest
+    return (
+        rows.select(KEY, precedence.alias("precedence"), digest.alias("digest"))
+        .groupBy(KEY)
+        .agg(
+            F.count("*").alias("rows"),
+            F.max("precedence").alias("leading"),
+            (least != greatest).alias("disputed"),
+        )
+        .filter(F.col("rows") > 1)
+        .drop("rows")
     )
-    return ends.select(KEY, "least.*", (F.col("least") != F.col("greatest")).alias("disputed"))
-
-
-def merge_newer(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Merge two tables of one row per ticket; a candidate wins only with a later ``timestamp``.
-
-    ``action`` tells whether a ticket was inserted, updated or kept.
-    """
-    content = F.struct(*[name for name in stored.columns if name != KEY])
-    old, new = F.col("old"), F.col("new")
-    pairs = stored.select(KEY, content.alias("old")).join(
-        candidates.select(KEY, content.alias("new")), KEY, "full"
-    )
-    action = (
-        F.when(old.isNull(), "inserted")
-        .when(new["timestamp"] > old["timestamp"], "updated")
-        .otherwise("kept")
-    )
-    winner = F.when(action == "kept", old).otherwise(new)
-    merged = pairs.select(KEY, winner.alias("winner"), action.alias("action"))
-    return merged.select(KEY, "winner.*", "action")

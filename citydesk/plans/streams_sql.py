@@ -10,7 +10,8 @@ STREAM_GEOTAG = f"""
 """
 
 STREAM_CLASSIFY = f"""
-    SELECT stored.* REPLACE (predicted AS categories, predicted_idx::FLOAT[] AS categories_idx)
+    SELECT stored.* REPLACE ([name FOR name IN predicted IF length(name) <= 128] AS categories,
+                             predicted_idx::FLOAT[] AS categories_idx)
     FROM {shared.STORE} AS stored JOIN {shared.scores_of_texts("complaint_store")} USING (complaint)
 """
 

@@ -1,4 +1,4 @@
-"""Folder operations on any file system that Spark can reach. Nothing here deletes."""
+"""Folder operations on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -22,10 +22,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    found = file_system.globStatus(hadoop_path) or ()
+    return sorted(status.getPath().toString() for status in found)
+
+
 def numbered_folders(spark: SparkSession, parent: str, name: str, marker: str = "") -> list[int]:
     """The ascending numbers of the folders ``parent/<name>=<number>`` that hold ``marker``."""
-    file_system, pattern = _resolve(spark, f"{parent}/{name}=*/{marker}")
-    paths = [status.getPath().toString() for status in file_system.globStatus(pattern) or ()]
+    paths = matching(spark, f"{parent}/{name}=*/{marker}")
     return sorted(int(path.rpartition("=")[2].partition("/")[0]) for path in paths)
 
 
@@ -45,6 +51,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def discard(spark: SparkSession, staging: str) -> None:
+    """Remove a staging folder that the caller has just made itself."""
+    file_system, hadoop_path = _resolve(spark, staging)
+    file_system.delete(hadoop_path, True)
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file, such as a marker or a report."""
     file_system, hadoop_path = _resolve(spark, path)

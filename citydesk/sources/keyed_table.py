@@ -2,16 +2,27 @@
 
 import dataclasses
 import uuid
+from bisect import bisect_left
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from citydesk.operators.joins import without_keys
+from citydesk.operators.sizing import is_clearly_small
+from citydesk.settings import MAX_BROADCAST_BYTES
 from citydesk.sources import filesystem
 from citydesk.sources.files import empty_table, read_parquet, stream_parquet, write_parquet
 
+# Side folders of a load. Spark's readers pass over names that start with an underscore.
+_KEYS, _SUPERSEDED = "_keys", "_superseded"
+
+# So many loads' keys are merged into one sorted index, so many indexes into the next, and so on.
+LOADS_PER_INDEX = 8
+
+_BYTES_PER_HASHED_KEY = 48
+
 
 @dataclasses.dataclass(frozen=True)
 class KeyedTable:
@@ -22,6 +33,8 @@ class KeyedTable:
     repeats their rows. A replacement is a new version that counts once its marker is written.
     Earlier versions stay where they are, for readers that are still busy with them.
 
+    Each write is cut into ranges of ``sort_by``, so that a filter on it skips most files.
+
     ``starts_from`` names an existing Parquet table whose rows this one holds until it is first
     replaced. That makes it a copy at no cost, and the original is only ever read.
     """
@@ -29,7 +42,7 @@ class KeyedTable:
     spark: SparkSession
     path: str
     schema: StructType
-    key: tuple[str, ...] = ("ticket_id",)
+    key: str = "ticket_id"
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     starts_from: str | None = None
@@ -39,68 +52,134 @@ class KeyedTable:
         return dataclasses.replace(self, schema=StructType([*self.schema, column]))
 
     def exists(self) -> bool:
-        return bool(self._paths())
+        return bool(self._paths(self._current_folder()))
 
     def read(self) -> DataFrame:
         """The table as it is now; empty if nothing was written yet."""
-        parts = [read_parquet(self.spark, path, self.schema) for path in self._paths()]
+        folder = self._current_folder()
+        parts = [read_parquet(self.spark, path, self.schema) for path in self._paths(folder)]
         if not parts:
             return empty_table(self.spark, self.schema)
-        return reduce(DataFrame.union, [part.select(self.schema.names) for part in parts])
+        rows = reduce(DataFrame.union, [part.select(self.schema.names) for part in parts])
+        if (gone := self._superseded(folder)) is None:
+            return rows
+        gone = F.broadcast(gone) if is_clearly_small(gone) else gone
+        return rows.join(gone, gone.columns, "left_anti").select(self.schema.names)
 
     def read_stream(self) -> DataFrame:
         """Follow the appends to a table that is never replaced, such as a queue."""
         folder = self._current_folder()
-        if folder != self._version_folder(0):
+        if folder != self._version_folder(0) or self._superseded(folder) is not None:
             raise ValueError(f"{self.path} was replaced, so a stream would get its rows again.")
         filesystem.make_folder(self.spark, folder)
         return stream_parquet(self.spark, folder, self.schema)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows whose keys are known to be new and distinct; returns their number."""
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+    def append(self, rows: DataFrame, superseded: DataFrame | None = None) -> int:
+        """Add rows whose keys are distinct and new; returns their number. No rows add no load.
+
+        Stored rows that agree with a row of ``superseded`` in all its columns stop counting in the
+        same step, which frees their keys. Readers leave them out by a broadcast list, and once
+        that has grown too long for it the table is compacted.
+        """
+        folder, staging = self._current_folder(), f"{self.path}/_staging/{uuid.uuid4().hex}"
         written = self._write(rows, staging)
-        filesystem.rename(self.spark, staging, f"{self._current_folder()}/load={self.next_load()}")
+        filesystem.make_folder(self.spark, folder)
+        if not written:
+            filesystem.discard(self.spark, staging)
+            return 0
+        load = self.next_load()
+        if (span := _index_span(load + 1)) > 1:
+            earlier = self._key_folders(folder, load + 1 - span, load)
+            self._write_index([*earlier, staging], staging)
+        if superseded is not None:
+            write_parquet(superseded, f"{staging}/{_SUPERSEDED}")
+        filesystem.rename(self.spark, staging, f"{folder}/load={load}")
+        if superseded is not None and not is_clearly_small(self._superseded(folder)):
+            self.compact()
         return written
 
     def next_load(self) -> int:
-        """The number that the next append will get."""
-        loads = filesystem.numbered_folders(self.spark, self._current_folder(), "load")
-        return max(loads, default=-1) + 1
+        """The number that the next append will get. Loads have no gaps, so none is listed."""
+        folder, end = self._current_folder(), 1
+
+        def is_free(load: int) -> bool:
+            return not filesystem.exists(self.spark, f"{folder}/load={load}")
+
+        while not is_free(end - 1):
+            end *= 2
+        return bisect_left(range(end), True, end // 2, end - 1, key=is_free)
 
-    def append_new(self, rows: DataFrame, among: Column | None = None) -> int:
-        """Of rows with distinct keys, add those not stored yet; repeating the call adds nothing.
+    def append_new(self, rows: DataFrame) -> int:
+        """Of rows with distinct keys, add those not stored yet; repeating the call adds nothing."""
+        return self.append(self.without_stored(rows))
 
-        ``among`` narrows the stored rows that can share a key with them, so that the rest of a
-        long history is not read.
+    def without_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored yet.
+
+        The stored keys come from a number of folders that grows with the logarithm of the loads,
+        and of these sorted indexes only the range of the rows' keys is read. Rows that are few
+        enough pick out their own keys there, so that nothing stored is shuffled.
         """
-        stored = self.read() if among is None else self.read().filter(among)
-        return self.append(without_keys(rows, stored, self.key))
+        folder, key = self._current_folder(), F.col(self.key)
+        sources = [*self._key_folders(folder, 0, self.next_load()), *self._original(folder)]
+        if not sources:
+            return rows
+        size = F.sum(F.octet_length(key.cast("string")) + _BYTES_PER_HASHED_KEY)
+        least, greatest, size = rows.agg(F.min(key), F.max(key), size).first()
+        stored = self._keys(sources).filter(key.between(least, greatest))
+        if (size or 0) < MAX_BROADCAST_BYTES.get(self.spark):
+            stored = F.broadcast(stored.join(F.broadcast(rows.select(key)), self.key, "left_semi"))
+        return rows.join(stored, self.key, "left_anti").select(rows.columns)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table. They may be derived from its current content."""
         version = max(filesystem.numbered_folders(self.spark, self.path, "version"), default=0) + 1
         folder = self._version_folder(version)
         written = self._write(rows, f"{folder}/load=0")
+        self._write_index([f"{folder}/load=0"], f"{folder}/load=0")
         filesystem.write_note(self.spark, f"{folder}/{filesystem.COMPLETE}")
         return written
 
     def compact(self) -> int:
-        """Rewrite many small appends as one version, clustered across files by ``sort_by``."""
-        return self.replace(self.read().repartitionByRange(*self.sort_by, *self.key))
+        """Rewrite many small appends as one version, without the superseded rows."""
+        return self.replace(self.read())
 
     def _write(self, rows: DataFrame, folder: str) -> int:
         rows = rows.select(self.schema.names)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            order = [*self.partition_by, *self.sort_by, self.key]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         return write_parquet(rows, folder, "error", partitionBy=list(self.partition_by))
 
-    def _paths(self) -> list[str]:
-        folder = self._current_folder()
-        paths = [folder] if filesystem.exists(self.spark, folder) else []
-        if self.starts_from and folder == self._version_folder(0):
-            paths.append(self.starts_from)
-        return paths
+    def _keys(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([self.schema[self.key]]))
+        return reader.option("recursiveFileLookup", True).parquet(*folders)
+
+    def _write_index(self, sources: list[str], load_folder: str) -> None:
+        self._keys(sources).orderBy(self.key).write.parquet(f"{load_folder}/{_KEYS}")
+
+    def _key_folders(self, folder: str, first: int, end: int) -> list[str]:
+        """The fewest folders that hold the keys of the loads from ``first`` up to ``end``."""
+        found = []
+        while end > first:
+            load = f"{folder}/load={end - 1}"
+            has_index = filesystem.exists(self.spark, f"{load}/{_KEYS}")
+            found.append(f"{load}/{_KEYS}" if has_index else load)
+            end -= _index_span(end) if has_index else 1
+        return found
+
+    def _superseded(self, folder: str) -> DataFrame | None:
+        lists = filesystem.matching(self.spark, f"{folder}/load=*/{_SUPERSEDED}")
+        return self.spark.read.option(
+            "recursiveFileLookup", True
+        ).parquet(*lists) if lists else None
+
+    def _paths(self, folder: str) -> list[str]:
+        own = [folder] if filesystem.exists(self.spark, folder) else []
+        return own + self._original(folder)
+
+    def _original(self, folder: str) -> list[str]:
+        return [self.starts_from] if self.starts_from and folder == self._version_folder(0) else []
 
     def _current_folder(self) -> str:
         marker = filesystem.COMPLETE
@@ -109,3 +188,11 @@ class KeyedTable:
 
     def _version_folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
+
+
+def _index_span(loads: int) -> int:
+    """How many loads the index covers that is written with the last of so many."""
+    span = 1
+    while loads % (span * LOADS_PER_INDEX) == 0:
+        span *= LOADS_PER_INDEX
+    return span

@@ -14,8 +14,15 @@ from pyspark.sql.types import StructType
 from citydesk.functions.columns import all_of
 from citydesk.jobs.concurrency import run_together
 from citydesk.models.classifier import Classifier
+from citydesk.operators.ranking import first_per_key
 from citydesk.operators.spatial import AreaIndex, match_rate_measures
-from citydesk.schemas import LOCATED_QUEUE, SUBMISSIONS, UNTAGGED_QUEUE, with_submission_id
+from citydesk.schemas import (
+    LOCATED_QUEUE,
+    MAX_NAME_LENGTH,
+    SUBMISSIONS,
+    UNTAGGED_QUEUE,
+    with_submission_id,
+)
 from citydesk.sources.batches import BatchArchive
 from citydesk.sources.keyed_table import KeyedTable
 from citydesk.streaming.runner import process_pending
@@ -66,30 +73,17 @@ def archive_of(spark: SparkSession, work_dir: str, schema: StructType) -> BatchA
 def ticket_id_for(submission_id: Column) -> Column:
     """18 letters and digits that are the same on every replay and differ between submissions.
 
-    The last 13 are the id itself in base 36, so no two can collide. The first five are a hash of
-    it, which spreads neighbouring posts over the key range.
+    The first 13 are the id itself in base 36, so no two can collide and the tickets of one batch
+    lie in a narrow range of keys. The last five are a hash of it, which shows a mistyped id.
     """
-    scatter = F.upper(F.substring(F.md5(submission_id.cast("string")), 1, 5))
-    return F.concat(scatter, F.lpad(F.conv(F.hex(submission_id), 16, 36), 13, "0"))
+    check = F.upper(F.substring(F.md5(submission_id.cast("string")), 1, 5))
+    return F.concat(F.lpad(F.conv(F.hex(submission_id), 16, 36), 13, "0"), check)
 
 
-class _TimeSpan:
-    """The range of a batch's times, picked up while the batch is being written.
-
-    Earlier copies of its rows carry the same times, so the search for them can skip the rest of a
-    queue's history.
-    """
-
-    def __init__(self):
-        self._seen = Observation()
-
-    def watch(self, rows: DataFrame, time: str) -> DataFrame:
-        micros = F.unix_micros(time)
-        return rows.observe(self._seen, F.min(micros).alias("first"), F.max(micros).alias("last"))
-
-    def covers(self, time: str) -> Column:
-        ends = [F.lit(self._seen.get[end]).cast("bigint") for end in ("first", "last")]
-        return F.col(time).between(*map(F.timestamp_micros, ends))
+def _store_once(table: KeyedTable, batch: DataFrame) -> int:
+    """Append the tickets that are new; of one that comes several times, its earliest row."""
+    new = table.without_stored(batch.select(table.schema.names))
+    return table.append(first_per_key(new, [table.key], ["timestamp", F.struct("*")]))
 
 
 def intake(posts: DataFrame, queue: KeyedTable, work_dir: str) -> list[IntakeReport]:
@@ -103,17 +97,15 @@ def intake(posts: DataFrame, queue: KeyedTable, work_dir: str) -> list[IntakeRep
     is_complete = all_of(F.col(name).isNotNull() for name in REQUIRED_IN_POST)
 
     def handle(batch: DataFrame, batch_id: int) -> IntakeReport:
-        span = _TimeSpan()
         _, incomplete = run_together(
             batch.sparkSession,
-            lambda: archive.write(batch_id, span.watch(batch, "submitted_at")),
+            lambda: archive.write(batch_id, batch),
             lambda: set_aside.write(batch_id, batch.filter(~is_complete)),
         )
         tickets = batch.filter(is_complete).withColumns(
             {"ticket_id": ticket_id_for(F.col("submission_id")), "timestamp": F.col("submitted_at")}
         )
-        queued = queue.append_new(tickets.dropDuplicates(["ticket_id"]), span.covers("timestamp"))
-        return IntakeReport(batch_id, queued, incomplete)
+        return IntakeReport(batch_id, _store_once(queue, tickets), incomplete)
 
     return process_pending(posts, work_dir, handle)
 
@@ -138,12 +130,11 @@ def geotag(
     archive = archive_of(queue.sparkSession, work_dir, located.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> GeotagReport:
-        span, matches = _TimeSpan(), Observation()
+        matches = Observation()
         tagged = index.locate(batch).select(*batch.columns, "area.*")
         measured = tagged.observe(matches, *match_rate_measures(F.col("district")))
-        archive.write(batch_id, span.watch(measured, "timestamp"))
-        matched = archive.read([batch_id]).filter(F.col("district").isNotNull())
-        located.append_new(matched, span.covers("timestamp"))
+        archive.write(batch_id, measured)
+        _store_once(located, archive.read([batch_id]).filter(F.col("district").isNotNull()))
         return GeotagReport(batch_id, **matches.get)
 
     return process_pending(queue, work_dir, handle)
@@ -152,12 +143,17 @@ def geotag(
 def classify(
     located: DataFrame, classifier: Classifier, store: KeyedTable, work_dir: str
 ) -> list[ClassifyReport]:
-    """Categorise located complaints, archive them and store the tickets that are new."""
+    """Categorise located complaints, archive them and store the tickets that are new.
+
+    A predicted label that is too long for the table stays only in ``categories_idx``.
+    """
     archive = archive_of(located.sparkSession, work_dir, store.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> ClassifyReport:
-        scored = archive.write(batch_id, classifier.categorize(batch))
-        return ClassifyReport(batch_id, scored, store.append_new(archive.read([batch_id])))
+        storable = F.filter("categories", lambda name: F.length(name) <= MAX_NAME_LENGTH)
+        categorized = classifier.categorize(batch).withColumn("categories", storable)
+        scored = archive.write(batch_id, categorized)
+        return ClassifyReport(batch_id, scored, _store_once(store, archive.read([batch_id])))
 
     return process_pending(located, work_dir, handle)
 

@@ -167,7 +167,28 @@ def test_empty_and_unmatched_batches_keep_the_schema_and_rate_zero(spark, tmp_pa
         reports = queues.geotag(inbox.stream(), index, located, str(tmp_path))
         assert reports == [queues.GeotagReport(number, len(rows), 0, 0.0)]
     assert located.read().columns == LOCATED_QUEUE.names
-    assert located.read().count() == 0
+    assert located.read().count() == located.next_load() == 0
+
+
+def test_a_ticket_that_comes_twice_in_one_batch_is_stored_once(spark, tmp_path, index, classifier):
+    inbox = Inbox(spark, tmp_path / "inbox", LOCATED_QUEUE)
+    inbox.deliver(complaint("a"), complaint("b", timestamp=at(1)))
+    inbox.deliver(complaint("a"), complaint("b"))
+    located = KeyedTable(spark, f"{tmp_path}/located", LOCATED_QUEUE)
+    store = complaint_table(spark, f"{tmp_path}/store")
+    queues.geotag(inbox.stream().select(UNTAGGED_QUEUE.names), index, located, f"{tmp_path}/geotag")
+    queues.classify(inbox.stream(), classifier, store, f"{tmp_path}/classify")
+    for table in (located, store):
+        assert_same_rows(table.read().select("ticket_id", "timestamp"), [("a", at()), ("b", at())])
+
+
+def test_a_label_too_long_for_the_table_stays_in_the_numbers_only(spark, tmp_path, classifier):
+    inbox = Inbox(spark, tmp_path / "inbox", LOCATED_QUEUE)
+    inbox.deliver(complaint())
+    store = complaint_table(spark, f"{tmp_path}/store")
+    wordy = Classifier(classifier.model, Vocabulary.of(spark, ["ก" * 129]))
+    queues.classify(inbox.stream(), wordy, store, str(tmp_path))
+    assert rows_of(store.read(), "categories", "categories_idx") == [([], [0.0])]
 
 
 def test_an_upsert_table_folds_its_history_and_survives_replays(spark, tmp_path):
