@@ -188,7 +188,9 @@ class Database:
 
     def _insert(self, table: DatabaseTable, rows: DataFrame) -> None:
         stored = rows.select([_stored(column) for column in table.columns])
-        writer = stored.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_CALL)
+        # A shuffle, because merging partitions would leave the whole scan to these few tasks.
+        dealt = stored.repartition(self.connections, table.key)
+        writer = dealt.write.option("batchsize", _ROWS_PER_CALL)
         writer.jdbc(self.url, table.sql_name, "append", dict(self.properties))
 
     @property
