@@ -4,14 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from citydesk import schemas
-from citydesk.jobs.batch_load import load_latest_export
-from citydesk.jobs.complaint_store import complaint_table
-from citydesk.jobs.directory import land_directory
+from citydesk.functions.times import iso_instant
+from citydesk.jobs.batch_load import catch_up_loads, load_latest_export
+from citydesk.jobs.complaint_store import complaint_table, merge_tickets
+from citydesk.jobs.directory import land_directory, write_dimensions
 from citydesk.jobs.export import land_export
 from citydesk.jobs.feed import FeedArchive
 from citydesk.jobs.reporting import log
@@ -29,14 +29,18 @@ from citydesk.streaming.queues import drain, process_submissions
 _WRITERS = {"parquet": files.write_parquet, "csv": files.write_csv, "json": files.write_json}
 
 _OPTIONS = {
+    "archive": "folder of the feed's archive, such as archive-feed's OUTPUT",
+    "at": "ISO time, in UTC unless it has an offset",
     "boundaries": "subdistrict map: a .geojson file or a Parquet table",
     "classifier": "folder of a saved classifier, such as train-classifier's OUTPUT/model",
-    "csv": "CSV file, or folder of CSV files with the same header",
+    "cleaned": "Parquet table of cleaned complaints, such as load-export's WORK_DIR/cleaned",
+    "csv": "CSV file, or folder of CSV files",
     "downloads": "Parquet table of downloaded files",
     "output": "folder to write to",
     "pages": "Parquet table of fetched pages",
     "queue": "folder of queued complaints as Parquet files",
     "schema": "database schema",
+    "snapshots": "folder with one folder snapshot=<ISO time> of CSV files per export",
     "split_at": "UTC day, as YYYY-MM-DD, on which training ends and testing starts",
     "store": "folder of the keyed complaint table",
     "submissions": "folder in which form posts arrive as Parquet files",
@@ -58,9 +62,20 @@ def load_export(spark: SparkSession, downloads: str, work_dir: str, store: str)
     load_latest_export(spark, downloads, work_dir, store)
 
 
+def load_csv(spark: SparkSession, snapshots: str, store: str) -> None:
+    """Load every export snapshot on storage that the complaint table has not got yet."""
+    catch_up_loads(spark, snapshots, store)
+
+
+def merge_export(spark: SparkSession, cleaned: str, work_dir: str, store: str) -> None:
+    """Merge a cleaned export into the complaint table, replacing the reopened tickets."""
+    batch = files.read_parquet(spark, cleaned, schemas.CLEAN_COMPLAINTS)
+    merge_tickets(_existing_table(spark, store), batch, f"{work_dir}/not-merged")
+
+
 def land_csv(spark: SparkSession, csv: str, output: str) -> None:
     """Convert export CSV files of any size on storage to a Parquet table."""
-    land_export(files.read_csv_multiline(spark, csv), output)
+    land_export(files.read_csv_by_name(spark, csv, schemas.COMPLAINT_EXPORT.names), output)
 
 
 def take_submissions(
@@ -97,8 +112,7 @@ def compact_store(spark: SparkSession, store: str) -> None:
 
 def train_classifier(spark: SparkSession, store: str, split_at: str, output: str) -> None:
     """Learn a category classifier from the complaint table and test it on the later complaints."""
-    instant = datetime.strptime(split_at, "%Y-%m-%d").replace(tzinfo=UTC)
-    train_category_classifier(_existing_table(spark, store).read(), instant, output)
+    train_category_classifier(_existing_table(spark, store).read(), iso_instant(split_at), output)
 
 
 def archive_feed(spark: SparkSession, downloads: str, output: str) -> None:
@@ -106,6 +120,19 @@ def archive_feed(spark: SparkSession, downloads: str, output: str) -> None:
     FeedArchive(spark, output).ingest(files.read_parquet(spark, downloads, schemas.LANDED_FILES))
 
 
+def show_poll(spark: SparkSession, archive: str, at: str) -> None:
+    """Print the archived poll of the live feed that was current at a time."""
+    payload = FeedArchive(spark, archive).fetch([iso_instant(at)]).first().payload
+    if payload is None:
+        raise SystemExit(f"There is no poll at or before {at} in {archive}")
+    print(payload)
+
+
+def build_dimensions(spark: SparkSession, downloads: str, output: str) -> None:
+    """Write the tables of districts and subdistricts from the downloaded directory."""
+    write_dimensions(files.read_parquet(spark, downloads, schemas.LANDED_FILES), output)
+
+
 def build_directory(spark: SparkSession, pages: str, output: str) -> None:
     """Turn fetched pages into the district directory."""
     land_directory(files.read_parquet(spark, pages, schemas.DISTRICT_PAGES), output)
@@ -121,20 +148,32 @@ def publish(spark: SparkSession, store: str, schema: str, table: str) -> None:
 
 JOBS = (
     load_export,
+    load_csv,
+    merge_export,
     land_csv,
     take_submissions,
     drain_queue,
     compact_store,
     train_classifier,
     archive_feed,
+    show_poll,
+    build_dimensions,
     build_directory,
     publish,
 )
 
 
-def run_query(spark: SparkSession, name: str, tables: str, output: str | None, kind: str) -> None:
+def run_query(
+    spark: SparkSession, name: str, tables: str | None, output: str | None, kind: str, **choices
+) -> None:
     """Run a named query, and write its result or show its first rows."""
-    result = named_queries()[name](spark, tables)
+    query = named_queries()[name]
+    accepted = inspect.signature(query).parameters
+    if refused := [key for key, value in choices.items() if value and key not in accepted]:
+        raise SystemExit(f"{name} takes no {' and no '.join(refused)}")
+    if not tables and not choices["store"]:
+        raise SystemExit("Give --tables or, for a dashboard query, --store")
+    result = query(spark, tables, **{key: choices[key] for key in choices.keys() & accepted})
     if output:
         log.info("Wrote %d rows to %s", _WRITERS[kind](result, output, "error"), output)
     else:
@@ -153,7 +192,12 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help=_summary(run_query))
     query.set_defaults(job=run_query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--tables", required=True, help="folder of the input tables")
+    query.add_argument("--tables", help="folder of the input tables")
+    query.add_argument("--store", help="complaint table for the dashboard's queries")
+    query.add_argument("--district", help="by default all")
+    query.add_argument("--subdistrict", help="by default all")
+    query.add_argument("--categories", nargs="+", default=(), help="any of these; by default all")
+    query.add_argument("--as-of", type=iso_instant, help="time up to which open tickets wait")
     query.add_argument("--output", help="new folder for the result")
     query.add_argument("--format", dest="kind", choices=_WRITERS, default="parquet")
 

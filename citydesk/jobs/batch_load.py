@@ -4,15 +4,21 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampType
 
+from citydesk.functions.times import iso_instant
 from citydesk.jobs import export
 from citydesk.jobs.complaint_store import append_new_tickets, complaint_table
 from citydesk.jobs.reporting import log, reported
 from citydesk.jobs.snapshots import ExportSnapshots
 from citydesk.schemas import CLEAN_COMPLAINTS, COMPLAINT_EXPORT, LANDED_FILES
 from citydesk.sources import filesystem
-from citydesk.sources.files import read_parquet
+from citydesk.sources.files import read_csv_by_name, read_parquet
+
+# The extra column in which a load records the snapshot that a ticket came from.
+SNAPSHOT_TS = StructField("snapshot_ts", TimestampType())
 
 
 @dataclass(frozen=True)
@@ -39,11 +45,41 @@ def load_latest_export(
     latest = snapshots.summary().filter("is_latest").first()
     if latest is None:
         return reported(BatchLoadReport())
-    source = f"{latest.snapshot} with {latest.files} files"
+    records = export.export_records(snapshots.read(latest.snapshot))
+    return _load_snapshot(records, latest.snapshot, latest.files, work_dir, store_path)
+
+
+def catch_up_loads(spark: SparkSession, csv_dir: str, store_path: str) -> list[BatchLoadReport]:
+    """Load, oldest first, each folder ``csv_dir/snapshot=<ISO time>`` that is not loaded yet.
+
+    A snapshot's folder must appear with all its CSV files. Its ``landed``, ``cleaned``,
+    ``vocabulary`` and ``rejected`` go to ``store_path/_loads``, and are marked once its
+    tickets are stored. A run after a stop goes on where that one ended and adds nothing twice.
+    """
+
+    def names(pattern: str) -> set[str]:
+        paths = filesystem.matching(spark, pattern)
+        return {path.rpartition("snapshot=")[2].partition("/")[0] for path in paths}
+
+    loaded = names(f"{store_path}/_loads/snapshot=*/{filesystem.COMPLETE}")
+    reports = []
+    for name in sorted(names(f"{csv_dir}/snapshot=*") - loaded, key=iso_instant):
+        records = read_csv_by_name(spark, f"{csv_dir}/snapshot={name}", COMPLAINT_EXPORT.names)
+        work_dir = f"{store_path}/_loads/snapshot={name}"
+        reports.append(
+            _load_snapshot(records, name, len(records.inputFiles()), work_dir, store_path)
+        )
+        filesystem.write_note(spark, f"{work_dir}/{filesystem.COMPLETE}")
+    return reports
+
+
+def _load_snapshot(
+    records: DataFrame, snapshot: str, files: int, work_dir: str, store_path: str
+) -> BatchLoadReport:
+    spark, source = records.sparkSession, f"{snapshot} with {files} files"
     landed_path, cleaned_path = f"{work_dir}/landed", f"{work_dir}/cleaned"
 
     def land() -> int:
-        records = export.export_records(snapshots.read(latest.snapshot))
         return export.land_export(records, landed_path).row_count
 
     def clean() -> int:
@@ -52,21 +88,14 @@ def load_latest_export(
 
     rows_landed = _unless_done(spark, landed_path, source, land)
     rows_cleaned = _unless_done(spark, cleaned_path, source, clean)
+    cleaned = read_parquet(spark, cleaned_path, CLEAN_COMPLAINTS)
     load = append_new_tickets(
-        complaint_table(spark, store_path),
-        read_parquet(spark, cleaned_path, CLEAN_COMPLAINTS),
+        complaint_table(spark, store_path).with_column(SNAPSHOT_TS),
+        cleaned.withColumn(SNAPSHOT_TS.name, F.lit(iso_instant(snapshot))),
         f"{work_dir}/rejected",
     )
-    return reported(
-        BatchLoadReport(
-            latest.snapshot,
-            latest.files,
-            rows_landed,
-            rows_cleaned,
-            load.rows_written,
-            load.rows_rejected,
-        )
-    )
+    counts = rows_landed, rows_cleaned, load.rows_written, load.rows_rejected
+    return reported(BatchLoadReport(snapshot, files, *counts))
 
 
 def _unless_done(spark: SparkSession, folder: str, source: str, write: Callable[[], int]) -> int:

@@ -10,6 +10,7 @@ from citydesk.jobs.reporting import reported
 from citydesk.operators import directory
 from citydesk.operators.joins import skew_join
 from citydesk.sources.files import write_parquet, write_parquet_and_csv
+from citydesk.sources.tables import table_path
 from citydesk.workspace import materialize
 
 
@@ -19,6 +20,12 @@ class DirectoryReport:
     links_skipped: int
 
 
+@dataclass(frozen=True)
+class DimensionsReport:
+    districts: int
+    subdistricts: int
+
+
 def land_directory(
     pages: DataFrame, folder: str, site_root: str = directory.SITE_ROOT
 ) -> DirectoryReport:
@@ -28,7 +35,7 @@ def land_directory(
     ``folder/skipped``. Pages are parsed where they lie, so only their facts are shuffled, and the
     join's result is stored, so that no output has to parse them again.
     """
-    links = materialize(directory.district_links(pages, site_root).drop("title"), "links")
+    links = materialize(directory.district_links(pages, site_root), "links")
     parts = directory.read_pages(pages, "title", "infobox", "sections", "data_table")
     facts = directory.with_subdistricts(parts).select(
         "url",
@@ -38,15 +45,27 @@ def land_directory(
         F.lit(True).alias("fetched"),
     )
     followed = materialize(
-        skew_join(links, facts, ["url"]).select("index_url", *facts.columns), "followed-links"
+        skew_join(links, facts, ["url"]).select("index_url", "title", *facts.columns),
+        "followed-links",
     )
     is_titled = F.col("thai_name").isNotNull()
     rows = followed.filter(is_titled).select("*", F.inline_outer("subdistricts"))
-    reason = F.when(F.col("fetched"), "untitled_page").otherwise("dead_link")
-    skipped = followed.filter(~is_titled).select("index_url", "url", reason.alias("reason"))
+    reason = F.when(F.col("fetched"), "untitled").otherwise("dead")
+    skipped = followed.filter(~is_titled).select(*links.columns, reason.alias("reason"))
     counts = run_together(
         pages.sparkSession,
-        lambda: write_parquet_and_csv(rows.drop("subdistricts", "fetched"), folder),
+        lambda: write_parquet_and_csv(rows.drop("title", "subdistricts", "fetched"), folder),
         lambda: write_parquet(skipped, f"{folder}/skipped"),
     )
     return reported(DirectoryReport(*counts))
+
+
+def write_dimensions(downloads: DataFrame, tables_dir: str) -> DimensionsReport:
+    """Replace the tables ``dim_district`` and ``dim_subdistrict`` from the directory's CSV."""
+    districts, subdistricts = directory.area_dimensions(downloads)
+    counts = run_together(
+        downloads.sparkSession,
+        lambda: write_parquet(districts, table_path(tables_dir, "dim_district")),
+        lambda: write_parquet(subdistricts, table_path(tables_dir, "dim_subdistrict")),
+    )
+    return reported(DimensionsReport(*counts))

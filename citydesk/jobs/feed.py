@@ -1,5 +1,8 @@
 """The history of the live feed: every accepted poll, kept under the time it was fetched."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -13,11 +16,14 @@ from pyspark.sql.types import (
 
 from citydesk.functions.times import utc_day
 from citydesk.jobs.reporting import log
-from citydesk.operators.joins import without_keys
+from citydesk.operators.as_of import latest_at
+from citydesk.operators.joins import skew_join
+from citydesk.operators.sizing import inline_values
 from citydesk.schemas import LANDED_FILES
-from citydesk.sources.files import read_json, write_json
+from citydesk.sources.files import empty_table, read_json, write_json
 from citydesk.sources.geojson import check_polls
 from citydesk.sources.keyed_table import KeyedTable
+from citydesk.workspace import materialize
 
 PAYLOADS = StructType([LANDED_FILES[name] for name in ("fetched_at", "file_id", "body")])
 
@@ -44,12 +50,12 @@ class FeedArchive:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._register = KeyedTable(spark, f"{path}/polls", POLLS, ("file_id",))
+        self._register = KeyedTable(spark, f"{path}/polls", POLLS, "file_id")
 
     def ingest(self, downloads: DataFrame) -> int:
         """Check the polls that are not registered yet; return the number of payloads stored."""
         feed = downloads.filter(F.col("dataset") == "feed")
-        new_polls = without_keys(feed, self._register.read(), ["file_id"])
+        new_polls = self._register.without_stored(feed)
         run_folder = f"payloads/load={self._register.next_load()}"
         checked = check_polls(new_polls).withColumn("day", utc_day(F.col("fetched_at"))).persist()
         try:
@@ -69,6 +75,30 @@ class FeedArchive:
         newest = polls.filter("accepted").agg(F.max(order)).scalar()
         return polls.withColumn("is_latest", order.eqNullSafe(newest))
 
+    def fetch(self, times: DataFrame | Sequence[datetime]) -> DataFrame:
+        """For each distinct time, the last accepted poll at or before it, with its ``payload``.
+
+        Of polls fetched at once the greatest file_id counts, and before the first poll all three
+        columns are null. While the polls lie in few folders, no other folder is opened.
+        """
+        if not isinstance(times, DataFrame):
+            times = self.spark.createDataFrame([(time,) for time in times], "time timestamp")
+        accepted = self._register.read().filter("accepted").select(
+            "fetched_at", "file_id", "folder"
+        )
+        wanted = materialize(latest_at(times.toDF("requested_at"), accepted), "wanted-polls")
+        folders = inline_values(wanted.select("folder").dropna().distinct())
+        paths = [
+            f"{self.path}/{each}"
+            for each in (["payloads/load=*/day=*"] if folders is None else folders)
+        ]
+        payloads = read_json(
+            self.spark, paths, PAYLOADS
+        ) if paths else empty_table(self.spark, PAYLOADS)
+        bodies = payloads.select("file_id", F.col("body").alias("payload"))
+        found = skew_join(wanted, bodies, ["file_id"])
+        return found.select("requested_at", "file_id", "fetched_at", "payload")
+
     def latest(self) -> str | None:
         """The text of the newest accepted payload, as it was received."""
         poll = self.polls().filter("is_latest").first()

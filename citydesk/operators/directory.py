@@ -18,8 +18,10 @@ from citydesk.functions.text import (
 )
 from citydesk.operators.ranking import first_per_key
 from citydesk.operators.sizing import spread
+from citydesk.schemas import DIM_DISTRICT, DIM_SUBDISTRICT
 from citydesk.sources.downloads import FILE_ORDER, csv_records, good_downloads
 from citydesk.sources.html import page_parts
+from citydesk.workspace import materialize
 
 SITE_ROOT = "https://wiki.example"
 
@@ -67,6 +69,20 @@ CSV_LIST_COLUMNS = {
 }
 DASHBOARD_TOPICS = ("worship", "education", "heritage", "commerce", "transport")
 
+# The columns of that CSV from which the dashboard's tables of areas are filled.
+CSV_DIMENSION_COLUMNS = {
+    "district_name": CSV_NAME_COLUMN,
+    "district_geocode": "District_Geocode",
+    "district_english_name": "District_English_Name",
+    "district_postal_code": "District_Postal_Code",
+    "district_office_address": "District_Office_Address",
+    "subdistrict_name": "SubDistrict_Thai_Name",
+    "subdistrict_english_name": "SubDistrict_English_Name",
+    "subdistrict_area": "SubDistrict_Area",
+    "subdistrict_population_2566": "SubDistrict_Population_2566",
+    "subdistrict_density_2566": "SubDistrict_Density_2566",
+}
+
 
 def read_pages(pages: DataFrame, *parts: str) -> DataFrame:
     """The ``url`` and the given ``sources.html.PARTS`` of each fetched page, which is read once."""
@@ -130,8 +146,9 @@ def place_lists() -> list[Column]:
 def with_subdistricts(pages: DataFrame) -> DataFrame:
     """Turn each page's ``data_table`` into ``subdistricts``: rows of ``position`` and five texts.
 
-    The table's first column only numbers its rows. Of equal headers the later wins, and a missing
-    header or cell gives empty text. Without any header the result is null.
+    The table's first column only numbers its rows. Of equal headers the last one wins for which
+    the row has a cell, and a missing header or cell gives empty text. Without any header the
+    result is null.
     """
 
     def under(header: str, cells: Column) -> Column:
@@ -173,3 +190,20 @@ def district_places(downloads: DataFrame) -> DataFrame:
     return first_per_key(records, ["district"], FILE_ORDER).select(
         "district", *[fill_placeholder(F.col(topic)).alias(topic) for topic in DASHBOARD_TOPICS]
     )
+
+
+def area_dimensions(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per district and one per subdistrict, each from its first directory record."""
+    records = (
+        csv_records(
+            good_downloads(downloads, "directory"), [*CSV_DIMENSION_COLUMNS.values()], FILE_ORDER
+        )
+        .toDF(*FILE_ORDER, *CSV_DIMENSION_COLUMNS)
+        .filter(F.col("district_name").isNotNull())
+    )
+    pairs = first_per_key(records, ["district_name", "subdistrict_name"], FILE_ORDER)
+    pairs = materialize(pairs, "directory-areas")
+    return (
+        first_per_key(pairs, ["district_name"], FILE_ORDER).select(DIM_DISTRICT.names),
+        pairs.filter(F.col("subdistrict_name").isNotNull()).select(DIM_SUBDISTRICT.names),
+    )

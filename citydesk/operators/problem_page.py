@@ -1,5 +1,7 @@
 """The dashboard's problem page, for all districts at once: leaders, map points and summary."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from citydesk.operators.categories import (
     rank_mentions,
 )
 from citydesk.operators.joins import lookup_join
-from citydesk.operators.selection import with_location
+from citydesk.operators.selection import has_any_category, in_area, with_location
 
 _AXES = ("latitude", "longitude")
 
@@ -21,10 +23,14 @@ def top_categories(complaints: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     return leading_categories(count_mentions(with_location(complaints)), count=count)
 
 
-def _leader_list() -> Column:
-    """Aggregates a district's ranked categories to the names of its leaders, best first."""
+def _leaders() -> Column:
+    """Aggregates a district's ranked categories to its leaders with their mentions, best first."""
     leads = (F.col("rank") <= TOP_COUNT) & (F.col("mentions") > 0)
-    return F.sort_array(F.collect_list(F.when(leads, F.struct("rank", "category"))))["category"]
+    return F.sort_array(F.collect_list(F.when(leads, F.struct("rank", "category", "mentions"))))
+
+
+def _leader_list() -> Column:
+    return _leaders()["category"]
 
 
 def map_points(complaints: DataFrame) -> DataFrame:
@@ -49,6 +55,35 @@ def map_points(complaints: DataFrame) -> DataFrame:
     )
 
 
+def area_activity(
+    complaints: DataFrame, subdistrict: str | None = None, categories: Sequence[str] = ()
+) -> DataFrame:
+    """Each subdistrict's complaints, latest time and matches, beside its district's leaders.
+
+    As on the dashboard, the district's figures ignore the chosen subdistrict and categories.
+    """
+    areas = (
+        in_area(complaints, subdistrict=subdistrict)
+        .groupBy("district", "subdistrict")
+        .agg(
+            F.count("*").alias("complaints"),
+            F.max("timestamp").alias("latest_at"),
+            F.count_if(has_any_category(categories)).alias("matching"),
+        )
+    )
+    districts = (
+        rank_mentions(count_mentions(complaints))
+        .groupBy("district")
+        .agg(F.sum("mentions").alias("mentions"), _leaders().alias("leaders"))
+    )
+    return areas.join(districts, "district", "left").select(
+        *areas.columns,
+        F.coalesce("mentions", F.lit(0)).alias("district_mentions"),
+        F.coalesce("leaders.category", F.array()).alias("top_categories"),
+        F.coalesce("leaders.mentions", F.array()).alias("top_mentions"),
+    )
+
+
 def problem_report(complaints: DataFrame) -> DataFrame:
     """Each district's totals, map legend and map centre, from a single scan.
 

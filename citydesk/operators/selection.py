@@ -5,20 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citydesk.functions.columns import literal_array
+from citydesk.functions.columns import all_of, draw, literal_array
 
 
-def in_area(complaints: DataFrame, district: str, subdistrict: str | None = None) -> DataFrame:
-    """The complaints of a district, or of one of its subdistricts. Names compare exactly."""
-    chosen = complaints.filter(F.col("district") == district)
-    return chosen if subdistrict is None else chosen.filter(F.col("subdistrict") == subdistrict)
+def in_area(
+    complaints: DataFrame, district: str | None = None, subdistrict: str | None = None
+) -> DataFrame:
+    """The complaints of the chosen area; no choice means all. Names compare exactly."""
+    chosen = {"district": district, "subdistrict": subdistrict}
+    return complaints.filter(
+        all_of(F.col(level) == name for level, name in chosen.items() if name is not None)
+    )
 
 
-def with_any_category(complaints: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """The complaints that list at least one of ``categories``; all of them if none is chosen."""
+def has_any_category(categories: Sequence[str]) -> Column:
+    """Whether a complaint lists at least one of ``categories``; true if none is chosen."""
     if not categories:
-        return complaints
-    return complaints.filter(F.arrays_overlap("categories", literal_array(categories, "string")))
+        return F.lit(True)
+    return F.arrays_overlap("categories", literal_array(categories, "string"))
+
+
+def with_any_category(complaints: DataFrame, categories: Sequence[str]) -> DataFrame:
+    return complaints.filter(has_any_category(categories))
 
 
 def with_location(complaints: DataFrame) -> DataFrame:
@@ -28,7 +36,7 @@ def with_location(complaints: DataFrame) -> DataFrame:
 
 def select_complaints(
     complaints: DataFrame,
-    district: str,
+    district: str | None = None,
     subdistrict: str | None = None,
     categories: Sequence[str] = (),
 ) -> DataFrame:
@@ -51,36 +59,29 @@ def filter_options(complaints: DataFrame) -> DataFrame:
     A subdistrict's ``parent`` is its district; the other kinds have an empty one.
     """
 
-    def offer(kind: str, parent: Column, choice: Column) -> DataFrame:
-        return complaints.select(
-            F.lit(kind).alias("kind"), parent.alias("parent"), choice.alias("choice")
-        )
+    def offer(kind: str, parent: Column, choice: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), parent.alias("parent"), choice.alias("choice"))
 
-    choices = (
-        offer("district", F.lit(""), F.col("district"))
-        .union(offer("subdistrict", F.col("district"), F.col("subdistrict")))
-        .union(offer("category", F.lit(""), F.explode("categories")))
-        .distinct()
+    areas = F.array(
+        offer("district", F.lit(""), F.col("district")),
+        offer("subdistrict", F.col("district"), F.col("subdistrict")),
     )
+    categories = F.transform("categories", lambda name: offer("category", F.lit(""), name))
+    choices = complaints.select(F.inline_outer(F.concat(areas, categories))).distinct()
     menu = Window.partitionBy("kind", "parent").orderBy("choice")
     return choices.withColumn("position", F.row_number().over(menu))
 
 
-def _lot(key: str, seed: int) -> Column:
-    """A number in [0, 1) that depends only on key and seed, not on partitioning or retries."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
-
-
 def sample_fraction(
     rows: DataFrame, fraction: float, seed: int, key: str = "ticket_id"
 ) -> DataFrame:
     """Keep each row independently with probability ``fraction``."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    return rows.filter(_lot(key, seed) < fraction)
+    return rows.filter(draw(F.lit(seed), key) < fraction)
 
 
 def sample_rows(rows: DataFrame, count: int, seed: int, key: str = "ticket_id") -> DataFrame:
     """Draw exactly ``count`` rows without replacement, or all if there are fewer."""
-    drawn = rows.withColumn("_lot", _lot(key, seed)).orderBy("_lot", key).limit(count)
+    drawn = rows.withColumn("_lot", draw(F.lit(seed), key)).orderBy("_lot", key).limit(count)
     return drawn.drop("_lot")

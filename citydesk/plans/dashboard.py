@@ -1,4 +1,8 @@
-"""What the dashboard shows about the stored complaints."""
+"""What the dashboard shows about the stored complaints.
+
+``store`` names the complaint table if it lies elsewhere than among the input tables. A district or
+subdistrict of None, like an empty choice of categories, means all.
+"""
 
 from collections.abc import Sequence
 
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citydesk.operators import categories as category_lists
 from citydesk.operators import problem_page, selection
-from citydesk.sources.tables import read_table
+from citydesk.sources.tables import read_store, table_path
 
 # The selection that the dashboard opens with; the categories are "road" and "standing water".
 DEFAULT_DISTRICT = "ลูมาริน"
@@ -17,70 +21,97 @@ DEFAULT_CATEGORIES = ("ถนน", "น้ำขัง")
 PREVIEW_ROWS = 100
 
 
-def _complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "complaint_store")
+def _complaints(
+    spark: SparkSession, tables_dir: str, store: str | None, district: str | None = None
+) -> DataFrame:
+    path = store or table_path(tables_dir, "complaint_store")
+    return selection.in_area(read_store(spark, path), district)
 
 
-def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The sorted choices for the district, subdistrict and category filters."""
-    return selection.filter_options(_complaints(spark, tables_dir))
+    return selection.filter_options(_complaints(spark, tables_dir, store))
 
 
 def filter_complaints(
     spark: SparkSession,
     tables_dir: str,
-    district: str = DEFAULT_DISTRICT,
+    district: str | None = DEFAULT_DISTRICT,
     subdistrict: str | None = DEFAULT_SUBDISTRICT,
     categories: Sequence[str] = DEFAULT_CATEGORIES,
+    store: str | None = None,
 ) -> DataFrame:
     """The complaints of one area that have any of the chosen categories."""
-    complaints = _complaints(spark, tables_dir)
+    complaints = _complaints(spark, tables_dir, store)
     return selection.select_complaints(complaints, district, subdistrict, categories)
 
 
 def preview_complaints(
     spark: SparkSession,
     tables_dir: str,
-    district: str = DEFAULT_DISTRICT,
+    district: str | None = DEFAULT_DISTRICT,
     subdistrict: str | None = DEFAULT_SUBDISTRICT,
     categories: Sequence[str] = (),
     limit: int = PREVIEW_ROWS,
+    store: str | None = None,
 ) -> DataFrame:
     """The first page of the selected complaints, by ticket id."""
-    matches = filter_complaints(spark, tables_dir, district, subdistrict, categories)
+    matches = filter_complaints(spark, tables_dir, district, subdistrict, categories, store)
     return selection.preview(matches, limit)
 
 
 def count_matching(
     spark: SparkSession,
     tables_dir: str,
-    district: str = DEFAULT_DISTRICT,
-    category: str = DEFAULT_CATEGORIES[0],
+    district: str | None = DEFAULT_DISTRICT,
+    categories: Sequence[str] = DEFAULT_CATEGORIES[:1],
+    store: str | None = None,
 ) -> DataFrame:
     """The number of complaints in one district that have a given category."""
-    return filter_complaints(spark, tables_dir, district, None, [category]).agg(
-        F.lit(district).alias("district"),
-        F.lit(category).alias("category"),
+    return filter_complaints(spark, tables_dir, district, None, categories, store).agg(
+        F.lit(district).cast("string").alias("district"),
+        F.lit(",".join(categories) or None).cast("string").alias("category"),
         F.count("*").alias("complaints"),
     )
 
 
-def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def area_activity(
+    spark: SparkSession,
+    tables_dir: str,
+    district: str | None = None,
+    subdistrict: str | None = None,
+    categories: Sequence[str] = DEFAULT_CATEGORIES,
+    store: str | None = None,
+) -> DataFrame:
+    """Each subdistrict's complaints and matches, beside its district's leading categories."""
+    complaints = _complaints(spark, tables_dir, store, district)
+    return problem_page.area_activity(complaints, subdistrict, categories)
+
+
+def category_counts(
+    spark: SparkSession, tables_dir: str, district: str | None = None, store: str | None = None
+) -> DataFrame:
     """Every district's categories in the order of its bar chart."""
-    counts = category_lists.count_mentions(_complaints(spark, tables_dir))
+    counts = category_lists.count_mentions(_complaints(spark, tables_dir, store, district))
     return category_lists.rank_mentions(counts).withColumnRenamed("rank", "position")
 
 
-def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_categories(
+    spark: SparkSession, tables_dir: str, district: str | None = None, store: str | None = None
+) -> DataFrame:
     """The three most frequent categories among each district's located complaints."""
-    return problem_page.top_categories(_complaints(spark, tables_dir))
+    return problem_page.top_categories(_complaints(spark, tables_dir, store, district))
 
 
-def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def map_points(
+    spark: SparkSession, tables_dir: str, district: str | None = None, store: str | None = None
+) -> DataFrame:
     """The map points of all districts, with each district's three leading categories in colour."""
-    return problem_page.map_points(_complaints(spark, tables_dir))
+    return problem_page.map_points(_complaints(spark, tables_dir, store, district))
 
 
-def district_problem_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def district_problem_report(
+    spark: SparkSession, tables_dir: str, district: str | None = None, store: str | None = None
+) -> DataFrame:
     """Every district's totals, map legend and map centre."""
-    return problem_page.problem_report(_complaints(spark, tables_dir))
+    return problem_page.problem_report(_complaints(spark, tables_dir, store, district))

@@ -62,3 +62,5 @@ DISTRICT_PROBLEM_REPORT = f"""
         FROM {_MENTIONS} GROUP BY district
     ) USING (district)
 """
+
+AREA_ACTIVITY = f"SELECT * FROM {shared.area_activity(shared.STORE)}"

@@ -1,5 +1,6 @@
 """Downloaded files: export snapshots, polls of the live feed and open-data CSV."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,14 @@ def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.polls().drop("folder")
 
 
+def fetch_feed_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For the time of every poll, failed ones included, the archived payload that was current."""
+    polls = _downloads(spark, tables_dir).filter(F.col("dataset") == "feed")
+    archive = FeedArchive(spark, new_folder(spark, "feed"))
+    archive.ingest(polls)
+    return archive.fetch(polls.select("fetched_at"))
+
+
 def feed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per feature of every sound poll of the feed."""
     return geojson.feed_features(_downloads(spark, tables_dir)).drop("fetched_at")
@@ -91,11 +100,22 @@ def land_open_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "traffic_lights"),
         folder,
     )
-    counts = [
-        quality.filled_counts(read(spark, f"{folder}/{dataset}/{kind}", schema)).select(
-            F.lit(dataset).alias("dataset"), F.lit(kind).alias("format"), "*"
+
+    def measure(dataset: str, kind: str, read: Callable[..., DataFrame]) -> DataFrame:
+        schema = landed[dataset]
+        source_names = {
+            f.name: f.metadata[open_data.SOURCE_NAME]
+            for f in schema
+            if open_data.SOURCE_NAME in f.metadata
+        }
+        counts = quality.filled_counts(read(spark, f"{folder}/{dataset}/{kind}", schema))
+        return counts.replace(source_names, subset="column_name").withColumns(
+            {"dataset": F.lit(dataset), "format": F.lit(kind)}
         )
-        for dataset, schema in landed.items()
-        for kind, read in (("parquet", read_parquet), ("csv", read_csv))
-    ]
-    return reduce(DataFrame.union, counts)
+
+    copies = (("parquet", read_parquet), ("csv", read_csv))
+    return (
+        reduce(DataFrame.union, [measure(dataset, *copy) for dataset in landed for copy in copies])
+        .groupBy("dataset", "format", "column_name", "row_count")
+        .agg(F.sum("filled").alias("filled"))
+    )

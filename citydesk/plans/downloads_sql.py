@@ -52,6 +52,15 @@ INGEST_FEED = f"""
     FROM {shared.FEED_POLLS}
 """
 
+FETCH_FEED_POLLS = f"""
+    SELECT requested_at, file_id, fetched_at, payload
+    FROM (SELECT DISTINCT fetched_at AS requested_at FROM {shared.FEED_POLLS})
+    ASOF LEFT JOIN (
+        SELECT * FROM {shared.FEED_POLLS} WHERE payload IS NOT NULL
+        QUALIFY file_id = max(file_id) OVER (PARTITION BY fetched_at)
+    ) ON requested_at >= fetched_at
+"""
+
 FEED_FEATURES = f"SELECT * EXCLUDE (fetched_at) FROM {shared.FEED_SIGHTINGS}"
 
 # One row per header name and well-formed line; the header line itself has no value.

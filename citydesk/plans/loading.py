@@ -1,19 +1,35 @@
 """Getting the export into the keyed complaint table."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citydesk.jobs import complaint_store
 from citydesk.jobs.batch_load import load_latest_export
+from citydesk.jobs.concurrency import run_together
 from citydesk.jobs.reporting import log
+from citydesk.plans.dashboard import area_activity
 from citydesk.plans.export import clean_complaints
+from citydesk.plans.inputs import area_index, supplied_classifier
 from citydesk.sources.files import read_parquet
 from citydesk.sources.keyed_table import KeyedTable
-from citydesk.sources.tables import read_table, table_path
-from citydesk.workspace import new_folder
+from citydesk.sources.tables import read_table, stream_table, table_path
+from citydesk.streaming.queues import process_submissions
+from citydesk.workspace import materialize, new_folder
+
+
+def _written_copy_of_store(spark: SparkSession, tables_dir: str, folder: str) -> KeyedTable:
+    copy = complaint_store.complaint_table(spark, f"{folder}/store")
+    copy.append(read_table(spark, tables_dir, "complaint_store"))
+    return copy
 
 
 def _copy_of_store(spark: SparkSession, tables_dir: str, folder: str) -> KeyedTable:
+    """A copy that only refers to the original's files, where those are a plain Parquet table."""
     original = table_path(tables_dir, "complaint_store")
+    if complaint_store.complaint_table(spark, original).exists():
+        return _written_copy_of_store(spark, tables_dir, folder)
     return complaint_store.complaint_table(spark, f"{folder}/store", starts_from=original)
 
 
@@ -31,7 +47,41 @@ def upsert_complaint_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_folder(spark, "upsert")
     table = _copy_of_store(spark, tables_dir, folder)
     complaint_store.merge_tickets(table, clean_complaints(spark, tables_dir), f"{folder}/rejected")
-    return table.with_column(complaint_store.ACTION).read()
+    return table.with_column(complaint_store.ACTION).read().fillna({"action": "kept"})
+
+
+def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned export rows that a keyed load sets aside, each with its reason."""
+    folder = new_folder(spark, "load")
+    table = complaint_store.complaint_table(spark, f"{folder}/store")
+    batch = clean_complaints(spark, tables_dir)
+    complaint_store.append_new_tickets(table, batch, f"{folder}/rejected")
+    return read_parquet(spark, f"{folder}/rejected")
+
+
+def store_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's figures for one table after a load, a merge, form posts and compaction."""
+    folder = new_folder(spark, "served")
+    table = _written_copy_of_store(spark, tables_dir, folder)
+    batch, index, classifier = run_together(
+        spark,
+        lambda: clean_complaints(spark, tables_dir),
+        lambda: area_index(spark, tables_dir),
+        lambda: supplied_classifier(spark, tables_dir),
+    )
+    posts = stream_table(spark, tables_dir, "submissions")
+    changes = {
+        "loaded": lambda: complaint_store.append_new_tickets(table, batch, f"{folder}/not-loaded"),
+        "merged": lambda: complaint_store.merge_tickets(table, batch, f"{folder}/not-merged"),
+        "streamed": lambda: process_submissions(posts, index, classifier, table, f"{folder}/posts"),
+        "compacted": table.compact,
+    }
+    shown = []
+    for stage, change in changes.items():
+        change()
+        figures = area_activity(spark, tables_dir, store=table.path)
+        shown.append(materialize(figures.select(F.lit(stage).alias("stage"), "*"), stage))
+    return reduce(DataFrame.union, shown)
 
 
 def validate_keyed_append(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,19 +32,52 @@ EXPORT_FILES_TO_STORE = f"""
     SELECT * FROM {_undisputed(_distinct_sound_rows(shared.cleaned("landed")))}
 """
 
-UPSERT_COMPLAINT_STORE = f"""
-    WITH latest AS (
-        SELECT * FROM {_distinct_sound_rows(_CLEANED)}
-        QUALIFY timestamp = max(timestamp) OVER (PARTITION BY ticket_id)
-    ), applied AS (
-        SELECT candidate.*, if(stored.ticket_id IS NULL, 'inserted', 'updated') AS action
-        FROM {_undisputed("latest")} AS candidate
-        LEFT JOIN {shared.STORE} AS stored ON candidate.ticket_id = stored.ticket_id
-        WHERE stored.ticket_id IS NULL OR candidate.timestamp > stored.timestamp
+LOAD_REJECTS = f"""
+    SELECT * REPLACE (coalesce(reason, 'conflicting_rows') AS reason) FROM (
+        SELECT *, CASE WHEN {_ID_TOO_LONG} THEN 'id_too_long'
+                       WHEN {_AREA_TOO_LONG} THEN 'area_too_long'
+                       WHEN {_CATEGORY_TOO_LONG} THEN 'category_too_long' END AS reason
+        FROM (SELECT DISTINCT * FROM {_CLEANED})
+        QUALIFY reason IS NOT NULL OR count(*) OVER (PARTITION BY ticket_id, reason) > 1
     )
-    SELECT * FROM applied
-    UNION ALL
-    SELECT *, 'kept' FROM {shared.STORE} WHERE ticket_id NOT IN (SELECT ticket_id FROM applied)
+"""
+
+
+def _merged_into(store: str) -> str:
+    return f"""
+        WITH latest AS (
+            SELECT * FROM {_distinct_sound_rows(_CLEANED)}
+            QUALIFY timestamp = max(timestamp) OVER (PARTITION BY ticket_id)
+        ), applied AS (
+            SELECT candidate.*, if(stored.ticket_id IS NULL, 'inserted', 'updated') AS action
+            FROM {_undisputed("latest")} AS candidate
+            LEFT JOIN {store} AS stored ON candidate.ticket_id = stored.ticket_id
+            WHERE stored.ticket_id IS NULL OR candidate.timestamp > stored.timestamp
+        )
+        SELECT * FROM applied
+        UNION ALL
+        SELECT *, 'kept' FROM {store} WHERE ticket_id NOT IN (SELECT ticket_id FROM applied)
+    """
+
+
+UPSERT_COMPLAINT_STORE = _merged_into(shared.STORE)
+
+STORE_TO_DASHBOARD = f"""
+    WITH loaded AS MATERIALIZED ({LOAD_COMPLAINT_STORE}),
+    merged AS MATERIALIZED ({_merged_into("loaded")}),
+    posts AS MATERIALIZED (
+        SELECT DISTINCT * FROM submissions WHERE COLUMNS(* EXCLUDE (image_after)) IS NOT NULL
+    ), streamed AS MATERIALIZED (
+        SELECT district, subdistrict, timestamp, categories FROM merged
+        UNION ALL
+        SELECT e_district, e_subdistrict, timezone('UTC', submitted_at),
+               [name FOR name IN predicted IF length(name) <= 128]
+        FROM posts JOIN {shared.area_of_points("posts")} USING (longitude, latitude)
+        JOIN {shared.scores_of_texts("posts")} USING (complaint)
+    )
+    SELECT 'loaded' AS stage, * FROM {shared.area_activity("loaded")}
+    UNION ALL SELECT 'merged', * FROM {shared.area_activity("merged")}
+    UNION ALL SELECT unnest(['streamed', 'compacted']), * FROM {shared.area_activity("streamed")}
 """
 
 VALIDATE_KEYED_APPEND = f"""

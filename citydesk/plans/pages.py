@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citydesk.jobs.directory import land_directory
+from citydesk.jobs.directory import land_directory, write_dimensions
 from citydesk.operators import directory
 from citydesk.sources.files import read_parquet
-from citydesk.sources.tables import read_table
+from citydesk.sources.tables import read_table, read_tables
 from citydesk.workspace import new_folder
 
 
@@ -44,6 +44,21 @@ def district_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, f"{folder}/parquet")
 
 
+def directory_skipped_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links that the directory skips, because their page is dead or has no title."""
+    folder = new_folder(spark, "directory")
+    land_directory(read_table(spark, tables_dir, "district_pages"), folder)
+    return read_parquet(spark, f"{folder}/skipped")
+
+
+def directory_to_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's districts and subdistricts, written from the earlier crawl and joined."""
+    folder = new_folder(spark, "dimensions")
+    write_dimensions(read_table(spark, tables_dir, "landed_files"), folder)
+    districts, subdistricts = read_tables(spark, folder, "dim_district", "dim_subdistrict")
+    return districts.join(subdistricts.drop("district_english_name"), "district_name", "left")
+
+
 def parse_directory_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earlier crawl's records with their six printed lists restored."""
     return directory.crawled_lists(read_table(spark, tables_dir, "landed_files"))

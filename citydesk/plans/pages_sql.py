@@ -1,4 +1,4 @@
-"""The result of the one query in ``pages`` that parses no markup, stated in DuckDB SQL."""
+"""The results of the queries in ``pages`` that parse no markup, stated in DuckDB SQL."""
 
 from citydesk.plans import shared_sql as shared
 
@@ -19,3 +19,30 @@ DISTRICT_PLACES = f"""
     FROM {shared.CSV_RECORDS} WHERE dataset = 'directory' AND district IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY district ORDER BY file_id, record_no) = 1
 """
+
+
+def _fields(*headers: str) -> str:
+    return ", ".join(f"{shared.csv_field(header)} AS {header.lower()}" for header in headers)
+
+
+DIRECTORY_TO_DIMENSIONS = f"""
+    WITH records AS MATERIALIZED (
+        SELECT *, {shared.csv_field("District_Thai_Name")} AS district_name,
+               {shared.csv_field("SubDistrict_Thai_Name")} AS subdistrict_name
+        FROM {shared.CSV_RECORDS} WHERE dataset = 'directory' AND district_name IS NOT NULL
+    ), districts AS (
+        SELECT district_name, {_fields("District_Geocode", "District_English_Name")},
+               {_fields("District_Postal_Code", "District_Office_Address")}
+        FROM records
+        QUALIFY row_number() OVER (PARTITION BY district_name ORDER BY file_id, record_no) = 1
+    ), subdistricts AS (
+        SELECT district_name, subdistrict_name,
+               {_fields("SubDistrict_English_Name", "SubDistrict_Area")},
+               {_fields("SubDistrict_Population_2566", "SubDistrict_Density_2566")}
+        FROM records WHERE subdistrict_name IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY district_name, subdistrict_name ORDER BY file_id, record_no
+        ) = 1
+    )
+    SELECT * FROM districts LEFT JOIN subdistricts USING (district_name)
+"""

@@ -108,6 +108,23 @@ def ranked_mentions(rows: str, by: str = "district") -> str:
     )"""
 
 
+def area_activity(rows: str) -> str:
+    return f"""(
+        SELECT areas.*, coalesce(total, 0) AS district_mentions,
+               coalesce(names, []) AS top_categories, coalesce(counts, []) AS top_mentions
+        FROM (
+            SELECT district, subdistrict, count(*) AS complaints, max(timestamp) AS latest_at,
+                   count(*) FILTER (list_has_any(categories, ['ถนน', 'น้ำขัง'])) AS matching
+            FROM {rows} GROUP BY ALL
+        ) AS areas LEFT JOIN (
+            SELECT district, sum(mentions)::BIGINT AS total,
+                   list(category ORDER BY rank)[:3] AS names,
+                   list(mentions ORDER BY rank)[:3] AS counts
+            FROM {ranked_mentions(rows)} GROUP BY district
+        ) USING (district)
+    )"""
+
+
 def typed(export: str) -> str:
     return f"""(
         SELECT ticket_id, comment AS complaint, {export_time("last_activity")} AS timestamp,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citydesk import schemas
 from citydesk.sources.files import read_parquet, stream_parquet
+from citydesk.sources.keyed_table import KeyedTable
 
 TABLE_SCHEMAS = {
     "boundaries": schemas.BOUNDARIES,
@@ -14,8 +15,10 @@ TABLE_SCHEMAS = {
     "district_pages": schemas.DISTRICT_PAGES,
     "landed_files": schemas.LANDED_FILES,
     "model_terms": schemas.MODEL_TERMS,
+    "neural_model": schemas.NEURAL_MODEL,
     "pm_stations": schemas.PM_STATIONS,
     "submissions": schemas.SUBMISSIONS,
+    "ticket_ratings": schemas.TICKET_RATINGS,
     "traffic_lights": schemas.TRAFFIC_LIGHTS,
     "untagged_queue": schemas.UNTAGGED_QUEUE,
 }
@@ -25,8 +28,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{str(tables_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The current complaints at ``path``: a table that the loads maintain, or plain Parquet."""
+    table = KeyedTable(spark, path, schemas.COMPLAINT_STORE)
+    return table.read() if table.exists() else read_parquet(spark, path, table.schema)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
+    if name == "complaint_store":
+        return read_store(spark, table_path(tables_dir, name))
     return read_parquet(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name])
 
 
@@ -36,4 +47,7 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files."""
-    return stream_parquet(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name])
+    table = KeyedTable(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name])
+    return table.read_stream() if table.exists() else stream_parquet(
+        spark, table.path, table.schema
+    )

@@ -127,7 +127,7 @@ def test_a_merge_takes_only_strictly_later_undisputed_rows(spark, tmp_path, tabl
         merged.select("ticket_id", "complaint", "action"),
         [
             ("old", "reopened", "updated"),
-            ("older", "a hole", "kept"),
+            ("older", "a hole", None),
             ("new", "a hole", "inserted"),
         ],
     )
@@ -198,6 +198,37 @@ def test_the_batch_load_resumes_after_a_stop_and_takes_up_new_snapshots(spark, t
     assert values_of(stored, "ticket_id") == ["a", "b"]
 
 
+def test_catching_up_loads_each_snapshot_on_storage_once_and_in_order(spark, tmp_path):
+    def deliver(day, *rows):
+        folder = tmp_path / f"files/snapshot=2024-01-0{day}"
+        folder.mkdir(parents=True)
+        (folder / "export.csv").write_text(export_csv(*rows), "utf-8")
+
+    def run():
+        reports = batch_load.catch_up_loads(spark, f"{tmp_path}/files", f"{tmp_path}/store")
+        return [(report.snapshot, report.rows_landed, report.rows_stored) for report in reports]
+
+    deliver(2, export_row("a", comment="later"), export_row("b"), export_row("c", type="{drain}"))
+    deliver(1, export_row("a"), export_row("b"), export_row("b", comment="conflicting"))
+    with stop_at(export, "clean_export", call=2), pytest.raises(Stopped):
+        run()
+    with stop_at(export, "land_export"):
+        assert run() == [("2024-01-02", 3, 2)]
+        assert run() == []
+    deliver(3, export_row("c"))
+    assert run() == [("2024-01-03", 1, 0)]
+    table = complaint_store.complaint_table(spark, f"{tmp_path}/store")
+    stored = table.with_column(batch_load.SNAPSHOT_TS).read()
+    assert_same_rows(
+        stored.select("ticket_id", "complaint", "categories_idx", "snapshot_ts"),
+        [
+            ("a", "a hole", [0.0], at(0)),
+            ("b", "a hole", [1.0], at(24)),
+            ("c", "a hole", [0.0], at(24)),
+        ],
+    )
+
+
 def test_repeating_a_record_is_no_change_but_moving_a_value_is(spark, tmp_path):
     older = export_csv(
         export_row("same"), export_row("moved", photo="x", photo_after=None), export_row("gone")
@@ -255,6 +286,37 @@ def test_the_feed_archive_stores_each_accepted_poll_once(spark, tmp_path):
     assert archive.latest() == newest
 
 
+def test_a_fetch_by_time_falls_back_to_the_last_accepted_poll(spark, tmp_path, either_plan):
+    bodies = {
+        1: (" {}\n", 0),
+        3: ('{"a":"\\u0e01"}', 0.5),
+        2: ("{}", 0.5),
+        4: ("{", 2),
+        5: ("{}", 99),
+    }
+    archive = FeedArchive(spark, str(tmp_path))
+    assert rows_of(archive.fetch([at()])) == [(at(), None, None, None)]
+    for number, (body, hour) in bodies.items():
+        archive.ingest(frame(spark, LANDED_FILES, [download(number, body, "feed", hour)]))
+    answers = {0: 1, 0.499999: 1, 0.5: 3, 2: 3, 98: 3, 99: 5}
+    assert_same_rows(
+        archive.fetch([at(hour) for hour in (-1, 2, *answers)]),
+        [(at(-1), None, None, None)]
+        + [(at(hour), n, at(bodies[n][1]), bodies[n][0]) for hour, n in answers.items()],
+    )
+
+
+def test_a_junk_file_is_set_aside_and_the_other_months_land(spark, tmp_path):
+    junk = ",".join(f"word {number}" for number in range(2_500))
+    months = [download(1, junk, "traffic"), download(2, "cars,vans\n7,8\n", "traffic")]
+    months.append(download(3, None, "traffic"))
+    report = open_data.land_monthly_traffic(frame(spark, LANDED_FILES, months), str(tmp_path))
+    assert report == open_data.TrafficReport(files_loaded=1, downloads_skipped=2, rows_written=1)
+    assert spark.read.parquet(f"{tmp_path}/parquet").columns[-2:] == ["note", "vans"]
+    skipped = spark.read.parquet(f"{tmp_path}/skipped").select("file_id", "reason")
+    assert_same_rows(skipped, [(1, open_data.UNRELATED), (3, open_data.FAILED)])
+
+
 def test_stacked_traffic_counts_keep_unknown_columns_but_not_the_running_number(spark, tmp_path):
     months = [download(1, "No,cars\n1,-\n", "traffic"), download(2, "Cars,vans\n7,8\n", "traffic")]
     open_data.land_monthly_traffic(frame(spark, LANDED_FILES, months), str(tmp_path))

@@ -6,10 +6,11 @@ import pytest
 
 from citydesk.cli import main
 from citydesk.jobs.complaint_store import complaint_table
-from citydesk.schemas import COMPLAINT_STORE
+from citydesk.schemas import COMPLAINT_EXPORT, COMPLAINT_STORE
 from citydesk.sources.database import URL_SETTING, Database, DatabaseTable
+from citydesk.sources.files import write_csv
 from citydesk.sources.tables import table_path
-from tests.support import rows_of
+from tests.support import export_row, frame, rows_of, values_of
 
 
 def run(*words, **options):
@@ -28,6 +29,28 @@ def test_a_query_is_written_in_the_chosen_format(spark, tables_dir, tmp_path):
     assert json.loads(written.read_text("utf-8"))["complaints"] > 0
 
 
+def test_files_on_storage_reach_the_dashboard_with_its_choices(spark, tmp_path):
+    rows = [export_row("a"), export_row("b", type="{drain}"), export_row("c", district="South")]
+    write_csv(frame(spark, COMPLAINT_EXPORT, rows), f"{tmp_path}/files/snapshot=2024-01-01")
+    store = tmp_path / "store"
+    run("load-csv", snapshots=tmp_path / "files", store=store)
+    cleaned = store / "_loads/snapshot=2024-01-01/cleaned"
+    run("merge-export", cleaned=cleaned, work_dir=tmp_path, store=store)
+    for expected, choices in {"abc": {}, "a": {"district": "North", "categories": "road"}}.items():
+        run("query", "filter_complaints", store=store, output=tmp_path / expected, **choices)
+        assert values_of(spark.read.parquet(f"{tmp_path}/{expected}"), "ticket_id") == [*expected]
+    with pytest.raises(SystemExit, match="takes no subdistrict"):
+        run("query", "top_categories", store=store, subdistrict="Hill")
+
+
+def test_an_archived_poll_is_shown_by_its_time(spark, tables_dir, tmp_path, capsys):
+    run("archive-feed", downloads=table_path(tables_dir, "landed_files"), output=tmp_path)
+    run("show-poll", archive=tmp_path, at="2030-01-01")
+    assert isinstance(json.loads(capsys.readouterr().out), dict)
+    with pytest.raises(SystemExit, match="no poll"):
+        run("show-poll", archive=tmp_path, at="2000-01-01")
+
+
 def test_a_csv_file_is_landed_with_the_declared_columns(spark, tmp_path):
     (tmp_path / "export.csv").write_text('comment,extra,ticket_id\n"two\nlines",x,T-1\n')
     run("land-csv", csv=tmp_path / "export.csv", output=tmp_path / "landed")
@@ -40,6 +63,7 @@ def test_a_csv_file_is_landed_with_the_declared_columns(spark, tmp_path):
     [
         ("archive-feed", "downloads", "landed_files", "output", "polls"),
         ("build-directory", "pages", "district_pages", "output", "parquet"),
+        ("build-dimensions", "downloads", "landed_files", "output", "dim_subdistrict.parquet"),
         ("drain-queue", "queue", "untagged_queue", "work_dir", "archive"),
     ],
 )

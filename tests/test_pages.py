@@ -119,8 +119,8 @@ def test_subdistrict_cells_are_found_by_header(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "junk",
-    ["<a " * 50_000, "<li>" * 2_000, "&#" + "9" * 5_000, "<!--"],
-    ids=["unended tags", "unclosed items", "endless entity", "unended comment"],
+    ["<a " * 50_000, "<li>" * 2_000, "&#" + "9" * 5_000, "<!--", "<br><i></x>" * 200_000],
+    ids=["unended tags", "unclosed items", "endless entity", "unended comment", "stray end tags"],
 )
 def test_junk_at_the_end_of_a_page_spoils_nothing_before_it(spark, junk):
     page = frame(spark, DISTRICT_PAGES, [("url", False, f"{BARE}<h2>{junk}")])
@@ -137,11 +137,18 @@ def test_the_directory_follows_every_link_and_reports_the_dead_ones(spark, tmp_p
     assert_same_rows(landed, [(*full, *row) for row in FULL_SUBDISTRICTS] * 3 + [bare])
     printed = read_csv_multiline(spark, f"{tmp_path}/csv")
     assert_same_rows(printed.select(parse_printed_list(F.col("worship"))), landed.select("worship"))
-    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/skipped"), "url", "reason")) == {
-        f"{ROOT}/absent": "dead_link",
-        f"{ROOT}/failed": "dead_link",
-        f"{ROOT}/no-title": "untitled_page",
-    }
+
+
+def test_skipped_links_are_listed_with_their_reason(spark, tmp_path):
+    skipped = pages.directory_skipped_links(spark, write_tables(tmp_path, district_pages=PAGES))
+    assert_same_rows(
+        skipped,
+        [
+            (f"{ROOT}/index", "Absent", f"{ROOT}/absent", "dead"),
+            (f"{ROOT}/index", "Failed", f"{ROOT}/failed", "dead"),
+            (f"{ROOT}/index", "No title", f"{ROOT}/no-title", "untitled"),
+        ],
+    )
 
 
 def test_the_sample_directory_is_the_join_of_its_parts(spark, tables_dir):
