@@ -81,9 +81,9 @@ def count_private_grams(texts: DataFrame, width: int, share: float, total: int)
         texts.select("text")
         .mapInArrow(deal, packed)
         .groupBy("bucket")
-        .applyInArrow(_private_in_bucket, "high long, private long")
+        .applyInArrow(_private_in_bucket, "high long")
         .groupBy("high")
-        .agg(F.sum("private").alias("private"))
+        .agg(F.count("*").alias("private"))
     )
 
 
@@ -110,10 +110,11 @@ def _packed_keys(sets: list[np.ndarray], share: float, buckets: int) -> pa.Recor
 
 
 def _private_in_bucket(packed: pa.Table) -> pa.Table:
+    """The holder of each key that occurs only once."""
+
     def unpack(name: str, dtype=np.uint32) -> np.ndarray:
         return np.frombuffer(b"".join(packed[name].to_pylist()), dtype)
 
     keys = unpack("keys")
     shared = arrays.occurs_again(np.concatenate([keys, unpack("repeated")]))[: len(keys)]
-    private = np.diff(arrays.offsets_of(~shared)[arrays.offsets_of(unpack("counts"))])
-    return pa.table({"high": unpack("holders", np.int64), "private": private}).filter(private > 0)
+    return pa.table({"high": np.repeat(unpack("holders", np.int64), unpack("counts"))[~shared]})
