@@ -4,10 +4,11 @@ Each word is exploded into its substrings up to the longest piece, these are joi
 table, the matches are grouped by word as its edges, and ``aggregate`` folds them from left to
 right into the cheapest path to each position.
 
-What a path costs depends on the model. For a unigram model it is the sum of its pieces' negative
-log probabilities. The scores of a BPE model are merge ranks, whose sum means nothing. There a path
-costs the sorted list of the merges that build its pieces, and lists are compared item by item: as
-BPE always takes the best merge that is possible, its own result has the least list.
+A path is a list of numbers, its cost followed by a mark for each of its pieces, and the cheapest
+path is the least list. For a unigram model the cost is one number, the sum of the pieces' negative
+log probabilities. The scores of a BPE model are merge ranks, whose sum means nothing. There the
+cost is the sorted list of the merges that build the pieces: as BPE always takes the best merge that
+is possible, its own result has the least list.
 """
 
 import numpy as np
@@ -17,105 +18,105 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions.columns import once
-from citydesk.llm.arrays import lists_of, offsets_of
-from citydesk.llm.piece_model import POSITION_SHIFT, PieceModel
+from citydesk.llm import arrays
+from citydesk.llm.piece_model import POSITION_BITS, POSITION_SHIFT, PieceModel, code_points
 from citydesk.llm.rows import shuffle_partitions
 
+# A mark is greater than any cost. It holds its piece's position, length and id.
+_MARK = 1 << 62
+_LENGTH_SHIFT = POSITION_SHIFT - POSITION_BITS
+
 # Ends every list of merges, so that of two lists that begin alike the longer one is less.
-_NO_MORE_MERGES = 2**63 - 1
+_NO_MORE_MERGES = _MARK - 1
 
 
-def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Each distinct ``word``, as cut by :meth:`PieceModel.words`, with its ``ids``.
+def build_lexicon(counts: DataFrame, model: PieceModel) -> DataFrame:
+    """From partial counts (word, n) of :meth:`PieceModel.words`, each word's (hash, ids, n).
 
     The words are shuffled once. Their edges are made, grouped and folded where they then lie; the
     piece table, which is as large as the model's vocabulary, is broadcast.
     """
-    spark, word, end = words.sparkSession, F.col("word"), F.col("end")
-    cost_type = pa.float32() if model.is_unigram else pa.list_(pa.int64())
-    pieces = pa.table(
-        {
-            "piece": list(model.costs),
-            "id": pa.array(map(model.processor.piece_to_id, model.costs), pa.int32()),
-            "cost": pa.array(model.costs.values(), cost_type),
-        }
-    )
+    spark, word, end = counts.sparkSession, F.col("word"), F.col("end")
+    costs = [
+        [*cost, _MARK | len(piece) << _LENGTH_SHIFT | model.id_of(piece)]
+        for piece, cost in model.costs.items()
+    ]
+    pieces = spark.createDataFrame(pa.table({"piece": list(model.costs), "cost": costs}))
     shortest, longest = min(map(len, model.costs)), max(map(len, model.costs))
     starts = F.sequence(F.greatest(end - longest, F.lit(0)), F.greatest(end - shortest, F.lit(0)))
-    edge = F.when(F.col("id").isNotNull(), F.struct("start", "end", "id", "cost"))
+    is_edge = F.col("cost").isNotNull()
     lattices = (
-        words.select("word")
-        .repartition(shuffle_partitions(spark), "word")
+        counts.repartition(shuffle_partitions(spark), "word")
         .groupBy("word")
-        .agg(F.length("word").alias("length"))
-        .select("word", F.explode(F.sequence(F.lit(1), "length")).alias("end"))
+        .agg(F.sum("n").alias("n"))
+        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(starts))
         .withColumn("piece", word.substr(F.col("start") + 1, end - F.col("start")))
-        .join(F.broadcast(spark.createDataFrame(pieces)), "piece", "left")
+        .join(F.broadcast(pieces), "piece", "left")
         # A word without any edge still needs a row.
-        .filter(F.col("id").isNotNull() | (end == 1))
-        .groupBy("word")
-        .agg(F.collect_list(edge).alias("edges"))
+        .filter(is_edge | (end == 1))
+        .groupBy("word", "n")
+        .agg(F.collect_list(F.when(is_edge, F.struct("start", "end", "cost"))).alias("edges"))
     )
-    paths = lattices.select("word", once(_cheapest_path(model)).alias("path"))
-    return paths.select("word", _spell_out(F.col("path"), model).alias("ids"))
+
+    def entries(words: pa.Array, paths: pa.Array) -> pa.Array:
+        hashes = arrays.hash_values(words).view(np.int64)
+        return arrays.struct_of(hash=hashes, ids=_spell_out(words, paths, model))
+
+    entry = F.arrow_udf(entries, "hash long, ids array<int>")("word", "path")
+    paths = lattices.select("word", "n", once(_cheapest_path(model)).alias("path"))
+    return paths.select(entry.alias("entry"), "n").select("entry.*", "n")
 
 
 def _cheapest_path(model: PieceModel) -> Column:
-    """The best path through ``edges``. A character on its own is written as -1 - its code point."""
-    if model.is_unigram:
-        no_cost = F.lit(0.0).cast("float")
-        unknown_cost = F.lit(model.unknown_cost).cast("float")
-    else:
-        no_cost = F.array(F.lit(_NO_MORE_MERGES))
+    """The best path through ``edges``. A character that stays on its own leaves no mark."""
 
-    def path(cost: Column, last_start: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), last_start.alias("last_start"), ids.alias("ids"))
+    def with_cost(path: Column, added: Column, *marks: Column) -> Column:
+        return F.concat(F.array(path[0] + added, *marks), F.slice(path, 2, F.size(path)))
 
     def over_edge(best: Column, edge: Column) -> Column:
-        before = best[edge.start]
+        position = F.shiftleft(edge.start.cast("long"), POSITION_SHIFT)
         if model.is_unigram:
-            cost = before.cost + edge.cost
-        else:
-            shift = F.shiftleft(edge.start.cast("long"), POSITION_SHIFT)
-            cost = F.sort_array(F.concat(before.cost, F.transform(edge.cost, lambda m: m + shift)))
-        return path(cost, edge.start, F.concat(before.ids, F.array(edge.id)))
-
-    def over_character(best: Column, end: Column) -> Column:
-        before = best[end - 1]
-        cost = before.cost + unknown_cost if model.is_unigram else before.cost
-        point = F.ascii(F.col("word").substr(end, F.lit(1)))
-        return path(cost, end, F.concat(before.ids, F.array(-1 - point)))
+            return with_cost(best[edge.start], edge.cost[0], edge.cost[1] + position)
+        placed = F.transform(edge.cost, lambda number: number + position)
+        return F.sort_array(F.concat(best[edge.start], placed))
 
     def advance(best: Column, end: Column) -> Column:
-        arriving = F.filter("edges", lambda edge: edge.end == end)
-        paths = F.transform(arriving, lambda edge: over_edge(best, edge))
-        cheapest = F.least(F.array_min(paths), over_character(best, end))
-        return F.concat(best, F.array(cheapest))
-
-    at_start = F.array(path(no_cost, F.lit(0), F.array()))
-    cost_type = "float" if model.is_unigram else "array<long>"
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length("word")),
-        at_start.cast(f"array<struct<cost: {cost_type}, last_start: int, ids: array<int>>>"),
-        advance,
-        lambda best: F.element_at(best, -1).ids,
-    )
+        def better(path: Column, edge: Column) -> Column:
+            return F.when(edge.end == end, F.least(path, over_edge(best, edge))).otherwise(path)
+
+        skipping = best[end - 1]
+        if model.is_unigram:
+            skipping = with_cost(skipping, F.lit(model.unknown_cost))
+        return F.array_append(best, F.aggregate("edges", skipping, better))
+
+    no_cost = F.lit(0 if model.is_unigram else _NO_MORE_MERGES)
+    at_start = F.array(F.array(no_cost)).cast("array<array<long>>")
+    return F.element_at(F.aggregate(F.sequence(F.lit(1), F.length("word")), at_start, advance), -1)
 
 
-def _spell_out(paths: Column, model: PieceModel) -> Column:
-    """Replace the lone characters in paths by their ids."""
+def _spell_out(words: pa.Array, paths: pa.Array, model: PieceModel) -> pa.Array:
+    """The ids of each path's pieces and of the characters between them."""
+    marks, rows = paths.flatten().to_numpy(), pc.list_parent_indices(paths).to_numpy()
+    marks, rows = marks[marks >= _MARK] - _MARK, rows[marks >= _MARK]
+    borders = arrays.offsets_of(pc.utf8_length(words).to_numpy())
+    starts = borders[rows] + (marks >> POSITION_SHIFT)
+    ends = starts + (marks >> _LENGTH_SHIFT) % 2**POSITION_BITS
 
-    def spell(paths: pa.Array) -> pa.Array:
-        steps = paths.flatten().dictionary_encode()
-        kinds = steps.dictionary.to_pylist()
-        spelled = [[step] if step >= 0 else model.character_ids(-1 - step) for step in kinds]
-        ids = pa.array(spelled, pa.list_(pa.int32())).take(steps.indices)
-        return concatenate_runs(ids, pc.list_value_length(paths).to_numpy())
+    # A character is written as -1 - its code point, unless a piece starts there or covers it.
+    steps = -1 - code_points("".join(words.to_pylist())).astype(np.int64)
+    steps[starts] = marks % 2**_LENGTH_SHIFT
+    opened, closed = (np.bincount(at, minlength=len(steps) + 1) for at in (starts + 1, ends))
+    is_step = np.cumsum(opened - closed)[:-1] == 0
 
-    return F.arrow_udf(spell, "array<int>")(paths)
+    steps = pa.array(steps[is_step]).dictionary_encode()
+    kinds = steps.dictionary.to_pylist()
+    spelled = [[step] if step >= 0 else model.character_ids(chr(-1 - step)) for step in kinds]
+    ids = pa.array(spelled, pa.list_(pa.int32())).take(steps.indices)
+    return concatenate_runs(ids, np.diff(arrays.offsets_of(is_step)[borders]))
 
 
 def concatenate_runs(lists: pa.ListArray, run_lengths: np.ndarray) -> pa.ListArray:
     """Join each run of consecutive lists into one."""
-    return lists_of(lists.flatten(), np.diff(lists.offsets.to_numpy()[offsets_of(run_lengths)]))
+    borders = lists.offsets.to_numpy()[arrays.offsets_of(run_lengths)]
+    return arrays.lists_of(lists.flatten(), np.diff(borders))

@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from citydesk.llm.arrays import Words, offsets_of
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # A word's lattice grows with its length, so longer words are cut; see ``PieceModel.words``.
-MAX_WORD_LENGTH = 127
+POSITION_BITS = 7
+MAX_WORD_LENGTH = 2**POSITION_BITS - 1
 
 # A merge is one number. From the highest bits down: the rank and the position of the latest-ranked
 # merge that it has to wait for, how many steps after that one it comes, and its own rank and side.
@@ -22,23 +24,27 @@ _WAIT_SHIFT, _STEP_SHIFT, _RANK_SHIFT = 36, 22, 1
 
 _SPACE = "▁"
 _PAIR_SLOTS = 2**20
+
+# A unigram model's scores are added up as whole numbers of this unit.
+_SCORE_UNIT = 2**-24
 _UNKNOWN_PENALTY = 10.0
 
-# Appended to a model file, this normalizer message switches off all changes to the input.
+# Appended to a model file, this normalizer message switches off all changes but marking spaces.
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram or BPE model. ``costs`` holds what the lattice search adds up for each piece."""
+    """A unigram or BPE model. Its pieces and words have plain spaces in place of U+2581."""
 
     processor: SentencePieceProcessor
     is_unigram: bool
-    costs: dict[str, float | list[int]]
+    keeps_text: bool  # whether normalizing does nothing but mark spaces and add the prefix
+    costs: dict[str, list[int]]  # what the lattice search counts for each piece
     joinable: np.ndarray  # by hash, whether some piece has these two characters side by side
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str | None = None) -> "PieceModel":
+    def load(cls, spark: SparkSession, path: str | None = None) -> Self:
         """Read a model from any path that Spark reaches, by default from ``TOKENIZER_DIR``."""
         if path is not None:
             return cls.from_bytes(bytes(spark.read.format("binaryFile").load(path).first().content))
@@ -46,34 +52,43 @@ class PieceModel:
             return cls.from_bytes(file.read())
 
     @classmethod
-    def from_bytes(cls, content: bytes) -> "PieceModel":
+    def from_bytes(cls, content: bytes) -> Self:
         processor = SentencePieceProcessor(model_proto=content)
         special = processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused
         scores = {
-            processor.id_to_piece(number): processor.get_score(number)
+            processor.id_to_piece(number).replace(_SPACE, " "): processor.get_score(number)
             for number in range(processor.vocab_size())
             if not any(test(number) for test in special)
         }
         joinable = np.zeros(_PAIR_SLOTS, bool)
-        joinable[_pair_slots(_code_points("\0".join(scores)))] = True
-        if _is_unigram(processor):
-            return cls(processor, True, {piece: -score for piece, score in scores.items()}, joinable)
-        rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()))[::-1])}
-        ranks = {piece: rank_of[score] for piece, score in scores.items()}
-        costs = {piece: merges for piece in ranks if (merges := _merges(piece, ranks))}
-        return cls(processor, False, costs, joinable)
+        joinable[_pair_slots(code_points("\0".join(scores)))] = True
+        if is_unigram := _is_unigram(processor):
+            costs = {piece: [round(-score / _SCORE_UNIT)] for piece, score in scores.items()}
+        else:
+            rank_of = {score: rank for rank, score in enumerate(sorted({*scores.values()})[::-1])}
+            ranks = {piece: rank_of[score] for piece, score in scores.items()}
+            costs = {piece: merges for piece in ranks if (merges := _merges(piece, ranks))}
+        return cls(processor, is_unigram, _keeps_text(processor), costs, joinable)
+
+    @property
+    def prefix(self) -> str:
+        """What normalizing puts before a text."""
+        return " " if self.processor.normalize("a").startswith(_SPACE) else ""
 
     @property
-    def unknown_cost(self) -> float:
+    def unknown_cost(self) -> int:
         """What a unigram model charges for a character that it does not know."""
-        return max(self.costs.values()) + _UNKNOWN_PENALTY
+        return max(self.costs.values())[0] + round(_UNKNOWN_PENALTY / _SCORE_UNIT)
 
-    def character_ids(self, point: int) -> list[int]:
+    def id_of(self, piece: str) -> int:
+        return self.processor.piece_to_id(piece.replace(" ", _SPACE))
+
+    def character_ids(self, character: str) -> list[int]:
         """A character on its own: its piece, otherwise its bytes, otherwise the unknown piece."""
-        id_of, unknown = self.processor.piece_to_id, self.processor.unk_id()
-        if (own := id_of(chr(point))) != unknown:
+        unknown = self.processor.unk_id()
+        if (own := self.id_of(character)) != unknown:
             return [own]
-        as_bytes = [id_of(f"<0x{byte:02X}>") for byte in chr(point).encode()]
+        as_bytes = [self.id_of(f"<0x{byte:02X}>") for byte in character.encode()]
         return [unknown] if unknown in as_bytes else as_bytes
 
     def surfaces(self) -> pa.Array:
@@ -90,10 +105,6 @@ class PieceModel:
 
         return pa.array(map(surface, range(processor.vocab_size())), pa.binary())
 
-    @property
-    def adds_leading_space(self) -> bool:
-        return self.processor.normalize("a").startswith(_SPACE)
-
     def words(self, texts: pa.Array) -> Words:
         """Normalize the texts and cut them wherever no piece can reach across.
 
@@ -101,11 +112,15 @@ class PieceModel:
         without such a place is cut where the sentencepiece library ends a piece, which changes no
         id either.
         """
-        normalized = [self.processor.normalize(text) for text in texts.to_pylist()]
-        joined = "".join(normalized)
+        prefix, normalize = self.prefix, self.processor.normalize
+        normalized = [
+            text and prefix + text if self.keeps_text else normalize(text)
+            for text in texts.to_pylist()
+        ]
+        joined = "".join(normalized).replace(_SPACE, " ")
         text_starts = offsets_of([len(text) for text in normalized])
         is_cut = np.ones(len(joined) + 1, bool)
-        is_cut[1:-1] = ~self.joinable.take(_pair_slots(_code_points(joined)))
+        is_cut[1:-1] = ~self.joinable.take(_pair_slots(code_points(joined)))
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -127,14 +142,24 @@ class PieceModel:
     def _piece_ends(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         content = self.processor.serialized_model_proto() + _NO_NORMALIZATION
         plain = SentencePieceProcessor(model_proto=content)
+
+        def size(piece: str) -> int:
+            is_byte = plain.is_byte(plain.piece_to_id(piece))
+            return 1 if is_byte else len(piece.replace(_SPACE, " ").encode())
+
         found = []
         for start, end in zip(starts, ends):
             pieces = plain.encode(data[start:end].tobytes().decode(), out_type=str)
-            sizes = [1 if plain.is_byte(plain.piece_to_id(p)) else len(p.encode()) for p in pieces]
-            found.append(start + np.cumsum(sizes))
+            found.append(start + np.cumsum([size(piece) for piece in pieces]))
         return np.concatenate(found)
 
 
+def _keeps_text(processor: SentencePieceProcessor) -> bool:
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x20000)])
+    probe = "  e\N{COMBINING ACUTE ACCENT}  " + "".join(characters) + " "
+    return processor.normalize(probe).endswith(probe.replace(" ", _SPACE))
+
+
 def _is_unigram(processor: SentencePieceProcessor) -> bool:
     """Only unigram models can list alternative encodings."""
     try:
@@ -143,7 +168,7 @@ def _is_unigram(processor: SentencePieceProcessor) -> bool:
         return False
 
 
-def _code_points(text: str) -> np.ndarray:
+def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 

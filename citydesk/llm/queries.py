@@ -13,7 +13,7 @@ from citydesk.llm.mixing import mix_sources, repeating_weights
 from citydesk.llm.piece_model import PieceModel
 from citydesk.llm.quality import judge_quality
 from citydesk.llm.rows import or_empty
-from citydesk.llm.sentence_pieces import decode_pieces, encode_pieces
+from citydesk.llm.sentence_pieces import encode_pieces
 from citydesk.llm.tables import read_corpus_table
 from citydesk.llm.warc import WarcArchive, payload_digest, resolve_revisits
 from citydesk.workspace import materialize, new_folder
@@ -34,15 +34,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them restores its text."""
-    model = PieceModel.load(spark)
-    docs = _documents(spark, sf_dir).withColumn("text_hash", F.xxhash64(or_empty("text")))
-    restored = F.xxhash64(decode_pieces(F.col("token_ids"), model)) == F.col("text_hash")
-    return encode_pieces(docs, model).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        restored.alias("round_trip"),
-    )
+    encoded = encode_pieces(_documents(spark, sf_dir), PieceModel.load(spark))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "token_ids", "round_trip")
 
 
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,28 +1,32 @@
 """SentencePiece encoding and decoding of a corpus.
 
-Each distinct word goes through the lattice of :mod:`.piece_lattice` once, however often it occurs.
-The ids of a bounded number of frequent words then travel to the texts, and those of all other words
-are joined to them. While it waits for those, a text is shuffled as packed word numbers.
+Each distinct word goes through the lattice of :mod:`.piece_lattice` once, however often it occurs,
+and is known by a 64-bit hash from then on. The ids of a bounded number of frequent words travel to
+the texts, and those of all other words are joined to them. While it waits for those, a text is
+shuffled as packed word numbers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
 from citydesk.functions.columns import named
 from citydesk.llm import arrays
-from citydesk.llm.piece_lattice import concatenate_runs, encode_words
+from citydesk.llm.piece_lattice import build_lexicon, concatenate_runs
 from citydesk.llm.piece_model import PieceModel
 from citydesk.llm.rows import or_empty, unwrap_row, whole_row
 from citydesk.workspace import materialize
 
 _IDS = pa.list_(pa.int32())
-_ROWS_PER_STEP = 500
+_ROWS_PER_STEP = 250
+_SPARK_HASH_SEED = 42
 
 
 def encode_pieces(
@@ -30,94 +34,142 @@ def encode_pieces(
 ) -> DataFrame:
     """Replace the column ``text`` by ``token_ids``, the ids that sentencepiece gives the text.
 
-    No start or end mark is added, and texts of any length are encoded whole. A null or empty text
-    has no ids. Each row, repeated or not, gives one row, and an empty table an empty one. At most
-    ``frequent_words`` words are collected and sent to every task, which changes no result. A
-    model's user-defined symbols get no special treatment.
+    ``round_trip`` tells whether decoding them restores the text exactly. No start or end mark is
+    added, and texts of any length are encoded whole. A null or empty text has no ids. Each row,
+    repeated or not, gives one row, and an empty table an empty one. At most ``frequent_words``
+    words are collected and sent to every task, which changes no result. A model's user-defined
+    symbols get no special treatment.
     """
     body = or_empty(named(text))
-    known, known_ids = _frequent_words(docs.select(body.alias("text")), model, frequent_words)
-    key = F.struct(F.xxhash64(body).alias("high"), F.hash(body).alias("low")).alias("key")
+    counts = _count_words(docs.select(body.alias("text")), model)
+    lexicon = materialize(build_lexicon(counts, model), "lexicon")
+    is_frequent = _among_most_frequent(lexicon, frequent_words)
+    known, known_ids = _word_table(lexicon.filter(is_frequent).toArrow())
 
     def rare_words(texts: pa.Array) -> pa.Array:
         words = model.words(texts)
-        is_rare = _word_numbers(words, known) == 0
+        hashes, numbers = _look_up(words.vocabulary, known)
+        is_rare = (numbers == 0)[words.codes]
         lengths = np.bincount(words.rows[is_rare], minlength=len(texts))
-        return arrays.lists_of(words.vocabulary.take(words.codes[is_rare]), lengths)
+        return arrays.lists_of(hashes[words.codes[is_rare]], lengths)
 
     def pack(texts: pa.Array) -> pa.Array:
         words = model.words(texts)
-        return _packed(_word_numbers(words, known), np.bincount(words.rows, minlength=len(texts)))
+        _, numbers = _look_up(words.vocabulary, known)
+        return _packed(numbers[words.codes], np.bincount(words.rows, minlength=len(texts)))
 
-    unknown_id = model.processor.unk_id()
-
-    def assemble(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        steps = [slice(row, row + _ROWS_PER_STEP) for row in range(0, len(packed), _ROWS_PER_STEP)]
-        parts = [_assemble(packed[step], rare_ids[step], known_ids, unknown_id) for step in steps]
-        return pa.concat_arrays(parts)
-
-    rare = docs.select(key, arrays.text_udf(rare_words, "array<string>")(body).alias("words"))
+    key = F.xxhash64(body).alias("high"), F.hash(body).alias("low")
+    rare = docs.select(*key, arrays.text_udf(rare_words, "array<long>")(body).alias("hashes"))
+    rare_ids = _ids_per_text(materialize(rare, "rare-words"), lexicon.filter(~is_frequent))
     coded = arrays.text_udf(pack, "numbers binary, has_rare boolean")(body).alias("coded")
     # A text with very many copies has no rare word, and such texts are dealt out by partition.
-    salt = F.when(F.col("coded.has_rare"), -1).otherwise(F.spark_partition_id())
-    rare_ids = _rare_word_ids(materialize(rare, "rare-words"), model).withColumn("salt", F.lit(-1))
+    salted = F.when(F.col("coded.has_rare"), F.col("low")).otherwise(F.spark_partition_id())
     joined = (
-        docs.select(whole_row(docs, without=[text]), key, coded)
-        .select("row", "key.*", "coded.numbers", salt.alias("salt"))
-        .join(rare_ids.hint("shuffle_hash"), ["high", "low", "salt"], "left")
+        docs.select(whole_row(docs, without=[text]), *key, coded)
+        .select("row", "high", salted.alias("low"), "coded.numbers")
+        .join(rare_ids, ["high", "low"], "left")
     )
-    token_ids = F.arrow_udf(assemble, "array<int>")("numbers", "rare_ids")
-    return unwrap_row(joined.withColumn("token_ids", token_ids), "token_ids")
+    unknown_id, decode = model.processor.unk_id(), _decoder(model)
 
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (step for batch in batches for step in _steps(batch)):
+            ids = _merge_unknown(_assemble(rows["numbers"], rows["rare_ids"], known_ids), unknown_id)
+            hashes = [xxhash.xxh64_intdigest(text, _SPARK_HASH_SEED) for text in decode(ids)]
+            restored = np.array(hashes, np.uint64).view(np.int64) == rows["high"].to_numpy()
+            yield pa.record_batch({"row": rows["row"], "token_ids": ids, "round_trip": restored})
 
-def _frequent_words(texts: DataFrame, model: PieceModel, limit: int) -> tuple[tuple, pa.ListArray]:
-    """The frequent words' sorted hashes with their numbers, and the ids of each number.
+    schema = StructType([joined.schema["row"]])
+    schema.add("token_ids", ArrayType(IntegerType())).add("round_trip", BooleanType())
+    return unwrap_row(joined.mapInArrow(assemble, schema), "token_ids", "round_trip")
 
-    Numbers start at 1 with the most frequent word; 0 stands for any other.
+
+def decode_pieces(token_ids: Column, model: PieceModel) -> Column:
+    """The text that ids stand for, in the model's normalized form.
+
+    Null gives null. Control ids, null ids and ids outside the vocabulary stand for nothing, and
+    bytes that are not UTF-8 become U+FFFD. As in sentencepiece, U+2581 comes back as a space.
     """
+    to_bytes = _decoder(model)
+
+    def decode(lists: pa.Array) -> pa.Array:
+        texts = [text.decode(errors="replace") for step in _steps(lists) for text in to_bytes(step)]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
+    return F.arrow_udf(decode, "string")(token_ids)
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], list[bytes]]:
+    surfaces, prefix = model.surfaces(), model.prefix.encode()
+
+    def to_bytes(lists: pa.Array) -> list[bytes]:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        known = pa.array(ids, mask=(ids < 0) | (ids >= len(surfaces)))
+        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+        joined = pc.binary_join(arrays.lists_of(surfaces.take(known).fill_null(b""), lengths), b"")
+        return [text.removeprefix(prefix) for text in joined.to_pylist()]
+
+    return to_bytes
+
+
+def _steps(rows: pa.Array | pa.RecordBatch) -> Iterator:
+    return (rows.slice(start, _ROWS_PER_STEP) for start in range(0, len(rows), _ROWS_PER_STEP))
+
+
+def _count_words(texts: DataFrame, model: PieceModel) -> DataFrame:
+    """Each batch's words with their counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [
-                pa.table({"word": words.vocabulary, "n": np.bincount(words.codes)})
-                for words in map(model.words, arrays.slices(batch["text"]))
-            ]
-            summed = pa.concat_tables(counts).group_by("word", use_threads=False)
-            yield from summed.aggregate([("n", "sum")]).filter(pc.field("n_sum") > 1).to_batches()
-
-    def as_hashes(words: pa.Array) -> pa.Array:
-        return pa.array(arrays.hash_values(words).view(np.int64))
-
-    counts = materialize(
-        texts.mapInArrow(count, "word string, n_sum long").groupBy("word").agg(F.sum("n_sum").alias("n")),
-        "word-counts",
-    )
-    last = counts.select("n").orderBy(F.desc("n")).offset(limit).limit(1).first()
-    counts = counts.filter(F.col("n") > (last.n if last else 0))
-    hashed = F.arrow_udf(as_hashes, "long")("word").alias("hash")
-    table = encode_words(counts, model).join(counts, "word").select(hashed, "ids", "n").toArrow()
-    table = table.sort_by([("n", "descending"), ("hash", "ascending")])
-    hashes = table["hash"].to_numpy().view(np.uint64)
+            sliced = map(model.words, arrays.slices(batch["text"]))
+            words, counts = zip(*[(each.vocabulary, np.bincount(each.codes)) for each in sliced])
+            merged = pa.concat_arrays(words).dictionary_encode()
+            sums = np.bincount(merged.indices.to_numpy(), np.concatenate(counts))
+            yield pa.record_batch({"word": merged.dictionary, "n": sums.astype(np.int64)})
+
+    return texts.mapInArrow(count, "word string, n long")
+
+
+def _among_most_frequent(lexicon: DataFrame, limit: int) -> Column:
+    """A condition that at most ``limit`` words meet, found from a histogram on a log scale."""
+    level = F.floor(F.log2("n") * 4)
+    for lowest, words in sorted(lexicon.groupBy(level).count().collect(), reverse=True):
+        limit -= words
+        if limit < 0:
+            return level > lowest
+    return F.lit(True)
+
+
+def _word_table(frequent: pa.Table) -> tuple[tuple[np.ndarray, np.ndarray], pa.ListArray]:
+    """The words' sorted hashes with their numbers, and the ids of each number.
+
+    Numbers start at 1 with the most frequent word; 0 stands for any other.
+    """
+    frequent = frequent.sort_by([("n", "descending"), ("hash", "ascending")])
+    hashes = frequent["hash"].to_numpy()
     order = np.argsort(hashes)
-    ids = pa.concat_arrays([pa.array([[]], _IDS), *table["ids"].cast(_IDS).chunks])
+    ids = pa.concat_arrays([pa.array([[]], _IDS), *frequent["ids"].cast(_IDS).chunks])
     return (hashes[order], (order + 1).astype(np.uint32)), ids
 
 
-def _word_numbers(words: arrays.Words, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    known_hashes, numbers = known
-    if not len(numbers):
-        return np.zeros(len(words.codes), np.uint32)
-    hashes = arrays.hash_values(words.vocabulary)
-    places = np.minimum(known_hashes.searchsorted(hashes), len(numbers) - 1)
-    return (numbers[places] * (known_hashes[places] == hashes))[words.codes]
+def _look_up(words: pa.Array, known: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's hash and number."""
+    known_hashes, known_numbers = known
+    hashes, numbers = arrays.hash_values(words).view(np.int64), np.zeros(len(words), np.uint32)
+    if len(known_hashes):
+        order = np.argsort(hashes)
+        places = np.minimum(known_hashes.searchsorted(hashes[order]), len(known_hashes) - 1)
+        numbers[order] = known_numbers[places] * (known_hashes[places] == hashes[order])
+    return hashes, numbers
 
 
-def _rare_word_ids(rare: DataFrame, model: PieceModel) -> DataFrame:
+def _ids_per_text(rare: DataFrame, lexicon: DataFrame) -> DataFrame:
     """For each text's key, the ids of its rare words in reading order."""
-    uses = rare.select("key.*", F.posexplode("words").alias("place", "word"))
+    uses = rare.select("high", "low", F.posexplode("hashes").alias("place", "hash"))
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))
     return (
-        uses.join(encode_words(uses, model).hint("shuffle_hash"), "word")
+        uses.join(lexicon.hint("shuffle_hash"), "hash")
+        # A text's words come from different tasks, so there is nothing to combine beforehand.
+        .repartition("high", "low")
         .groupBy("high", "low")
         .agg(in_order.ids.alias("rare_ids"))
     )
@@ -135,47 +187,22 @@ def _packed(numbers: np.ndarray, counts: np.ndarray) -> pa.Array:
     )
 
 
-def _assemble(packed: pa.Array, rare_ids: pa.Array, known_ids: pa.Array, unknown: int) -> pa.Array:
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(decompress(text), np.uint8).reshape(4, -1) for text in packed.to_pylist()]
+def _assemble(packed: pa.Array, rare_ids: pa.Array, known_ids: pa.Array) -> pa.ListArray:
+    unpacked = map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
+    planes = [np.frombuffer(text, np.uint8).reshape(4, -1) for text in unpacked]
     numbers = np.concatenate(planes, axis=1).T.copy().view("<u4").ravel()
     rare_ids = rare_ids.flatten().cast(_IDS)
     places = np.arange(len(numbers))
     places[numbers == 0] = len(numbers) + np.arange(len(rare_ids))
     word_ids = pa.concat_arrays([known_ids.take(numbers), rare_ids]).take(places)
-    return _merge_unknown(concatenate_runs(word_ids, [text.shape[1] for text in planes]), unknown)
+    return concatenate_runs(word_ids, [text.shape[1] for text in planes])
 
 
 def _merge_unknown(texts: pa.ListArray, unknown: int) -> pa.ListArray:
     """A run of unknown characters is one unknown piece."""
-    ids = texts.flatten().to_numpy()
+    ids, offsets = texts.flatten().to_numpy(), texts.offsets.to_numpy()
     repeats = np.flatnonzero((ids[1:] == unknown) & (ids[:-1] == unknown)) + 1
-    if not len(repeats):
+    if not len(repeats := np.setdiff1d(repeats, offsets)):
         return texts
-    offsets = texts.offsets.to_numpy()
-    repeats = np.setdiff1d(repeats, offsets)
-    return arrays.lists_of(np.delete(ids, repeats), np.diff(offsets - repeats.searchsorted(offsets)))
-
-
-def decode_pieces(token_ids: Column, model: PieceModel) -> Column:
-    """The text that ids stand for, in the model's normalized form.
-
-    Null gives null. Control ids, null ids and ids outside the vocabulary stand for nothing, and
-    bytes that are not UTF-8 become U+FFFD. As in sentencepiece, U+2581 comes back as a space.
-    """
-    surfaces = model.surfaces()
-    leading = " " if model.adds_leading_space else ""
-
-    def decode_step(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(surfaces)))
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        joined = pc.binary_join(arrays.lists_of(surfaces.take(known).fill_null(b""), lengths), b"")
-        texts = [text.decode(errors="replace").removeprefix(leading) for text in joined.to_pylist()]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
-
-    def decode(lists: pa.Array) -> pa.Array:
-        rows = range(0, len(lists), _ROWS_PER_STEP)
-        return pa.concat_arrays([decode_step(lists[row : row + _ROWS_PER_STEP]) for row in rows])
-
-    return F.arrow_udf(decode, "string")(token_ids)
+    lengths = np.diff(offsets - repeats.searchsorted(offsets))
+    return arrays.lists_of(np.delete(ids, repeats), lengths)

@@ -41,5 +41,5 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
 def test_nothing_in_gives_nothing_out(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "round_trip", "n_tokens"]
     assert result.collect() == []

@@ -37,6 +37,7 @@ def test_ids_are_those_of_sentencepiece(spark, model, frequent_words):
     for row in result:
         assert row.token_ids == model.processor.encode(row.original or ""), row.original
         assert row.decoded == (row.original or "").replace("▁", " ")
+        assert row.round_trip == (row.decoded == (row.original or ""))
         assert row.word == row["a.b"] == "mine"
 
 
