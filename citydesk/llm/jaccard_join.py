@@ -146,7 +146,9 @@ class JaccardJoin:
 
         An n-gram's cell is the smallest class that has it, so the many n-grams that near copies
         have in common lead to few cells. The global order is by the magnitude of an n-gram's
-        frequency and then by cell; what no other set has comes first and leads nowhere.
+        frequency, and then from the greatest cell down, which puts n-grams that a stranger happens
+        to share behind those of the copies alone. What no other set has comes first and leads
+        nowhere.
         """
         held = self._sets.select("set", F.explode("grams").alias("gram"))
         shared = materialize(
@@ -159,7 +161,7 @@ class JaccardJoin:
         ranked = held.join(frequent, "gram").unionByName(
             held.join(frequent, "gram", "left_anti").join(shared.hint("shuffle_hash"), "gram")
         )
-        from_last = Window.partitionBy("set").orderBy(F.desc("level"), F.desc("cell"))
+        from_last = Window.partitionBy("set").orderBy(F.desc("level"), "cell")
         size = F.col("set.size")
         return materialize(
             ranked.groupBy("set", "level", "cell")
