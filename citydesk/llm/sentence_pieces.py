@@ -28,6 +28,9 @@ _IDS = pa.list_(pa.int32())
 _ROWS_PER_STEP = 250
 _SPARK_HASH_SEED = 42
 
+# A word with fewer uses is cheaper to join to them than to send to every task.
+_MIN_USES = 3
+
 
 def encode_pieces(
     docs: DataFrame, model: PieceModel, text: str = "text", frequent_words: int = 2**20
@@ -67,7 +70,7 @@ def encode_pieces(
     joined = (
         docs.select(whole_row(docs, without=[text]), *key, coded)
         .select("row", "high", salted.alias("low"), "coded.numbers")
-        .join(rare_ids, ["high", "low"], "left")
+        .join(rare_ids.hint("merge"), ["high", "low"], "left")
     )
     unknown_id, decode = model.processor.unk_id(), _decoder(model)
 
@@ -131,12 +134,13 @@ def _count_words(texts: DataFrame, model: PieceModel) -> DataFrame:
 
 def _among_most_frequent(lexicon: DataFrame, limit: int) -> Column:
     """A condition that at most ``limit`` words meet, found from a histogram on a log scale."""
-    level = F.floor(F.log2("n") * 4)
-    for lowest, words in sorted(lexicon.groupBy(level).count().collect(), reverse=True):
+    level, is_worth_it = F.floor(F.log2("n") * 4), F.col("n") >= _MIN_USES
+    histogram = lexicon.filter(is_worth_it).groupBy(level).count().collect()
+    for lowest, words in sorted(histogram, reverse=True):
         limit -= words
         if limit < 0:
             return level > lowest
-    return F.lit(True)
+    return is_worth_it
 
 
 def _word_table(frequent: pa.Table) -> tuple[tuple[np.ndarray, np.ndarray], pa.ListArray]:
