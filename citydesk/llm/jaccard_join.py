@@ -89,6 +89,18 @@ class JaccardJoin:
         tiles = _block_pairs(members, _block_among(F.col("blocks")), F.col("blocks"), F.col("blocks"))
         return self._search(tiles, _all_links, "left long, right long, similarity double").distinct()
 
+    def link_counts(self) -> DataFrame:
+        """:meth:`members` with n_links: how many other rows each is linked with, copies included."""
+        members = self.members()
+        sizes = members.filter(F.col("n_shingles") > 0).groupBy("class_id").count()
+        both_ways = F.array(F.array("left", "right"), F.array("right", "left"))
+        ends = self.links().select(F.explode(both_ways).alias("ends"))
+        partners = ends.select(F.col("ends")[0].alias("own"), F.col("ends")[1].alias("class_id"))
+        reached = skew_join(partners, sizes, ["class_id"]).select("own", "count")
+        counts = sizes.union(reached).groupBy("class_id").agg((F.sum("count") - 1).alias("n_links"))
+        counted = skew_join(members, counts, ["class_id"]).fillna({"n_links": 0})
+        return counted.select(*members.columns, "n_links")
+
     def components(self) -> DataFrame:
         """:meth:`members` with component_id, the smallest doc_id that links lead to.
 
@@ -142,7 +154,7 @@ class JaccardJoin:
         return shingled.select(name.alias("set"), "found.grams").dropDuplicates(["set"])
 
     def _prefix_cells(self) -> DataFrame:
-        """The rows (set, cell) for the n-grams in each set's prefix.
+        """The rows (set, cell) for each set's prefix, with how many n-grams are ``left`` there.
 
         An n-gram's cell is the smallest class that has it, so the many n-grams that near copies
         have in common lead to few cells. The global order is by the magnitude of an n-gram's
@@ -166,10 +178,10 @@ class JaccardJoin:
         return materialize(
             ranked.groupBy("set", "level", "cell")
             .count()
-            .withColumn("before", size - F.sum("count").over(from_last))
-            .filter(self._may_miss(F.col("before"), size))
-            .select("set", "cell")
-            .distinct(),
+            .withColumn("left", F.sum("count").over(from_last))
+            .filter(self._may_miss(size - F.col("left"), size))
+            .groupBy("set", "cell")
+            .agg(F.max("left").alias("left")),
             "jaccard-prefixes",
         )
 
@@ -177,14 +189,29 @@ class JaccardJoin:
         return F.ceil(F.greatest(sets / self._block_sets, F.least(sets, grams / _BLOCK_GRAMS)))
 
     def _with_blocks(self, members: DataFrame) -> DataFrame:
-        """The members of cells that have several, with the number of ``blocks`` of their cell."""
+        """The members that may link in their cell, with the number of ``blocks`` of that cell.
+
+        The smaller set of a link has enough n-grams left for a partner of its own size, and the
+        other enough for the smallest such set. So many texts that are alike, but not alike enough,
+        are ruled out here and never compared.
+        """
+        size, share = F.col("set.size"), self._threshold / (1 + self._threshold)
+
+        def has_enough_for(partner_size: Column) -> Column:
+            return F.col("left") * share.denominator >= (size + partner_size) * share.numerator
+
+        smallest = members.filter(has_enough_for(size)).groupBy("cell").agg(F.min(size).alias("least"))
+        members = materialize(
+            skew_join(members, smallest, ["cell"], "inner").filter(has_enough_for(F.col("least"))),
+            "jaccard-members",
+        )
         cells = (
             members.groupBy("cell")
-            .agg(F.count("*").alias("sets"), F.sum("set.size").alias("grams"))
+            .agg(F.count("*").alias("sets"), F.sum(size).alias("grams"))
             .filter(F.col("sets") > 1)
             .select("cell", self._blocks_for(F.col("sets"), F.col("grams")).alias("blocks"))
         )
-        return skew_join(members, cells, ["cell"], "inner")
+        return skew_join(members.select("set", "cell"), cells, ["cell"], "inner")
 
     def _stray_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles in which each set outside its cell's largest component meets all of the cell."""

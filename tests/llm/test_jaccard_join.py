@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -80,6 +80,15 @@ def test_links_and_components_are_those_of_comparing_all_pairs(spark, monkeypatc
     ]
     between_classes = [(*pair, float(v)) for pair, v in links.items() if {*pair} <= {*classes.values()}]
     assert sorted(map(tuple, join.links().collect())) == between_classes
+    counts = Counter({row.doc_id: row.n_links for row in join.link_counts().collect()})
+    assert counts == Counter(doc_id for pair in links for doc_id in pair)
+
+
+def test_many_texts_that_are_not_quite_alike_enough_reach_no_tree(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "OrderedSets", None)
+    form = prose("form", 50) + " {0} " + prose("rest", 25) + " {0} " + prose("end", 25)
+    docs = documents(spark, [(number, form.format(number)) for number in range(300)])
+    assert JaccardJoin(docs, 3, 0.9).components().filter("doc_id != component_id").isEmpty()
 
 
 def test_sample_documents(spark, tables_dir):
