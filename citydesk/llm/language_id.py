@@ -6,6 +6,7 @@ the score under which a text is rejected are then calibrated on all labelled row
 """
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.functions.columns import draw
 from citydesk.llm import arrays
 from citydesk.llm.calibration import best_cut
-from citydesk.llm.rows import draw, unwrap_row, whole_row
+from citydesk.llm.rows import unwrap_row, whole_row
 from citydesk.operators.joins import Lookup
 from citydesk.workspace import materialize
 
@@ -56,7 +58,7 @@ class LanguageModel:
     @classmethod
     def fit(
         cls, docs: DataFrame, settings: TrainingSettings = TrainingSettings()
-    ) -> "LanguageModel":
+    ) -> Self:
         """Learn from the rows of ``docs`` (text, lang) that have a language and a letter.
 
         The result does not depend on the order of the rows, and copies of a text count once in the
@@ -68,7 +70,7 @@ class LanguageModel:
         model = cls(languages, *_descend(examples, languages, settings))
         return model._calibrated(labelled) if languages else model
 
-    def _calibrated(self, labelled: DataFrame) -> "LanguageModel":
+    def _calibrated(self, labelled: DataFrame) -> Self:
         truth = F.array_position(F.lit(list(self.languages)), F.col("lang")).cast("int")
         scored = materialize(
             labelled.select(truth.alias("truth"), self._logits().alias("logits")), "language-logits"
@@ -162,7 +164,8 @@ def _sample_examples(labelled: DataFrame, settings: TrainingSettings) -> pa.Tabl
             bags.append([_subword_bag(passage) for passage in dict.fromkeys([text, *passages])])
         return pa.array(bags, pa.list_(_BAG))
 
-    sizes = Lookup(labelled.groupBy("lang").count(), ["lang"], measure=True)
+    distinct_texts = F.approx_count_distinct("text").alias("count")
+    sizes = Lookup(labelled.groupBy("lang").agg(distinct_texts), ["lang"], measure=True)
     sample = (
         sizes.join(labelled)
         .select("text", "lang", (draw(F.lit(settings.seed), "text") * F.col("count")).alias("place"))

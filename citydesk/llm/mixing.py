@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citydesk.llm.rows import draw, with_offsets, word_count
+from citydesk.functions.columns import draw
+from citydesk.llm.rows import with_offsets, word_count
 from citydesk.operators.joins import Lookup
 from citydesk.workspace import materialize
 
@@ -47,10 +48,11 @@ def mix_sources(docs: DataFrame, weight: Column, settings: MixSettings = MixSett
     The result has doc_id, source, size (words), source_size, target (the source's), taken (words,
     repeats counted) and spans: for each use of the document its shard, first_word and words.
 
-    A null source is a source of its own. A null or empty text has size 0, and nothing is taken of
-    it or of a source without a positive weight. A repeated row is one more document. Of equal
-    quotients the earlier source wins. The result depends on the rows and the seed alone, and an
-    empty table gives an empty one. Other columns are ignored.
+    A null source is a source of its own, and a null doc_id an id like any other. Texts of any
+    length count whole. A null or empty text has size 0, and nothing is taken of it or of a source
+    without a positive weight. A repeated row is one more document. Of equal quotients the earlier
+    source wins. The result depends on the rows and the seed alone, and an empty table gives an
+    empty one. Other columns are ignored.
     """
     size = word_count(F.col("text")).alias("size")
     sizes = materialize(docs.select("doc_id", "source", size), "mix-sizes")
@@ -60,7 +62,7 @@ def mix_sources(docs: DataFrame, weight: Column, settings: MixSettings = MixSett
 
     # Inside a struct, the null source joins like any other.
     key = F.struct("source")
-    place = draw(F.lit(settings.seed), "doc_id")
+    place = draw(F.lit(settings.seed), "doc_id", "size")
     ring = with_offsets(sizes.withColumn("key", key), "key", place, ["doc_id", "size"], F.col("size"))
     planned = Lookup(plan.withColumn("key", key).drop("source"), ["key"], measure=True).join(ring)
     taken = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.words)

@@ -9,8 +9,6 @@ from citydesk.functions.columns import named
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_DRAW_BITS = 52
-
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -25,11 +23,6 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(or_empty(text), 256))
 
 
-def draw(*values: Column | str) -> Column:
-    """A number strictly between 0 and 1 that looks random and depends only on ``values``."""
-    return (F.shiftrightunsigned(F.xxhash64(*values), 64 - _DRAW_BITS) + 0.5) / 2**_DRAW_BITS
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -51,7 +44,7 @@ def with_offsets(
 ) -> DataFrame:
     """Lay each group's rows end to end and add ``offset``, the total ``length`` before each row.
 
-    Rows are ordered by ``place``, a :func:`draw`, and then by ``ties``. Draws are spread evenly,
+    Rows are ordered by ``place``, a random draw from [0, 1), and then by ``ties``. Draws are spread evenly,
     so cutting their range into stretches splits a group of any size evenly over all tasks. Only
     the stretches' totals are summed per group. ``group`` must not be null.
     """

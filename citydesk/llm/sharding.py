@@ -16,8 +16,8 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.functions.columns import literal_array, named, once
-from citydesk.llm.rows import draw, unwrap_row, whole_row, with_offsets
+from citydesk.functions.columns import draw, literal_array, named, once
+from citydesk.llm.rows import unwrap_row, whole_row, with_offsets
 
 _LEVELS = ("region", "rack", "number")
 
@@ -57,7 +57,7 @@ def shard_of(key: Column, tree: Sequence[Shard], seed: int = 0) -> Column:
 
     def earliest(children: Column, level: str) -> Column:
         def with_wait(child: Column) -> Column:
-            wait = -F.log(draw(key, F.lit(seed), F.lit(level), child["name"])) / child.weight
+            wait = -F.log1p(-draw(key, F.lit(seed), F.lit(level), child["name"])) / child.weight
             return F.struct(wait.alias("wait"), child.alias("child"))
 
         return F.array_min(F.transform(children, with_wait)).child
@@ -87,10 +87,13 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard's seeded order, gapless from 0.
 
-    Only the key decides. Rows with equal keys, null ones included, share a shard and get adjacent
-    slots in no set order. An empty table gives an empty one.
+    Only the key decides the shard, so rows with equal keys, null ones included, share one. The
+    order depends on the whole row, which spreads even a dominant key over all tasks; repeated rows
+    get adjacent slots. Texts of any length or none are carried along, and an empty table gives an
+    empty one.
     """
     keyed = rows.select(whole_row(rows), named(key).alias("key"))
     placed = keyed.withColumn("shard", once(shard_of(F.col("key"), tree, seed)))
-    ordered = with_offsets(placed, "shard", draw("key", F.lit(seed)), ["key"], F.lit(1))
+    place = draw(F.to_json("row"), F.lit(seed))
+    ordered = with_offsets(placed, "shard", place, ["key"], F.lit(1))
     return unwrap_row(ordered.withColumnRenamed("offset", "slot"), "shard", "slot")

@@ -69,3 +69,8 @@ def test_a_single_language_is_always_certain(spark):
     docs = documents(spark, [(1, "one"), (2, "zwei", None, "web")])
     result = LanguageModel.fit(docs, QUICK).identify(docs).collect()
     assert [(row.lang_pred, row.score, row.rejected) for row in result] == [("en", 1.0, False)] * 2
+
+
+def test_a_language_whose_rows_are_all_copies_is_learned(spark):
+    copies = [(n, prose("copied", 80, "de"), "de", "web") for n in range(1_000, 4_000)]
+    assert LanguageModel.fit(documents(spark, LABELLED[:50] + copies), QUICK).languages == ("de", "en")
