@@ -36,7 +36,9 @@ _HEADER_PART = np.array([0.15, 0.025, 0.025])
 def quartile_digest(text: Column) -> Column:
     """The fingerprint of a whole text of any length, as 134 hexadecimal digits.
 
-    Equal texts have equal fingerprints, and a null text has that of the empty one.
+    Equal texts, and so repeated rows, have equal fingerprints, and a null text has that of the
+    empty one. A bucket whose count equals a quartile lies below it. As a column function it reads
+    no other column and works on an empty table too.
     """
     return text_udf(_digests, "string")(text)
 

@@ -7,6 +7,7 @@ split over the widened range would have fallen into the gap.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -23,7 +24,7 @@ class IsolationForest:
     @classmethod
     def fit(
         cls, rows: np.ndarray, trees: int = 100, rows_per_tree: int = 256, seed: int = 0
-    ) -> "IsolationForest":
+    ) -> Self:
         """Grow each tree on its own random choice among at least two ``rows`` of features."""
         random = np.random.default_rng(seed)
         rows_per_tree = min(rows_per_tree, len(rows))

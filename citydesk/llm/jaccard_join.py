@@ -86,8 +86,12 @@ class JaccardJoin:
         A group of near copies has a link for each of its pairs; :meth:`components` avoids that.
         """
         members = self._cells.withColumn("label", F.col("set.class_id"))
-        tiles = _block_pairs(members, _block_among(F.col("blocks")), F.col("blocks"), F.col("blocks"))
-        return self._search(tiles, _all_links, "left long, right long, similarity double").distinct()
+        tiles = _block_pairs(
+            members, _block_among(F.col("blocks")), F.col("blocks"), F.col("blocks")
+        )
+        return self._search(
+            tiles, _all_links, "left long, right long, similarity double"
+        ).distinct()
 
     def link_counts(self) -> DataFrame:
         """:meth:`members` with n_links: how many other rows each is linked with, copies included."""
@@ -150,7 +154,9 @@ class JaccardJoin:
             .withColumn("found", once(shingles.gram_set(F.col("text"), self._width)))
             .filter(F.array_contains("wanted", F.col("found.summary.low")))
         )
-        name = F.struct(F.col("doc_id").alias("class_id"), "found.summary.low", "found.summary.size")
+        name = F.struct(
+            F.col("doc_id").alias("class_id"), "found.summary.low", "found.summary.size"
+        )
         return shingled.select(name.alias("set"), "found.grams").dropDuplicates(["set"])
 
     def _prefix_cells(self) -> DataFrame:
@@ -200,7 +206,9 @@ class JaccardJoin:
         def has_enough_for(partner_size: Column) -> Column:
             return F.col("left") * share.denominator >= (size + partner_size) * share.numerator
 
-        smallest = members.filter(has_enough_for(size)).groupBy("cell").agg(F.min(size).alias("least"))
+        smallest = members.filter(has_enough_for(size)).groupBy("cell").agg(
+            F.min(size).alias("least")
+        )
         members = materialize(
             skew_join(members, smallest, ["cell"], "inner").filter(has_enough_for(F.col("least"))),
             "jaccard-members",
@@ -258,7 +266,9 @@ def _block_among(blocks: Column, *salt: Column) -> Column:
     return F.pmod(F.xxhash64("set", *salt), blocks)
 
 
-def _block_pairs(members: DataFrame, block: Column, open_blocks: Column, blocks: Column) -> DataFrame:
+def _block_pairs(
+    members: DataFrame, block: Column, open_blocks: Column, blocks: Column
+) -> DataFrame:
     """Send each set to the pairs of its block in which one is among the first ``open_blocks``."""
     members = members.withColumn("block", block)
     partners = F.when(F.col("block") < open_blocks, blocks).otherwise(open_blocks)
@@ -309,11 +319,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
         .components()
         .filter(F.col("doc_id").isNotNull())
         .groupBy("doc_id")
-        .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("n"))
+        .agg(
+            F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"),
+            F.count("*").alias("n"),
+        )
         .filter(~F.col("stays") | (F.col("n") > 1))
         .drop("n")
     )
     rows = Lookup(exceptions, ["doc_id"], measure=True).join(docs.select(whole_row(docs), "doc_id"))
     first = F.min_by("row", F.struct("row.text")).alias("row")
     repeated = rows.filter("stays").groupBy("doc_id").agg(first)
-    return unwrap_row(rows.filter(F.col("stays").isNull()).select("row").union(repeated.select("row")))
+    return unwrap_row(
+        rows.filter(F.col("stays").isNull()).select("row").union(repeated.select("row"))
+    )

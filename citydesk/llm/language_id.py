@@ -93,7 +93,9 @@ class LanguageModel:
         language calls the other texts ``und`` too, but has no ground to reject them. Texts of any
         length count whole. Each row, repeated or not, gives one row, and nothing is shuffled.
         """
-        rows = docs.select(whole_row(docs), _has_letter().alias("has_letter"), self._logits().alias("logits"))
+        rows = docs.select(
+            whole_row(docs), _has_letter().alias("has_letter"), self._logits().alias("logits")
+        )
         known = F.col("has_letter") & F.lit(bool(self.languages))
         best = F.array_position("logits", 0.0).cast("int") - 1
         language = F.get(F.lit(list(self.languages)).cast("array<string>"), best)
@@ -107,7 +109,9 @@ class LanguageModel:
 
     def accepted(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are not rejected, unchanged."""
-        return unwrap_row(self.identify(docs.select(whole_row(docs), "text")).filter("not rejected"))
+        return unwrap_row(
+            self.identify(docs.select(whole_row(docs), "text")).filter("not rejected")
+        )
 
     def _logits(self) -> Column:
         """The logits of ``text``, shifted so that the greatest is 0."""
@@ -168,7 +172,9 @@ def _sample_examples(labelled: DataFrame, settings: TrainingSettings) -> pa.Tabl
     sizes = Lookup(labelled.groupBy("lang").agg(distinct_texts), ["lang"], measure=True)
     sample = (
         sizes.join(labelled)
-        .select("text", "lang", (draw(F.lit(settings.seed), "text") * F.col("count")).alias("place"))
+        .select(
+            "text", "lang", (draw(F.lit(settings.seed), "text") * F.col("count")).alias("place")
+        )
         .filter(F.col("place") < settings.rows_per_language)
         .distinct()
         .orderBy("place", "lang")

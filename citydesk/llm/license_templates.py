@@ -124,5 +124,7 @@ def default_templates() -> list[Template]:
         templates.append(Template(license, terms, tag, tag))
         for name in names:
             for lead in ("licensed under", "licensed under the", "under the terms of the"):
-                templates.append(Template(license, terms, f"{lead} {name}", f"{lead.split()[-1]} {name}"))
+                templates.append(
+                    Template(license, terms, f"{lead} {name}", f"{lead.split()[-1]} {name}")
+                )
     return templates

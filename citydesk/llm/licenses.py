@@ -106,7 +106,9 @@ class _Matcher:
         passages = sorted(
             (-dice * overlap, first, number, last, dice)
             for number, count in shared.items()
-            if count >= (candidate := self._templates[number]).least and candidate.required <= present
+            if count >= (
+                candidate := self._templates[number]
+            ).least and candidate.required <= present
             for first, last, overlap, dice in self._passages(bigrams, candidate)
         )
         if not passages:
@@ -120,7 +122,9 @@ class _Matcher:
                 found.append((license, terms, spans[first][0], spans[last + 1][1], dice))
         return sorted(found, key=lambda match: match[2])
 
-    def _passages(self, bigrams: list, template: _Prepared) -> Iterator[tuple[int, int, int, float]]:
+    def _passages(
+        self, bigrams: list, template: _Prepared
+    ) -> Iterator[tuple[int, int, int, float]]:
         """From each bigram of the template on, the best passage if it reaches the threshold."""
         hits = [place for place, bigram in enumerate(bigrams) if bigram in template.bigrams]
         # A passage may repeat bigrams, but not take more than twice the words that its set needs.

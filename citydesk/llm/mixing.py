@@ -41,7 +41,9 @@ def repeating_weights(weights: Sequence[float]) -> Column:
     return F.array(*map(F.lit, weights))[turn % len(weights)]
 
 
-def mix_sources(docs: DataFrame, weight: Column, settings: MixSettings = MixSettings()) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weight: Column, settings: MixSettings = MixSettings()
+) -> DataFrame:
     """What the mix takes of each row of ``docs`` (doc_id, source, text).
 
     ``weight`` is evaluated on one row per source, with the columns ``source`` and ``source_size``.
@@ -63,7 +65,9 @@ def mix_sources(docs: DataFrame, weight: Column, settings: MixSettings = MixSett
     # Inside a struct, the null source joins like any other.
     key = F.struct("source")
     place = draw(F.lit(settings.seed), "doc_id", "size")
-    ring = with_offsets(sizes.withColumn("key", key), "key", place, ["doc_id", "size"], F.col("size"))
+    ring = with_offsets(
+        sizes.withColumn("key", key), "key", place, ["doc_id", "size"], F.col("size")
+    )
     planned = Lookup(plan.withColumn("key", key).drop("source"), ["key"], measure=True).join(ring)
     taken = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.words)
     return planned.withColumn("spans", _selected_spans(settings)).select(
@@ -149,7 +153,9 @@ def _selected_spans(settings: MixSettings) -> Column:
     borders = F.aggregate(
         "quotas",
         F.array(first_block * block_words),
-        lambda so_far, quota: F.array_append(so_far, F.element_at(so_far, -1) + quota * block_words),
+        lambda so_far, quota: F.array_append(
+            so_far, F.element_at(so_far, -1) + quota * block_words
+        ),
     )
 
     def spans_on(lap: Column, borders: Column) -> Column:
@@ -174,7 +180,9 @@ def _selected_spans(settings: MixSettings) -> Column:
 
     laps = F.sequence(F.lit(0), F.lit(settings.max_repeats))
     return F.transform(
-        F.array(borders), lambda bound: F.flatten(F.transform(laps, lambda lap: spans_on(lap, bound)))
+        F.array(borders), lambda bound: F.flatten(
+            F.transform(laps, lambda lap: spans_on(lap, bound))
+        )
     )[0]
 
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions.columns import named
@@ -166,12 +166,18 @@ def redact_secrets(
     set to its new number of code points. All other values, null texts included, stay as they are.
     """
     inputs = dict.fromkeys(["text", ownership.repository, ownership.owner])
-    scanned = scan_secrets(docs.select(whole_row(docs, without=["text"]), *map(named, inputs)), ownership)
+    scanned = scan_secrets(
+        docs.select(whole_row(docs, without=["text"]), *map(named, inputs)), ownership
+    )
     masked = scanned.withColumn("text", F.arrow_udf(_redact, "string")("text", "secrets"))
-    columns = {name: F.col("text") if name == "text" else F.col("row")[name] for name in docs.columns}
+    columns = {
+        name: F.col("text") if name == "text" else F.col("row")[name] for name in docs.columns
+    }
     if length_column in columns:
         length = F.length("text").cast(docs.schema[length_column].dataType)
-        columns[length_column] = F.when(F.size("secrets") > 0, length).otherwise(columns[length_column])
+        columns[length_column] = F.when(F.size("secrets") > 0, length).otherwise(
+            columns[length_column]
+        )
     return masked.select(*[column.alias(name) for name, column in columns.items()])
 
 

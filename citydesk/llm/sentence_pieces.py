@@ -76,7 +76,9 @@ def encode_pieces(
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (step for batch in batches for step in _steps(batch)):
-            ids = _merge_unknown(_assemble(rows["numbers"], rows["rare_ids"], known_ids), unknown_id)
+            ids = _merge_unknown(
+                _assemble(rows["numbers"], rows["rare_ids"], known_ids), unknown_id
+            )
             hashes = [xxhash.xxh64_intdigest(text, _SPARK_HASH_SEED) for text in decode(ids)]
             restored = np.array(hashes, np.uint64).view(np.int64) == rows["high"].to_numpy()
             yield pa.record_batch({"row": rows["row"], "token_ids": ids, "round_trip": restored})

@@ -154,8 +154,12 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 def payload_digest(payload: Column) -> Column:
     """SHA-1 in upper-case base 32, as WARC headers have it."""
     quarters = F.regexp_extract_all(F.sha1(payload), F.lit(".{10}"), 0)
-    digits = F.array_join(F.transform(quarters, lambda part: F.lpad(F.conv(part, 16, 32), 8, "0")), "")
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    digits = F.array_join(
+        F.transform(quarters, lambda part: F.lpad(F.conv(part, 16, 32), 8, "0")), ""
+    )
+    return F.translate(
+        digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -218,7 +222,9 @@ def _parse_record(frame: bytes, offset: int) -> dict:
         start = head_end + len(_BLANK_LINE)
         payload = frame[start : start + int(fields["Content-Length"])].partition(_BLANK_LINE)[2]
         if _labelled_digest(payload) != fields["WARC-Payload-Digest"]:
-            raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not match its digest.")
+            raise ValueError(
+                f"The payload of {fields['WARC-Record-ID']} does not match its digest."
+            )
     return {
         "record_id": fields["WARC-Record-ID"].strip("<>"),
         "record_type": fields["WARC-Type"],
@@ -242,7 +248,9 @@ def _frames(records: Iterable[tuple[dict, bytes]], size: int) -> Iterator[tuple[
         yield entries, content
 
 
-def _write_bundles(frames: Iterator, folder: str, settings: WarcSettings) -> Iterator[pa.RecordBatch]:
+def _write_bundles(
+    frames: Iterator, folder: str, settings: WarcSettings
+) -> Iterator[pa.RecordBatch]:
     for first_frame in frames:
         bundle = f"{uuid.uuid4().hex}.warc.zst"
         file_system, path = _locate(folder, bundle)

@@ -28,7 +28,9 @@ def test_digest_holds_each_bucket_s_quartile(spark):
 
 def test_likeness_falls_as_more_is_replaced(spark):
     text, other = prose(0, 400), prose(1, 400, "de")
-    edits = [text[:kept] + other[kept : len(text)] for kept in (len(text), len(text) - 50, 1_500, 700, 0)]
+    edits = [
+        text[:kept] + other[kept : len(text)] for kept in (len(text), len(text) - 50, 1_500, 700, 0)
+    ]
     scores = likeness(spark, [(text, edited) for edited in edits])
     assert scores == sorted(set(scores), reverse=True)
     assert scores[0] == 1 and scores[1] > 0.85 and 0 <= scores[-1] < 0.35
@@ -47,6 +49,9 @@ def test_short_long_and_missing_texts(spark):
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_equal_texts_and_only_those_share_a_fingerprint(spark, rows):
     docs = with_clashing_columns(documents(spark, rows))
-    pairs = {(row[0] or "", row[1]) for row in docs.select("text", quartile_digest(F.col("text"))).collect()}
+    pairs = {
+        (row[0] or "", row[1])
+        for row in docs.select("text", quartile_digest(F.col("text"))).collect()
+    }
     assert len(pairs) == len(dict(pairs)) == len({digest for _, digest in pairs})
     assert all(len(digest) == 134 for _, digest in pairs)

@@ -56,7 +56,9 @@ def families(seed):
             words = list(chance.choice(members[-3:] if family % 2 else members[:2]))
             for _ in range(chance.randrange(3)):
                 place = chance.randrange(len(words))
-                words[place : place + chance.randrange(2)] = prose(chance.random(), chance.randrange(2)).split()
+                words[place : place + chance.randrange(2)] = prose(
+                    chance.random(), chance.randrange(2)
+                ).split()
             members.append(words)
         texts += [" ".join(words) for words in members]
     texts += ["a b", "A  B", "b a", "a", "É", "é", "a b c d", "a b c d e"]
@@ -64,8 +66,12 @@ def families(seed):
     return dict(enumerate(texts, -20))
 
 
-@pytest.mark.parametrize(("width", "threshold", "block_sets"), [(3, "0.9", 8), (5, "0.8", 1_024), (1, "0.5", 20)])
-def test_links_and_components_are_those_of_comparing_all_pairs(spark, monkeypatch, width, threshold, block_sets):
+@pytest.mark.parametrize(
+    ("width", "threshold", "block_sets"), [(3, "0.9", 8), (5, "0.8", 1_024), (1, "0.5", 20)]
+)
+def test_links_and_components_are_those_of_comparing_all_pairs(
+    spark, monkeypatch, width, threshold, block_sets
+):
     monkeypatch.setattr(jaccard_join, "_BROADCAST_GRAMS", 30)
     monkeypatch.setattr(shingles, "_GRAMS_PER_BUCKET", 500)
     texts = families(width)
@@ -78,7 +84,9 @@ def test_links_and_components_are_those_of_comparing_all_pairs(spark, monkeypatc
     assert sorted(map(tuple, join.components().collect())) == [
         (doc_id, len(sets[doc_id]), roots[doc_id], classes[doc_id]) for doc_id in sorted(sets)
     ]
-    between_classes = [(*pair, float(v)) for pair, v in links.items() if {*pair} <= {*classes.values()}]
+    between_classes = [
+        (*pair, float(v)) for pair, v in links.items() if {*pair} <= {*classes.values()}
+    ]
     assert sorted(map(tuple, join.links().collect())) == between_classes
     counts = Counter({row.doc_id: row.n_links for row in join.link_counts().collect()})
     assert counts == Counter(doc_id for pair in links for doc_id in pair)
@@ -123,7 +131,9 @@ def test_a_long_chain_and_a_hub_are_one_component_each(spark):
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(300, 400)), (500, 500)]
     roots = smallest_reachable(spark.createDataFrame(links, "left long, right long")).collect()
     expected = smallest_in_component({node for link in links for node in link}, links)
-    assert sorted(map(tuple, roots)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(map(tuple, roots)) == sorted(
+        pair for pair in expected.items() if pair[0] != pair[1]
+    )
 
 
 def test_odd_rows(spark, nothing_is_small):
@@ -139,7 +149,15 @@ def test_odd_rows(spark, nothing_is_small):
 
 def test_one_document_of_each_group_stays(spark):
     text = prose(0, 200)
-    rows = [(3, text), (3, text), (5, text + " more"), (7, text), (8, prose(1, 50)), (9, ""), (None, text)]
+    rows = [
+        (3, text),
+        (3, text),
+        (5, text + " more"),
+        (7, text),
+        (8, prose(1, 50)),
+        (9, ""),
+        (None, text),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -5,7 +5,14 @@ import pytest
 
 from citydesk.llm import queries
 from citydesk.llm.language_id import LanguageModel, TrainingSettings
-from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, sample_documents, with_clashing_columns
+from tests.llm.corpus import (
+    SYLLABLES,
+    documents,
+    odd_rows,
+    prose,
+    sample_documents,
+    with_clashing_columns,
+)
 
 QUICK = TrainingSettings(rows_per_language=40, steps=4_000)
 LABELLED = [
@@ -33,11 +40,19 @@ def test_held_out_sample_documents(spark, tables_dir):
 
 
 def test_fresh_texts_are_identified_and_foreign_ones_rejected(spark, model):
-    rows = [(n, prose(-n, 12, lang).upper(), lang, "web") for n, lang in enumerate([*SYLLABLES] * 10)]
-    rows += [(100, "ข้อความภาษาไทยที่ไม่เคยเห็น " * 9, None, "web"), (101, "это другой язык " * 9, None, "web")]
+    rows = [
+        (n, prose(-n, 12, lang).upper(), lang, "web") for n, lang in enumerate([*SYLLABLES] * 10)
+    ]
+    rows += [
+        (100, "ข้อความภาษาไทยที่ไม่เคยเห็น " * 9, None, "web"),
+        (101, "это другой язык " * 9, None, "web"),
+    ]
     for row in model.identify(documents(spark, rows)).collect():
         assert row.lang_pred in model.languages and 0 < row.score <= 1
-        assert row.rejected if row.lang is None else (row.lang_pred, row.rejected) == (row.lang, False)
+        assert row.rejected if row.lang is None else (
+            row.lang_pred,
+            row.rejected,
+        ) == (row.lang, False)
 
 
 def test_the_order_of_rows_does_not_change_the_model(spark, model):
@@ -62,7 +77,9 @@ def test_odd_rows(spark, model):
 def test_without_labels_only_letterless_texts_are_rejected(spark, rows):
     docs = documents(spark, rows)
     result = LanguageModel.fit(docs).identify(docs).collect()
-    assert [(r.lang_pred, r.score, r.rejected) for r in result] == [("und", 0.0, not row[1]) for row in rows]
+    assert [(r.lang_pred, r.score, r.rejected) for r in result] == [
+        ("und", 0.0, not row[1]) for row in rows
+    ]
 
 
 def test_a_single_language_is_always_certain(spark):
@@ -73,4 +90,6 @@ def test_a_single_language_is_always_certain(spark):
 
 def test_a_language_whose_rows_are_all_copies_is_learned(spark):
     copies = [(n, prose("copied", 80, "de"), "de", "web") for n in range(1_000, 4_000)]
-    assert LanguageModel.fit(documents(spark, LABELLED[:50] + copies), QUICK).languages == ("de", "en")
+    assert LanguageModel.fit(
+        documents(spark, LABELLED[:50] + copies), QUICK
+    ).languages == ("de", "en")

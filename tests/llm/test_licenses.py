@@ -24,17 +24,26 @@ def scan(spark, texts, **options):
 
 def test_every_template_is_found_as_itself_inside_other_text(spark):
     templates = default_templates()
-    texts = [f"İ {prose(n, 30)}\n{each.text.upper()}\n{prose(-n, 30)}" for n, each in enumerate(templates)]
+    texts = [
+        f"İ {prose(n, 30)}\n{each.text.upper()}\n{prose(-n, 30)}"
+        for n, each in enumerate(templates)
+    ]
     for template, row in zip(templates, scan(spark, texts)):
         [match] = row.license_matches
-        assert (match.license, match.dice, row.license_terms) == (template.license, 1, template.terms)
+        assert (match.license, match.dice, row.license_terms) == (
+            template.license,
+            1,
+            template.terms,
+        )
         assert template.text.upper().startswith(row.text[match.start : match.end])
 
 
 def test_edited_grants_match_and_lookalikes_do_not(spark):
     mit = default_templates()[0].text
     cases = {
-        "Copyright Someone. All rights reserved. " + mit.replace("any person", "anybody"): "permissive",
+        "Copyright Someone. All rights reserved. " + mit.replace(
+            "any person", "anybody"
+        ): "permissive",
         "// distributed under the mit licence": "permissive",
         "Released under the MIT License. Pictures licensed under CC BY-NC-SA 4.0": "non_commercial",
         "Licensed under the Apache License, Version 1.1": None,
@@ -48,7 +57,9 @@ def test_edited_grants_match_and_lookalikes_do_not(spark):
 def test_size_bounds_lose_no_passage(spark):
     chance = random.Random(1)
     words = [f"w{n}" for n in range(40)]
-    templates = [Template(f"T{n}", "permissive", " ".join(chance.sample(words, n))) for n in (6, 12, 25)]
+    templates = [
+        Template(f"T{n}", "permissive", " ".join(chance.sample(words, n))) for n in (6, 12, 25)
+    ]
 
     def bigrams(items):
         return set(zip(items, items[1:]))
@@ -71,7 +82,9 @@ def test_size_bounds_lose_no_passage(spark):
 
 
 def test_sample_notices(spark, tables_dir):
-    found = {row.doc_id: row.licenses for row in queries.license_report(spark, tables_dir).collect()}
+    found = {
+        row.doc_id: row.licenses for row in queries.license_report(spark, tables_dir).collect()
+    }
 
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))
@@ -85,7 +98,9 @@ def test_sample_notices(spark, tables_dir):
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_odd_rows_have_no_licence(spark, rows):
     result = scan_licenses(with_clashing_columns(documents(spark, rows))).collect()
-    assert [(row.licenses, row.license_terms, row.key) for row in result] == [([], None, "mine")] * len(rows)
+    assert [
+        (row.licenses, row.license_terms, row.key) for row in result
+    ] == [([], None, "mine")] * len(rows)
 
 
 def test_notices_at_the_end_of_a_very_long_text(spark):

@@ -26,7 +26,11 @@ def reshared_targets(sizes, weights=(5, 2, 1)):
     while True:
         rest = [source for source in order if source not in full]
         rate = (sum(sizes.values()) - sum(full.values())) / sum(weight[source] for source in rest)
-        over = {source: 3 * sizes[source] for source in rest if weight[source] * rate > 3 * sizes[source]}
+        over = {
+            source: 3 * sizes[source]
+            for source in rest
+            if weight[source] * rate > 3 * sizes[source]
+        }
         if not over:
             return full | {source: weight[source] * rate for source in rest}
         full |= over
@@ -69,7 +73,9 @@ def test_blocks_go_to_the_highest_quotients(spark, seed):
     chance = random.Random(seed)
     targets = {f"s{n:02}": 2_005.0 + 10 * chance.randrange(3) for n in range(30)}
     targets["large"] = chance.uniform(1e5, 9e5)
-    sizes = {source: round(target / chance.choice([1, 3])) + 1 for source, target in targets.items()}
+    sizes = {
+        source: round(target / chance.choice([1, 3])) + 1 for source, target in targets.items()
+    }
     claims = [
         (-target / (2 * block - 1), source)
         for source, target in targets.items()
@@ -84,7 +90,9 @@ def test_blocks_go_to_the_highest_quotients(spark, seed):
     assert {row.source: row.blocks for row in plan} == Counter(source for _, source in winners)
     per_shard = [sum(row.quotas[shard] for row in plan) for shard in range(7)]
     assert max(per_shard) - min(per_shard) <= 1
-    assert all(sum(row.quotas) == row.blocks and max(row.quotas) - min(row.quotas) <= 1 for row in plan)
+    assert all(
+        sum(row.quotas) == row.blocks and max(row.quotas) - min(row.quotas) <= 1 for row in plan
+    )
 
 
 def test_spans_fill_shards_evenly_and_use_all_words_before_repeating_any(spark):

@@ -11,7 +11,9 @@ TOKEN = "token=0f1e2d3c4b5a69788796a5b4"
 
 
 def test_each_stage_s_decisions_take_effect(spark, tmp_path):
-    clean = [(n, prose(n, 80, ("en", "de")[n % 2]), ("en", "de")[n % 2], f"s{n % 3}") for n in range(60)]
+    clean = [
+        (n, prose(n, 80, ("en", "de")[n % 2]), ("en", "de")[n % 2], f"s{n % 3}") for n in range(60)
+    ]
     planted = [
         (100, "12 34 56", "en", "s0"),
         (101, clean[0][1] + " and more", "en", "s0"),
@@ -41,5 +43,13 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
 def test_nothing_in_gives_nothing_out(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "round_trip", "n_tokens"]
+    assert result.columns == [
+        "doc_id",
+        "lang",
+        "source",
+        "n_chars",
+        "token_ids",
+        "round_trip",
+        "n_tokens",
+    ]
     assert result.collect() == []

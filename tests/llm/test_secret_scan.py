@@ -45,7 +45,9 @@ def test_report_has_every_pattern_match(spark, tables_dir, tmp_path):
         spans = plain_spans(texts[row.doc_id])
         kinds = [span.partition(":")[0] for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
-        assert [row.n_assign, row.n_access, row.n_hex] == [*map(kinds.count, ["assign", "access", "hex"])]
+        assert [row.n_assign, row.n_access, row.n_hex] == [
+            *map(kinds.count, ["assign", "access", "hex"])
+        ]
         assert [span for span in row.spans.split(",") if span in spans] == spans
         assert bool(row.spans) == bool(spans)
 
@@ -56,7 +58,9 @@ def test_ownership_separates_examples_from_live_credentials(spark, either_plan):
     rows += [(70, "password=xxxxxxxxxxxxxxxx"), (71, f"Bearer {SERVICE}x", "en", None)]
     rows += [(72, "db://me:w7Kq92mZp4@host", "en", owner) for owner in ("a", "b", "c", "c", "c")]
     found = {
-        row.doc_id: [(each.kind, each.repositories, each.owners, each.verdict) for each in row.secrets]
+        row.doc_id: [
+            (each.kind, each.repositories, each.owners, each.verdict) for each in row.secrets
+        ]
         for row in scan_secrets(documents(spark, rows)).collect()
     }
     assert found[0] == [("access", 6, 3, "example")]

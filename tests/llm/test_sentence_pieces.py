@@ -22,7 +22,9 @@ def tricky_texts(model):
     pieces = [model.processor.id_to_piece(n).replace("▁", " ") for n in range(259, 32_000)]
     glued = ["".join(chance.choices(pieces, k=40)) for _ in range(300)]
     letters = ["".join(chance.choices("aabelnorst  -=*.", k=200)) for _ in range(200)]
-    runs = [unit * count for unit in ("a", " ", "-", "=", "ab", "é", "\n") for count in range(1, 40)]
+    runs = [
+        unit * count for unit in ("a", " ", "-", "=", "ab", "é", "\n") for count in range(1, 40)
+    ]
     long_runs = [" " * 500 + "x", "=" * 1_001, "the" * 300, "漢\U0001f9ff" * 200]
     return [*glued, *letters, *runs, *long_runs, "<s> </s> <unk> <0x41>", "a▁b"]
 
@@ -53,14 +55,18 @@ def test_unigram_model_takes_the_most_probable_path(spark):
     pieces = sorted({"▁", *pieces, *(f"▁{piece}" for piece in pieces if len(piece) < 3)})
     entries = [entry("<unk>", 0, kind=2), *(entry(p, -chance.randint(8, 40) / 4) for p in pieces)]
     unigram = PieceModel.from_bytes(b"".join(entries))
-    texts = ["".join(chance.choices("aabbccdde xy", k=length)) for length in range(300)] + ["abc" * 99]
+    texts = [
+        "".join(chance.choices("aabbccdde xy", k=length)) for length in range(300)
+    ] + ["abc" * 99]
     assert unigram.is_unigram
     for row in encode_pieces(documents(spark, list(enumerate(texts))), unigram).collect():
         assert row.token_ids == unigram.processor.encode(texts[row.doc_id]), texts[row.doc_id]
 
 
 def test_sample_documents(spark, model, tables_dir):
-    expected = {d.doc_id: model.processor.encode(d.text) for d in sample_documents(spark, tables_dir)}
+    expected = {
+        d.doc_id: model.processor.encode(d.text) for d in sample_documents(spark, tables_dir)
+    }
     result = queries.piece_tokens(spark, tables_dir).collect()
     assert {row.doc_id: row.token_ids for row in result} == expected
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in result)

@@ -59,7 +59,9 @@ def test_shifting_weight_within_a_rack_moves_nothing_outside_it(spark):
 def test_sample_documents(spark, tables_dir):
     contents = {row.doc_id: row.text.encode() for row in sample_documents(spark, tables_dir)}
     placement = queries.shard_placement(spark, tables_dir)
-    assert not re.search("Python|Arrow|Pandas", placement._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas", placement._jdf.queryExecution().executedPlan().toString()
+    )
     rows = placement.collect()
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {
         doc_id: (len(content) + 1, zlib.crc32(content)) for doc_id, content in contents.items()

@@ -26,12 +26,16 @@ ODD_PAGES = [
 
 def written(spark, folder, rows, settings=SMALL):
     archive = WarcArchive(spark, str(folder))
-    archive.write(with_clashing_columns(spark.createDataFrame(rows, PAGES)).coalesce(2), CAPTURED_AT, settings)
+    archive.write(
+        with_clashing_columns(spark.createDataFrame(rows, PAGES)).coalesce(2), CAPTURED_AT, settings
+    )
     return archive
 
 
 def test_report_matches_its_statement_in_sql(spark, tables_dir, tmp_path):
-    sample = spark.read.parquet(f"{tables_dir}/pages.parquet").selectExpr("page_id + 1000", "url", "html")
+    sample = spark.read.parquet(f"{tables_dir}/pages.parquet").selectExpr(
+        "page_id + 1000", "url", "html"
+    )
     spark.createDataFrame(ODD_PAGES, PAGES).union(sample).write.parquet(f"{tmp_path}/pages.parquet")
     database = duckdb.connect()
     database.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").create_view("pages")
@@ -63,12 +67,17 @@ def test_bundles_are_plain_zstandard_with_a_seek_table(spark, tmp_path):
         record = whole[sum(plain for _, plain in sizes[: entry.frame]) + entry.offset :]
         head = record.partition(b"\r\n\r\n")[0].decode().split("\r\n")
         assert head[0] == "WARC/1.1"
-        assert {f"WARC-Record-ID: <{entry.record_id}>", "WARC-Date: 2024-05-06T07:08:09Z"} <= {*head}
+        assert {
+            f"WARC-Record-ID: <{entry.record_id}>",
+            "WARC-Date: 2024-05-06T07:08:09Z",
+        } <= {*head}
 
 
 def test_fetching_reads_only_the_record_s_frame(spark, tmp_path):
     archive = written(spark, tmp_path, ODD_PAGES)
-    wanted = archive.index().filter("frame > 0 and offset > 0 and page_id % 2 = 1").orderBy("page_id").limit(1)
+    wanted = archive.index().filter(
+        "frame > 0 and offset > 0 and page_id % 2 = 1"
+    ).orderBy("page_id").limit(1)
     # Every first frame is damaged on purpose, and a lost task's leftover is made up.
     for bundle in (tmp_path / "bundles").iterdir():
         bundle.write_bytes(bytes(20) + bundle.read_bytes()[20:])
