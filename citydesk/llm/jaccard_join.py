@@ -94,7 +94,7 @@ class JaccardJoin:
         ).distinct()
 
     def link_counts(self) -> DataFrame:
-        """:meth:`members` with n_links: how many other rows each is linked with, copies included."""
+        """:meth:`members` with n_links: the other rows that each is linked with, copies too."""
         members = self.members()
         sizes = members.filter(F.col("n_shingles") > 0).groupBy("class_id").count()
         both_ways = F.array(F.array("left", "right"), F.array("right", "left"))

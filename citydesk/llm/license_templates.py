@@ -100,7 +100,8 @@ _GNU_HEADER = """is free software: you can redistribute it and/or modify it unde
 
 
 def _gnu_header(license: str, title: str, version: str) -> Template:
-    required = f"GNU {title} as published by the Free Software Foundation, either version {version} of"
+    publisher = "as published by the Free Software Foundation"
+    required = f"GNU {title} {publisher}, either version {version} of"
     return Template(license, COPYLEFT, _GNU_HEADER.format(f"{required} the License"), required)
 
 

@@ -1,9 +1,9 @@
 """Finding licence texts and notices by the Dice coefficient over word bigrams.
 
 A licence is usually a small part of a document, so templates are compared with passages. A passage
-with a set A of bigrams reaches the coefficient t with a template B only if A has between t / (2 - t)
-and (2 - t) / t times the size of B, and shares at least the former. The lower bound rules out
-nearly all templates for a text at once, and the upper bound limits the passages that are tried.
+with a set A of bigrams reaches the coefficient t with a template B only if A has between
+t / (2 - t) and (2 - t) / t times the size of B, and shares at least the former. The lower bound
+rules out nearly all templates for a text at once, and the upper one limits the passages to try.
 """
 
 import math

@@ -10,7 +10,8 @@ WITH payloads AS (
 )
 SELECT page_id, payload_bytes,
        array_to_string(list_transform(range(32), lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
-           1 + ((('0x' || substr(digits, 1 + 10 * (i // 8), 10))::BIGINT >> (35 - 5 * (i % 8))) & 31)
+           1 + ((('0x' || substr(digits, 1 + 10 * (i // 8), 10))::BIGINT
+                 >> (35 - 5 * (i % 8))) & 31)
        ]), '') AS payload_digest,
        CASE WHEN page_id = original THEN 'response' ELSE 'revisit' END AS record_type,
        nullif(original, page_id) AS refers_to

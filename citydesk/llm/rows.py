@@ -44,9 +44,9 @@ def with_offsets(
 ) -> DataFrame:
     """Lay each group's rows end to end and add ``offset``, the total ``length`` before each row.
 
-    Rows are ordered by ``place``, a random draw from [0, 1), and then by ``ties``. Draws are spread evenly,
-    so cutting their range into stretches splits a group of any size evenly over all tasks. Only
-    the stretches' totals are summed per group. ``group`` must not be null.
+    Rows are ordered by ``place``, a draw from [0, 1), and then by ``ties``. Draws are spread
+    evenly, so cutting their range into stretches splits a group of any size evenly over all tasks.
+    Only the stretches' totals are summed per group. ``group`` must not be null.
     """
     stretches = shuffle_partitions(rows.sparkSession)
     placed = rows.withColumns(

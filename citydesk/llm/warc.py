@@ -141,7 +141,7 @@ class WarcArchive:
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
-    """Give each revisit its response's ``columns``, and that response's page_id as ``refers_to``."""
+    """Give each revisit its response's ``columns``, and its page_id as ``refers_to``."""
     responses = records.filter(F.col("record_type") == RESPONSE)
     originals = responses.select(
         F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *columns
