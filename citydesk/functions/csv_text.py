@@ -11,14 +11,16 @@ import io
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from citydesk.functions.documents import per_document
 
 _MAX_FIELD_LENGTH = 2**31 - 1
+_RECORDS_AT_ONCE = 2_000
 
 # Python's reader would end a record at a carriage return that no line feed follows. While it
 # reads, such a return is swapped for a lone surrogate, which no valid text contains.
@@ -51,25 +53,21 @@ def csv_header(body: Column) -> Column:
     return per_document(start, lambda text: next(_read_lines(text), None), "array<string>")
 
 
-def csv_structs(body: Column, columns: Sequence[str]) -> Column:
-    """The named ``columns`` of each record that has as many fields as the header.
+def read_columns(body: str, columns: Sequence[str]) -> Iterator[list[pa.Array]]:
+    """The named ``columns`` of the records that have as many fields as the header, in batches.
 
     An empty field, quoted or not, and a column that the file lacks are null. A name that is asked
-    for again gets the header's next column of that name. The fields bear :func:`storable_names`.
+    for again gets the header's next column of that name.
     """
-
-    def read(text: str) -> list[tuple]:
-        lines = _read_lines(text)
-        header = next(lines, [])
-        places_of = defaultdict(list)
-        for place, name in enumerate(header):
-            places_of[name].append(place)
-        places = [places_of[name].pop(0) if places_of[name] else -1 for name in columns]
-        padded = (line + [""] for line in lines if len(line) == len(header))
-        return [tuple([line[place] or None for place in places]) for line in padded]
-
-    record = StructType([StructField(name, StringType()) for name in storable_names(columns)])
-    return per_document(body, read, ArrayType(record))
+    lines = _read_lines(body)
+    header = next(lines, [])
+    places_of = defaultdict(list)
+    for place, name in enumerate(header):
+        places_of[name].append(place)
+    places = [places_of[name].pop(0) if places_of[name] else -1 for name in columns]
+    for records in batched((line for line in lines if len(line) == len(header)), _RECORDS_AT_ONCE):
+        fields = [*zip(*records), [""] * len(records)]
+        yield [pa.array([text or None for text in fields[place]], pa.string()) for place in places]
 
 
 def storable_names(columns: Sequence[str]) -> list[str]:

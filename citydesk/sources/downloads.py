@@ -1,11 +1,13 @@
 """The table of downloads: one row per attempt, with the whole file in ``body``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from citydesk.functions.csv_text import csv_header, csv_structs
+from citydesk.functions.csv_text import csv_header, read_columns, storable_names
 from citydesk.operators.joins import lookup_join
 from citydesk.operators.ranking import number_rows
 
@@ -13,6 +15,7 @@ HTTP_OK = 200
 
 # The columns that put the CSV records of several files into one order.
 FILE_ORDER = ("file_id", "record_no")
+_RECORD_NO = StructField("record_no", IntegerType())
 
 # A table's column names are part of its plan. Files that need more are not of one dataset.
 TABLE_COLUMNS = 2_000
@@ -104,11 +107,31 @@ def csv_records(
 
     Values stay text; an empty field or a column that the file lacks is null. ``keep`` puts columns
     of ``files`` in front, and may name ``record_no``, which counts a file's well-formed records
-    from 1. With ``keep_empty_files``, a file without records gives one row of nulls.
+    from 1. With ``keep_empty_files``, a file without records gives one row of nulls. Records leave
+    the reader in small batches, however large their file is.
     """
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    return (
-        files.select("*", explode(csv_structs(F.col("body"), columns)).alias("place", "record"))
-        .withColumn("record_no", F.col("place") + 1)
-        .select(*keep, "record.*")
-    )
+    carried = [name for name in keep if name != "record_no"]
+    fields = [files.schema[name] if name in carried else _RECORD_NO for name in keep]
+    fields += [StructField(name, StringType()) for name in storable_names(columns)]
+    schema = StructType(fields).toNullable()
+
+    def read_file(file: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        def with_file(numbers: pa.Array, values: list[pa.Array]) -> pa.RecordBatch:
+            front = {name: pa.repeat(file[name][0], len(numbers)) for name in carried}
+            return pa.record_batch(
+                [front.get(name, numbers) for name in keep] + values, schema.names
+            )
+
+        count = 0
+        for values in read_columns(file["body"][0].as_py() or "", columns):
+            first, count = count + 1, count + len(values[0])
+            yield with_file(pa.array(range(first, count + 1), pa.int32()), values)
+        if keep_empty_files and not count:
+            yield with_file(pa.nulls(1, pa.int32()), [pa.nulls(1, pa.string())] * len(columns))
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from read_file(batch.slice(row, 1))
+
+    return files.select("body", *carried).mapInArrow(read_files, schema)

@@ -84,6 +84,12 @@ def test_downloaded_records_are_matched_by_header_name(spark, tmp_path):
     )
 
 
+def test_the_records_of_a_large_file_are_numbered_throughout(spark):
+    body = "n\n" + "\n".join(map(str, range(1, 5_001)))
+    records = csv_records(frame(spark, "body string", [(body,)]), ["n"], keep=["record_no"])
+    assert rows_of(records) == [(number, str(number)) for number in range(1, 5_001)]
+
+
 def test_files_on_storage_give_the_same_records_as_downloads(spark, tmp_path):
     bodies = {
         "usual": 'id,text\n1,"two\nlines"\nshort\n',

@@ -1,5 +1,7 @@
 """The shapes of plans that matter on large tables, and where intermediate results go."""
 
+import re
+
 import pytest
 
 from citydesk import workspace
@@ -48,7 +50,7 @@ def test_the_area_filter_and_the_columns_reach_the_scan(spark, tables_dir, confi
     "query", [pages.extract_infobox, context.clean_green_space, prediction.classifier_quality]
 )
 def test_a_document_is_read_once_however_its_result_is_filtered(spark, tables_dir, query):
-    assert plan_of(query(spark, tables_dir)).count("ArrowEvalPython") == 1
+    assert len(re.findall("ArrowEvalPython|MapInArrow", plan_of(query(spark, tables_dir)))) == 1
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
