@@ -1,10 +1,14 @@
 """Working folders that every executor can reach and that outlive any of them."""
 
 import tempfile
+import threading
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCRATCH_LOCK = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -14,14 +18,19 @@ def is_local(spark: SparkSession) -> bool:
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only local sessions may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="citydesk-"))
-    return context.getCheckpointDir()
+    with _SCRATCH_LOCK:
+        return _local_scratch().name
+
+
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="citydesk-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
