@@ -1,6 +1,6 @@
 """The sets of word n-grams that the Jaccard join compares, as sorted 64-bit hashes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.llm import arrays
+from citydesk.llm.rows import shuffle_partitions
 
 # How many n-grams are looked at together when searching for those that occur only once.
 _GRAMS_PER_BUCKET = 2_000_000
 
+# Stands in for the holders of an n-gram that has several.
+_SHARED = 0
+
 
 def set_summary(text: Column, width: int) -> Column:
     """A struct of the ``size`` of a text's set and its 128-bit digest, as ``high`` and ``low``."""
@@ -66,55 +70,67 @@ def count_private_grams(texts: DataFrame, width: int, share: float, total: int)
     """For sets by their digest's ``high`` half, how many ``private`` n-grams no other text has.
 
     Of all ``total`` n-grams, those in a fixed ``share`` of the hash range are looked up in all
-    texts. The count is thus a lower bound. They travel as packed 32-bit keys, where a collision
-    only lowers the bound, and one that a batch holds many times travels once.
+    texts. The count is thus a lower bound. They travel in lists of 32-bit keys, where a collision
+    only lowers the bound. Both ends merge repeats as they go, so a frequent n-gram fills no task.
     """
     buckets = int(total * share / _GRAMS_PER_BUCKET) + 1
 
+    def bucket_of(grams: np.ndarray) -> np.ndarray:
+        return ((grams.view(np.uint64) >> 32) * (buckets / share / 2**32)).astype(np.int64)
+
+    def chosen_grams(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        sets = _gram_sets(part, width)
+        grams, summaries = np.concatenate(sets), _summaries(sets)
+        is_chosen = bucket_of(grams) < buckets
+        return grams[is_chosen], np.repeat(summaries["high"], summaries["size"])[is_chosen]
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in filter(len, arrays.slices(batch["text"])):
-                yield _packed_keys(_gram_sets(part, width), share, buckets)
+        parts = (part for batch in batches for part in arrays.slices(batch["text"]) if len(part))
+        for grams, holders in map(_merge_repeats, _in_loads(map(chosen_grams, parts))):
+            order = np.argsort(bucket_of(grams), kind="stable")
+            numbers, lengths = np.unique(bucket_of(grams), return_counts=True)
+            lists = (
+                arrays.lists_of(each[order], lengths) for each in (grams.astype("i4"), holders)
+            )
+            yield pa.record_batch([numbers.astype("i4"), *lists], ["bucket", "keys", "holders"])
+
+    def private_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            [batch[name].flatten().to_numpy() for name in ("keys", "holders")] for batch in batches
+        )
+        keys, holders = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        for load in _in_loads(parts):
+            keys, holders = _merge_repeats([(keys, holders), *load])
+        yield pa.record_batch({"high": holders[holders != _SHARED]})
 
-    packed = "bucket long, keys binary, holders binary, counts binary, repeated binary"
     return (
         texts.select("text")
-        .mapInArrow(deal, packed)
+        .mapInArrow(deal, "bucket int, keys array<int>, holders array<long>")
+        .repartitionById(min(buckets, shuffle_partitions(texts.sparkSession)), "bucket")
         .groupBy("bucket")
-        .applyInArrow(_private_in_bucket, "high long")
+        .applyInArrow(private_holders, "high long")
         .groupBy("high")
         .agg(F.count("*").alias("private"))
     )
 
 
-def _packed_keys(sets: list[np.ndarray], share: float, buckets: int) -> pa.RecordBatch:
-    """Per bucket: the keys seen once, with run lengths of their holders, and those seen again."""
-    summaries = _summaries(sets)
-    grams = np.concatenate(sets).view(np.uint64)
-    rows = np.repeat(np.arange(len(sets)), summaries["size"])
-    bucket = ((grams >> np.uint64(32)) * (buckets / share / 2**32)).astype(np.int64)
-    chosen = np.flatnonzero(bucket < buckets)
-    chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
-    keys, rows = grams[chosen].astype(np.uint32), rows[chosen]
-    repeated = arrays.occurs_again(grams[chosen])
-    numbers, starts = np.unique(bucket[chosen], return_index=True)
-    packed = {"keys": [], "holders": [], "counts": [], "repeated": []}
-    for run in map(slice, starts, [*starts[1:], None]):
-        holders, counts = np.unique(rows[run][~repeated[run]], return_counts=True)
-        packed["keys"].append(keys[run][~repeated[run]].tobytes())
-        packed["holders"].append(summaries["high"][holders].tobytes())
-        packed["counts"].append(counts.astype(np.uint32).tobytes())
-        packed["repeated"].append(_distinct(keys[run][repeated[run]]).tobytes())
-    columns = {name: pa.array(values, pa.binary()) for name, values in packed.items()}
-    return pa.RecordBatch.from_pydict({"bucket": numbers, **columns})
-
-
-def _private_in_bucket(packed: pa.Table) -> pa.Table:
-    """The holder of each key that occurs only once."""
-
-    def unpack(name: str, dtype=np.uint32) -> np.ndarray:
-        return np.frombuffer(b"".join(packed[name].to_pylist()), dtype)
-
-    keys = unpack("keys")
-    shared = arrays.occurs_again(np.concatenate([keys, unpack("repeated")]))[: len(keys)]
-    return pa.table({"high": np.repeat(unpack("holders", np.int64), unpack("counts"))[~shared]})
+def _in_loads(parts: Iterable) -> Iterator[list]:
+    """Runs of (keys, holders) that are each about as large as a bucket."""
+    load, size = [], 0
+    for part in parts:
+        load.append(part)
+        size += len(part[0])
+        if size >= _GRAMS_PER_BUCKET:
+            yield load
+            load, size = [], 0
+    if load:
+        yield load
+
+
+def _merge_repeats(parts: list) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of (keys, holders), in their order, each with its holder if it has one."""
+    keys, holders = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    repeats = np.flatnonzero(np.diff(keys[order]) == 0)
+    holders[order[repeats]] = _SHARED
+    return np.delete(keys, order[repeats + 1]), np.delete(holders, order[repeats + 1])
