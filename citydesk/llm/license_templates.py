@@ -1,5 +1,6 @@
 """The licences that a scan knows by default."""
 
+from itertools import product
 from typing import NamedTuple
 
 # What a licence allows, from the least to the most restrictive.
@@ -64,6 +65,21 @@ _LICENSES = {
     "Unlicense": (PUBLIC_DOMAIN, ["Unlicense"]),
 }
 
+# How a notice leads up to a name: words that may differ, and words that must be there.
+_LEAD_INS = (("licensed", "under"), ("licensed", "under the"), ("under the", "terms of the"))
+
+# The headings of the licences whose full texts are long.
+_HEADINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
+
 # The standard wording of licence grants and file headers, without the warranty disclaimers.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -121,11 +137,9 @@ def default_templates() -> list[Template]:
         Template("LicenseRef-Reserved", RESERVED, "All rights reserved", "All rights reserved"),
     ]
     for license, (terms, names) in _LICENSES.items():
-        tag = f"SPDX-License-Identifier: {license}"
-        templates.append(Template(license, terms, tag, tag))
-        for name in names:
-            for lead in ("licensed under", "licensed under the", "under the terms of the"):
-                templates.append(
-                    Template(license, terms, f"{lead} {name}", f"{lead.split()[-1]} {name}")
-                )
+        exact = filter(None, [f"SPDX-License-Identifier: {license}", _HEADINGS.get(license)])
+        templates += [Template(license, terms, text, text) for text in exact]
+        for name, (optional, required) in product(names, _LEAD_INS):
+            notice = f"{required} {name}"
+            templates.append(Template(license, terms, f"{optional} {notice}", notice))
     return templates

@@ -47,6 +47,7 @@ def test_edited_grants_match_and_lookalikes_do_not(spark):
         "// distributed under the mit licence": "permissive",
         "Released under the MIT License. Pictures licensed under CC BY-NC-SA 4.0": "non_commercial",
         "Licensed under the Apache License, Version 1.1": None,
+        "It is compatible with the GNU General Public License, version 2.": None,
         "Licensed under the Example License": None,
         mit[: len(mit) // 2]: None,
         "She studied at MIT. License plates are reserved for all rights holders.": None,
