@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from citydesk.functions.columns import draw
 from citydesk.operators.joins import VALUE_ID, join_per_value, lookup_join
+from citydesk.operators.sizing import least_drawn
 from citydesk.operators.vocabulary import Vocabulary
 from citydesk.schemas import MODEL_TERMS
 
@@ -25,6 +26,9 @@ DECISION_LEVEL = 0.4
 # Keeps the weight of a term finite even if all texts that have it agree.
 _RIDGE = 0.02
 
+# A run must raise the log-likelihood by this share of the logarithm of the number of runs.
+_PRICE_FACTOR = 0.75
+
 # A category is finished when so many of the most promising runs in a row are not worth taking.
 _PATIENCE = 8
 
@@ -40,10 +44,8 @@ def fit_term_model(complaints: DataFrame, labels: Vocabulary, max_rows: int = 10
 
     def fit_share(key: tuple, sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("priority")
-        cut_off = sample["priority"][-1].as_py() if len(sample) == max_rows else np.inf
-        examples = _Examples(
-            sample["complaint"], np.maximum(sample["rarest"].to_numpy() / cut_off, 1)
-        )
+        weights = sample["rarest"].to_numpy() / sample["priority"][-1].as_py()
+        examples = _Examples(sample["complaint"], np.maximum(weights, 1))
         listed = sample["labels"].combine_chunks()
         numbers, rows = listed.flatten().to_numpy(), listed.value_parent_indices().to_numpy()
         entries = [
@@ -64,12 +66,17 @@ def fit_term_model(complaints: DataFrame, labels: Vocabulary, max_rows: int = 10
 
 
 def _sample(complaints: DataFrame, max_rows: int) -> DataFrame:
-    """The rows of least ``priority``: a draw times the size of the row's ``rarest`` category."""
+    """The rows of least ``priority``: a draw times the size of the row's ``rarest`` category.
+
+    A row stands for ``rarest`` over the greatest priority in the sample, but at least for itself.
+    """
     rows = complaints.select(
         "complaint",
         F.array_distinct("categories").alias("categories"),
-        draw("ticket_id", "complaint", "categories").alias("draw"),
+        draw("ticket_id", "complaint", "categories").alias("priority"),
     ).filter(F.size("categories") > 0)
+    if rows.count() <= max_rows:
+        return rows.withColumn("rarest", F.lit(0))
     sizes = rows.select(F.explode("categories").alias("category")).groupBy("category").count()
 
     def rarest(lists: DataFrame) -> DataFrame:
@@ -77,12 +84,9 @@ def _sample(complaints: DataFrame, max_rows: int) -> DataFrame:
         sized = lookup_join(items, sizes, ["category"])
         return sized.groupBy(VALUE_ID).agg(F.min("count").alias("rarest"))
 
-    return (
-        join_per_value(rows, "categories", rarest)
-        .withColumn("priority", F.col("draw") * F.col("rarest"))
-        .orderBy("priority")
-        .limit(max_rows)
-    )
+    priority = F.col("priority")
+    rated = join_per_value(rows, "categories", rarest)
+    return least_drawn(rated.withColumn("priority", priority * F.col("rarest")), priority, max_rows)
 
 
 class _Examples:
@@ -144,7 +148,7 @@ class _Regression:
 
     def _take_runs(self) -> dict[int, float]:
         examples, taken, misses = self._examples, {}, 0
-        price = np.log(examples.run_count + 1) * 0.75
+        price = _PRICE_FACTOR * np.log(examples.run_count + 1)
         slopes = np.zeros(examples.run_count)
         examples.add_per_run(slopes, self._all, self._errors(self._all))
         scales = 1 / np.sqrt(examples.texts_with.value_lengths().to_numpy() + 1)

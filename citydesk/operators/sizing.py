@@ -1,6 +1,7 @@
 """Size checks that choose between a cheap plan for small data and a safe one for any data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from citydesk.settings import MAX_BROADCAST_BYTES, MAX_INLINE_VALUES
 
@@ -34,3 +35,22 @@ def inline_values(values: DataFrame) -> list | None:
     limit = MAX_INLINE_VALUES.get(values.sparkSession)
     head = values.orderBy(*values.columns).limit(limit + 1).collect()
     return [row[0] for row in head] if len(head) <= limit else None
+
+
+def highest_levels(rows: DataFrame, level: Column, limit: int) -> Column:
+    """A condition that picks as many of the highest levels as have at most ``limit`` rows in all.
+
+    Sorting with a large limit would send that many rows from every task to a single one. Here only
+    the number of rows per level is collected, so levels should be steps on a log scale.
+    """
+    for lowest, count in sorted(rows.groupBy(level).count().collect(), reverse=True):
+        limit -= count
+        if limit < 0:
+            return level > lowest
+    return F.lit(True)
+
+
+def least_drawn(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """The rows with the least ``draw``: all, or else between about 0.9 and 1 times ``limit``."""
+    level = F.floor(-8 * F.log2(F.greatest(draw, F.lit(2.0**-64))))
+    return rows.filter(highest_levels(rows, level, limit))
