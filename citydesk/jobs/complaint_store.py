@@ -59,9 +59,13 @@ def append_new_tickets(table: KeyedTable, batch: DataFrame, rejects_path: str) -
     Identical rows count once. Rows that break a rule, and all rows of a ticket that comes in
     differing versions, go to ``rejects_path`` with their ``reason``.
     """
-    tickets, rejects = _screened(batch, F.lit(0))
+    screening, new_rows = run_together(
+        table.spark, lambda: _Screening(batch, F.lit(0)), lambda: table.without_stored(batch)
+    )
     counts = run_together(
-        table.spark, lambda: table.append_new(tickets), lambda: write_parquet(rejects, rejects_path)
+        table.spark,
+        lambda: table.append(screening.tickets(new_rows)),
+        lambda: screening.write_rejects(rejects_path),
     )
     return reported(LoadReport(*counts))
 
@@ -73,26 +77,21 @@ def merge_tickets(table: KeyedTable, batch: DataFrame, rejects_path: str) -> Loa
     a rule, and differing rows that tie for a ticket's latest time, go to ``rejects_path``. In
     ``table.with_column(ACTION).read()`` the written rows are marked as inserted or updated.
     """
-    tickets, rejects = _screened(batch, F.unix_micros("timestamp"))
-    stored_at = F.col("stored_at")
-    winners = Lookup(
-        tickets.select(keyed.KEY, "timestamp")
-        .join(
-            table.read().select(keyed.KEY, F.col("timestamp").alias("stored_at")), keyed.KEY, "left"
-        )
-        .filter(stored_at.isNull() | (F.col("timestamp") > stored_at))
-        .select(keyed.KEY, "stored_at"),
-        [keyed.KEY],
-        measure=True,
-    )
-    action = F.when(stored_at.isNull(), "inserted").otherwise("updated")
-    changes = winners.join(tickets, "inner").withColumn(ACTION.name, action)
-    superseded = winners.table.dropna().withColumnRenamed("stored_at", "timestamp")
-    counts = run_together(
-        table.spark,
-        lambda: table.with_column(ACTION).append(changes, superseded),
-        lambda: write_parquet(rejects, rejects_path),
-    )
+    key, stored_at = keyed.KEY, F.col("stored_at")
+    screening = _Screening(batch, F.unix_micros("timestamp"))
+    tickets = screening.tickets(batch)
+
+    def write_changes() -> int:
+        stored = table.read().select(key, F.col("timestamp").alias("stored_at"))
+        times = tickets.select(key, "timestamp").join(stored, key, "left")
+        wins = stored_at.isNull() | (F.col("timestamp") > stored_at)
+        winners = Lookup(times.filter(wins).drop("timestamp"), [key], measure=True)
+        action = F.when(stored_at.isNull(), "inserted").otherwise("updated")
+        changes = winners.join(tickets, "inner").withColumn(ACTION.name, action)
+        superseded = winners.table.dropna().withColumnRenamed("stored_at", "timestamp")
+        return table.with_column(ACTION).append(changes, superseded)
+
+    counts = run_together(table.spark, write_changes, lambda: screening.write_rejects(rejects_path))
     return reported(LoadReport(*counts))
 
 
@@ -111,15 +110,25 @@ def reindex(complaints: DataFrame, target: KeyedTable, vocabulary_path: str) ->
     return reported(LoadReport(written, 0))
 
 
-def _screened(batch: DataFrame, precedence: Column) -> tuple[DataFrame, DataFrame]:
-    """One sound row per ticket, and the distinct rejected rows with their ``reason``."""
-    broken_rule = keyed.first_broken_rule()
-    repeats = keyed.repeated_tickets(batch.filter(broken_rule.isNull()), precedence)
-    rows = Lookup(repeats, [keyed.KEY], measure=True).join(batch)
-    is_alone = F.col("leading").isNull()
-    leads = F.col("leading") == precedence
-    reason = F.coalesce(broken_rule, F.when(F.col("disputed") & leads, "conflicting_rows"))
-    sound = rows.filter(broken_rule.isNull())
-    copies = sound.filter(~F.col("disputed") & leads).select(batch.columns).distinct()
-    rejects = rows.select(*batch.columns, reason.alias("reason")).dropna(subset="reason")
-    return sound.filter(is_alone).select(batch.columns).union(copies), rejects.distinct()
+class _Screening:
+    """Sorts a batch into one sound row per ticket and the rejected rows."""
+
+    def __init__(self, batch: DataFrame, precedence: Column):
+        self._batch, self._broken_rule = batch, keyed.first_broken_rule()
+        repeats = keyed.repeated_tickets(batch.filter(self._broken_rule.isNull()), precedence)
+        self._repeats = Lookup(repeats, [keyed.KEY], measure=True)
+        self._leads = F.col("leading") == precedence
+
+    def tickets(self, rows: DataFrame) -> DataFrame:
+        """Among ``rows`` of the batch, each undisputed ticket's leading row, once."""
+        sound = self._repeats.join(rows.filter(self._broken_rule.isNull()))
+        single = sound.filter(F.col("leading").isNull()).select(rows.columns)
+        copies = sound.filter(~F.col("disputed") & self._leads).select(rows.columns)
+        return single.union(copies.distinct())
+
+    def write_rejects(self, path: str) -> int:
+        """Write the distinct rejected rows with their ``reason``, and return their number."""
+        conflict = F.when(F.col("disputed") & self._leads, "conflicting_rows")
+        reason = F.coalesce(self._broken_rule, conflict).alias("reason")
+        rows = self._repeats.join(self._batch).select(*self._batch.columns, reason)
+        return write_parquet(rows.dropna(subset="reason").distinct(), path)
