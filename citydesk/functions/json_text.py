@@ -18,9 +18,8 @@ def is_json_object(text: Column) -> Column:
     marker = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), marker, F.lit('"}]'))
     elements = F.from_json(wrapped, f"array<struct<{_END}:string>>", STRICT_JSON)
-    are_sound = F.transform(
-        elements, lambda each, place: F.when(
-            place == 0, each.isNotNull()
-        ).otherwise(each[_END] == marker)
-    )
-    return are_sound.eqNullSafe(F.lit([True, True]))
+
+    def is_sound(element: Column, place: Column) -> Column:
+        return F.when(place == 0, element.isNotNull()).otherwise(element[_END] == marker)
+
+    return F.transform(elements, is_sound).eqNullSafe(F.lit([True, True]))

@@ -83,18 +83,15 @@ class FeedArchive:
         """
         if not isinstance(times, DataFrame):
             times = self.spark.createDataFrame([(time,) for time in times], "time timestamp")
-        accepted = self._register.read().filter("accepted").select(
-            "fetched_at", "file_id", "folder"
-        )
-        wanted = materialize(latest_at(times.toDF("requested_at"), accepted), "wanted-polls")
+        accepted = self._register.read().filter("accepted")
+        polls = accepted.select("fetched_at", "file_id", "folder")
+        wanted = materialize(latest_at(times.toDF("requested_at"), polls), "wanted-polls")
         folders = inline_values(wanted.select("folder").dropna().distinct())
-        paths = [
-            f"{self.path}/{each}"
-            for each in (["payloads/load=*/day=*"] if folders is None else folders)
-        ]
-        payloads = read_json(
-            self.spark, paths, PAYLOADS
-        ) if paths else empty_table(self.spark, PAYLOADS)
+        if folders is None:
+            folders = ["payloads/load=*/day=*"]
+        payloads = empty_table(self.spark, PAYLOADS)
+        if folders:
+            payloads = read_json(self.spark, [f"{self.path}/{each}" for each in folders], PAYLOADS)
         bodies = payloads.select("file_id", F.col("body").alias("payload"))
         found = skew_join(wanted, bodies, ["file_id"])
         return found.select("requested_at", "file_id", "fetched_at", "payload")

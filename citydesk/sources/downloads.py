@@ -70,11 +70,8 @@ def csv_layout(files: DataFrame) -> tuple[list[str], DataFrame]:
     table, and a file with any other does not fit, so that junk cannot keep the rest from landing.
     """
     headers = files.select("file_id", csv_header(F.col("body")).alias("header"))
-    names = headers.select(
-        "file_id", F.size("header").alias("width"), F.posexplode_outer("header").alias(
-            "place", "name"
-        )
-    ).dropna()
+    placed_names = F.posexplode_outer("header").alias("place", "name")
+    names = headers.select("file_id", F.size("header").alias("width"), placed_names).dropna()
     repeat = F.row_number().over(Window.partitionBy("file_id", "name").orderBy("place"))
     names = names.withColumn("repeat", repeat)
 
@@ -84,13 +81,11 @@ def csv_layout(files: DataFrame) -> tuple[list[str], DataFrame]:
         columns = names.groupBy("name", "repeat").agg(usualness, first_seen)
         return columns.orderBy("usualness", "first_seen").limit(count)
 
-    columns, marked = most_usual(
-        names, TABLE_COLUMNS + 1
-    ).collect(), files.withColumn("fits", F.lit(True))
+    columns = most_usual(names, TABLE_COLUMNS + 1).collect()
+    marked = files.withColumn("fits", F.lit(True))
     if len(columns) > TABLE_COLUMNS:
-        unusual = names.join(
-            F.broadcast(most_usual(names, TABLE_COLUMNS)), ["name", "repeat"], "anti"
-        )
+        usual = F.broadcast(most_usual(names, TABLE_COLUMNS))
+        unusual = names.join(usual, ["name", "repeat"], "anti")
         misfits = unusual.select("file_id", F.lit(False).alias("fits")).distinct()
         columns = most_usual(names.join(misfits, "file_id", "anti"), TABLE_COLUMNS).collect()
         marked = lookup_join(files, misfits, ["file_id"]).fillna({"fits": True})

@@ -170,9 +170,8 @@ class KeyedTable:
 
     def _superseded(self, folder: str) -> DataFrame | None:
         lists = filesystem.matching(self.spark, f"{folder}/load=*/{_SUPERSEDED}")
-        return self.spark.read.option(
-            "recursiveFileLookup", True
-        ).parquet(*lists) if lists else None
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return reader.parquet(*lists) if lists else None
 
     def _paths(self, folder: str) -> list[str]:
         own = [folder] if filesystem.exists(self.spark, folder) else []

@@ -48,6 +48,6 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files."""
     table = KeyedTable(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name])
-    return table.read_stream() if table.exists() else stream_parquet(
-        spark, table.path, table.schema
-    )
+    if table.exists():
+        return table.read_stream()
+    return stream_parquet(spark, table.path, table.schema)

@@ -94,9 +94,8 @@ def test_the_network_scores_each_whole_text_as_it_would_alone(spark, tables_dir,
         neural_model=[(-1, "outdated", b""), tuple(supplied)],
         untagged_queue=[complaint(f"{n}", complaint=text) for n, text in enumerate(texts)],
     )
-    tokenizer, session = Tokenizer.from_str(description), onnxruntime.InferenceSession(
-        bytes(network)
-    )
+    tokenizer = Tokenizer.from_str(description)
+    session = onnxruntime.InferenceSession(bytes(network))
     scored = rows_of(prediction.score_text_neural(spark, folder))
     assert len(scored) == len(texts)
     for ticket_id, logits, predicted in scored:
@@ -110,12 +109,9 @@ def test_a_network_is_loaded_from_its_two_files(spark, tables_dir, tmp_path):
     (tmp_path / "model.onnx").write_bytes(models.first().network)
     (tmp_path / "tokenizer.json").write_text(models.first().tokenizer, "utf-8")
     model = NeuralModel.from_files(spark, f"{tmp_path}/model.onnx", f"{tmp_path}/tokenizer.json")
-    assert_same_rows(
-        Classifier(model, Vocabulary.of(spark, [])).predict(queue).select(
-            "ticket_id", "predicted_idx"
-        ),
-        prediction.score_text_neural(spark, tables_dir).drop("logits"),
-    )
+    predictions = Classifier(model, Vocabulary.of(spark, [])).predict(queue)
+    expected = prediction.score_text_neural(spark, tables_dir).drop("logits")
+    assert_same_rows(predictions.select(expected.columns), expected)
 
 
 def labelled_texts(chance, labels):
@@ -219,18 +215,16 @@ def test_each_of_very_many_districts_has_its_own_effect(spark, either_plan):
     history, later = tickets.filter("id >= 8000"), tickets.filter("id < 8000")
     typical = F.lit(history.agg(F.median("actual_hours")).first()[0])
     predicted = ResponseTimeModel.fit(history).predict(later)
-    error, baseline = predicted.agg(
-        *map(mean_log_error, [F.col("predicted_hours"), typical])
-    ).first()
+    errors = mean_log_error(F.col("predicted_hours")), mean_log_error(typical)
+    error, baseline = predicted.agg(*errors).first()
     assert error <= 0.4 * baseline
 
 
 def test_expected_ratings_beat_the_mean_on_tickets_whose_ratings_were_withheld(spark, tables_dir):
     export, ratings = read_tables(spark, tables_dir, "complaint_export", "ticket_ratings")
     unrated = ratings.join(open_tickets(export), "ticket_id", "anti")
-    expected = rate_open_tickets(export, unrated).filter(
-        "staff_rating is null"
-    ).drop("staff_rating")
+    expected = rate_open_tickets(export, unrated)
+    expected = expected.filter("staff_rating is null").drop("staff_rating")
     pairs = rows_of(
         expected.join(staff_ratings(ratings), "ticket_id"), "staff_rating", "expected_rating"
     )
