@@ -1,18 +1,20 @@
 """Array helpers for the operators that look at texts inside Python workers."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take many times the size of their text, so a batch is worked off in such slices.
 _SLICE_BYTES = 2 * 2**20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Words(NamedTuple):
     """The words of several texts in reading order."""
@@ -31,8 +33,19 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:end].cast(pa.string())
 
 
+def limit_batch_size(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless the session has its own :data:`BATCH_SETTING`.
+
+    A batch is held several times over outside the JVM's heap, where Spark does not account for it,
+    and ten thousand documents come close to the default of 64 MiB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 2 * _SLICE_BYTES)
+
+
 def text_udf(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that hands ``function`` the :func:`slices` of a text column."""
+    limit_batch_size(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in slices(texts)])
@@ -40,6 +53,19 @@ def text_udf(function: Callable[[pa.Array], pa.Array], result_type: str) -> Call
     return F.arrow_udf(apply, result_type)
 
 
+def in_loads(parts: Iterable[Sequence], rows: int) -> Iterator[list]:
+    """Consecutive parts, each a few arrays of one length, gathered until they have ``rows``."""
+    load, size = [], 0
+    for part in parts:
+        load.append(part)
+        size += len(part[0])
+        if size >= rows:
+            yield load
+            load, size = [], 0
+    if load:
+        yield load
+
+
 def split_words(texts: pa.Array) -> Words:
     parts = pc.ascii_split_whitespace(texts)
     words = parts.flatten()

@@ -65,10 +65,9 @@ class LanguageModel:
         sample. Without any such row the model knows no language.
         """
         labelled = docs.filter(F.col("lang").isNotNull() & _has_letter()).select("text", "lang")
-        examples = _sample_examples(labelled, settings)
-        languages = tuple(sorted(examples["lang"].unique().to_pylist()))
-        model = cls(languages, *_descend(examples, languages, settings))
-        return model._calibrated(labelled) if languages else model
+        model = cls(*_descend(_sample_examples(labelled, settings), settings))
+        pa.default_memory_pool().release_unused()
+        return model._calibrated(labelled) if model.languages else model
 
     def _calibrated(self, labelled: DataFrame) -> Self:
         truth = F.array_position(F.lit(list(self.languages)), F.col("lang")).cast("int")
@@ -181,23 +180,19 @@ def _sample_examples(labelled: DataFrame, settings: TrainingSettings) -> pa.Tabl
         .limit(settings.max_rows)
     )
     bags = arrays.text_udf(examples, "array<struct<buckets: array<int>, shares: array<float>>>")
-    table = (
-        sample.select("place", "lang", F.posexplode(bags("text")).alias("number", "bag"))
-        .select("place", "lang", "number", "bag.*")
-        .toArrow()
-    )
-    return table.sort_by([(name, "ascending") for name in ("place", "lang", "number")])
+    return sample.select("lang", F.inline_outer(bags("text"))).toArrow()
 
 
 def _descend(
-    examples: pa.Table, languages: tuple[str, ...], settings: TrainingSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Embeddings and output weights. A subword that was never seen keeps the zero vector."""
+    examples: pa.Table, settings: TrainingSettings
+) -> tuple[tuple[str, ...], np.ndarray, np.ndarray]:
+    """Languages, embeddings and output weights. A subword never seen keeps the zero vector."""
+    languages = tuple(sorted(examples["lang"].unique().to_pylist()))
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)
     weights = random.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, len(languages))).astype(np.float32)
     if not languages:
-        return embeddings, weights
+        return languages, embeddings, weights
     truths = pc.index_in(examples["lang"], pa.array(languages)).to_numpy()
     all_buckets, all_shares = (examples[name].to_numpy() for name in ("buckets", "shares"))
     epochs = max(-(-settings.steps // len(truths)), 2)
@@ -215,4 +210,4 @@ def _descend(
         spread = shares / max(shares @ shares, 1e-9)
         embeddings[buckets] = vectors - np.outer(spread, weights @ error)
         weights -= np.outer(hidden, error) / _DIMENSIONS
-    return embeddings, weights
+    return languages, embeddings, weights

@@ -169,26 +169,26 @@ def redact_secrets(
     scanned = scan_secrets(
         docs.select(whole_row(docs, without=["text"]), *map(named, inputs)), ownership
     )
-    masked = scanned.withColumn("text", F.arrow_udf(_redact, "string")("text", "secrets"))
+    is_affected = F.size("secrets") > 0
+    redacted = F.arrow_udf(_redact, "string")(F.when(is_affected, F.col("text")), "secrets")
+    masked = scanned.withColumn("text", F.coalesce(redacted, "text"))
     columns = {
         name: F.col("text") if name == "text" else F.col("row")[name] for name in docs.columns
     }
     if length_column in columns:
         length = F.length("text").cast(docs.schema[length_column].dataType)
-        columns[length_column] = F.when(F.size("secrets") > 0, length).otherwise(
-            columns[length_column]
-        )
+        columns[length_column] = F.when(is_affected, length).otherwise(columns[length_column])
     return masked.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def _redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-    affected = pc.greater(pc.list_value_length(secrets), 0).fill_null(False)
-    redacted = []
-    for text, findings in zip(texts.filter(affected), secrets.filter(affected)):
-        text, parts, done = text.as_py(), [], 0
-        for finding in findings.as_py():
+    def redact(text: str, findings: list[dict]) -> str:
+        parts, done = [], 0
+        for finding in findings:
             if finding["start"] >= done:
                 parts += [text[done : finding["start"]], f"[{finding['verdict']} secret]"]
             done = max(done, finding["end"])
-        redacted.append("".join([*parts, text[done:]]))
-    return pc.replace_with_mask(texts, affected, pa.array(redacted, texts.type))
+        return "".join([*parts, text[done:]])
+
+    rows = zip(texts.to_pylist(), secrets.to_pylist())
+    return pa.array([text and redact(text, findings) for text, findings in rows], pa.string())

@@ -26,6 +26,7 @@ from citydesk.workspace import materialize
 
 _IDS = pa.list_(pa.int32())
 _ROWS_PER_STEP = 250
+_WORDS_PER_LOAD = 1_500_000
 _SPARK_HASH_SEED = 42
 
 # A word with fewer uses is cheaper to join to them than to send to every task.
@@ -47,7 +48,8 @@ def encode_pieces(
     counts = _count_words(docs.select(body.alias("text")), model)
     lexicon = materialize(build_lexicon(counts, model), "lexicon")
     is_frequent = _among_most_frequent(lexicon, frequent_words)
-    known, known_ids = _word_table(lexicon.filter(is_frequent).toArrow())
+    known, known_ids = _word_table(lexicon.filter(is_frequent))
+    pa.default_memory_pool().release_unused()
 
     def rare_words(texts: pa.Array) -> pa.Array:
         words = model.words(texts)
@@ -121,15 +123,19 @@ def _steps(rows: pa.Array | pa.RecordBatch) -> Iterator:
 
 
 def _count_words(texts: DataFrame, model: PieceModel) -> DataFrame:
-    """Each batch's words with their counts."""
+    """Words with partial counts. A task adds up its own, a bounded number at a time."""
+    arrays.limit_batch_size(texts.sparkSession)
+
+    def added_up(parts: list[tuple[pa.Array, np.ndarray]]) -> pa.RecordBatch:
+        words, counts = zip(*parts)
+        merged = pa.concat_arrays(words).dictionary_encode()
+        sums = np.bincount(merged.indices.to_numpy(), np.concatenate(counts))
+        return pa.record_batch({"word": merged.dictionary, "n": sums.astype(np.int64)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sliced = map(model.words, arrays.slices(batch["text"]))
-            words, counts = zip(*[(each.vocabulary, np.bincount(each.codes)) for each in sliced])
-            merged = pa.concat_arrays(words).dictionary_encode()
-            sums = np.bincount(merged.indices.to_numpy(), np.concatenate(counts))
-            yield pa.record_batch({"word": merged.dictionary, "n": sums.astype(np.int64)})
+        sliced = (model.words(part) for batch in batches for part in arrays.slices(batch["text"]))
+        parts = ((words.vocabulary, np.bincount(words.codes)) for words in sliced)
+        yield from map(added_up, arrays.in_loads(parts, _WORDS_PER_LOAD))
 
     return texts.mapInArrow(count, "word string, n long")
 
@@ -145,12 +151,12 @@ def _among_most_frequent(lexicon: DataFrame, limit: int) -> Column:
     return is_worth_it
 
 
-def _word_table(frequent: pa.Table) -> tuple[tuple[np.ndarray, np.ndarray], pa.ListArray]:
+def _word_table(words: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], pa.ListArray]:
     """The words' sorted hashes with their numbers, and the ids of each number.
 
     Numbers start at 1 with the most frequent word; 0 stands for any other.
     """
-    frequent = frequent.sort_by([("n", "descending"), ("hash", "ascending")])
+    frequent = words.orderBy(F.desc("n"), "hash").select("hash", "ids").toArrow()
     hashes = frequent["hash"].to_numpy()
     order = np.argsort(hashes)
     ids = pa.concat_arrays([pa.array([[]], _IDS), *frequent["ids"].cast(_IDS).chunks])

@@ -1,6 +1,6 @@
 """The sets of word n-grams that the Jaccard join compares, as sorted 64-bit hashes."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +86,8 @@ def count_private_grams(texts: DataFrame, width: int, share: float, total: int)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in arrays.slices(batch["text"]) if len(part))
-        for grams, holders in map(_merge_repeats, _in_loads(map(chosen_grams, parts))):
+        for load in arrays.in_loads(map(chosen_grams, parts), _GRAMS_PER_BUCKET):
+            grams, holders = _merge_repeats(load)
             order = np.argsort(bucket_of(grams), kind="stable")
             numbers, lengths = np.unique(bucket_of(grams), return_counts=True)
             lists = (
@@ -99,7 +100,7 @@ def count_private_grams(texts: DataFrame, width: int, share: float, total: int)
             [batch[name].flatten().to_numpy() for name in ("keys", "holders")] for batch in batches
         )
         keys, holders = np.zeros(0, np.int32), np.zeros(0, np.int64)
-        for load in _in_loads(parts):
+        for load in arrays.in_loads(parts, _GRAMS_PER_BUCKET):
             keys, holders = _merge_repeats([(keys, holders), *load])
         yield pa.record_batch({"high": holders[holders != _SHARED]})
 
@@ -114,19 +115,6 @@ def count_private_grams(texts: DataFrame, width: int, share: float, total: int)
     )
 
 
-def _in_loads(parts: Iterable) -> Iterator[list]:
-    """Runs of (keys, holders) that are each about as large as a bucket."""
-    load, size = [], 0
-    for part in parts:
-        load.append(part)
-        size += len(part[0])
-        if size >= _GRAMS_PER_BUCKET:
-            yield load
-            load, size = [], 0
-    if load:
-        yield load
-
-
 def _merge_repeats(parts: list) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of (keys, holders), in their order, each with its holder if it has one."""
     keys, holders = map(np.concatenate, zip(*parts))
