@@ -103,12 +103,11 @@ class _Matcher:
         bigrams = _bigrams(text)
         present = self._known.intersection(bigrams)
         shared = Counter(number for bigram in present for number in self._holders[bigram])
+        candidates = {number: self._templates[number] for number in shared}
         passages = sorted(
             (-dice * overlap, first, number, last, dice)
-            for number, count in shared.items()
-            if count >= (
-                candidate := self._templates[number]
-            ).least and candidate.required <= present
+            for number, candidate in candidates.items()
+            if shared[number] >= candidate.least and candidate.required <= present
             for first, last, overlap, dice in self._passages(bigrams, candidate)
         )
         if not passages:

@@ -61,13 +61,13 @@ def mix_sources(
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = source_targets(sources.withColumn("weight", weight), settings)
     plan = with_shard_quotas(apportion_blocks(plan, settings), settings.shards)
+    plan = plan.withColumn("borders", _selected_blocks(settings.seed))
 
     # Inside a struct, the null source joins like any other.
     key = F.struct("source")
     place = draw(F.lit(settings.seed), "doc_id", "size")
-    ring = with_offsets(
-        sizes.withColumn("key", key), "key", place, ["doc_id", "size"], F.col("size")
-    )
+    keyed = sizes.withColumn("key", key)
+    ring = with_offsets(keyed, "key", place, ["doc_id", "size"], F.col("size"))
     planned = Lookup(plan.withColumn("key", key).drop("source"), ["key"], measure=True).join(ring)
     taken = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.words)
     return planned.withColumn("spans", _selected_spans(settings)).select(
@@ -146,44 +146,37 @@ def with_shard_quotas(plan: DataFrame, shards: int) -> DataFrame:
     return plan.withColumn("dealt", dealt).withColumn("quotas", quotas).drop("dealt")
 
 
+def _selected_blocks(seed: int) -> Column:
+    """Where on a source's ring each shard's run of blocks starts, and where the last one ends."""
+    block_words = F.col("block_words")
+    first_block = F.floor(draw(F.lit(seed), "source") * F.col("source_size") / block_words)
+
+    def with_next(borders: Column, quota: Column) -> Column:
+        return F.array_append(borders, F.element_at(borders, -1) + quota * block_words)
+
+    return F.aggregate("quotas", F.array(first_block * block_words), with_next)
+
+
 def _selected_spans(settings: MixSettings) -> Column:
     """Where a document, on each lap of its source's ring, meets each shard's run of blocks."""
-    block_words, source_size = F.col("block_words"), F.col("source_size")
-    first_block = F.floor(draw(F.lit(settings.seed), "source") * source_size / block_words)
-    borders = F.aggregate(
-        "quotas",
-        F.array(first_block * block_words),
-        lambda so_far, quota: F.array_append(
-            so_far, F.element_at(so_far, -1) + quota * block_words
-        ),
-    )
+    borders, shards = F.col("borders"), F.sequence(F.lit(0), F.lit(settings.shards - 1))
 
-    def spans_on(lap: Column, borders: Column) -> Column:
-        start = F.col("offset") + lap * source_size
-        end = start + F.col("size")
+    def spans_on(lap: Column) -> Column:
+        start = F.col("offset") + lap * F.col("source_size")
 
-        def first(shard: Column) -> Column:
-            return F.greatest(start, borders[shard])
+        def first_word(shard: Column) -> Column:
+            return F.greatest(borders[shard] - start, F.lit(0))
 
         def words(shard: Column) -> Column:
-            return F.least(end, borders[shard + 1]) - first(shard)
-
-        shards = F.sequence(F.lit(0), F.lit(settings.shards - 1))
-        return F.transform(
-            F.filter(shards, lambda shard: words(shard) > 0),
-            lambda shard: F.struct(
-                shard.alias("shard"),
-                (first(shard) - start).alias("first_word"),
-                words(shard).alias("words"),
-            ),
-        )
-
-    laps = F.sequence(F.lit(0), F.lit(settings.max_repeats))
-    return F.transform(
-        F.array(borders), lambda bound: F.flatten(
-            F.transform(laps, lambda lap: spans_on(lap, bound))
-        )
-    )[0]
+            return F.least(borders[shard + 1] - start, "size") - first_word(shard)
+
+        def span(shard: Column) -> Column:
+            fields = {"shard": shard, "first_word": first_word(shard), "words": words(shard)}
+            return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+        return F.transform(F.filter(shards, lambda shard: words(shard) > 0), span)
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(settings.max_repeats)), spans_on))
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:

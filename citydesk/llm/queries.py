@@ -63,15 +63,14 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         matching = F.filter(secrets, lambda found: found[field] == value)
         return F.size(matching).cast("long").alias(f"n_{value}")
 
-    def span(found: Column, field: str = "kind") -> Column:
+    def span(found: Column, field: str) -> Column:
         return F.concat_ws(":", found[field], found.start, found.end)
 
     def placed(found: Column, order: Column, field: str) -> Column:
         return F.struct(found.start.alias("at"), order.alias("n"), span(found, field).alias("span"))
 
-    base = F.transform(
-        F.filter(secrets, lambda found: found.kind.isin(base_kinds)), lambda f: span(f)
-    )
+    base_findings = F.filter(secrets, lambda found: found.kind.isin(base_kinds))
+    base = F.transform(base_findings, lambda found: span(found, "kind"))
     by_kind = F.transform(secrets, lambda found, number: placed(found, number, "kind"))
     by_verdict = F.transform(secrets, lambda found: placed(found, F.size(secrets), "verdict"))
     spans = F.sort_array(F.concat(by_kind, by_verdict)).span
@@ -110,9 +109,8 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     docs = _documents(spark, sf_dir, "lang").withColumn("held_out", held_out)
     model = LanguageModel.fit(docs.filter(~F.col("held_out")))
-    return model.identify(docs.drop("lang")).select(
-        "doc_id", "held_out", "lang_pred", "score", "rejected"
-    )
+    identified = model.identify(docs.drop("lang"))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,8 +121,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "payload_bytes": F.length("payload").cast("long"),
         "payload_digest": payload_digest(F.col("payload")),
     }
-    records = materialize(
-        archive.read().withColumns(measures).drop("payload", "url"), "warc-records"
-    )
+    measured = archive.read().withColumns(measures).drop("payload", "url")
+    records = materialize(measured, "warc-records")
     resolved = resolve_revisits(records, *measures)
     return resolved.select("page_id", *measures, "record_type", "refers_to")

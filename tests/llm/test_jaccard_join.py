@@ -56,9 +56,8 @@ def families(seed):
             words = list(chance.choice(members[-3:] if family % 2 else members[:2]))
             for _ in range(chance.randrange(3)):
                 place = chance.randrange(len(words))
-                words[place : place + chance.randrange(2)] = prose(
-                    chance.random(), chance.randrange(2)
-                ).split()
+                new_words = prose(chance.random(), chance.randrange(2)).split()
+                words[place : place + chance.randrange(2)] = new_words
             members.append(words)
         texts += [" ".join(words) for words in members]
     texts += ["a b", "A  B", "b a", "a", "É", "é", "a b c d", "a b c d e"]

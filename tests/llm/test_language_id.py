@@ -90,6 +90,5 @@ def test_a_single_language_is_always_certain(spark):
 
 def test_a_language_whose_rows_are_all_copies_is_learned(spark):
     copies = [(n, prose("copied", 80, "de"), "de", "web") for n in range(1_000, 4_000)]
-    assert LanguageModel.fit(
-        documents(spark, LABELLED[:50] + copies), QUICK
-    ).languages == ("de", "en")
+    model = LanguageModel.fit(documents(spark, LABELLED[:50] + copies), QUICK)
+    assert model.languages == ("de", "en")

@@ -41,9 +41,7 @@ def test_every_template_is_found_as_itself_inside_other_text(spark):
 def test_edited_grants_match_and_lookalikes_do_not(spark):
     mit = default_templates()[0].text
     cases = {
-        "Copyright Someone. All rights reserved. " + mit.replace(
-            "any person", "anybody"
-        ): "permissive",
+        "All rights reserved. " + mit.replace("any person", "anybody"): "permissive",
         "// distributed under the mit licence": "permissive",
         "Released under the MIT License. Pictures licensed under CC BY-NC-SA 4.0": "non_commercial",
         "Licensed under the Apache License, Version 1.1": None,
@@ -99,9 +97,8 @@ def test_sample_notices(spark, tables_dir):
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_odd_rows_have_no_licence(spark, rows):
     result = scan_licenses(with_clashing_columns(documents(spark, rows))).collect()
-    assert [
-        (row.licenses, row.license_terms, row.key) for row in result
-    ] == [([], None, "mine")] * len(rows)
+    found = [(row.licenses, row.license_terms, row.key) for row in result]
+    assert found == [([], None, "mine")] * len(rows)
 
 
 def test_notices_at_the_end_of_a_very_long_text(spark):

@@ -14,9 +14,7 @@ LABELS = "doc_id long, quality int"
 
 def test_statistics_match_their_statement_in_sql(spark, tables_dir, tmp_path):
     eight = prose(1, 8)
-    texts = [row.text for row in sample_documents(spark, tables_dir)] + [
-        row[1] for row in odd_rows()
-    ]
+    texts = [row[1] for row in sample_documents(spark, tables_dir) + odd_rows()]
     texts += [eight, eight, f"{eight} x {eight}", "a " * 8, "a " * 9, "x\n \nx\n \nx\r\nx \n<#>"]
     documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
@@ -24,9 +22,8 @@ def test_statistics_match_their_statement_in_sql(spark, tables_dir, tmp_path):
     database.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
     expected = database.sql(queries_sql.RULE_STATISTICS)
     report = queries.quality_report(spark, str(tmp_path))
-    assert sorted(
-        map(tuple, report.select(expected.columns).collect())
-    ) == sorted(expected.fetchall())
+    actual = report.select(expected.columns).collect()
+    assert sorted(map(tuple, actual)) == sorted(expected.fetchall())
     assert report.filter("kept = base_failed").isEmpty()
 
 
@@ -66,9 +63,8 @@ def test_best_cut_spans_the_gap_between_the_labels(spark):
 def test_odd_rows_and_labels(spark, rows):
     labels = [(9004, 1), (9004, 1), (9006, 1), (9007, None), (None, 0), (9001, 7), (1, 1)]
     docs = with_clashing_columns(documents(spark, rows))
-    verdicts = judge_quality(
-        docs, with_clashing_columns(spark.createDataFrame(labels, LABELS))
-    ).collect()
+    labels = with_clashing_columns(spark.createDataFrame(labels, LABELS))
+    verdicts = judge_quality(docs, labels).collect()
     assert len(verdicts) == len(rows)
     for row in verdicts:
         assert row.base_failed == (row.doc_id in (9001, 9002, 9003, 9005, 9008))

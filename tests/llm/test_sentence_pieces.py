@@ -55,9 +55,8 @@ def test_unigram_model_takes_the_most_probable_path(spark):
     pieces = sorted({"▁", *pieces, *(f"▁{piece}" for piece in pieces if len(piece) < 3)})
     entries = [entry("<unk>", 0, kind=2), *(entry(p, -chance.randint(8, 40) / 4) for p in pieces)]
     unigram = PieceModel.from_bytes(b"".join(entries))
-    texts = [
-        "".join(chance.choices("aabbccdde xy", k=length)) for length in range(300)
-    ] + ["abc" * 99]
+    texts = ["".join(chance.choices("aabbccdde xy", k=length)) for length in range(300)]
+    texts.append("abc" * 99)
     assert unigram.is_unigram
     for row in encode_pieces(documents(spark, list(enumerate(texts))), unigram).collect():
         assert row.token_ids == unigram.processor.encode(texts[row.doc_id]), texts[row.doc_id]

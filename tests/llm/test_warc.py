@@ -33,9 +33,8 @@ def written(spark, folder, rows, settings=SMALL):
 
 
 def test_report_matches_its_statement_in_sql(spark, tables_dir, tmp_path):
-    sample = spark.read.parquet(f"{tables_dir}/pages.parquet").selectExpr(
-        "page_id + 1000", "url", "html"
-    )
+    sample = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    sample = sample.selectExpr("page_id + 1000", "url", "html")
     spark.createDataFrame(ODD_PAGES, PAGES).union(sample).write.parquet(f"{tmp_path}/pages.parquet")
     database = duckdb.connect()
     database.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").create_view("pages")
@@ -75,9 +74,8 @@ def test_bundles_are_plain_zstandard_with_a_seek_table(spark, tmp_path):
 
 def test_fetching_reads_only_the_record_s_frame(spark, tmp_path):
     archive = written(spark, tmp_path, ODD_PAGES)
-    wanted = archive.index().filter(
-        "frame > 0 and offset > 0 and page_id % 2 = 1"
-    ).orderBy("page_id").limit(1)
+    further_in = archive.index().filter("frame > 0 and offset > 0 and page_id % 2 = 1")
+    wanted = further_in.orderBy("page_id").limit(1)
     # Every first frame is damaged on purpose, and a lost task's leftover is made up.
     for bundle in (tmp_path / "bundles").iterdir():
         bundle.write_bytes(bytes(20) + bundle.read_bytes()[20:])
