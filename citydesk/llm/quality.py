@@ -11,10 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.functions.columns import draw
 from citydesk.llm.calibration import best_cut
 from citydesk.llm.isolation_forest import IsolationForest
 from citydesk.llm.rule_statistics import STATISTICS, rule_statistics
 from citydesk.operators.joins import skew_join
+from citydesk.operators.sizing import least_drawn
 from citydesk.workspace import materialize
 
 # The forest sees each count as a share of this total, so that length alone is no anomaly.
@@ -88,18 +90,12 @@ def _as_matrix(features: pa.Array) -> np.ndarray:
 
 def _calibrated_score(labelled: DataFrame, settings: QualitySettings) -> tuple[Column, float]:
     # Copies count once, so that one much-copied document does not define what is normal.
-    sample = (
-        labelled.filter(~F.col("is_bad"))
-        .select(*STATISTICS)
-        .distinct()
-        .orderBy(F.xxhash64(F.lit(settings.seed), *STATISTICS))
-        .limit(settings.training_rows)
-        .select(_features())
-        .collect()
-    )
+    good = labelled.filter(~F.col("is_bad")).select(*STATISTICS).distinct()
+    chosen = least_drawn(good, draw(F.lit(settings.seed), *STATISTICS), settings.training_rows)
+    sample = sorted(row[0] for row in chosen.select(_features()).collect())
     if len(sample) < 2:
         return F.lit(0.0), 1.0
-    forest = IsolationForest.fit(np.array([row[0] for row in sample]), seed=settings.seed)
+    forest = IsolationForest.fit(np.array(sample), seed=settings.seed)
 
     def scores(features: pa.Array) -> pa.Array:
         steps = np.array_split(_as_matrix(features), len(features) // _ROWS_PER_STEP + 1)
