@@ -23,11 +23,11 @@ from citydesk.functions.columns import once
 from citydesk.llm import shingles
 from citydesk.llm.components import smallest_reachable
 from citydesk.llm.prefix_tree import OrderedSets, similar_sets
-from citydesk.llm.rows import unwrap_row, whole_row
+from citydesk.llm.rows import highest_levels, unwrap_row, whole_row
 from citydesk.operators.joins import Lookup, skew_join
 from citydesk.workspace import materialize
 
-# So many of the most frequent n-grams are broadcast, so that no hot n-gram is shuffled.
+# At most so many of the most frequent n-grams are broadcast, so that no hot n-gram is shuffled.
 _BROADCAST_GRAMS = 2**18
 
 # A block is full at this many n-grams, however few sets that is.
@@ -175,7 +175,8 @@ class JaccardJoin:
             .filter(F.col("level") > 0),
             "jaccard-order",
         )
-        frequent = F.broadcast(shared.orderBy(F.desc("level"), "gram").limit(_BROADCAST_GRAMS))
+        is_frequent = highest_levels(shared, F.col("level"), _BROADCAST_GRAMS)
+        frequent = F.broadcast(shared.filter(is_frequent))
         ranked = held.join(frequent, "gram").unionByName(
             held.join(frequent, "gram", "left_anti").join(shared.hint("shuffle_hash"), "gram")
         )
