@@ -36,8 +36,9 @@ _BLOCK_GRAMS = 1_000_000
 # Private n-grams are sought among this many times the share that a set may have of them.
 _PRIVATE_SEARCH_MARGIN = 3
 
-# When a large cell is first linked up, its blocks are cut into this many parts.
-_PARTS_PER_BLOCK = 4
+# A cell is first linked up in parts of this many sets, and a larger one has at least a few blocks.
+_PART_SETS = 64
+_FEW_BLOCKS = 4
 
 
 class JaccardJoin:
@@ -86,12 +87,10 @@ class JaccardJoin:
         A group of near copies has a link for each of its pairs; :meth:`components` avoids that.
         """
         members = self._cells.withColumn("label", F.col("set.class_id"))
-        tiles = _block_pairs(
-            members, _block_among(F.col("blocks")), F.col("blocks"), F.col("blocks")
-        )
-        return self._search(
-            tiles, _all_links, "left long, right long, similarity double"
-        ).distinct()
+        blocks = F.col("blocks")
+        tiles = _block_pairs(members, _block_among(blocks), blocks, blocks)
+        found = self._search(tiles, _all_links, "left long, right long, similarity double")
+        return found.distinct()
 
     def link_counts(self) -> DataFrame:
         """:meth:`members` with n_links: the other rows that each is linked with, copies too."""
@@ -112,8 +111,8 @@ class JaccardJoin:
         parts, dealt out in two ways that overlap, which is enough to connect a dense group. After
         that only the sets outside a cell's largest component are compared with all of the cell.
         """
-        is_large = F.col("blocks") > 1
-        parts = F.when(is_large, F.col("blocks") * _PARTS_PER_BLOCK).otherwise(1)
+        parts = F.greatest("blocks", F.ceil(F.col("sets") / _PART_SETS))
+        is_large = parts > 1
         deals = F.when(is_large, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
         tiles = self._cells.withColumn("deal", F.explode(deals)).select(
             "set",
@@ -193,10 +192,11 @@ class JaccardJoin:
         )
 
     def _blocks_for(self, sets: Column, grams: Column) -> Column:
-        return F.ceil(F.greatest(sets / self._block_sets, F.least(sets, grams / _BLOCK_GRAMS)))
+        by_size = F.greatest(sets / self._block_sets, F.least(sets, grams / _BLOCK_GRAMS))
+        return F.ceil(F.greatest(by_size, F.least(sets / _PART_SETS, F.lit(_FEW_BLOCKS))))
 
     def _with_blocks(self, members: DataFrame) -> DataFrame:
-        """The members that may link in their cell, with the number of ``blocks`` of that cell.
+        """The members that may link in their cell, with that cell's ``sets`` and ``blocks``.
 
         The smaller set of a link has enough n-grams left for a partner of its own size, and the
         other enough for the smallest such set. So many texts that are alike, but not alike enough,
@@ -207,9 +207,8 @@ class JaccardJoin:
         def has_enough_for(partner_size: Column) -> Column:
             return F.col("left") * share.denominator >= (size + partner_size) * share.numerator
 
-        smallest = members.filter(has_enough_for(size)).groupBy("cell").agg(
-            F.min(size).alias("least")
-        )
+        smaller_ends = members.filter(has_enough_for(size))
+        smallest = smaller_ends.groupBy("cell").agg(F.min(size).alias("least"))
         members = materialize(
             skew_join(members, smallest, ["cell"], "inner").filter(has_enough_for(F.col("least"))),
             "jaccard-members",
@@ -218,7 +217,7 @@ class JaccardJoin:
             members.groupBy("cell")
             .agg(F.count("*").alias("sets"), F.sum(size).alias("grams"))
             .filter(F.col("sets") > 1)
-            .select("cell", self._blocks_for(F.col("sets"), F.col("grams")).alias("blocks"))
+            .withColumn("blocks", self._blocks_for(F.col("sets"), F.col("grams")))
         )
         return skew_join(members.select("set", "cell"), cells, ["cell"], "inner")
 
