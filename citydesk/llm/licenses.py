@@ -47,7 +47,8 @@ def scan_licenses(
 
     Of overlapping passages the one with the most evidence (shared bigrams times dice) stays, on a
     tie the earlier passage and then the earlier template. Texts of any length are scanned whole,
-    and a null or empty one has no match. Each row, repeated or not, gives one row.
+    and a null or empty one has no match. Each row, repeated or not, gives one row, and an empty
+    table an empty one. Other columns are kept, unless they bear one of the three names.
     """
     matcher = _Matcher(default_templates() if templates is None else templates, threshold)
 

@@ -49,8 +49,8 @@ def judge_quality(
     """A verdict for each row of ``docs`` (doc_id, text), given ``labels`` (doc_id, quality).
 
     The result has doc_id, the counts of :func:`rule_statistics`, base_failed (too few words, or
-    too many in repeated windows), anomaly_score and kept: not base_failed and a score under the
-    calibrated threshold. Texts of any length count whole, and a null or empty one fails.
+    too many in repeated windows), anomaly_score and kept: not base_failed and a score strictly
+    under the calibrated threshold. Texts of any length count whole; a null or empty one fails.
 
     Quality 1 is good and 0 is bad. Other labels, null ones and those without doc_id are ignored,
     and a document labelled both ways is bad. With fewer than two good rows there is no forest, the

@@ -50,6 +50,9 @@ RULES = (
     ),
     Rule("bearer", r"(?i)\bbearer +([A-Za-z0-9+/_.=~-]+)", 20, False),
     Rule("url_password", r"://[^\s/:@]+:([^\s/@]+)@", 8, False),
+    Rule(
+        "private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END", 40, False
+    ),
 )
 
 LIVE, EXAMPLE, WEAK = "live", "example", "weak"
@@ -87,7 +90,8 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 
     Texts of any length are scanned whole, and a null or empty one has no findings. All null
     owners count as one, as do an owner's null repositories. Repeated rows get equal findings and
-    add to no count. An empty table gives an empty one.
+    add to no count. An empty table gives an empty one. Other columns are kept whatever their
+    names, but for an earlier ``secrets``, which is replaced.
     """
     found = docs.select(
         "text",
@@ -163,7 +167,8 @@ def redact_secrets(
     """``docs`` with a mark such as ``[live secret]`` for each finding of :func:`scan_secrets`.
 
     Findings that overlap share the first one's mark. Where a text changes, ``length_column`` is
-    set to its new number of code points. All other values, null texts included, stay as they are.
+    set to its new number of code points. All rows stay, and so do all other values, null texts
+    and a column named ``secrets`` included.
     """
     inputs = dict.fromkeys(["text", ownership.repository, ownership.owner])
     scanned = scan_secrets(

@@ -40,9 +40,11 @@ def encode_pieces(
 
     ``round_trip`` tells whether decoding them restores the text exactly. No start or end mark is
     added, and texts of any length are encoded whole. A null or empty text has no ids. Each row,
-    repeated or not, gives one row, and an empty table an empty one. At most ``frequent_words``
-    words are collected and sent to every task, which changes no result. A model's user-defined
-    symbols get no special treatment.
+    repeated or not, gives one row, and an empty table an empty one. Other columns are kept, unless
+    they bear one of the two new names. Of merges that tie, the leftmost comes first.
+
+    At most ``frequent_words`` words are collected and sent to every task, which changes no result.
+    A model's user-defined symbols get no special treatment.
     """
     body = or_empty(named(text))
     counts = _count_words(docs.select(body.alias("text")), model)

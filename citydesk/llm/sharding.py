@@ -90,7 +90,7 @@ def assign_shards(
     Only the key decides the shard, so rows with equal keys, null ones included, share one. The
     order depends on the whole row, which spreads even a dominant key over all tasks; repeated rows
     get adjacent slots. Texts of any length or none are carried along, and an empty table gives an
-    empty one.
+    empty one. Other columns are kept, unless they bear one of the two names.
     """
     keyed = rows.select(whole_row(rows), named(key).alias("key"))
     placed = keyed.withColumn("shard", once(shard_of(F.col("key"), tree, seed)))

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from citydesk.llm.piece_model import PieceModel
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import CLASHING, documents, odd_rows, prose, with_clashing_columns
 
 # Made up for the test.
 TOKEN = "token=0f1e2d3c4b5a69788796a5b4"
@@ -39,6 +39,24 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
     assert all(row.token_ids == encode(texts[row.doc_id]) for row in after["sentencepiece"])
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", [9001, 9002, 9003]),
+        ("jaccard_join", [9007, 9007]),
+        ("secret_scan", []),
+        ("source_mix", [9001, 9002, 9003]),
+        ("sentencepiece", []),
+    ],
+)
+def test_each_stage_on_its_own_drops_only_these_odd_rows(spark, tmp_path, name, dropped):
+    docs = with_clashing_columns(documents(spark, odd_rows()).replace(0, None, "n_chars"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()
+    given, returned = Counter(row[0] for row in odd_rows()), Counter(row.doc_id for row in result)
+    assert given - returned == Counter(dropped)
+    assert all(row[column] == "mine" for row in result for column in CLASHING)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None)]], ids=["empty", "nulls"])
 def test_nothing_in_gives_nothing_out(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")

@@ -57,6 +57,7 @@ def test_ownership_separates_examples_from_live_credentials(spark, either_plan):
     rows += [(n, f"{n % 9} {PRIVATE}", "en", "owner0") for n in range(10, 70)]
     rows += [(70, "password=xxxxxxxxxxxxxxxx"), (71, f"Bearer {SERVICE}x", "en", None)]
     rows += [(72, "db://me:w7Kq92mZp4@host", "en", owner) for owner in ("a", "b", "c", "c", "c")]
+    rows += [(73, f"-----BEGIN EC PRIVATE KEY-----\n{SERVICE[4:] * 2}\n-----END EC PRIVATE KEY")]
     found = {
         row.doc_id: [
             (each.kind, each.repositories, each.owners, each.verdict) for each in row.secrets
@@ -68,6 +69,7 @@ def test_ownership_separates_examples_from_live_credentials(spark, either_plan):
     assert found[70] == [("assign", 1, 1, "weak")]
     assert found[71] == [("service", 1, 1, "live"), ("bearer", 1, 1, "live")]
     assert found[72] == [("url_password", 3, 3, "live")]
+    assert found[73] == [("private_key", 1, 1, "live")]
 
 
 def test_redaction_changes_only_the_findings(spark):
