@@ -3,6 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 
 Each stage's result is written as Parquet to the shared folder and read again by the next.
+Every stage works on whole texts of any length, turns an empty table into an empty one, and carries
+extra columns along whatever their names. Its docstring says what becomes of nulls and repeats.
 """
 
 import argparse
@@ -25,7 +27,8 @@ from citydesk.workspace import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the documents that are rejected.
 
-    Null, empty and letterless texts always go. Without any label, all others stay.
+    Null, empty and letterless texts always go. Without any label, all others stay. The text alone
+    decides, so repeated rows stay or go together, and a null in another column does not matter.
     """
     return LanguageModel.fit(docs).accepted(docs)
 
@@ -41,7 +44,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each credential by a mark that names its verdict, and correct n_chars.
 
-    Every row stays, and those without a finding, null texts included, stay unchanged.
+    Every row stays, repeated or not, and those without a finding, null texts included, stay
+    unchanged. All null sources count as one owner.
     """
     return redact_secrets(docs, length_column="n_chars")
 
@@ -49,13 +53,17 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat whole documents, up to three times, until sources weigh 5, 2 and 1 in turn.
 
-    The null source comes last, and wordless texts go.
+    The null source comes last, null and wordless texts go, and a repeated row or one without
+    doc_id is a document like any other.
     """
     return mixed_documents(docs, mix_sources(docs, repeating_weights(SOURCE_WEIGHTS)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row by token_ids and n_tokens; a null or empty text has none."""
+    """Replace the text of every row, repeated or not, by token_ids, round_trip and n_tokens.
+
+    A null or empty text has no tokens. An extra column with one of the three names is replaced.
+    """
     encoded = encode_pieces(docs, PieceModel.load(spark))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
