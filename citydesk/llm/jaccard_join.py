@@ -28,7 +28,7 @@ from citydesk.operators.joins import Lookup, skew_join
 from citydesk.workspace import materialize
 
 # At most so many of the most frequent n-grams are broadcast, so that no hot n-gram is shuffled.
-_BROADCAST_GRAMS = 2**18
+_BROADCAST_GRAMS = 2**16
 
 # A block is full at this many n-grams, however few sets that is.
 _BLOCK_GRAMS = 1_000_000

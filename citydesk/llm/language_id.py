@@ -1,8 +1,8 @@
 """Language identification by averaged embeddings of hashed subwords and a linear softmax.
 
 See Joulin et al., "Bag of tricks for efficient text classification" (2016). The weights are fitted
-by stochastic gradient descent on a bounded sample of labelled rows. The softmax's temperature and
-the score under which a text is rejected are then calibrated on all labelled rows.
+by stochastic gradient descent, in one task, on a bounded sample of labelled rows. The temperature
+and the score under which a text is rejected are then calibrated on all labelled rows.
 """
 
 from dataclasses import dataclass, replace
@@ -65,8 +65,21 @@ class LanguageModel:
         sample. Without any such row the model knows no language.
         """
         labelled = docs.filter(F.col("lang").isNotNull() & _has_letter()).select("text", "lang")
-        model = cls(*_descend(_sample_examples(labelled, settings), settings))
-        pa.default_memory_pool().release_unused()
+
+        def train(examples: pa.Table) -> pa.Table:
+            languages, *matrices = _descend(examples, settings)
+            values = [[languages], *([matrix.tobytes()] for matrix in matrices)]
+            return pa.table(values, ["languages", "embeddings", "weights"])
+
+        fitted = "languages array<string>, embeddings binary, weights binary"
+        trained = _sample_examples(labelled, settings).groupBy().applyInArrow(train, fitted)
+        [(languages, *matrices)] = trained.collect() or [((), _no_embeddings(), b"")]
+        embeddings, weights = (np.frombuffer(matrix, np.float32) for matrix in matrices)
+        model = cls(
+            tuple(languages),
+            embeddings.reshape(-1, _DIMENSIONS),
+            weights.reshape(_DIMENSIONS, len(languages)),
+        )
         return model._calibrated(labelled) if model.languages else model
 
     def _calibrated(self, labelled: DataFrame) -> Self:
@@ -180,19 +193,23 @@ def _sample_examples(labelled: DataFrame, settings: TrainingSettings) -> pa.Tabl
         .limit(settings.max_rows)
     )
     bags = arrays.text_udf(examples, "array<struct<buckets: array<int>, shares: array<float>>>")
-    return sample.select("lang", F.inline_outer(bags("text"))).toArrow()
+    numbered = sample.select("place", "lang", F.posexplode_outer(bags("text")).alias("n", "bag"))
+    return numbered.select("place", "lang", "n", "bag.*")
+
+
+def _no_embeddings() -> np.ndarray:
+    return np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)
 
 
 def _descend(
     examples: pa.Table, settings: TrainingSettings
 ) -> tuple[tuple[str, ...], np.ndarray, np.ndarray]:
     """Languages, embeddings and output weights. A subword never seen keeps the zero vector."""
+    examples = examples.sort_by([(name, "ascending") for name in ("place", "lang", "n")])
     languages = tuple(sorted(examples["lang"].unique().to_pylist()))
     random = np.random.default_rng(settings.seed)
-    embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)
+    embeddings = _no_embeddings()
     weights = random.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, len(languages))).astype(np.float32)
-    if not languages:
-        return languages, embeddings, weights
     truths = pc.index_in(examples["lang"], pa.array(languages)).to_numpy()
     all_buckets, all_shares = (examples[name].to_numpy() for name in ("buckets", "shares"))
     epochs = max(-(-settings.steps // len(truths)), 2)

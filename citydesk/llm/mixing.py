@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from citydesk.functions.columns import draw
 from citydesk.llm.rows import with_offsets, word_count
-from citydesk.operators.joins import Lookup
+from citydesk.operators.joins import Lookup, skew_join
 from citydesk.workspace import materialize
 
 # Blocks are made smaller until the least target spans this many, so that rounding to whole blocks
@@ -190,5 +190,5 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
     repeats = mix.groupBy(key.alias("key")).agg(times.alias("times")).filter(F.col("times") > 0)
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    chosen = Lookup(repeats, ["key"], measure=True).join(rows, "inner")
+    chosen = skew_join(rows, materialize(repeats, "mix-repeats"), ["key"], "inner")
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
