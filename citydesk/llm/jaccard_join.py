@@ -23,8 +23,9 @@ from citydesk.functions.columns import once
 from citydesk.llm import shingles
 from citydesk.llm.components import smallest_reachable
 from citydesk.llm.prefix_tree import OrderedSets, similar_sets
-from citydesk.llm.rows import highest_levels, unwrap_row, whole_row
+from citydesk.llm.rows import unwrap_row, whole_row
 from citydesk.operators.joins import Lookup, skew_join
+from citydesk.operators.sizing import highest_levels
 from citydesk.workspace import materialize
 
 # At most so many of the most frequent n-grams are broadcast, so that no hot n-gram is shuffled.
@@ -311,8 +312,8 @@ def _spanning_links(matches: Iterator, labels: np.ndarray, sizes: np.ndarray) ->
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row, that with the smallest doc_id, of each group that :class:`JaccardJoin` links.
 
-    Of rows that share a doc_id, the one with the least text stays. Wordless texts are in no group,
-    and a row without doc_id always stays. All columns are kept.
+    Rows that share a doc_id stay or go together, and each of their texts stays once. Wordless texts
+    are in no group, and a row without doc_id always stays. All columns are kept.
     """
     exceptions = (
         JaccardJoin(docs, width, threshold)
@@ -327,8 +328,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
         .drop("n")
     )
     rows = Lookup(exceptions, ["doc_id"], measure=True).join(docs.select(whole_row(docs), "doc_id"))
-    first = F.min_by("row", F.struct("row.text")).alias("row")
-    repeated = rows.filter("stays").groupBy("doc_id").agg(first)
-    return unwrap_row(
-        rows.filter(F.col("stays").isNull()).select("row").union(repeated.select("row"))
-    )
+    unaffected = rows.filter(F.col("stays").isNull()).select("row")
+    repeated = rows.filter("stays").select("*", "row.text").dropDuplicates(["doc_id", "text"])
+    return unwrap_row(unaffected.union(repeated.select("row")))

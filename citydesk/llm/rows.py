@@ -27,18 +27,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def highest_levels(rows: DataFrame, level: Column, limit: int) -> Column:
-    """A condition that picks as many of the highest levels as have at most ``limit`` rows in all.
-
-    Only the number of rows per level is collected, so levels should be steps on a log scale.
-    """
-    for lowest, count in sorted(rows.groupBy(level).count().collect(), reverse=True):
-        limit -= count
-        if limit < 0:
-            return level > lowest
-    return F.lit(True)
-
-
 def whole_row(rows: DataFrame, without: Sequence[str] = ()) -> Column:
     """The caller's columns as one struct ``row``, where they cannot clash with working columns."""
     return F.struct(*[named(name) for name in rows.columns if name not in without]).alias("row")

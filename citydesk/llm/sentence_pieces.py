@@ -22,6 +22,7 @@ from citydesk.llm import arrays
 from citydesk.llm.piece_lattice import build_lexicon, concatenate_runs
 from citydesk.llm.piece_model import PieceModel
 from citydesk.llm.rows import or_empty, unwrap_row, whole_row
+from citydesk.operators.sizing import highest_levels
 from citydesk.workspace import materialize
 
 _IDS = pa.list_(pa.int32())
@@ -49,7 +50,8 @@ def encode_pieces(
     body = or_empty(named(text))
     counts = _count_words(docs.select(body.alias("text")), model)
     lexicon = materialize(build_lexicon(counts, model), "lexicon")
-    is_frequent = _among_most_frequent(lexicon, frequent_words)
+    among_first = highest_levels(lexicon, F.floor(4 * F.log2("n")), frequent_words)
+    is_frequent = among_first & (F.col("n") >= _MIN_USES)
     known, known_ids = _word_table(lexicon.filter(is_frequent))
     pa.default_memory_pool().release_unused()
 
@@ -142,17 +144,6 @@ def _count_words(texts: DataFrame, model: PieceModel) -> DataFrame:
     return texts.mapInArrow(count, "word string, n long")
 
 
-def _among_most_frequent(lexicon: DataFrame, limit: int) -> Column:
-    """A condition that at most ``limit`` words meet, found from a histogram on a log scale."""
-    level, is_worth_it = F.floor(F.log2("n") * 4), F.col("n") >= _MIN_USES
-    histogram = lexicon.filter(is_worth_it).groupBy(level).count().collect()
-    for lowest, words in sorted(histogram, reverse=True):
-        limit -= words
-        if limit < 0:
-            return level > lowest
-    return is_worth_it
-
-
 def _word_table(words: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], pa.ListArray]:
     """The words' sorted hashes with their numbers, and the ids of each number.
 
