@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.columns import draw
@@ -56,9 +56,7 @@ class LanguageModel:
     threshold: float = 0.0
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, settings: TrainingSettings = TrainingSettings()
-    ) -> Self:
+    def fit(cls, docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Self:
         """Learn from the rows of ``docs`` (text, lang) that have a language and a letter.
 
         The result does not depend on the order of the rows, and copies of a text count once in the
@@ -67,21 +65,26 @@ class LanguageModel:
         labelled = docs.filter(F.col("lang").isNotNull() & _has_letter()).select("text", "lang")
 
         def train(examples: pa.Table) -> pa.Table:
-            languages, *matrices = _descend(examples, settings)
-            values = [[languages], *([matrix.tobytes()] for matrix in matrices)]
-            return pa.table(values, ["languages", "embeddings", "weights"])
+            return _as_stored(*_descend(examples, settings))
 
         fitted = "languages array<string>, embeddings binary, weights binary"
         trained = _sample_examples(labelled, settings).groupBy().applyInArrow(train, fitted)
-        [(languages, *matrices)] = trained.collect() or [((), _no_embeddings(), b"")]
-        embeddings, weights = (np.frombuffer(matrix, np.float32) for matrix in matrices)
-        model = cls(
-            tuple(languages),
-            embeddings.reshape(-1, _DIMENSIONS),
-            weights.reshape(_DIMENSIONS, len(languages)),
-        )
+        [stored] = trained.collect() or [([], _no_embeddings().tobytes(), b"")]
+        model = cls(*_from_stored(*stored))
         return model._calibrated(labelled) if model.languages else model
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        languages, embeddings, weights, *calibration = spark.read.parquet(path).first()
+        return cls(*_from_stored(languages, embeddings, weights), *calibration)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a Parquet table of one row to a path that does not exist yet."""
+        stored = _as_stored(self.languages, self.embeddings, self.weights)
+        for name in ("temperature", "threshold"):
+            stored = stored.append_column(name, [[getattr(self, name)]])
+        spark.createDataFrame(stored).write.parquet(path)
+
     def _calibrated(self, labelled: DataFrame) -> Self:
         truth = F.array_position(F.lit(list(self.languages)), F.col("lang")).cast("int")
         scored = materialize(
@@ -103,7 +106,8 @@ class LanguageModel:
         names the likeliest language, of equally likely ones the first in code point order. A null
         text and one without a letter are ``und`` with score 0, and rejected. A model that knows no
         language calls the other texts ``und`` too, but has no ground to reject them. Texts of any
-        length count whole. Each row, repeated or not, gives one row, and nothing is shuffled.
+        length count whole. Each row, repeated or not, gives one row, an empty table gives an empty
+        one, and other columns are kept unless they bear one of the three names.
         """
         rows = docs.select(
             whole_row(docs), _has_letter().alias("has_letter"), self._logits().alias("logits")
@@ -121,9 +125,8 @@ class LanguageModel:
 
     def accepted(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are not rejected, unchanged."""
-        return unwrap_row(
-            self.identify(docs.select(whole_row(docs), "text")).filter("not rejected")
-        )
+        identified = self.identify(docs.select(whole_row(docs), "text"))
+        return unwrap_row(identified.filter("not rejected"))
 
     def _logits(self) -> Column:
         """The logits of ``text``, shifted so that the greatest is 0."""
@@ -140,6 +143,19 @@ class LanguageModel:
         return arrays.text_udf(logits, "array<double>").asNondeterministic()("text")
 
 
+def _as_stored(languages: tuple[str, ...], embeddings: np.ndarray, weights: np.ndarray) -> pa.Table:
+    values = [[languages], [embeddings.tobytes()], [weights.tobytes()]]
+    return pa.table(values, ["languages", "embeddings", "weights"])
+
+
+def _from_stored(languages: list[str], embeddings: bytes, weights: bytes) -> tuple:
+    return (
+        tuple(languages),
+        np.frombuffer(embeddings, np.float32).reshape(-1, _DIMENSIONS),
+        np.frombuffer(weights, np.float32).reshape(_DIMENSIONS, len(languages)),
+    )
+
+
 def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 

@@ -61,6 +61,13 @@ def test_the_order_of_rows_does_not_change_the_model(spark, model):
     assert (again.temperature, again.threshold) == (model.temperature, model.threshold)
 
 
+def test_a_saved_model_gives_the_same_results(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded, docs = LanguageModel.load(spark, f"{tmp_path}/model"), documents(spark, LABELLED[::20])
+    assert loaded.identify(docs).collect() == model.identify(docs).collect()
+    assert loaded.threshold == model.threshold
+
+
 def test_odd_rows(spark, model):
     rows = [*odd_rows(), (1, "12 + 34 = 46 \U0001f600")]
     docs = with_clashing_columns(documents(spark, rows))
