@@ -7,13 +7,14 @@ shuffled as packed word numbers.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
@@ -49,22 +50,24 @@ def encode_pieces(
     """
     body = or_empty(named(text))
     counts = _count_words(docs.select(body.alias("text")), model)
-    lexicon = materialize(build_lexicon(counts, model), "lexicon")
+    with _freeing_shuffle_files(docs.sparkSession):
+        lexicon = materialize(build_lexicon(counts, model), "lexicon")
     among_first = highest_levels(lexicon, F.floor(4 * F.log2("n")), frequent_words)
     is_frequent = among_first & (F.col("n") >= _MIN_USES)
     known, known_ids = _word_table(lexicon.filter(is_frequent))
+    known = docs.sparkSession.sparkContext.broadcast(known)
     pa.default_memory_pool().release_unused()
 
     def rare_words(texts: pa.Array) -> pa.Array:
         words = model.words(texts)
-        hashes, numbers = _look_up(words.vocabulary, known)
+        hashes, numbers = _look_up(words.vocabulary, known.value)
         is_rare = (numbers == 0)[words.codes]
         lengths = np.bincount(words.rows[is_rare], minlength=len(texts))
         return arrays.lists_of(hashes[words.codes[is_rare]], lengths)
 
     def pack(texts: pa.Array) -> pa.Array:
         words = model.words(texts)
-        _, numbers = _look_up(words.vocabulary, known)
+        _, numbers = _look_up(words.vocabulary, known.value)
         return _packed(numbers[words.codes], np.bincount(words.rows, minlength=len(texts)))
 
     key = F.xxhash64(body).alias("high"), F.hash(body).alias("low")
@@ -126,6 +129,18 @@ def _steps(rows: pa.Array | pa.RecordBatch) -> Iterator:
     return (rows.slice(start, _ROWS_PER_STEP) for start in range(0, len(rows), _ROWS_PER_STEP))
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a job's shuffle files when it ends, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
+
+
 def _count_words(texts: DataFrame, model: PieceModel) -> DataFrame:
     """Words with partial counts. A task adds up its own, a bounded number at a time."""
     arrays.limit_batch_size(texts.sparkSession)
