@@ -15,10 +15,13 @@ TERMS = PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, NO_DERIVATIVES, NON_COMMERCIAL, RES
 
 
 class Template(NamedTuple):
+    """A wording, and the words that tell its licence from others with nearly the same wording."""
+
     license: str  # the SPDX identifier
-    terms: str
+    terms: str | None  # None if the wording names the licence without granting it
     text: str
-    required: str = ""  # the part of the text that a match must have, such as name and version
+    required: str = ""  # words that a match must have, in any order; "a|b" asks for either
+    excluded: str = ""  # words that, right after a required one, name another licence
 
 
 def _gnu(title: str, short: str, version: str) -> list[str]:
@@ -65,8 +68,33 @@ _LICENSES = {
     "Unlicense": (PUBLIC_DOMAIN, ["Unlicense"]),
 }
 
-# How a notice leads up to a name: words that may differ, and words that must be there.
-_LEAD_INS = (("licensed", "under"), ("licensed", "under the"), ("under the", "terms of the"))
+# The words by which a text may give each part of an identifier, if not just by that part.
+_SPELLINGS = {
+    "MPL": "mpl|mozilla",
+    "GPL": "gpl|gplv2|gplv3|gnu",
+    "LGPL": "lgpl|lgplv2|lgplv3|lesser|library",
+    "AGPL": "agpl|agplv3|affero",
+    "CC0": "cc0|zero",
+    "BY": "by|attribution",
+    "SA": "sa|sharealike|share",
+    "ND": "nd|noderivatives|noderivative|noderivs|no",
+    "NC": "nc|noncommercial|non|commercial",
+    "2.0": "2|v2|gplv2",
+    "2.1": "2|v2|lgplv2 1",
+    "3.0": "3|v3|gplv3|lgplv3|agplv3",
+    "4.0": "4|v4",
+    # These parts tell no two licences apart.
+    "CC": "",
+    "Clause": "",
+    "1.0": "",
+}
+
+# The parts that turn a licence's name into that of a variant with other terms.
+_VARIANTS = {"GPL": ("LGPL", "AGPL"), "BY": ("SA", "ND", "NC")}
+
+# How a notice leads up to a name, and how a text does that only compares licences.
+_LEAD_INS = ("licensed under", "licensed under the", "under the terms of the")
+_COMPARISONS = ("compatible with", "compatible with the")
 
 # The headings of the licences whose full texts are long.
 _HEADINGS = {
@@ -115,10 +143,24 @@ _GNU_HEADER = """is free software: you can redistribute it and/or modify it unde
 {}, or (at your option) any later version."""
 
 
+def _named(license: str, text: str) -> Template:
+    """A template for a text that names its licence: a match must give that name and version."""
+    parts = license.split("-")
+    variants = [other for part in parts for other in _VARIANTS.get(part, ()) if other not in parts]
+    required = " ".join(filter(None, (_SPELLINGS.get(part, part.lower()) for part in parts)))
+    excluded = " ".join(_SPELLINGS[other].replace("|", " ") for other in variants)
+    return Template(license, _LICENSES[license][0], text, required, excluded)
+
+
+def _comparison(license: str, text: str) -> Template:
+    named = _named(license, text)
+    return named._replace(terms=None, required=f"compatible|incompatible {named.required}")
+
+
 def _gnu_header(license: str, title: str, version: str) -> Template:
     publisher = "as published by the Free Software Foundation"
-    required = f"GNU {title} {publisher}, either version {version} of"
-    return Template(license, COPYLEFT, _GNU_HEADER.format(f"{required} the License"), required)
+    name = f"GNU {title} {publisher}, either version {version} of the License"
+    return _named(license, _GNU_HEADER.format(name))
 
 
 def default_templates() -> list[Template]:
@@ -126,20 +168,20 @@ def default_templates() -> list[Template]:
         Template("MIT", PERMISSIVE, _MIT),
         Template("ISC", PERMISSIVE, _ISC),
         Template("BSD-2-Clause", PERMISSIVE, _BSD_2),
-        Template("BSD-3-Clause", PERMISSIVE, _BSD_3, "endorse or promote"),
-        Template("Apache-2.0", PERMISSIVE, _APACHE, "Apache License, Version 2.0"),
+        Template("BSD-3-Clause", PERMISSIVE, _BSD_3),
+        _named("Apache-2.0", _APACHE),
         Template("Unlicense", PUBLIC_DOMAIN, _UNLICENSE),
         _gnu_header("GPL-2.0", "General Public License", "2"),
         _gnu_header("GPL-3.0", "General Public License", "3"),
         _gnu_header("LGPL-2.1", "Lesser General Public License", "2.1"),
         _gnu_header("LGPL-3.0", "Lesser General Public License", "3"),
         _gnu_header("AGPL-3.0", "Affero General Public License", "3"),
-        Template("LicenseRef-Reserved", RESERVED, "All rights reserved", "All rights reserved"),
+        Template("LicenseRef-Reserved", RESERVED, "All rights reserved"),
     ]
-    for license, (terms, names) in _LICENSES.items():
-        exact = filter(None, [f"SPDX-License-Identifier: {license}", _HEADINGS.get(license)])
-        templates += [Template(license, terms, text, text) for text in exact]
-        for name, (optional, required) in product(names, _LEAD_INS):
-            notice = f"{required} {name}"
-            templates.append(Template(license, terms, f"{optional} {notice}", notice))
+    for license, (_, names) in _LICENSES.items():
+        labels = filter(None, [f"SPDX-License-Identifier: {license}", _HEADINGS.get(license)])
+        notices = [f"{lead_in} {name}" for name, lead_in in product(names, _LEAD_INS)]
+        templates += [_named(license, text) for text in (*labels, *notices)]
+        for name, lead_in in product(names, _COMPARISONS):
+            templates.append(_comparison(license, f"{lead_in} {name}"))
     return templates

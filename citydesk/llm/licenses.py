@@ -4,12 +4,16 @@ A licence is usually a small part of a document, so templates are compared with
 with a set A of bigrams reaches the coefficient t with a template B only if A has between
 t / (2 - t) and (2 - t) / t times the size of B, and shares at least the former. The lower bound
 rules out nearly all templates for a text at once, and the upper one limits the passages to try.
+
+Notices of different licences may differ in a single word, which the coefficient hardly shows. So a
+passage must also give the name and version that its template gives, in whatever order.
 """
 
 import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise, product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,6 +24,7 @@ from citydesk.llm.arrays import text_udf
 from citydesk.llm.license_templates import RESERVED, TERMS, Template, default_templates
 
 _WORD = re.compile(r"[^\W_]+")
+_CHOICE = re.compile(r"[^\W_]+(?:\|[^\W_]+)*")
 _TOLERANCE = 1e-9
 
 _MATCH = pa.struct(
@@ -41,9 +46,10 @@ def scan_licenses(
 
     - ``license_matches``: the passages, in order, with license, terms, start and end (code points,
       the end exclusive) and dice. Case, punctuation and the spelling "licence" do not matter.
-    - ``licenses``: their distinct identifiers, sorted.
+      A passage that only speaks of compatibility with a licence has null terms.
+    - ``licenses``: the distinct identifiers of the passages with terms, sorted.
     - ``license_terms``: the most restrictive terms granted; ``reserved`` only if nothing is
-      granted, since many licences begin with that phrase; null without a match.
+      granted, since many licences begin with that phrase; null without any terms.
 
     Of overlapping passages the one with the most evidence (shared bigrams times dice) stays, on a
     tie the earlier passage and then the earlier template. Texts of any length are scanned whole,
@@ -56,11 +62,12 @@ def scan_licenses(
         return pa.array(map(matcher.matches, texts.to_pylist()), pa.list_(_MATCH))
 
     matches = F.col("license_matches")
+    stated = F.filter(matches, lambda match: match.terms.isNotNull())
     by_precedence = F.lit([*(terms for terms in TERMS[::-1] if terms != RESERVED), RESERVED])
     return docs.withColumn("license_matches", text_udf(scan, _MATCHES)("text")).withColumns(
         {
-            "licenses": F.sort_array(F.array_distinct(matches.license)),
-            "license_terms": F.get(F.array_intersect(by_precedence, matches.terms), 0),
+            "licenses": F.sort_array(F.array_distinct(stated.license)),
+            "license_terms": F.get(F.array_intersect(by_precedence, stated.terms), 0),
         }
     )
 
@@ -70,18 +77,21 @@ def _normalized(text: str) -> str:
     return text.replace("İ", "i").lower().replace("licenc", "licens")
 
 
-def _bigrams(normalized: str) -> list[tuple[str, str]]:
-    words = _WORD.findall(normalized)
-    return list(zip(words, words[1:]))
+def _words(text: str) -> list[str]:
+    return _WORD.findall(_normalized(text))
 
 
 class _Prepared(NamedTuple):
     template: Template
     bigrams: frozenset
-    required: frozenset
+    required: list[frozenset]  # a passage has a word of each set
+    excluded: frozenset  # the bigrams that name another licence
     least: int
     most: int
 
+    def is_named_by(self, words: set) -> bool:
+        return not any(map(words.isdisjoint, self.required))
+
 
 class _Matcher:
     def __init__(self, templates: Sequence[Template], threshold: float):
@@ -91,25 +101,28 @@ class _Matcher:
         ratio = self._threshold / (2 - self._threshold)
         self._templates, self._holders = [], defaultdict(list)
         for number, template in enumerate(templates):
-            bigrams = frozenset(_bigrams(_normalized(template.text)))
-            required = frozenset(_bigrams(_normalized(template.required)))
+            bigrams = frozenset(pairwise(_words(template.text)))
+            required = [frozenset(_words(group)) for group in _CHOICE.findall(template.required)]
+            excluded = frozenset(product(chain(*required), _words(template.excluded)))
             bounds = math.ceil(len(bigrams) * ratio), math.floor(len(bigrams) / ratio)
-            self._templates.append(_Prepared(template, bigrams, required, *bounds))
+            self._templates.append(_Prepared(template, bigrams, required, excluded, *bounds))
             for bigram in bigrams:
                 self._holders[bigram].append(number)
         self._known = frozenset(self._holders)
 
     def matches(self, text: str) -> list[tuple]:
         text = _normalized(text)
-        bigrams = _bigrams(text)
+        words = _WORD.findall(text)
+        bigrams = list(pairwise(words))
         present = self._known.intersection(bigrams)
         shared = Counter(number for bigram in present for number in self._holders[bigram])
-        candidates = {number: self._templates[number] for number in shared}
+        candidates = [n for n, count in shared.items() if count >= self._templates[n].least]
+        vocabulary = set(words) if candidates else set()
         passages = sorted(
             (-dice * overlap, first, number, last, dice)
-            for number, candidate in candidates.items()
-            if shared[number] >= candidate.least and candidate.required <= present
-            for first, last, overlap, dice in self._passages(bigrams, candidate)
+            for number in candidates
+            if self._templates[number].is_named_by(vocabulary)
+            for first, last, overlap, dice in self._passages(bigrams, self._templates[number])
         )
         if not passages:
             return []
@@ -125,23 +138,37 @@ class _Matcher:
     def _passages(
         self, bigrams: list, template: _Prepared
     ) -> Iterator[tuple[int, int, int, float]]:
-        """From each bigram of the template on, the best passage if it reaches the threshold."""
-        hits = [place for place, bigram in enumerate(bigrams) if bigram in template.bigrams]
-        # A passage may repeat bigrams, but not take more than twice the words that its set needs.
-        reach = 2 * template.most
-        for first, needed in zip(hits, hits[template.least - 1 :]):
-            if needed - first >= reach:
+        """The passages that reach the threshold and beat all shorter ones with the same start."""
+        names = frozenset().union(*template.required)
+        starts = [
+            place
+            for place, bigram in enumerate(bigrams)
+            if bigram in template.bigrams or bigram[0] in names
+        ]
+        # Going backwards, each start takes over the next one's bigrams, so repeats are read once.
+        ahead = {}
+        for end, first in pairwise([len(bigrams), *reversed(starts)]):
+            between = ((bigrams[place], place) for place in range(first, end))
+            ahead = _first_places(chain(between, ahead.items()), template.most)
+            if len(template.bigrams.intersection(ahead)) < template.least:
                 continue
-            seen, overlap, best = set(), 0, None
-            for last, bigram in enumerate(bigrams[first : first + reach], first):
-                if bigram in seen:
-                    continue
-                seen.add(bigram)
-                overlap += bigram in template.bigrams
-                if len(seen) - overlap > template.most - len(template.bigrams):
+            words, overlap, best = set(), 0, self._threshold
+            for size, (bigram, last) in enumerate(ahead.items(), 1):
+                if bigram in template.excluded:
                     break
-                dice = 2 * overlap / (len(seen) + len(template.bigrams))
-                if dice > (best[3] if best else self._threshold) and template.required <= seen:
-                    best = first, last, overlap, dice
-            if best:
-                yield best
+                words.update(bigram)
+                overlap += bigram in template.bigrams
+                dice = 2 * overlap / (size + len(template.bigrams))
+                if dice > best and template.is_named_by(words):
+                    best = dice
+                    yield first, last, overlap, dice
+
+
+def _first_places(placed: Iterator[tuple], count: int) -> dict:
+    """The first ``count`` distinct bigrams, each with the place where it first occurs."""
+    places = {}
+    for bigram, place in placed:
+        places.setdefault(bigram, place)
+        if len(places) == count:
+            break
+    return places

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -80,6 +81,93 @@ def test_size_bounds_lose_no_passage(spark):
         assert bool(row.licenses) == (best_dice(text) >= 0.8)
 
 
+def test_notices_need_not_have_the_exact_phrase(spark):
+    commons = {
+        "Attribution": ("CC-BY-4.0", "permissive"),
+        "Attribution-ShareAlike": ("CC-BY-SA-4.0", "copyleft"),
+        "Attribution-NoDerivatives": ("CC-BY-ND-4.0", "no_derivatives"),
+        "Attribution-NonCommercial": ("CC-BY-NC-4.0", "non_commercial"),
+        "Attribution-NonCommercial-ShareAlike": ("CC-BY-NC-SA-4.0", "non_commercial"),
+        "Attribution-NonCommercial-NoDerivatives": ("CC-BY-NC-ND-4.0", "non_commercial"),
+    }
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation; either "
+        "version 2, or (at your option) any later version."
+    )
+    cases = {
+        f"This work is licensed under a Creative Commons {title} 4.0 International License": stated
+        for title, stated in commons.items()
+    } | {
+        header: ("GPL-2.0", "copyleft"),
+        "Licensed under the Apache License, Version 2": ("Apache-2.0", "permissive"),
+        "Licensed under MIT": ("MIT", "permissive"),
+    }
+    assert [(*row.licenses, row.license_terms) for row in scan(spark, cases)] == [*cases.values()]
+
+
+def test_other_versions_and_variants_are_not_taken_for_a_known_licence(spark):
+    texts = [
+        "under the terms of the Creative Commons Attribution 3.0",
+        "under the terms of the Creative Commons Attribution-Non-Commercial 4.0",
+        "GNU Library General Public License Version 2, June 1991",
+        "SPDX-License-Identifier: Zlib",
+    ]
+    assert [row.license_matches for row in scan(spark, texts)] == [[]] * len(texts)
+
+
+def test_a_statement_of_compatibility_is_a_match_that_grants_nothing(spark):
+    [row] = scan(spark, ["Licensed under MIT, compatible with the Apache License, Version 2.0"])
+    found = [(match.license, match.terms) for match in row.license_matches]
+    assert (found, row.licenses) == ([("MIT", "permissive"), ("Apache-2.0", None)], ["MIT"])
+
+
+def test_repeated_words_do_not_end_a_passage(spark):
+    text = "a b c " + "d " * 500 + "e f g h"
+    [row] = scan(spark, [text], templates=[Template("T", "permissive", "a b c d e f g h")])
+    assert [(match.start, match.end) for match in row.license_matches] == [(0, len(text))]
+
+
+def test_default_templates_lose_no_passage(spark):
+    def words_of(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    def passages(items):
+        for template, wanted in zip(templates, template_bigrams):
+            groups = [set(group.split("|")) for group in template.required.split()]
+            names, others = set().union(*groups), template.excluded.split()
+            if not all(group.intersection(items) for group in groups):
+                continue
+            for a, b in combinations(range(len(items)), 2):
+                part = items[a : b + 1]
+                held = set(pairwise(part))
+                dice = 2 * len(held & wanted) / (len(held) + len(wanted))
+                if dice >= 0.8 and all(group.intersection(part) for group in groups):
+                    if not any(left in names and right in others for left, right in held):
+                        yield template.license, a, b, dice
+
+    chance, templates = random.Random(2), default_templates()
+    template_bigrams = [set(pairwise(words_of(template.text))) for template in templates]
+    # Made up for the test: each template with a few words added, replaced or left out.
+    fillers = "a the under license version software lesser nc apache gnu 2 3 4 other".split()
+    texts = []
+    for template in templates * 2:
+        body = words_of(template.text)
+        for _ in range(chance.randrange(1, 3)):
+            place = chance.randrange(len(body))
+            body[place : place + chance.randrange(2)] = chance.sample(fillers, chance.randrange(2))
+        texts.append(" ".join(chance.sample(fillers, 2) + body + chance.sample(fillers, 2)))
+    for text, row in zip(texts, scan(spark, texts)):
+        expected = set(passages(text.split()))
+        found = {
+            (license, text[:start].count(" "), text[:end].count(" "), dice)
+            for license, _, start, end, dice in row.license_matches
+        }
+        assert found <= expected, text
+        for _, a, b, _ in expected:
+            assert any(a < end and start < b for _, start, end, _ in found), text
+
+
 def test_sample_notices(spark, tables_dir):
     found = {
         row.doc_id: row.licenses for row in queries.license_report(spark, tables_dir).collect()
