@@ -94,14 +94,16 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shard_placement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place among 16 shards, which its key decides, and its shard among 17."""
     content = or_empty("text").cast("binary")
-    measured = _documents(spark, sf_dir).select(
+    grown = sharding.shard_of(F.col("doc_id"), sharding.with_new_region(SHARD_TREE))
+    return sharding.assign_shards(_documents(spark, sf_dir), SHARD_TREE).select(
         "doc_id",
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        grown.alias("grown_shard"),
     )
-    grown = sharding.shard_of(F.col("doc_id"), sharding.with_new_region(SHARD_TREE))
-    return sharding.assign_shards(measured, SHARD_TREE).withColumn("grown_shard", grown)
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from citydesk.llm import queries
 from citydesk.llm.sharding import Shard, assign_shards, even_tree, shard_of, with_new_region
+from citydesk.llm.tables import read_corpus_table
 from tests.llm.corpus import documents, odd_rows, sample_documents, with_clashing_columns
 
 TREE = even_tree(regions=3, racks=2, shards=2)
@@ -71,6 +72,14 @@ def test_sample_documents(spark, tables_dir):
     assert_gapless_slots(rows)
 
 
+def test_the_placement_is_that_of_the_whole_documents(spark, tables_dir):
+    docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    places = "doc_id", "shard", "slot"
+    expected = assign_shards(docs, queries.SHARD_TREE).select(*places).collect()
+    found = queries.shard_placement(spark, tables_dir).select(*places).collect()
+    assert sorted(found) == sorted(expected)
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_odd_rows(spark, rows):
     placed = assign_shards(with_clashing_columns(documents(spark, rows)), TREE).collect()
