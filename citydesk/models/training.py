@@ -4,18 +4,30 @@ Thai is written without spaces, so the features are runs of characters instead o
 category gets a logistic regression of its own, for which every run of every text is a candidate.
 Runs are taken up one by one for as long as they explain more than it costs to name them, so the
 model is sparse without any limit on its terms, and no category competes with another.
+
+Spark builds the table of runs, each with the numbers of the texts that have it, once. Every pass
+sums each category's gradient over all runs where they lie and offers the steepest to its
+regression, until that takes no more. A regression sees only those runs, and never a text.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citydesk.functions.columns import draw
+from citydesk.functions.text import character_grams
 from citydesk.operators.joins import VALUE_ID, join_per_value, lookup_join
-from citydesk.operators.sizing import least_drawn
+from citydesk.operators.ranking import number_rows
+from citydesk.operators.sizing import least_drawn, spread
 from citydesk.operators.vocabulary import Vocabulary
 from citydesk.schemas import MODEL_TERMS
+from citydesk.sources.files import empty_table
+from citydesk.workspace import materialize
 
 TERM_LENGTHS = (1, 3, 6)
 
@@ -32,37 +44,51 @@ _PRICE_FACTOR = 0.75
 # A category is finished when so many of the most promising runs in a row are not worth taking.
 _PATIENCE = 8
 
+# So many runs are offered to a category in one pass. All others compete again in the next.
+_RUNS_PER_PASS = 256
+
+# A pass broadcasts one error per text and category, so many categories are learned in turns.
+_ERRORS_AT_ONCE = 2**22
+_LABELS_AT_ONCE = 256
+
+# The terms taken so far. The empty term has the bias, the category's own texts and all errors.
+_PROGRESS = (
+    "output_no long, term string, weight double, texts array<int>, "
+    "errors array<float>, growing boolean"
+)
+
 
 def fit_term_model(complaints: DataFrame, labels: Vocabulary, max_rows: int = 100_000) -> DataFrame:
     """A table of ``(output_no, term, weight)`` whose output i predicts entry i of ``labels``.
 
     At most ``max_rows`` labelled rows are learned from. If there are more, rows of rare categories
-    are preferred, and the others weigh more in return. The categories are shared out among tasks,
-    each of which gets the sample.
+    are preferred, and the others weigh more in return.
     """
-    tasks = max(min(labels.size(), complaints.sparkSession.sparkContext.defaultParallelism), 1)
-
-    def fit_share(key: tuple, sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("priority")
-        weights = sample["rarest"].to_numpy() / sample["priority"][-1].as_py()
-        examples = _Examples(sample["complaint"], np.maximum(weights, 1))
-        listed = sample["labels"].combine_chunks()
-        numbers, rows = listed.flatten().to_numpy(), listed.value_parent_indices().to_numpy()
-        entries = [
-            {"output_no": number, "term": term, "weight": weight}
-            for number in np.unique(numbers[numbers % tasks == key[0].as_py()])
-            for term, weight in _Regression(examples, rows[numbers == number]).fit().items()
-        ]
-        schema = pa.schema({"output_no": pa.int64(), "term": pa.string(), "weight": pa.float64()})
-        return pa.Table.from_pylist(entries, schema)
-
-    return (
-        labels.encode(_sample(complaints, max_rows), into="labels")
-        .withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-        .repartitionById(tasks, "task")
-        .groupBy("task")
-        .applyInArrow(fit_share, MODEL_TERMS.toNullable())
+    encoded = labels.encode(_sample(complaints, max_rows), into="labels")
+    numbered = number_rows(encoded, [], ["priority"], "text_no")
+    text_no = (F.col("text_no") - 1).cast("int")
+    sample = materialize(numbered.withColumn("text_no", text_no), "numbered-sample")
+    draws = sample.select("text_no", "rarest", "priority").toArrow().sort_by("text_no")
+    if not draws.num_rows:
+        return empty_table(complaints.sparkSession, MODEL_TERMS)
+    text_weights = np.maximum(draws["rarest"].to_numpy() / draws["priority"][-1].as_py(), 1)
+
+    runs = materialize(_runs(sample), "runs")
+    price = _PRICE_FACTOR * np.log((runs.agg(F.sum("alike")).first()[0] or 0) + 1)
+    biases = (
+        sample.select(F.explode(F.col("labels").cast("array<long>")).alias("output_no"), "text_no")
+        .groupBy("output_no")
+        .agg(F.collect_list("text_no").alias("texts"))
+        .withColumns({"term": F.lit(""), "weight": F.lit(0.0)})
     )
+    at_once = min(max(_ERRORS_AT_ONCE // draws.num_rows, 1), _LABELS_AT_ONCE)
+    parts = []
+    for first in range(0, labels.size(), at_once):
+        turn = biases.filter(F.col("output_no").between(first, first + at_once - 1))
+        parts += _fit_in_passes(turn, runs, text_weights, price)
+    level = float(np.log(DECISION_LEVEL / (1 - DECISION_LEVEL)))
+    weight = F.col("weight") - F.when(F.col("term") == "", level).otherwise(0.0)
+    return reduce(DataFrame.union, parts).select("output_no", "term", weight.alias("weight"))
 
 
 def _sample(complaints: DataFrame, max_rows: int) -> DataFrame:
@@ -89,86 +115,136 @@ def _sample(complaints: DataFrame, max_rows: int) -> DataFrame:
     return least_drawn(rated.withColumn("priority", priority * F.col("rarest")), priority, max_rows)
 
 
-class _Examples:
-    """Which runs of characters each text has, and which texts have each run."""
-
-    def __init__(self, texts: pa.ChunkedArray, weights: np.ndarray):
-        texts = texts.fill_null("").to_pylist()
-        self.weights, self._joined = weights, "".join(texts)
-        points = np.frombuffer(self._joined.encode("utf-32-le"), np.uint32)
-        text_at = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-        rolling, found = np.ones(len(points) + 1, np.uint64), []
-        for length in range(1, max(TERM_LENGTHS) + 1):
-            rolling = (rolling[:-1] + points[length - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
-            if length in TERM_LENGTHS:
-                starts = np.flatnonzero(text_at[: len(rolling)] == text_at[length - 1 :])
-                found.append((rolling[starts], starts, starts + length))
-        hashes, starts, ends = map(np.concatenate, zip(*found))
-        encoded = pa.array(hashes).dictionary_encode()
-        runs, self.run_count = encoded.indices.to_numpy(), len(encoded.dictionary)
-        self._spans = np.zeros((2, self.run_count), np.int64)
-        self._spans[:, runs] = starts, ends
-        self.runs_of = _grouped(text_at[starts], runs, len(texts))
-        self.texts_with = _grouped(runs, text_at[starts], self.run_count)
-
-    def term(self, run: int) -> str:
-        return self._joined[slice(*self._spans[:, run])]
-
-    def add_per_run(self, totals: np.ndarray, texts: np.ndarray, values: np.ndarray) -> None:
-        runs = self.runs_of.take(texts)
-        np.add.at(totals, runs.flatten().to_numpy(), np.repeat(values, runs.value_lengths()))
-
-
-def _grouped(keys: np.ndarray, values: np.ndarray, key_count: int) -> pa.LargeListArray:
-    """For each key from 0 on, its distinct values."""
-    pairs = np.sort(keys.astype(np.int64) << 32 | values)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    borders = pairs.searchsorted(np.arange(key_count + 1) << 32)
-    return pa.LargeListArray.from_arrays(borders, pairs & 0xFFFFFFFF)
+def _runs(sample: DataFrame) -> DataFrame:
+    """Each run as ``term``, with the numbers of its ``texts``.
+
+    No regression can tell apart runs that occur in the very same texts, so the shortest stands for
+    all that are ``alike``.
+    """
+    found = F.concat(*[character_grams(F.col("complaint"), length) for length in TERM_LENGTHS])
+    shortest = F.min(F.struct(F.length("term"), "term"))["term"]
+    return (
+        spread(sample)
+        .select("text_no", F.explode(found).alias("term"))
+        .groupBy("term")
+        .agg(F.sort_array(F.collect_list("text_no")).alias("texts"))
+        .groupBy("texts")
+        .agg(shortest.alias("term"), F.count("*").alias("alike"))
+    )
+
+
+def _fit_in_passes(
+    terms: DataFrame, runs: DataFrame, text_weights: np.ndarray, price: float
+) -> Iterator[DataFrame]:
+    """Grow the categories from their biases; after each pass, the terms of those it finished."""
+    context = runs.sparkSession.sparkContext
+
+    def grow(offered: DataFrame, is_start: bool = False) -> DataFrame:
+        def fit(rows: pa.Table) -> pa.Table:
+            return _Regression(rows, text_weights).fit(price, is_start)
+
+        by_label = offered.repartition(context.defaultParallelism, "output_no").groupBy("output_no")
+        return materialize(by_label.applyInArrow(fit, _PROGRESS), "terms")
+
+    terms = grow(terms, is_start=True)
+    while (latest := terms.select("output_no", "errors").dropna().toArrow()).num_rows:
+        numbers = latest["output_no"].to_pylist()
+        errors = context.broadcast([*zip(numbers, latest["errors"].to_numpy())])
+        offers = runs.drop("alike").join(F.broadcast(_steepest_runs(runs, errors)), "term")
+        taken = terms.filter("growing").drop("errors", "growing")
+        terms = grow(taken.unionByName(offers, allowMissingColumns=True))
+        errors.destroy()
+        yield terms.filter(~F.col("growing"))
+
+
+def _steepest_runs(runs: DataFrame, errors: Broadcast) -> DataFrame:
+    """For each ``output_no`` in ``errors``, the ``term`` of its most promising runs."""
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for number, own_errors in errors.value:
+                promise = _promise(batch["texts"], own_errors.astype(float))
+                best = np.flatnonzero(promise >= np.sort(promise)[-_RUNS_PER_PASS:][0])
+                columns = np.full(len(best), number), batch["term"].take(best), promise[best]
+                yield pa.record_batch(list(columns), ["output_no", "term", "promise"])
+
+    place = F.row_number().over(Window.partitionBy("output_no").orderBy(F.desc("promise"), "term"))
+    return (
+        runs.mapInArrow(rate, "output_no long, term string, promise double")
+        .withColumn("place", place)
+        .filter(F.col("place") <= _RUNS_PER_PASS)
+        .select("output_no", "term")
+    )
+
+
+def _promise(texts_with: pa.ListArray, errors: np.ndarray) -> np.ndarray:
+    """The size of each run's gradient, scaled by the number of its texts."""
+    counts = texts_with.value_lengths().to_numpy()
+    slopes = np.add.reduceat(errors[texts_with.flatten().to_numpy()], np.cumsum(counts) - counts)
+    return np.abs(slopes) / np.sqrt(counts + 1)
 
 
 class _Regression:
-    """One category's logistic regression, grown by greedy coordinate descent."""
+    """One category's logistic regression, grown by greedy coordinate descent.
 
-    def __init__(self, examples: _Examples, positives: np.ndarray):
-        self._examples, self._all = examples, np.arange(len(examples.weights))
-        self._truth = np.isin(self._all, positives)
-        self._logits = np.zeros(len(self._all))
+    It starts from the category's terms so far, and from runs on offer, which have no weight yet.
+    """
 
-    def fit(self) -> dict[str, float]:
-        """The weight of each chosen term, and the bias under the empty one."""
-        bias, weights = self._move(self._all), {}
-        while added := self._take_runs():
-            weights = {run: weights.get(run, 0) + added.get(run, 0) for run in weights | added}
-            for _ in range(2):
-                bias += self._move(self._all)
-                weights = {run: old + self._move(self._texts(run)) for run, old in weights.items()}
-        terms = {self._examples.term(run): weight for run, weight in weights.items()}
-        return {"": bias - np.log(DECISION_LEVEL / (1 - DECISION_LEVEL)), **terms}
-
-    def _take_runs(self) -> dict[int, float]:
-        examples, taken, misses = self._examples, {}, 0
-        price = _PRICE_FACTOR * np.log(examples.run_count + 1)
-        slopes = np.zeros(examples.run_count)
-        examples.add_per_run(slopes, self._all, self._errors(self._all))
-        scales = 1 / np.sqrt(examples.texts_with.value_lengths().to_numpy() + 1)
-        while misses < _PATIENCE and scales.any():
-            run = int(np.abs(slopes * scales).argmax())
-            texts = self._texts(run)
-            errors, is_new, scales[run] = self._errors(texts), scales[run] > 0, 0
-            if is_new and (step := self._move(texts, price)):
-                taken[run], misses = step, 0
-                examples.add_per_run(slopes, texts, self._errors(texts) - errors)
+    def __init__(self, rows: pa.Table, text_weights: np.ndarray):
+        terms, weights = rows["term"].to_pylist(), rows["weight"].to_pylist()
+        row_of = {term: row for row, term in enumerate(terms)}
+        self._weights = dict(sorted(pair for pair in zip(terms, weights) if pair[1] is not None))
+        self._output_no, self._text_weights = rows["output_no"][0].as_py(), text_weights
+        self._positives = rows["texts"][row_of.pop("")].values.to_numpy()
+        self._runs = sorted(row_of, key=lambda run: (len(run), run))
+        places = np.array([row_of[run] for run in self._runs], np.int64)
+        self._texts_with = rows["texts"].combine_chunks().take(places)
+        self._all = np.arange(len(text_weights))
+        lists = (texts.values.to_numpy() for texts in self._texts_with)
+        self._texts = {"": self._all, **dict(zip(self._runs, lists))}
+        self._truth = np.isin(self._all, self._positives)
+        self._logits = np.zeros(len(self._all))
+        for term, weight in self._weights.items():
+            self._logits[self._texts[term]] += weight
+
+    def fit(self, price: float, growing: bool) -> pa.Table:
+        """The category's progress. It counts as ``growing`` also if a run was worth its price."""
+        weights = self._weights
+        weights[""] += self._move(self._all)
+        while self._take_runs(price):
+            growing = True
+            for term in 2 * list(weights):
+                weights[term] += self._move(self._texts[term])
+        texts = [self._texts[term] if term else self._positives for term in weights]
+        errors = [self._errors(self._all) if growing and not term else None for term in weights]
+        return pa.table(
+            {
+                "output_no": [self._output_no] * len(weights),
+                "term": list(weights),
+                "weight": list(weights.values()),
+                "texts": pa.array(texts, pa.list_(pa.int32())),
+                "errors": pa.array(errors, pa.list_(pa.float32())),
+                "growing": [growing] * len(weights),
+            }
+        )
+
+    def _take_runs(self, price: float) -> bool:
+        untried, took, misses = np.ones(len(self._runs), bool), False, 0
+        while misses < _PATIENCE and untried.any():
+            if not misses:
+                promise = _promise(self._texts_with, self._errors(self._all))
+            place = np.where(untried, promise, -1).argmax()
+            run, untried[place] = self._runs[place], False
+            if step := self._move(self._texts[run], price):
+                self._weights[run] = self._weights.get(run, 0) + step
+                took, misses = True, 0
             else:
                 misses += 1
-        return taken
-
-    def _texts(self, run: int) -> np.ndarray:
-        return self._examples.texts_with[run].values.to_numpy()
+        return took
 
     def _errors(self, texts: np.ndarray, step: float = 0.0) -> np.ndarray:
         probability = (1 + np.tanh((self._logits[texts] + step) / 2)) / 2
-        return self._examples.weights[texts] * (self._truth[texts] - probability)
+        return self._text_weights[texts] * (self._truth[texts] - probability)
 
     def _move(self, texts: np.ndarray, price: float = 0.0) -> float:
         """Shift these texts' logits by the best step, unless that gains no more than ``price``."""

@@ -7,6 +7,7 @@ from statistics import fmean, median
 import numpy as np
 import onnxruntime
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -149,6 +150,31 @@ def test_a_bounded_sample_keeps_the_rows_of_rare_labels(spark):
     assert held_out_f1(spark, rows, later, max_rows=100) == 1
 
 
+def test_no_group_holds_the_sample_s_texts(spark, monkeypatch):
+    chance, sizes, apply = random.Random(5), [], GroupedData.applyInArrow
+
+    def measured(groups, *args):
+        size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        sizes.extend(row[-1] for row in groups.agg(size).collect())
+        return apply(groups, *args)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    texts = {"road": "ถนน🚧\nเป็นหลุม", "light": "ไฟฟ้า💡ดับทั้งซอย"}
+    rows = [
+        complaint(complaint=text * chance.randrange(1_000, 2_000), categories=[name])
+        for name, text in [*texts.items()] * 20
+    ]
+    assert held_out_f1(spark, rows, rows[:2]) == 1
+    assert max(sizes) < 10_000
+
+
+def test_a_label_gets_more_terms_than_one_pass_offers(spark, monkeypatch):
+    monkeypatch.setattr("citydesk.models.training._RUNS_PER_PASS", 1)
+    rows = [complaint(complaint=text, categories=["marked"]) for text in "ab🚧"] * 20
+    rows += [complaint(complaint=text, categories=["blank"]) for text in ("", None)] * 100
+    assert held_out_f1(spark, rows, rows) == 1
+
+
 def test_the_learned_classifier_is_accurate_on_later_complaints(spark, tables_dir, tmp_path):
     complaints = read_table(spark, tables_dir, "complaint_store")
     report = training.train_category_classifier(complaints, prediction.TRAINING_ENDS, str(tmp_path))
