@@ -1,16 +1,17 @@
 """The parts of fetched HTML pages, as arrays that Spark expressions can search.
 
-Pairing nested tags takes a stack, so this one step runs in Python. It only cuts pages up; what
-their texts mean is decided in ``operators.directory``.
+Pairing nested tags takes a stack, so this one step runs in Python. It lists a page's elements, and
+array functions pick the parts from them. What their texts mean is decided in
+``operators.directory``.
 """
 
 import re
-from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html import unescape
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from citydesk.functions.documents import per_document
 
@@ -36,119 +37,181 @@ _ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,}")
 # The HTML elements that have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-_WHOLE_PAGE = -1
+# The ideographic space is the last white space character.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
+_PAGE = (
+    "texts array<string>, elements array<struct<tag:string, attributes:map<string, string>, "
+    "first_inner:int, first_text:int, inner_end:int, text_end:int>>"
+)
+
+
+def page_elements(html: Column) -> Column:
+    """A page's ``texts`` between tags and its ``elements``, both in reading order.
+
+    An element contains the elements from ``first_inner`` up to ``inner_end`` and the texts from
+    ``first_text`` up to ``text_end``. Places count from 0, and the ends are exclusive.
+    """
+    return per_document(html, _pair_tags, _PAGE)
+
+
+def _pair_tags(html: str) -> tuple[list, list]:
+    parts = _MARKUP.split(_ENDLESS_ENTITY.sub("&#0", html))
+    texts, starts, ends = list(map(unescape, parts[0::4])), [], {}
+    open_elements, open_counts = [], defaultdict(int)
+    for next_text, (tag, attributes) in enumerate(zip(parts[2::4], parts[3::4]), 1):
+        if not tag:
+            continue
+        tag = tag.lower()
+        if tag[0] != "/":
+            if tag not in _VOID_TAGS:
+                open_elements.append((tag, len(starts)))
+                open_counts[tag] += 1
+            starts.append((tag, _attributes(attributes), len(starts) + 1, next_text))
+        elif open_counts[name := tag[1:]]:
+            # An end tag also closes whatever was left open inside its element.
+            closed = None
+            while closed != name:
+                closed, element = open_elements.pop()
+                open_counts[closed] -= 1
+                ends[element] = len(starts), next_text
+    page_end = len(starts), len(texts)
+    return texts, [start + ends.get(element, page_end) for element, start in enumerate(starts)]
+
+
+def _attributes(markup: str) -> list[tuple[str, str]]:
+    """A start tag's names and values. Of equal names the first counts."""
+    values = {}
+    for name, *value in _ATTRIBUTE.findall(markup):
+        values.setdefault(name.lower(), unescape("".join(value)))
+    return list(values.items())
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even if it is used for every item of a list."""
+    return F.transform(F.array(value), lambda item: use(item))[0]
+
+
+def _between(items: Column, first: Column, end: Column) -> Column:
+    """A stretch of an array, at a cost that depends only on the stretch's length."""
+    return F.transform(F.array_repeat(first, end - first), lambda at, step: F.get(items, at + step))
+
+
+def _tagged(elements: Column, *tags: str) -> Column:
+    return F.filter(elements, lambda element: element.tag.isin(*tags))
+
+
+def _find(page: Column, tag: str, within: Column) -> Column:
+    inner = _between(page.elements, within.first_inner, within.inner_end)
+    return F.coalesce(_tagged(inner, tag), F.array())
+
+
+def _attribute(element: Column, name: str) -> Column:
+    return F.coalesce(element.attributes[name], F.lit(""))
+
+
+def _first_with_classes(page: Column, tag: str, accept: Callable[[Column], Column]) -> Column:
+    def is_accepted(element: Column) -> Column:
+        name = F.lit(f"[^{_WHITE_SPACE}]+")
+        return accept(F.regexp_extract_all(_attribute(element, "class"), name, 0))
+
+    return F.get(F.filter(_tagged(page.elements, tag), is_accepted), 0)
+
+
+def _pieces(page: Column, element: Column) -> Column:
+    return _between(page.texts, element.first_text, element.text_end)
+
+
+def _text(page: Column, element: Column) -> Column:
+    return F.array_join(_pieces(page, element), "")
+
+
+def _texts(page: Column, tag: str, within: Column) -> Column:
+    return F.transform(_find(page, tag, within), lambda element: _text(page, element))
+
+
+def _trimmed_text(page: Column, element: Column, separator: str) -> Column:
+    trimmed = F.transform(_pieces(page, element), lambda text: F.btrim(text, F.lit(_WHITE_SPACE)))
+    return F.array_join(F.array_remove(trimmed, ""), separator)
 
 
-class _Page:
-    """A page whose elements are known by the number of their start tag."""
+def _links(page: Column) -> Column:
+    """Every link's ``title`` and ``href``, once for each layout table that it lies in."""
 
-    def __init__(self, html: str):
-        parts = _MARKUP.split(_ENDLESS_ENTITY.sub("&#0", html))
-        self._texts, tags, self._attributes = parts[0::4], parts[2::4], parts[3::4]
-        self._starts = defaultdict(list)
-        self._ends = defaultdict(lambda: len(tags))
-        open_elements, open_counts = [], defaultdict(int)
-        for number, tag in enumerate(tags):
-            if not tag:
-                continue
-            tag = tag.lower()
-            if tag[0] != "/":
-                self._starts[tag].append(number)
-                if tag not in _VOID_TAGS:
-                    open_elements.append((tag, number))
-                    open_counts[tag] += 1
-            elif open_counts[name := tag[1:]]:
-                # An end tag also closes whatever was left open inside its element.
-                closed = None
-                while closed != name:
-                    closed, element = open_elements.pop()
-                    open_counts[closed] -= 1
-                    self._ends[element] = number
+    def fields(link: Column) -> Column:
+        return F.struct(*[_attribute(link, name).alias(name) for name in ("title", "href")])
 
-    def find(self, tag: str, within: int | None = _WHOLE_PAGE) -> list[int]:
-        if within is None:
-            return []
-        starts = self._starts[tag]
-        return starts[bisect_right(starts, within) : bisect_right(starts, self._ends[within])]
+    tables = _tagged(page.elements, "table")
+    layouts = F.filter(tables, lambda table: _attribute(table, "role") == LAYOUT_ROLE)
+    links = F.flatten(F.transform(layouts, lambda table: _find(page, "a", table)))
+    return F.transform(links, fields)
 
-    def attribute(self, element: int, name: str) -> str:
-        found = _ATTRIBUTE.findall(self._attributes[element])
-        return next((unescape("".join(value)) for key, *value in found if key.lower() == name), "")
 
-    def first_with_classes(self, tag: str, accept) -> int | None:
-        return next((e for e in self.find(tag) if accept(self.attribute(e, "class").split())), None)
+def _title(page: Column) -> Column:
+    title = _first_with_classes(page, "span", lambda names: F.array_contains(names, TITLE_CLASS))
+    return _bound(title, lambda element: _text(page, element))
 
-    def pieces(self, element: int) -> map:
-        return map(unescape, self._texts[element + 1 : self._ends[element] + 1])
 
-    def text(self, element: int | None) -> str | None:
-        return None if element is None else "".join(self.pieces(element))
+def _infobox(page: Column) -> Column:
+    """Each row's first ``header``, first ``cell`` and whole ``text``."""
 
-    def texts(self, tag: str, within: int | None) -> list[str]:
-        return [self.text(element) for element in self.find(tag, within)]
+    def fields(row: Column) -> Column:
+        def first(tag: str) -> Column:
+            return _bound(F.get(_find(page, tag, row), 0), lambda cell: _text(page, cell))
 
-    def trimmed_text(self, element: int, separator: str) -> str:
-        return separator.join(filter(None, map(str.strip, self.pieces(element))))
+        text = _trimmed_text(page, row, " ")
+        return F.struct(first("th").alias("header"), first("td").alias("cell"), text.alias("text"))
 
+    box = _first_with_classes(page, "table", lambda names: names == F.lit(INFOBOX_CLASSES))
+    return _bound(box, lambda table: F.transform(_find(page, "tr", table), fields))
 
-def _links(page: _Page) -> list[tuple]:
-    """Every link, once for each layout table that it lies in."""
-    return [
-        (page.attribute(link, "title"), page.attribute(link, "href"))
-        for table in page.find("table")
-        if page.attribute(table, "role") == LAYOUT_ROLE
-        for link in page.find("a", table)
-    ]
 
+def _sections(page: Column) -> Column:
+    """Each h3 and then h2 ``heading``, with the ``items`` of the next list, wherever it starts."""
 
-def _title(page: _Page) -> str | None:
-    return page.text(page.first_with_classes("span", lambda classes: TITLE_CLASS in classes))
+    def headed_by(tag: str, lists: Column) -> Column:
+        def placed(element: Column, place: Column) -> Column:
+            entry = F.struct(element.alias("heading"), place.alias("place"))
+            return F.when(element.tag == tag, entry)
 
+        def section(entry: Column, earlier_headings: Column) -> Column:
+            found = _find(page, "li", F.get(lists, entry.place - earlier_headings))
+            items = F.transform(found, lambda item: _trimmed_text(page, item, ""))
+            return F.struct(_text(page, entry.heading).alias("heading"), items.alias("items"))
 
-def _infobox(page: _Page) -> list[tuple]:
-    """Each row's first header, first cell and whole text."""
-    table = page.first_with_classes("table", lambda classes: classes == INFOBOX_CLASSES)
-    return [
-        (
-            next(iter(page.texts("th", row)), None),
-            next(iter(page.texts("td", row)), None),
-            page.trimmed_text(row, " "),
-        )
-        for row in page.find("tr", table)
-    ]
+        among_lists = F.transform(_tagged(page.elements, tag, "ul"), placed)
+        return F.transform(F.filter(among_lists, lambda entry: entry.isNotNull()), section)
 
+    every_list = _tagged(page.elements, "ul")
+    return _bound(every_list, lambda lists: F.concat(*[headed_by(h, lists) for h in ("h3", "h2")]))
 
-def _sections(page: _Page) -> list[tuple]:
-    """The h3 and then the h2 headings, each with the items of the next list, wherever it starts."""
-    lists = page.find("ul")
 
-    def items_after(heading: int) -> list[str]:
-        place = bisect_right(lists, heading)
-        following = lists[place] if place < len(lists) else None
-        return [page.trimmed_text(item, "") for item in page.find("li", following)]
+def _data_table(page: Column) -> Column:
+    """The first data table's ``headers``, and the cells of its ``rows``."""
 
-    return [(page.text(each), items_after(each)) for each in page.find("h3") + page.find("h2")]
+    def fields(table: Column) -> Column:
+        rows = F.transform(_find(page, "tr", table), lambda row: _texts(page, "td", row))
+        return F.struct(_texts(page, "th", table).alias("headers"), rows.alias("rows"))
 
+    def is_data(names: Column) -> Column:
+        return F.array_contains(names, DATA_TABLE_CLASS)
 
-def _data_table(page: _Page) -> tuple:
-    table = page.first_with_classes("table", lambda classes: DATA_TABLE_CLASS in classes)
-    return page.texts("th", table), [page.texts("td", row) for row in page.find("tr", table)]
+    return _bound(_first_with_classes(page, "table", is_data), fields)
 
 
 PARTS = {
-    "links": (_links, "array<struct<title:string, href:string>>"),
-    "title": (_title, "string"),
-    "infobox": (_infobox, "array<struct<header:string, cell:string, text:string>>"),
-    "sections": (_sections, "array<struct<heading:string, items:array<string>>>"),
-    "data_table": (_data_table, "struct<headers:array<string>, rows:array<array<string>>>"),
+    "links": _links,
+    "title": _title,
+    "infobox": _infobox,
+    "sections": _sections,
+    "data_table": _data_table,
 }
 
 
 def page_parts(html: Column, parts: Sequence[str]) -> Column:
     """A struct of the named ``PARTS`` of a page. Comments and scripts are not part of any."""
 
-    def read(markup: str) -> tuple:
-        page = _Page(markup)
-        return tuple(PARTS[part][0](page) for part in parts)
+    def select(page: Column) -> Column:
+        return F.struct(*[PARTS[part](page).alias(part) for part in parts])
 
-    return per_document(html, read, ", ".join(f"{part} {PARTS[part][1]}" for part in parts))
+    return _bound(page_elements(html), select)

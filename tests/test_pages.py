@@ -13,8 +13,8 @@ from citydesk.operators.directory import read_pages
 from citydesk.plans import pages
 from citydesk.schemas import DISTRICT_PAGES
 from citydesk.sources.files import read_csv_multiline
-from citydesk.sources.html import PARTS
-from tests.support import assert_same_rows, database, frame, rows_of, write_tables
+from citydesk.sources.html import PARTS, page_elements
+from tests.support import assert_same_rows, database, frame, plan_of, rows_of, write_tables
 
 ROOT = "https://wiki.example"
 
@@ -127,6 +127,15 @@ def test_junk_at_the_end_of_a_page_spoils_nothing_before_it(spark, junk):
     assert rows_of(read_pages(page, *PARTS), "title") == [("เขตว่าง",)]
 
 
+def test_parts_are_selected_from_stored_elements_without_python(spark, tmp_path):
+    fetched = frame(spark, DISTRICT_PAGES, PAGES).filter(F.col("html").isNotNull())
+    fetched.select("url", page_elements(F.col("html")).alias("page")).write.parquet(f"{tmp_path}/p")
+    selected = [select(F.col("page")).alias(part) for part, select in PARTS.items()]
+    parts = spark.read.parquet(f"{tmp_path}/p").select("url", *selected)
+    assert "Python" not in plan_of(parts)
+    assert parts.sort("url").collect() == read_pages(fetched, *PARTS).sort("url").collect()
+
+
 def test_the_directory_follows_every_link_and_reports_the_dead_ones(spark, tmp_path):
     for _ in range(2):
         report = land_directory(frame(spark, DISTRICT_PAGES, PAGES), str(tmp_path))
