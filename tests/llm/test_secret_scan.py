@@ -21,7 +21,7 @@ def plain_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]
     found = sorted(
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, least) in enumerate(rules)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -52,6 +52,15 @@ def test_report_has_every_pattern_match(spark, tables_dir, tmp_path):
         assert bool(row.spans) == bool(spans)
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    texts = [f'\U0001f600 token = "{PRIVATE}"', f"Bearer token={PRIVATE}"]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    quoted, nested = queries.secret_report(spark, str(tmp_path)).sort("doc_id").collect()
+    assert quoted.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+    assert quoted.spans == "assign:2:35,hex:11:35,live:11:35"
+    assert nested.spans == "assign:7:37,bearer:7:37,live:7:37,hex:13:37,live:13:37"
+
+
 def test_ownership_separates_examples_from_live_credentials(spark, either_plan):
     rows = [(n, f"{n} {COPIED} {SERVICE}", "en", f"owner{n % 3}") for n in range(6)]
     rows += [(n, f"{n % 9} {PRIVATE}", "en", "owner0") for n in range(10, 70)]
