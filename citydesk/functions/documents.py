@@ -1,6 +1,6 @@
 """Reading whole documents that sit in a text column, where no Spark function can."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# Python objects take many times the memory of Arrow arrays, so few results are held as such.
+# A result takes many times the memory of its document, so few are held at a time.
 _DOCUMENTS_AT_ONCE = 32
 
 
 def per_document(
     text: Column, read: Callable[[str], object], result_type: DataType | str
 ) -> Column:
-    """Apply ``read`` to each document, with Arrow batches going in and out. Null reads as empty."""
+    """Apply ``read`` to each document, with Arrow batches going in and out. Null reads as empty.
+
+    Results go back to Spark as they are made, so a worker never holds those of a whole batch.
+    """
     spark_type = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
     arrow_type = to_arrow_type(spark_type)
 
-    def read_documents(documents: pa.Array) -> pa.Array:
-        results = (read(document.as_py() or "") for document in documents)
-        parts = [pa.array(part, arrow_type) for part in batched(results, _DOCUMENTS_AT_ONCE)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+    def read_documents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for documents in batches:
+            results = (read(document.as_py() or "") for document in documents)
+            for part in batched(results, _DOCUMENTS_AT_ONCE):
+                yield pa.array(part, arrow_type)
 
     return F.arrow_udf(read_documents, spark_type)(text)

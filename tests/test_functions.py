@@ -7,12 +7,14 @@ import json
 import random
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from citydesk.functions import colors, csv_text, export_fields, numbers, text, times
+from citydesk.functions.documents import per_document
 from citydesk.functions.json_text import is_json_object
 from citydesk.functions.logits import threshold_logits
 from citydesk.functions.printed_lists import parse_printed_list
@@ -208,3 +210,25 @@ def test_csv_text_copes_with_careless_files(spark):
     }
     assert_maps(spark, csv_text.csv_lines, cases)
     assert_maps(spark, csv_text.csv_header, {'\n"a,b",,c\n1': ["a,b", "", "c"], "\n": None})
+
+
+def test_results_of_documents_do_not_pile_up_in_the_worker(spark):
+    def read(document):
+        return document * 5_000, pa.total_allocated_bytes()
+
+    documents = spark.range(1_000, 3_000, numPartitions=1).select(F.col("id").cast("string"))
+    result = per_document(F.col("id"), read, "text string, held long").alias("result")
+    rows = documents.select("id", result).collect()
+    assert [row.result.text for row in rows] == [str(n) * 5_000 for n in range(1_000, 3_000)]
+    held = [row.result.held for row in rows]
+    assert max(held) - min(held) < sum(len(row.result.text) for row in rows) / 10
+
+
+def test_documents_can_be_read_side_by_side_and_one_from_another(spark):
+    files = spark.range(100, numPartitions=1).select(F.format_string("a,b%d\n1,2", "id").alias("f"))
+    header, lines = csv_text.csv_header(F.col("f")), csv_text.csv_lines(F.col("f"))
+    upper_lines = csv_text.csv_lines(per_document(F.col("f"), str.upper, "string"))
+    assert [tuple(row) for row in files.select(header, lines, upper_lines).collect()] == [
+        (["a", f"b{n}"], [["a", f"b{n}"], ["1", "2"]], [["A", f"B{n}"], ["1", "2"]])
+        for n in range(100)
+    ]
