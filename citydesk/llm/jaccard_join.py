@@ -125,10 +125,12 @@ class JaccardJoin:
         )
         rows = self.members().withColumn("label", F.col("class_id"))
         roots = self._connect(tiles)
-        rows = _relabel(rows, roots)
+        # A skew join's plan holds its left side three times, so rows are stored between two joins.
+        rows = _relabel(materialize(rows, "jaccard-labels"), roots)
         if not (large := self._cells.filter(is_large)).isEmpty():
             labelled = _relabel(large.withColumn("label", F.col("set.class_id")), roots)
-            rows = _relabel(rows, self._connect(self._stray_tiles(labelled)))
+            roots = self._connect(self._stray_tiles(labelled))
+            rows = _relabel(materialize(rows, "jaccard-labels"), roots)
         return rows.select("doc_id", "n_shingles", F.col("label").alias("component_id"), "class_id")
 
     def _may_miss(self, missing: Column, size: Column) -> Column:

@@ -8,6 +8,8 @@ extra columns along whatever their names. Its docstring says what becomes of nul
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,25 @@ from citydesk.llm.queries import SOURCE_WEIGHTS
 from citydesk.llm.secret_scan import redact_secrets
 from citydesk.llm.sentence_pieces import encode_pieces
 from citydesk.llm.tables import read_corpus_table
-from citydesk.session import build_session
+from citydesk.session import build_session, release_freed_memory
 from citydesk.workspace import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _releasing_memory(stage: Stage) -> Stage:
+    """All stages share one JVM, so each hands back what the jobs up to then have freed in it."""
+
+    @wraps(stage)
+    def releasing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        result = stage(spark, docs, sf_dir)
+        release_freed_memory(spark)
+        return result
+
+    return releasing
+
+
+@_releasing_memory
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the documents that are rejected.
 
@@ -33,6 +50,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return LanguageModel.fit(docs).accepted(docs)
 
 
+@_releasing_memory
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8 over five-word runs, keep the smallest doc_id.
 
@@ -41,6 +59,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
+@_releasing_memory
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each credential by a mark that names its verdict, and correct n_chars.
 
@@ -50,6 +69,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return redact_secrets(docs, length_column="n_chars")
 
 
+@_releasing_memory
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat whole documents, up to three times, until sources weigh 5, 2 and 1 in turn.
 
@@ -59,6 +79,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mixed_documents(docs, mix_sources(docs, repeating_weights(SOURCE_WEIGHTS)))
 
 
+@_releasing_memory
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text of every row, repeated or not, by token_ids, round_trip and n_tokens.
 

@@ -98,6 +98,15 @@ def test_many_texts_that_are_not_quite_alike_enough_reach_no_tree(spark, monkeyp
     assert JaccardJoin(docs, 3, 0.9).components().filter("doc_id != component_id").isEmpty()
 
 
+def test_the_joins_that_label_components_do_not_multiply_the_plan(spark, capsys):
+    text = prose("copied", 200)
+    docs = documents(spark, [(number, f"{text} {number}") for number in range(80)])
+    components = JaccardJoin(docs).components()
+    components.explain()
+    assert 0 < capsys.readouterr().out.count("FileScan") <= 4
+    assert [row.component_id for row in components.collect()] == [0] * 80
+
+
 def test_sample_documents(spark, tables_dir):
     sets = {row.doc_id: gram_set(row.text, 3) for row in sample_documents(spark, tables_dir)}
     roots = smallest_in_component(sets, all_links(sets, Fraction(9, 10)))

@@ -57,6 +57,15 @@ def test_each_stage_on_its_own_drops_only_these_odd_rows(spark, tmp_path, name,
     assert all(row[column] == "mine" for row in result for column in CLASHING)
 
 
+def test_each_stage_returns_freed_memory(spark, tmp_path, monkeypatch):
+    released = []
+    monkeypatch.setattr(corpus_pipeline, "release_freed_memory", released.append)
+    docs = documents(spark, [(1, prose(1, 30))])
+    for done, (_, stage) in enumerate(corpus_pipeline.STAGES, 1):
+        assert stage(spark, docs, str(tmp_path)).count() == 1
+        assert released == [spark] * done
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None)]], ids=["empty", "nulls"])
 def test_nothing_in_gives_nothing_out(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
